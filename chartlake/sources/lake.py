@@ -36,9 +36,9 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *map(_path_part, parts)])
 
-    def table(self, *parts: str) -> StoredTable:
+    def table(self, *parts: str, file_format: str = "parquet") -> StoredTable:
         """A table by zone and name, such as ``table(SILVER, "patient")`` or ``table(RAW, source, name)``."""
-        return StoredTable(self.spark, self.path(*parts))
+        return StoredTable(self.spark, self.path(*parts), file_format)
 
     def journal(self, name: str) -> Journal:
         return Journal(self.spark, self.path(METADATA, name))
@@ -52,6 +52,9 @@ class Lake:
         plain = (re.sub(r"[^a-z0-9_]", lambda match: f"_{ord(match.group()):x}_", part.lower()) for part in parts)
         return self.prefix + ".".join(plain)
 
+    def is_registered(self, name: str, namespace: str) -> bool:
+        return self.spark.catalog.tableExists(self.catalog_name(namespace, name))
+
     def register(self, table: StoredTable, name: str, namespace: str | None = None) -> str:
         """Point an external catalog table at the content that ``table`` was last replaced with."""
         catalog = self.spark.catalog

@@ -41,9 +41,10 @@ class StoredTable:
     expects one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
+        self.file_format = file_format
         self._versions = Journal(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -73,6 +74,15 @@ class StoredTable:
             raise MissingTableError(f"no table at {self.path}")
         return empty_frame(self.spark, if_missing)
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write stored."""
+        return self._read(self._versions.latest(), slice(-1, None))
+
+    def before_batch(self, batch: int) -> DataFrame | None:
+        """The rows without those of the running micro-batch, which a replay may find appended; None if no others."""
+        earlier = len(self.folders()) - self.holds_batch(batch)
+        return self._read(self._versions.latest(), slice(earlier)) if earlier else None
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return the table as read back."""
         return self._commit(rows, [], batch)
@@ -99,13 +109,13 @@ class StoredTable:
         untouched = stored.join(rows, list(key), "left_anti")
         return self.replace(align(rows, stored.schema).unionByName(untouched))
 
-    def _read(self, version: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
-        return reader.parquet(*(f"{self.path}/{name}" for name in version["folders"]))
+    def _read(self, version: dict, part: slice = slice(None)) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in version["folders"][part]]
+        return self.spark.read.load(paths, self.file_format, StructType.fromJson(version["schema"]))
 
     def _commit(self, rows: DataFrame, kept: list[str], batch: int | None) -> DataFrame:
         name = f"rows-{uuid.uuid4().hex[:16]}"
-        rows.write.parquet(f"{self.path}/{name}")
+        rows.write.save(f"{self.path}/{name}", self.file_format)
         version = {"folders": [*kept, name], "batch": batch, "schema": rows.schema.jsonValue()}
         self._versions.save(version)
         return self._read(version)

@@ -1 +1,65 @@
-def suggest_by_name(records): ...
+"""Suggest a duplicate by name alone, for records that have no birth date to be blocked by.
+
+Equal names are found by a plain join. The others meet through *gap keys*: the folded name with one
+stretch cut out, so that only its start and its end remain. Two names share such a key when they differ in
+accents, punctuation and one region, as with a typo, an initial or another given name. The search is
+approximate: a pair with typos at both ends is missed. No candidate that shares a key is ever left out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chartlake.functions.similarity import similarity
+from chartlake.functions.text import fold
+from chartlake.operators.groups import greatest_per_key
+from chartlake.operators.joins import lookup, tiled_join
+from chartlake.session import materialize
+
+MIN_SIMILARITY = 0.85
+KEPT_SHARE = 0.7
+
+
+def suggest_by_name(records: DataFrame, minimum: float = MIN_SIMILARITY, kept_share: float = KEPT_SHARE) -> DataFrame:
+    """For each undated record, the dated record with the most similar name found, if that reaches ``minimum``.
+
+    A key keeps at least ``kept_share`` of a name's letters; a lower share finds more and compares more.
+    """
+    named = materialize(
+        records.where("full_name != ''").selectExpr(
+            "patient_key", "lower(full_name) AS name", "birth_date IS NULL AS searches"
+        )
+    )
+    names = materialize(
+        named.groupBy("name").agg(F.expr("min(patient_key) FILTER (WHERE NOT searches) AS candidate_key"))
+    )
+    dated = names.where("candidate_key IS NOT NULL")
+
+    wanted = _gap_keys(names.where("candidate_key IS NULL").select("name"), kept_share)
+    offered = _gap_keys(dated, kept_share).withColumnRenamed("name", "other")
+    offered = materialize(lookup(offered, wanted.select("gap_key").distinct(), ["gap_key"], "left_semi"))
+    close = (
+        tiled_join(wanted, offered, ["gap_key"])
+        .where(f"levenshtein(name, other, int((1 - {minimum}) * (length(name) + length(other)))) >= 0")
+        .drop("gap_key")
+        .distinct()
+        .withColumn("name_similarity", similarity("name", "other"))
+    )
+    best = greatest_per_key(close, ["name"], ["name_similarity", "candidate_key"])
+    found = best.where(F.col("name_similarity") >= minimum).unionByName(dated.withColumn("name_similarity", F.lit(1.0)))
+    return lookup(named.where("searches"), found, ["name"], "inner").select(
+        "patient_key", "candidate_key", "name_similarity"
+    )
+
+
+def _gap_keys(names: DataFrame, kept_share: float) -> DataFrame:
+    """A row per name and key. Keys keep an even number of letters, so names of unequal length can share one."""
+    least = f"2 * int(ceil(length(letters) * {kept_share} / 2))"
+    return (
+        names.withColumn("letters", fold("name"))
+        .withColumn("letters", F.expr("if(letters = '', name, letters)"))
+        .withColumn("kept", F.expr(f"explode(array({least}, {least} + 2))"))
+        .withColumn("head", F.expr("explode(sequence(0, kept, 2))"))
+        .selectExpr(*names.columns, "xxhash64(left(letters, head), right(letters, kept - head)) AS gap_key")
+    )

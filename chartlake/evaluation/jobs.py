@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +108,5 @@ def match_model_supervised(spark: SparkSession, data_dir: str, lake: Lake | None
     pairs = materialize(pair_model.with_split(features, _labels(spark, data_dir)))
     model = pair_model.train(pairs.where("split = 'train'"))
     if model:
-        lake = lake or Lake.fresh(spark)
-        path = lake.path("models", f"pair_model_{uuid.uuid4().hex[:12]}")
-        model.save(path)
-        lake.journal("pair_model").save({"path": path, "features": list(pair_model.FEATURES)})
+        pair_model.save_model(lake or Lake.fresh(spark), model)
     return pair_model.score(pairs, model).select("left_key", "right_key", "split", "probability", "is_match")

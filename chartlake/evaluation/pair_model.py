@@ -7,6 +7,8 @@ keep "differs" apart from "missing", and a forest learns how they interact.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +20,7 @@ from chartlake.functions.text import fold
 from chartlake.identity.comparison import compare_pairs, plausible_pairs
 from chartlake.identity.settings import BY_NATIONAL_ID
 from chartlake.operators.joins import lookup
+from chartlake.sources.lake import Lake
 
 TEST_PERSON_MODULUS = 5
 TREES, DEPTH, SEED = 24, 9, 7
@@ -26,7 +29,7 @@ _MISSING = -1
 
 
 def _edits(value: str, most: int) -> str:
-    return f"coalesce(array_min(array(levenshtein(a.{value}, b.{value}), {most})) + 0 * length(a.{value} || b.{value}), {_MISSING})"
+    return f"nvl2(a.{value} || b.{value}, least(levenshtein(a.{value}, b.{value}), {most}), {_MISSING})"
 
 
 def _agrees(value: str) -> str:
@@ -90,6 +93,19 @@ def train(examples: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=[assembler, forest]).fit(examples)
 
 
+def save_model(lake: Lake, model: PipelineModel) -> None:
+    """Store a model beside the earlier ones and make it the current one."""
+    path = lake.path("models", f"pair_model_{uuid.uuid4().hex[:12]}")
+    model.save(path)
+    lake.journal("pair_model").save({"path": path, "features": list(FEATURES)})
+
+
+def load_model(lake: Lake) -> PipelineModel | None:
+    """The model last saved in the lake, to score new pairs without training; None if there is none."""
+    saved = lake.journal("pair_model").latest()
+    return PipelineModel.load(saved["path"]) if saved else None
+
+
 def score(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``probability`` and ``is_match`` to pairs with features. Without a model, the fixed rule decides."""
     if model is None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +17,9 @@ from chartlake.statements import Statements
 
 SIGNIFICANT_DIGITS = 11
 
+# Makes small data behave like large: nothing is broadcast, and partitions are not merged into one.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 class Expected:
     """The results of the statements over one folder of input tables, each computed once."""
@@ -71,3 +75,22 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
     """A small DataFrame from tuples, or from mappings that leave out the null columns."""
     names = metadata_frame(spark, [], schema).columns
     return metadata_frame(spark, (row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows), schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands after running."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -133,9 +133,9 @@ def delivered_rows(rows: DataFrame, system: str, layout: PatientLayout) -> DataF
 
 def with_clean_fields(rows: DataFrame) -> DataFrame:
     """Standardize the birth date, national id, phone and gender of delivered rows."""
-    return rows.withColumns(
+    return rows.withColumn("birth_text", tidy("birth_text")).withColumns(
         {
-            "birth_date": parse_birth_date(tidy("birth_text")),
+            "birth_date": parse_birth_date("birth_text"),
             "cin": national_id("cin"),
             "phone": phone_number("phone"),
             "gender": gender_letter("gender"),

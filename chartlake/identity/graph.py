@@ -6,13 +6,13 @@ Each record holds a few *tokens*:
   identifier or, where one of the two is missing, the same matching key;
 * one token per sufficient agreement, made of the agreed values (its *block*) and the lower-cased name.
 
-Tokens of one block are *linked* when their names are similar enough. Two records match exactly when they
+Tokens of one block are *linked* when their names are similar enough. Two records match if and only if they
 hold the same token or two linked tokens, so names are compared once however many records carry them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ from chartlake.identity.keys import key_of, with_keys
 from chartlake.identity.scoring import FULL_POINTS, points, sufficient_agreements, threshold_points
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
 from chartlake.operators.components import component_roots
-from chartlake.operators.groups import greatest_per_key
+from chartlake.operators.independent_set import crowded_islands
 from chartlake.operators.joins import lookup, tiled_join
-from chartlake.operators.similarity_join import similar_texts, tolerates_edits
+from chartlake.operators.similarity_join import similar_texts, similar_texts_in_small_blocks, tolerates_edits
 from chartlake.session import materialize
 
 # A token starts with its kind: this mark, or the number of its agreement. Tabs separate its parts,
@@ -37,38 +37,44 @@ def with_tokens(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) ->
     The island is what a record must share with anything it matches: by default, its birth date.
     """
     agreements = sufficient_agreements(settings)
-    value = {"birth_date": "string(birth_date)", "identifier": f"nullif({settings.identifier}, '')", "city": "city_key"}
+    birth, identifier = "string(birth_date)", f"nullif({settings.identifier}, '')"
+    value = {"birth_date": birth, "identifier": identifier, "city": "city_key"}
 
-    def joined(*parts: str) -> str:
-        return "concat(" + r", '\t', ".join(parts) + ")"
+    def token(kind: object, *parts: str) -> str:
+        return "concat(" + r", '\t', ".join([f"'{kind}'", *parts]) + ")"
 
-    mark, birth, identifier = f"'{_EXACT}'", value["birth_date"], value["identifier"]
-    matching_key = joined(mark, f"coalesce({birth}, '')", settings.identifier, "name_key")
-    exact = f"coalesce({joined(mark, birth, identifier)}, {matching_key})"
-    scored = [
-        joined(f"'{kind}'", *(value[field] for field in agreement.fields), "lower_name")
-        for kind, agreement in enumerate(agreements)
-    ]
-    tokens = f"if(has_identity, array_compact(array({', '.join([exact, *scored])})), array({joined(mark, 'order_key')}))"
+    matching_key = token(_EXACT, f"coalesce({birth}, '')", settings.identifier, "name_key")
+    tokens = [f"coalesce({token(_EXACT, birth, identifier)}, {matching_key})"]
+    tokens += [token(kind, *map(value.get, each.fields), "lower_name") for kind, each in enumerate(agreements)]
+    held = f"if(has_identity, array_compact(array({', '.join(tokens)})), array({token(_EXACT, 'order_key')}))"
 
     required = [field for field in ("birth_date", "identifier") if all(field in each.fields for each in agreements)]
-    shared = joined("'+'", *(value[field] for field in required))
-    keyed = with_keys(records, settings).withColumn("tokens", F.expr(tokens))
-    return keyed.withColumn("island", F.expr(f"coalesce({shared}, tokens[0])")).drop("lower_name", "city_key")
+    island = f"coalesce({token('+', *map(value.get, required))}, tokens[0])"
+    keyed = with_keys(records, settings).selectExpr("* EXCEPT (lower_name, city_key)", f"{held} AS tokens")
+    return keyed.withColumn("island", F.expr(island))
 
 
-def _by_kind(settings: MatchSettings, attribute: str, data_type: str) -> Column:
-    """An attribute of the agreement that ``token`` belongs to; null for an exact token."""
+def _of_agreement(token: Column, settings: MatchSettings, attribute: str, data_type: str) -> Column:
+    """An attribute of the agreement that a token belongs to; null for an exact token."""
     values = ", ".join(repr(getattr(agreement, attribute)) for agreement in sufficient_agreements(settings))
-    return F.expr(f"get(cast(array({values}) AS array<{data_type}>), ascii(token) - ascii('0'))")
+    return F.get(F.expr(f"cast(array({values}) AS array<{data_type}>)"), F.ascii(token) - ord("0"))
+
+
+def is_exact(token: Column) -> Column:
+    """Whether the holders of a token match exactly."""
+    return token.startswith(_EXACT)
+
+
+def shared_token_points(token: Column, settings: MatchSettings) -> Column:
+    """The score that two records get for holding the same token."""
+    return F.coalesce(_of_agreement(token, settings, "equal_name_points", "int"), F.lit(FULL_POINTS))
 
 
 def _token_parts(records: DataFrame, settings: MatchSettings, *kept: str) -> DataFrame:
     """A row per record and token, with the token's ``block``, its name as ``text``, and ``minimum``."""
     tokens = records.selectExpr(*kept, "explode(tokens) AS token")
-    named = tokens.withColumns(
-        {"text": F.substring_index("token", "\t", -1), "minimum": _by_kind(settings, "minimum", "double")}
-    )
+    minimum = _of_agreement(F.col("token"), settings, "minimum", "double")
+    named = tokens.withColumns({"text": F.substring_index("token", "\t", -1), "minimum": minimum})
     return named.withColumn("block", F.expr("left(token, length(token) - length(text))"))
 
 
@@ -85,10 +91,15 @@ def within_reach(known: DataFrame, records: DataFrame, settings: MatchSettings)
 
 @dataclass(frozen=True)
 class MatchGraph:
-    """Stored ``records`` with their tokens, and the ``links`` between tokens, in both directions."""
+    """Stored ``records`` with their tokens, and the ``links`` between tokens with their points as ``weight``.
+
+    ``crowded`` lists the islands that are too large for one task. While it is None, every block and
+    every token is known to be small, and nothing needs splitting.
+    """
 
     records: DataFrame
     links: DataFrame
+    crowded: DataFrame | None
     settings: MatchSettings
 
     @classmethod
@@ -99,44 +110,54 @@ class MatchGraph:
     @classmethod
     def of_tokens(cls, records: DataFrame, settings: MatchSettings) -> MatchGraph:
         """The graph of stored records that already have their tokens."""
+        crowded = crowded_islands(records)
         names = _token_parts(records, settings, "island").where("minimum IS NOT NULL").drop("token")
-        pairs = similar_texts(names).withColumn("token", F.concat("block", "text"))
-        length = F.length("text") + F.length("other")
-        scored = pairs.withColumn("points", points(F.col("common"), length, _by_kind(settings, "bonus", "int"), settings))
-        links = scored.where(F.col("points") >= threshold_points(settings)).selectExpr(
-            "island", "points", "stack(2, token, block || other, block || other, token) AS (token, other)"
+        pairs = similar_texts_in_small_blocks(names) if crowded is None else similar_texts(names)
+        bonus = _of_agreement(F.col("block"), settings, "bonus", "int")
+        weight = points(F.col("common"), F.length("text") + F.length("other"), bonus, settings)
+        links = (
+            pairs.withColumn("weight", weight)
+            .where(F.col("weight") >= threshold_points(settings))
+            .selectExpr("island", "weight", "block || text AS a", "block || other AS b")
+            .selectExpr("island", "weight", "stack(2, a, b, b, a) AS (token, other)")
         )
-        return cls(records, materialize(links), settings)
+        return cls(records, links, crowded, settings)
 
-    def reach(self, holders: DataFrame) -> DataFrame:
-        """For rows with a ``token``, a row per token whose holders they match, with ``is_exact`` and ``points``."""
-        same_name = points(F.lit(1), F.lit(2), _by_kind(self.settings, "bonus", "int"), self.settings)
-        own = holders.withColumn("points", F.coalesce(same_name, F.lit(FULL_POINTS)))
-        linked = lookup(holders, self.links.drop("island"), ["token"], "inner").drop("token")
-        reached = own.unionByName(linked.withColumnRenamed("other", "token"))
-        return reached.withColumn("is_exact", F.col("token").startswith(_EXACT))
+    def with_stored_links(self) -> MatchGraph:
+        """The same graph with its names compared once and for all, for a caller that uses it several times."""
+        return replace(self, links=materialize(self.links))
 
     def pairs(self) -> DataFrame:
         """Every matching pair once, the earlier record first, with its method and score."""
-        left = self.reach(self.records.selectExpr("order_key AS earlier", "explode(tokens) AS token"))
-        right = self.records.selectExpr("order_key AS later", "explode(tokens) AS token")
-        found = tiled_join(left, right, ["token"]).where("earlier < later")
-        return greatest_per_key(found, ["earlier", "later"], ["is_exact", "points"]).select(
+        holders = self.records.selectExpr("order_key AS earlier", "explode(tokens) AS token")
+        same = holders.withColumn("weight", shared_token_points(F.col("token"), self.settings))
+        linked = lookup(holders, self.links, ["token"], "inner").selectExpr("earlier", "other AS token", "weight")
+        left, right = same.unionByName(linked), holders.withColumnRenamed("earlier", "later")
+        found = left.join(right, "token") if self.crowded is None else tiled_join(materialize(left), right, ["token"])
+        best = (
+            found.where("earlier < later")
+            .groupBy("earlier", "later")
+            .agg(F.bool_or(is_exact(F.col("token"))).alias("is_exact"), F.max("weight").alias("points"))
+        )
+        return best.select(
             key_of("earlier").alias("left_key"),
             key_of("later").alias("right_key"),
             F.expr("if(is_exact, 'exact', 'probabilistic') AS match_method"),
-            (F.col("points") / FULL_POINTS).alias("match_score"),
+            F.expr(f"if(is_exact, 1D, points / {FULL_POINTS}) AS match_score"),
         )
 
     def components(self) -> DataFrame:
         """For each record, the group that chains of matches connect it to, named by its earliest record.
 
-        Holders of a token are tied to its first holder only, so the edges stay linear in the records.
+        Holders of a token are tied to its first holder only, and a link ties two first holders, so the
+        edges stay linear in the records and links.
         """
         holders = self.records.selectExpr("order_key", "explode(tokens) AS token")
         first = holders.groupBy("token").agg(F.min("order_key").alias("first"))
-        edges = lookup(holders, self.reach(first).select("token", "first"), ["token"], "inner")
-        roots = component_roots(edges.select("order_key", "first")).toDF("order_key", "root")
+        sharing = lookup(holders, first, ["token"], "inner").select("order_key", "first")
+        linked = lookup(self.links.where("token < other"), first, ["token"], "inner")
+        linked = lookup(linked, first.toDF("other", "order_key"), ["other"], "inner").select("order_key", "first")
+        roots = component_roots(sharing.union(linked)).toDF("order_key", "root")
 
         members = self.records.join(roots, "order_key", "left").select(
             "patient_key", "source_system", key_of("coalesce(root, order_key)").alias("component_key")

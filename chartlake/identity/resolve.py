@@ -2,18 +2,18 @@
 
 The result is that of reading the records one by one in ingest order: a record joins the best earlier
 master it matches, or else founds a new one. It is reached without that loop, in three distributed steps:
-find the founders, number them, and let every record pick its master among them.
+find the founders, let every other record pick its best one, and number the founders.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.identifiers import master_id
-from chartlake.identity.graph import MatchGraph, with_tokens, within_reach
+from chartlake.identity.graph import MatchGraph, is_exact, shared_token_points, with_tokens, within_reach
 from chartlake.identity.keys import key_of, with_exact_cluster
 from chartlake.identity.scoring import FULL_POINTS
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
@@ -26,55 +26,40 @@ MATCH_METHODS = ("new_master", "exact", "probabilistic")
 RECORD_COLUMNS = ("patient_key", "source_system", "source_patient_id")
 DECISION_COLUMNS = (*RECORD_COLUMNS, "master_patient_id", "match_method", "match_score", "explanation")
 
-_FOUNDER_COLUMNS = ("order_key", "island", "tokens", "name_prefix")
-
-# Replaces the rank letter of an order key, and sorts before all of them.
+# Starts the order key of a master from an earlier batch, and sorts before every rank letter.
 _ALREADY_KNOWN = "0"
 
 
 @dataclass(frozen=True)
 class Resolution:
-    """A match graph and its ``founders``: the records that start a master, with their ``master_number``."""
+    """The resolved ``records``, the founder that each picked (``choices``), and the numbered ``founders``."""
 
-    graph: MatchGraph
+    records: DataFrame
+    choices: DataFrame
     founders: DataFrame
+    settings: MatchSettings
 
     def decisions(self) -> DataFrame:
-        """Each record with its master, method, score and explanation, and the master's ``founder_key``.
-
-        An exact match beats any score; equal scores go to a master with the same name prefix, then to
-        the earliest. The only master that a founder matches is its own.
-        """
-        offers = self.graph.reach(
-            self.founders.selectExpr(
-                "master_number", "order_key AS founder", "name_prefix AS founder_prefix", "explode(tokens) AS token"
-            )
-        )
-        seekers = self.graph.records.selectExpr(*RECORD_COLUMNS, "order_key", "name_prefix", "explode(tokens) AS token")
-        preference = """max(struct(is_exact, points, name_prefix = founder_prefix AS same_prefix,
-                                   -master_number AS earliness, founder)) AS best"""
-        chosen = (
-            lookup(seekers, offers, ["token"], "inner")
-            .where("founder <= order_key")
-            .groupBy(F.xxhash64("patient_key"), *RECORD_COLUMNS)
-            .agg(F.expr(preference))
+        """Each record with its master, method, score and explanation, and the master's ``founder_key``."""
+        masters = self.founders.select(
+            F.col("order_key").alias("founder"), master_id("master_number").alias("master_patient_id"), "founder_key"
         )
-        decided = chosen.withColumn("founder_key", key_of("best.founder")).select(
-            *RECORD_COLUMNS,
-            master_id(-F.col("best.earliness")).alias("master_patient_id"),
-            F.expr(
-                """CASE WHEN founder_key = patient_key THEN 'new_master' WHEN best.is_exact THEN 'exact'
-                        ELSE 'probabilistic' END AS match_method"""
-            ),
-            F.expr(f"best.points / {FULL_POINTS} AS match_score"),
-            "founder_key",
-        )
-        settings = self.graph.settings
+        threshold, identifier = self.settings.threshold, self.settings.identifier
         explanation = f"""CASE match_method
-            WHEN 'new_master' THEN 'no earlier master matches exactly or scores {settings.threshold} or more'
-            WHEN 'exact' THEN 'same matching key, or same birth date and {settings.identifier}, as ' || founder_key
+            WHEN 'new_master' THEN 'no earlier master matches exactly or scores {threshold} or more'
+            WHEN 'exact' THEN 'same matching key, or same birth date and {identifier}, as ' || founder_key
             ELSE 'best score, ' || string(match_score) || ', with ' || founder_key END"""
-        return decided.withColumn("explanation", F.expr(explanation))
+        decided = lookup(self.choices, masters, ["founder"], "inner").withColumn("patient_key", key_of("order_key"))
+        return decided.selectExpr(
+            "patient_key",
+            "source_system",
+            "substr(patient_key, length(source_system) + 2) AS source_patient_id",
+            "master_patient_id",
+            "match_method",
+            "match_score",
+            "founder_key",
+            f"{explanation} AS explanation",
+        )
 
     def master_ids(self) -> DataFrame:
         """The ``master_patient_id`` of every master."""
@@ -82,17 +67,46 @@ class Resolution:
 
     def founding_records(self) -> DataFrame:
         """The record behind each master, with its ``master_number`` and ``master_patient_id``."""
-        numbered = self.graph.records.join(self.founders.select("order_key", "master_number"), "order_key")
+        numbered = lookup(self.records, self.founders.drop("founder_key"), ["order_key"], "inner")
         return numbered.withColumn("master_patient_id", master_id("master_number"))
 
 
-def _unnumbered_founders(graph: MatchGraph) -> DataFrame:
-    return first_come_first_chosen(graph.records.select(*_FOUNDER_COLUMNS), graph.links.drop("points"))
+def _choices(graph: MatchGraph) -> DataFrame:
+    """Each record's ``founder``, which may be the record itself, with the method and score.
+
+    An exact match beats any score; equal scores go to a master with the same name prefix, then to the earliest.
+    """
+
+    def preference(rival: Column) -> Column:
+        return F.struct(
+            (~is_exact(rival.token)).alias("inexact"),
+            (-F.coalesce(rival.weight, shared_token_points(rival.token, graph.settings))).alias("negated_points"),
+            (rival.chosen.name_prefix != F.col("name_prefix")).alias("other_prefix"),
+            rival.chosen.order_key.alias("founder"),
+        )
+
+    items = graph.records.select("order_key", "island", "tokens", "name_prefix", "source_system")
+    contested = first_come_first_chosen(items, graph.links, graph.crowded)
+    return materialize(
+        contested.withColumn("best", F.array_min(F.transform("rivals", preference))).selectExpr(
+            "order_key",
+            "source_system",
+            "coalesce(best.founder, order_key) AS founder",
+            "if(best IS NULL, 'new_master', if(best.inexact, 'probabilistic', 'exact')) AS match_method",
+            f"coalesce(-best.negated_points / {FULL_POINTS}, 1D) AS match_score",
+        )
+    )
+
+
+def _numbered_founders(choices: DataFrame, start: int = 1) -> DataFrame:
+    founders = choices.where("founder = order_key").select("order_key")
+    return number_rows(founders, ["order_key"], "master_number", start).withColumn("founder_key", key_of("order_key"))
 
 
 def resolve_graph(graph: MatchGraph) -> Resolution:
-    """Find and number the founders of a match graph."""
-    return Resolution(graph, number_rows(_unnumbered_founders(graph), ["order_key"], "master_number"))
+    """Resolve the records of a match graph."""
+    choices = _choices(graph)
+    return Resolution(graph.records, choices, _numbered_founders(choices), graph.settings)
 
 
 def resolve(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> Resolution:
@@ -115,24 +129,19 @@ def resolve_by_cluster(records: DataFrame, settings: MatchSettings = BY_NATIONAL
     )
 
 
-def resolve_arrivals(
-    records: DataFrame, known: DataFrame, settings: MatchSettings = BY_NATIONAL_ID
-) -> tuple[DataFrame, DataFrame]:
-    """Resolve new records against ``known`` masters; return their decisions and the masters they found.
+def resolve_arrivals(records: DataFrame, known: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> Resolution:
+    """Resolve new records against ``known`` masters; the result's founding records are the new masters only.
 
     ``known`` holds earlier founding records, stored under the same settings. Only those that a new
     record could match take part, ahead of all new records, so no earlier decision can change.
     """
     arrivals = materialize(with_tokens(records, settings))
-    rivals = within_reach(known, arrivals, settings).withColumn(
-        "order_key", F.concat(F.lit(_ALREADY_KNOWN), "patient_key")
-    )
-    graph = MatchGraph.of_tokens(materialize(rivals.unionByName(arrivals, allowMissingColumns=True)), settings)
+    seniority = F.expr(f"'{_ALREADY_KNOWN}' || lpad(master_number, 19, '0')")
+    nearby = within_reach(known, arrivals, settings).withColumn("order_key", seniority)
+    everybody = materialize(nearby.unionByName(arrivals, allowMissingColumns=True))
 
     is_known = F.col("order_key").startswith(_ALREADY_KNOWN)
-    last_number = known.agg(F.max("master_number")).first()[0] or 0
-    founded = number_rows(_unnumbered_founders(graph).where(~is_known), ["order_key"], "master_number", last_number + 1)
-    founders = founded.unionByName(graph.records.where(is_known).select(*founded.columns))
-
-    new_only = MatchGraph(arrivals, graph.links, settings)
-    return Resolution(new_only, founders).decisions(), Resolution(new_only, founded).founding_records()
+    choices = _choices(MatchGraph.of_tokens(everybody, settings)).where(~is_known)
+    founded = _numbered_founders(choices, start=(known.agg(F.max("master_number")).first()[0] or 0) + 1)
+    earlier = everybody.where(is_known).selectExpr("order_key", "master_number", "patient_key AS founder_key")
+    return Resolution(arrivals, choices, founded.unionByName(earlier), settings)

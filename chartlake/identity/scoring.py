@@ -45,6 +45,7 @@ class Agreement:
     fields: tuple[str, ...]
     bonus: int
     minimum: float
+    equal_name_points: int
 
 
 def sufficient_agreements(settings: MatchSettings) -> list[Agreement]:
@@ -66,5 +67,7 @@ def sufficient_agreements(settings: MatchSettings) -> list[Agreement]:
     for fields in (subset for size in range(len(useful) + 1) for subset in combinations(useful, size)):
         bonus = sum(weights[field] for field in fields)
         if bonus + name_weight >= needed and not {"birth_date", "identifier"} <= set(fields):
-            agreements.append(Agreement(fields, bonus, (needed - bonus) / name_weight if needed > bonus else 0.0))
+            minimum = (needed - bonus) / name_weight if needed > bonus else 0.0
+            best = (bonus + name_weight + _UNITS_PER_POINT // 2) // _UNITS_PER_POINT
+            agreements.append(Agreement(fields, bonus, minimum, best))
     return agreements

@@ -38,7 +38,7 @@ def cross_reference(resolution: Resolution) -> DataFrame:
 
     The rows are stored before they are numbered, so that a task that runs again hands out the same ids.
     """
-    identifiers = resolution.graph.records.selectExpr(
+    identifiers = resolution.records.selectExpr(
         "patient_key", "coalesce(nullif(cin, ''), nullif(full_name, '')) AS source_identifier"
     )
     rows = resolution.decisions().join(identifiers, "patient_key").select(

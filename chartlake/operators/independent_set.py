@@ -18,56 +18,94 @@ from chartlake.operators.groups import crowded_keys, stack
 from chartlake.operators.joins import lookup
 from chartlake.session import materialize
 
-ISLAND_ITEMS = 1000
-
-_SWEEP = """
-    aggregate(
-        items,
-        named_struct('blocked', slice(items[0].tokens, 1, 0), 'chosen', slice(array(0), 1, 0), 'place', 0),
-        (state, item) -> if(
-            arrays_overlap(item.tokens, state.blocked),
-            named_struct('blocked', state.blocked, 'chosen', state.chosen, 'place', state.place + 1),
-            named_struct(
-                'blocked', concat(state.blocked, item.tokens,
-                                  filter(links, link -> array_contains(item.tokens, link.token)).other),
-                'chosen', array_append(state.chosen, state.place),
-                'place', state.place + 1)),
-        state -> transform(state.chosen, place -> items[place]))"""
-
-
-def first_come_first_chosen(items: DataFrame, links: DataFrame, island_items: int = ISLAND_ITEMS) -> DataFrame:
-    """The rows of ``items`` that conflict with no earlier chosen row.
+ISLAND_ITEMS = 2000
+
+# The sweep compares 64-bit marks instead of the tokens they hash: among the few thousand tokens of one
+# island, a collision has a chance of less than one in a trillion.
+_PROBES = """transform(items, item -> concat(
+    transform(item.tokens, token -> struct(xxhash64(token) AS mark, token, int(NULL) AS weight)),
+    if(exists(item.marks, mark -> array_contains(linked, mark)),
+       filter(links, link -> array_contains(item.marks, link.source)).probe, array())))"""
+_HELD = """aggregate(
+    sequence(0, size(items) - 1),
+    struct(cast(array() AS array<bigint>) AS marks, cast(array() AS array<int>) AS holders),
+    (held, turn) -> if(
+        exists(probes[turn], probe -> array_contains(held.marks, probe.mark)),
+        held,
+        struct(held.marks || items[turn].marks AS marks,
+               held.holders || array_repeat(turn, size(items[turn].marks)) AS holders)))"""
+_RIVALS = """transform(items, (item, turn) -> struct(item.item, filter(
+    transform(probes[turn], probe -> struct(
+        get(items, get(held.holders, int(array_position(held.marks, probe.mark)) - 1)).item AS chosen,
+        probe.token, probe.weight)),
+    rival -> rival.chosen.order_key < item.item.order_key) AS rivals))"""
+
+
+def crowded_islands(items: DataFrame, island_items: int = ISLAND_ITEMS) -> DataFrame | None:
+    """The islands with too many items for one task, or None if there is none."""
+    return crowded_keys(items, ["island"], island_items)
+
+
+def first_come_first_chosen(
+    items: DataFrame, links: DataFrame, crowded: DataFrame | None, island_items: int = ISLAND_ITEMS
+) -> DataFrame:
+    """Each item with its ``rivals``: the earlier chosen items that it conflicts with. Without any, it is chosen.
 
     ``items`` has a unique ``order_key``, an ``island``, the array ``tokens`` and any other columns.
-    ``links`` has ``island``, ``token`` and ``other``, and lists each link in both directions.
+    ``links`` has ``island``, ``token``, ``other`` and an integer ``weight``, and lists each link in both
+    directions. ``crowded`` comes from :func:`crowded_islands`. A rival is a struct of the ``chosen`` item,
+    the own ``token`` that leads to it, and the ``weight`` of the link, null if both hold that token.
 
-    An island of at most ``island_items`` items is settled in one sweep. A larger one is thinned out by
-    distributed passes until it is that small, so no task ever holds more than that many items of a group.
+    A small island is settled in one sweep. A crowded one is first thinned out by distributed passes, so
+    no task ever holds more than ``island_items`` items of a group.
     """
-    chosen = []
-    while (crowded := crowded_keys(items, ["island"], island_items)) is not None:
-        chosen.append(_sweep(*(lookup(rows, crowded, ["island"], "left_anti") for rows in (items, links))))
-        items, links = (lookup(rows, crowded, ["island"], "left_semi") for rows in (items, links))
-        winners = materialize(_without_earlier_rival(items, links))
-        chosen.append(winners)
-        items = materialize(_clear_of(winners, items, links))
-        links = materialize(_links_among(items, links))
-    return stack([*chosen, _sweep(items, links)])
+    others = [name for name in items.columns if name not in ("order_key", "island", "tokens")]
+    items = items.select("order_key", "island", "tokens", F.struct("order_key", *others).alias("item"))
+    if crowded is None:
+        return _sweep(items, links).select("item.*", "rivals")
+
+    links = materialize(links)
+    small = _sweep(*(lookup(rows, crowded, ["island"], "left_anti") for rows in (items, links)))
+    items, links = (materialize(lookup(rows, crowded, ["island"], "left_semi")) for rows in (items, links))
+    large = _with_rivals(items, _choose_in_passes(items, links, island_items), links)
+    return small.unionByName(large).select("item.*", "rivals")
 
 
 def _sweep(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Walk through each small island in order, keeping the tokens that earlier choices have blocked."""
-    fields = ", ".join(name for name in items.columns if name not in ("order_key", "island"))
+    """Walk through each small island in order, keeping the tokens that the chosen items hold."""
+    probe = "struct(xxhash64(other) AS mark, token, int(weight) AS weight)"
     members = stack(
         [
-            items.selectExpr("island", f"struct(order_key, {fields}) AS item"),
-            links.selectExpr("island", "struct(token, other) AS link"),
+            items.selectExpr("island", "struct(item, tokens, transform(tokens, t -> xxhash64(t)) AS marks) AS entry"),
+            links.selectExpr("island", f"struct(xxhash64(token) AS source, {probe} AS probe) AS link"),
         ]
     )
-    islands = members.groupBy("island").agg(
-        F.expr("sort_array(collect_list(item)) AS items"), F.expr("collect_list(link) AS links")
+    islands = members.repartition("island").groupBy("island").agg(
+        F.expr("sort_array(collect_list(entry)) AS items"),
+        F.expr("collect_list(link) AS links"),
+        F.expr("collect_set(link.source) AS linked"),
+    )
+    return (
+        islands.where("size(items) > 0")
+        .selectExpr("items", f"{_PROBES} AS probes")
+        .selectExpr("items", "probes", f"{_HELD} AS held")
+        .selectExpr(f"inline({_RIVALS})")
     )
-    return islands.selectExpr("island", f"inline({_SWEEP})")
+
+
+def _choose_in_passes(items: DataFrame, links: DataFrame, island_items: int) -> DataFrame:
+    """Each pass chooses the items that no undecided earlier item conflicts with, and drops those they beat."""
+    chosen = []
+    while not chosen or crowded_islands(items, island_items) is not None:
+        waiting = lookup(_holdings(items), _reach(items, links), ["token"], "inner").where("earliest < order_key")
+        chosen.append(materialize(items.join(waiting, "order_key", "left_anti")))
+        decided = lookup(_holdings(items), _reach(chosen[-1], links), ["token"], "left_semi")
+        items = materialize(items.join(decided, "order_key", "left_anti"))
+        held = _holdings(items).select("token").distinct()
+        links = lookup(lookup(links, held, ["token"], "left_semi"), held.toDF("other"), ["other"], "left_semi")
+        links = materialize(links)
+    last = _sweep(items, links).where("size(rivals) = 0").select("item.order_key")
+    return stack([*chosen, items.join(last, "order_key", "left_semi")])
 
 
 def _holdings(items: DataFrame) -> DataFrame:
@@ -81,16 +119,14 @@ def _reach(items: DataFrame, links: DataFrame) -> DataFrame:
     return held.unionByName(linked).groupBy("token").agg(F.min("earliest").alias("earliest"))
 
 
-def _without_earlier_rival(items: DataFrame, links: DataFrame) -> DataFrame:
-    waiting = lookup(_holdings(items), _reach(items, links), ["token"], "inner").where("earliest < order_key")
-    return items.join(waiting, "order_key", "left_anti")
-
-
-def _clear_of(winners: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
-    decided = lookup(_holdings(items), _reach(winners, links), ["token"], "left_semi")
-    return items.join(decided, "order_key", "left_anti")
-
-
-def _links_among(items: DataFrame, links: DataFrame) -> DataFrame:
-    held = _holdings(items).select("token").distinct()
-    return lookup(lookup(links, held, ["token"], "left_semi"), held.toDF("other"), ["other"], "left_semi")
+def _with_rivals(items: DataFrame, chosen: DataFrame, links: DataFrame) -> DataFrame:
+    """At most one chosen item holds a token, so the items of a hot token meet few rows."""
+    held = materialize(chosen.selectExpr("item AS chosen", "explode(tokens) AS token"))
+    offers = stack([held, lookup(links, held, ["token"], "inner").selectExpr("chosen", "other AS token", "weight")])
+    rivals = (
+        lookup(_holdings(items), offers, ["token"], "inner")
+        .where("chosen.order_key < order_key")
+        .groupBy("order_key")
+        .agg(F.expr("collect_list(struct(chosen, token, int(weight) AS weight)) AS rivals"))
+    )
+    return items.join(rivals, "order_key", "left").selectExpr("item", "coalesce(rivals, array()) AS rivals")

@@ -18,7 +18,9 @@ from chartlake.operators.groups import crowded_keys
 from chartlake.operators.joins import lookup
 from chartlake.session import materialize
 
-DIRECT_CELL_TEXTS = 64
+DIRECT_CELL_TEXTS = 256
+
+_CELL = ("block", "size", "segments")
 
 # The tolerance keeps floating-point error from ever tightening a bound.
 _NEEDED = "int(ceil(minimum * (size + other_size) / 2 - 1e-9))"
@@ -39,23 +41,41 @@ def similar_texts(texts: DataFrame, direct_cell_texts: int = DIRECT_CELL_TEXTS)
     Any further column must depend on the block alone. The result adds ``other``, the second text, and
     ``common``, the length of the longest subsequence the two have in common.
     """
-    sized = texts.withColumn("size", F.length("text")).withColumn("segments", F.expr(_SEGMENTS))
-    sized = sized.where(tolerates_edits("text", "minimum"))
+    distinct = materialize(_distinct_with_bits(_sized(texts)))
+    others = _as_other(distinct)
     cell_limit = F.expr(f"greatest({direct_cell_texts}, pow(segments / 2, 2))")
-    crowded = crowded_keys(sized, ["block", "size", "segments"], cell_limit)
-
-    distinct = sized.distinct().withColumn("bits", letter_bits("text"))
+    crowded = crowded_keys(distinct, _CELL, cell_limit)
     if crowded is None:
-        candidates = _plausible(distinct.join(_as_other(distinct).drop("minimum"), "block"))
-    else:
-        distinct = materialize(distinct)
-        cell, others = crowded.columns, _as_other(distinct)
-        direct = lookup(distinct, crowded, cell, "left_anti").join(others.drop("minimum"), "block")
-        indexed = _by_segment(lookup(distinct, crowded, cell, "left_semi"), others.join(crowded, "block"))
-        candidates = _plausible(direct).unionByName(_plausible(indexed).distinct())
+        return _verified(_directly(distinct, others), texts.columns)
+
+    direct = _directly(lookup(distinct, crowded, _CELL, "left_anti"), others)
+    indexed = _by_segment(lookup(distinct, crowded, _CELL, "left_semi"), lookup(others, crowded, ["block"], "inner"))
+    return _verified(direct.unionByName(_plausible(indexed).distinct()), texts.columns)
+
+
+def similar_texts_in_small_blocks(texts: DataFrame) -> DataFrame:
+    """:func:`similar_texts` in a single shuffle, for a caller that has checked that no block has many rows."""
+    distinct = _distinct_with_bits(_sized(texts).repartition("block"))
+    return _verified(_directly(distinct, _as_other(distinct)), texts.columns)
+
+
+def _sized(texts: DataFrame) -> DataFrame:
+    sized = texts.where(tolerates_edits("text", "minimum")).withColumn("size", F.length("text"))
+    return sized.withColumn("segments", F.expr(_SEGMENTS))
+
+
+def _distinct_with_bits(texts: DataFrame) -> DataFrame:
+    return texts.distinct().withColumn("bits", letter_bits("text"))
+
+
+def _directly(texts: DataFrame, others: DataFrame) -> DataFrame:
+    return _plausible(texts.join(others.drop("minimum").hint("merge"), "block"))
+
 
+def _verified(candidates: DataFrame, columns: list[str]) -> DataFrame:
+    """The one-element explode keeps Spark from copying the costly comparison into the filter."""
     measured = candidates.select("*", F.explode(F.array(common_length("text", "other"))).alias("common"))
-    return measured.where(f"common >= {_NEEDED}").select(*texts.columns, "other", "common")
+    return measured.where(f"common >= {_NEEDED}").select(*columns, "other", "common")
 
 
 def _as_other(texts: DataFrame) -> DataFrame:

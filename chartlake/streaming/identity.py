@@ -32,12 +32,11 @@ def match_arrivals(
         known = masters.before_batch(batch)
         if known is None:
             resolution = resolve(records, settings)
-            decisions, founded = resolution.decisions(), resolution.founding_records()
         else:
             unseen = records.join(links.before_batch(batch), "patient_key", "left_anti")
-            decisions, founded = resolve_arrivals(unseen, known, settings)
+            resolution = resolve_arrivals(unseen, known, settings)
 
-        additions = {links: decisions.select(*DECISION_COLUMNS), masters: founded}
+        additions = {links: resolution.decisions().select(*DECISION_COLUMNS), masters: resolution.founding_records()}
         waiting = [table for table in additions if not table.holds_batch(batch)]
         concurrently(lake.spark, lambda table: table.append(additions[table], batch), waiting)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.compare import field_changes, side_by_side
 from chartlake.operators.components import component_roots
 from chartlake.operators.groups import first_per_key, last_per_key
-from chartlake.operators.independent_set import first_come_first_chosen
+from chartlake.operators.independent_set import crowded_islands, first_come_first_chosen
 from chartlake.operators.joins import lookup, merge_tables, tiled_join
 from chartlake.operators.ordering import as_of_join, number_rows, page_of, top_per_key, with_previous
 from chartlake.operators.similarity_join import similar_texts
@@ -131,18 +131,17 @@ def test_first_come_first_chosen_equals_the_sequential_choice(spark, island_item
     links = {(0, f"0:{draw.randrange(150)}", f"0:{draw.randrange(150)}") for _ in range(60)}
     links |= {(island, other, token) for island, token, other in links}
 
-    blocked, expected = set(), []
+    holder, expected = {}, {}
     for order, _, tokens in items:
-        if blocked.isdisjoint(tokens):
-            expected.append(order)
-            blocked |= {*tokens, *(other for _, token, other in links if token in tokens)}
-
-    chosen = first_come_first_chosen(
-        frame(spark, "order_key int, island int, tokens array<string>", items),
-        frame(spark, "island int, token string, other string", links),
-        island_items,
-    )
-    assert sorted(row.order_key for row in chosen.collect()) == expected
+        reach = {*tokens, *(other for _, token, other in links if token in tokens)}
+        expected[order] = {holder[token] for token in reach if token in holder}
+        if not expected[order]:
+            holder |= dict.fromkeys(tokens, order)
+
+    item_rows = frame(spark, "order_key int, island int, tokens array<string>", items)
+    link_rows = frame(spark, "island int, token string, other string, weight int", links)
+    found = first_come_first_chosen(item_rows, link_rows, crowded_islands(item_rows, island_items), island_items)
+    assert {order: set(rivals) for order, rivals in found.select("order_key", "rivals.chosen.order_key").collect()} == expected
 
 
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):

@@ -1,3 +1,10 @@
 """Patient identity resolution and health-lake analytics on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

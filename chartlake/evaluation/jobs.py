@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.evaluation import pair_model
-from chartlake.evaluation.agreement_weights import estimate_weights
-from chartlake.evaluation.pair_metrics import (
-    METRIC_COLUMNS,
-    blocking_quality,
-    calibration_curve,
-    contingency,
-    pair_metrics,
-)
-from chartlake.identity.jobs import comparison_vectors, read_records, read_resolution
+from chartlake.evaluation.agreement_weights import count_patterns, estimate_weights
+from chartlake.evaluation.blocking import blocking_quality
+from chartlake.evaluation.calibration import calibration_curve
+from chartlake.evaluation.pair_metrics import METRIC_COLUMNS, contingency, pair_metrics
+from chartlake.identity.jobs import read_records, read_resolution
 from chartlake.identity.keys import with_keys
 from chartlake.identity.resolve import resolve, resolve_by_cluster
 from chartlake.identity.settings import BY_NATIONAL_ID, BY_PHONE
@@ -45,8 +41,11 @@ def _decisions_by_variant(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
     def decide(variant: str) -> DataFrame:
         settings = VARIANT_SETTINGS[variant]
-        found = resolve_by_cluster(records, settings) if variant == "clustered" else resolve(records, settings).decisions()
-        return found.withColumn("variant", F.lit(variant))
+        if variant == "clustered":
+            decisions = resolve_by_cluster(records, settings)
+        else:
+            decisions = resolve(records, settings).decisions()
+        return decisions.withColumn("variant", F.lit(variant))
 
     return concurrently(spark, decide, VARIANT_SETTINGS)
 
@@ -72,7 +71,8 @@ def decision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     both = side(stack(others), "other", "variant", "patient_key").join(side(base, "base", "patient_key"), "patient_key")
     shown = [f"{name}_{part}" for part in parts for name in ("base", "other")]
-    return both.where(" OR ".join(f"base_{part} != other_{part}" for part in parts)).select("variant", "patient_key", *shown)
+    differs = " OR ".join(f"base_{part} != other_{part}" for part in parts)
+    return both.where(differs).select("variant", "patient_key", *shown)
 
 
 def match_quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_weights_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement on each field speaks for a match, estimated without labels."""
-    return estimate_weights(comparison_vectors(spark, data_dir))
+    return estimate_weights(count_patterns(with_keys(read_records(spark, data_dir))))
 
 
 def match_model_supervised(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.rates import pairs_among, ratio_or_zero, total
-from chartlake.identity.comparison import compare_pairs, plausible_pairs
-from chartlake.identity.scoring import FULL_POINTS
+from chartlake.functions.rates import pairs_among, ratio_or_zero
 from chartlake.operators.joins import lookup
 from chartlake.session import materialize
 
 METRIC_COLUMNS = ("tp", "fp", "fn", "pair_precision", "pair_recall", "f1")
-BLOCKING_RULES = ("name_prefix", "birth_date", "cin")
-CALIBRATION_THRESHOLDS = range(50, 101, 5)
+
+
+def overall_and_per_person(rows: DataFrame) -> DataFrame:
+    """Each row once with a null ``person`` and, if it is labelled, once more with its ``ground_truth_id``.
+
+    Pairing rows of the same ``person`` then gives all pairs and the true pairs in one pass.
+    """
+    return rows.selectExpr(
+        "* EXCEPT (ground_truth_id)", "explode(array_distinct(array(NULL, ground_truth_id))) AS person"
+    )
 
 
 def with_scores(counts: DataFrame) -> DataFrame:
@@ -66,65 +70,3 @@ def contingency(labelled: DataFrame) -> DataFrame:
     for key, name in (("master_patient_id", "master_records"), ("ground_truth_id", "person_records")):
         table = lookup(table, cells.groupBy(key).agg(F.sum("records").alias(name)), [key], "inner")
     return table.selectExpr("*", "master_records > records AS is_mixed", "person_records > records AS is_split")
-
-
-def blocking_quality(keyed: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each blocking rule and for their union: blocks, candidate pairs and the share of true pairs reached.
-
-    The union is counted by inclusion and exclusion: pairs under each rule, minus those under each two
-    rules at once, plus those under all three.
-    """
-    subsets = [each for size in range(len(BLOCKING_RULES) + 1) for each in combinations(BLOCKING_RULES, size)]
-    blocks = ", ".join("concat(" + ", '|', ".join(["''", *subset]) + ")" for subset in subsets)
-    records = keyed.selectExpr("patient_key", "name_prefix", "string(birth_date) AS birth_date", "nullif(cin, '') AS cin")
-    sizes = (
-        records.join(labels, "patient_key", "left")
-        .selectExpr("ground_truth_id", f"posexplode(array({blocks})) AS (subset, block)")
-        .where("block IS NOT NULL")
-        .selectExpr("subset", "block", "explode(array_distinct(array(NULL, ground_truth_id))) AS person")
-        .groupBy("subset", "block", "person")
-        .count()
-        .withColumn("pairs", pairs_among("count"))
-    )
-    per_subset = sizes.groupBy("subset").agg(
-        F.expr("count_if(person IS NULL) AS blocks"),
-        F.expr("max(if(person IS NULL, count, 0)) AS largest_block"),
-        F.expr("sum(if(person IS NULL, pairs, 0)) AS candidate_pairs"),
-        F.expr("sum(if(person IS NULL, 0, pairs)) AS true_pairs"),
-    )
-
-    measures = ("blocks", "largest_block", "candidate_pairs", "true_pairs")
-    signs = {rule: [int(subset == (rule,)) for subset in subsets] for rule in BLOCKING_RULES}
-    signs["any"] = [-((-1) ** len(subset)) if subset else 0 for subset in subsets]
-
-    def line(rule: str) -> str:
-        sign = f"array({', '.join(map(str, signs[rule]))})[subset]"
-        sums = [f"coalesce(sum({sign} * {measure}), 0)" for measure in measures]
-        if rule == "any":
-            sums[:2] = ["bigint(NULL)"] * 2
-        return f"struct('{rule}' AS block_rule, {', '.join(f'{value} AS {name}' for value, name in zip(sums, measures))})"
-
-    lines = per_subset.selectExpr(
-        f"array({', '.join(map(line, signs))}) AS lines", "sum(true_pairs) FILTER (WHERE subset = 0) AS all_true_pairs"
-    )
-    report = lines.selectExpr("inline(lines)", "all_true_pairs")
-    return report.withColumn("pair_recall", ratio_or_zero("true_pairs", "all_true_pairs")).drop("all_true_pairs")
-
-
-def calibration_curve(keyed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Precision and recall of the pair rule at each of ``CALIBRATION_THRESHOLDS``, in percent."""
-    labelled = materialize(keyed.join(labels, "patient_key"))
-    true_pairs = labelled.groupBy("ground_truth_id").count().agg(total(pairs_among("count")))
-    judged = compare_pairs(plausible_pairs(labelled, ["ground_truth_id"])).selectExpr(
-        "a.ground_truth_id = b.ground_truth_id AS is_true",
-        f"if(same_birth AND same_cin, {FULL_POINTS}, points) AS points",
-    )
-    cuts = ", ".join(
-        f"""struct({percent} AS threshold_pct,
-                   coalesce(sum(count) FILTER (WHERE points >= {needed} AND is_true), 0) AS tp,
-                   coalesce(sum(count) FILTER (WHERE points >= {needed} AND NOT is_true), 0) AS fp)"""
-        for percent in CALIBRATION_THRESHOLDS
-        for needed in [percent * FULL_POINTS // 100]
-    )
-    curve = judged.groupBy("is_true", "points").count().selectExpr(f"array({cuts}) AS cuts").selectExpr("inline(cuts)")
-    return with_scores(curve.withColumn("fn", true_pairs.scalar() - F.col("tp")))

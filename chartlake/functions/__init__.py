@@ -1 +1,5 @@
-"""Column expressions: text, dates, identifiers, similarity, ages and rates. None uses a Python UDF."""
+"""Column expressions: text, dates, identifiers, similarity, ages and rates.
+
+All are built-in Spark expressions, except for two things that Spark lacks and that run on Arrow batches:
+Unicode normalization and the longest common subsequence.
+"""

@@ -44,9 +44,14 @@ def patient_key(system: Column | str, local_id: Column | str) -> Column:
     return F.concat(system, F.lit("_"), local_id)
 
 
-def patient_uuid(system: Column | str, key: Column | str) -> Column:
-    """The stable pseudonym of a patient key; null without a key."""
-    return F.sha2(F.concat(system, F.lit("|"), key), 256)
+def uuid_seed(system: Column | str, key: Column | str) -> Column:
+    """The text from which a patient's uuid is derived; null without a key."""
+    return F.concat(system, F.lit("|"), key)
+
+
+def patient_uuid(seed: Column | str) -> Column:
+    """The stable pseudonym of a patient, from their :func:`uuid_seed`."""
+    return F.sha2(seed, 256)
 
 
 def master_id(number: Column | str) -> Column:

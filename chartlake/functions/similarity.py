@@ -1,50 +1,65 @@
-"""Text similarity by longest common subsequence, in code points, evaluated inside the JVM."""
+"""Text similarity by longest common subsequence, in code points."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import quoted
+_LETTER_CLASSES = 31
 
-# ends[k] is the earliest place in the right text at which a common subsequence of k letters can end.
-# Each letter of the left text may extend every one of them, so the array grows to the answer plus one.
-_EARLIEST_ENDS = """
-    aggregate(split({left}, ''), array(0), (ends, letter) -> array_compact(zip_with(
-        ends,
-        array_prepend(transform(ends, place -> nullif(locate(letter, {right}, place + 1), 0)), 0),
-        (kept, extended) -> least(kept, extended))))"""
 
+def common_letters(left: str, right: str) -> int:
+    """Length of the longest common subsequence.
+
+    A whole row of the usual table is kept in the bits of one integer (Hyyrö, "Bit-parallel LCS-length
+    computation revisited", 2004), so the work is one step per letter, for texts of any length.
+    """
+    if left == right:
+        return len(left)
+    places: dict[str, int] = {}
+    for place, letter in enumerate(left):
+        places[letter] = places.get(letter, 0) | 1 << place
+    unmatched = all_places = (1 << len(left)) - 1
+    for letter in right:
+        hits = unmatched & places.get(letter, 0)
+        unmatched = ((unmatched + hits) | (unmatched - hits)) & all_places
+    return len(left) - unmatched.bit_count()
 
-def common_length(left: str, right: str) -> Column:
-    """Length of the longest common subsequence of two text columns, given by name.
 
-    Near-duplicates take a short cut: when the edit distance exceeds the difference in length by at most
-    one, the answer is the longer length minus that distance.
+def sketch_letters(text: str) -> int:
+    """A 62-bit sketch of a text: for each class of letters, whether it occurs once and whether twice.
+
+    Every bit that one text has and another lacks stands for a letter the two cannot have in common,
+    which rules most unrelated pairs out with a single bit count.
     """
-    left, right = quoted(left), quoted(right)
-    edits = f"levenshtein({left}, {right}, abs(length({left}) - length({right})) + 1)"
-    return F.expr(
-        f"""CASE WHEN {left} = {right} THEN length({left})
-                 WHEN {edits} >= 0 THEN greatest(length({left}), length({right})) - {edits}
-                 WHEN {left} != {right} THEN size({_EARLIEST_ENDS.format(left=left, right=right)}) - 1 END"""
-    )
+    seen = 0
+    for letter in text:
+        bit = 1 << ord(letter) % _LETTER_CLASSES
+        seen |= bit << _LETTER_CLASSES if seen & bit else bit
+    return seen
 
 
-def similarity(left: str, right: str) -> Column:
-    """Twice the common length over the summed lengths, from 0 to 1; two empty texts give 1."""
-    total = F.length(left) + F.length(right)
-    return F.when(total == 0, 1.0).otherwise(common_length(left, right) * 2 / total)
+def common_length(left: Column | str, right: Column | str) -> Column:
+    """:func:`common_letters` of two text columns; null if either is."""
 
+    def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = zip(lefts.to_numpy(zero_copy_only=False), rights.to_numpy(zero_copy_only=False))
+        return pa.array([None if None in pair else common_letters(*pair) for pair in pairs], pa.int32())
 
-def letter_bits(text: str) -> Column:
-    """A 64-bit sketch of the letters of a text column: 32 letter classes, seen once and seen twice.
+    return F.arrow_udf(measure, "int")(left, right)
 
-    Every bit that one text has and another lacks stands for a letter the two cannot have in common,
-    which rules most unrelated pairs out with a single ``bit_count``.
-    """
-    return F.expr(
-        f"""aggregate(
-              transform(split({quoted(text)}, ''), letter -> shiftleft(1L, ascii(letter) % 32)),
-              0L, (seen, bit) -> seen | bit | shiftleft(seen & bit, 32))"""
-    )
+
+def letter_bits(text: Column | str) -> Column:
+    """:func:`sketch_letters` of a text column; 0 for null."""
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array([sketch_letters(each or "") for each in texts.to_numpy(zero_copy_only=False)], pa.int64())
+
+    return F.arrow_udf(sketch, "bigint")(text)
+
+
+def similarity(left: Column | str, right: Column | str) -> Column:
+    """Twice the common length over the summed lengths, from 0 to 1; two empty texts give 1."""
+    letters = F.length(left) + F.length(right)
+    return F.when(letters == 0, 1.0).otherwise(common_length(left, right) * 2 / letters)

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import re
-import string
-import unicodedata
-from functools import cache
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No character beyond the first two Unicode planes decomposes into ASCII.
-_LAST_FOLDABLE_CODE_POINT = 0x1FFFF
-
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -50,27 +44,10 @@ def sort_words(text: Column | str) -> Column:
     return F.array_join(F.sort_array(F.split(tidy(text), " ")), " ")
 
 
-@cache
-def _ascii_foldings() -> tuple[dict[str, str], dict[str, str]]:
-    """What NFKD leaves of each character in a-z and 0-9: one-letter results, and longer ones (ligatures)."""
-    single = dict(zip(string.ascii_uppercase, string.ascii_lowercase))
-    longer = {}
-    for character in filter(unicodedata.decomposition, map(chr, range(0x80, _LAST_FOLDABLE_CODE_POINT + 1))):
-        folded = re.sub("[^A-Za-z0-9]", "", unicodedata.normalize("NFKD", character)).lower()
-        if folded:
-            (single if len(folded) == 1 else longer)[character] = folded
-    return single, longer
-
-
 def fold(text: Column | str) -> Column:
-    """Reduce text to a-z and 0-9 through Unicode NFKD, so that case, accents and punctuation vanish.
+    """Reduce text to a-z and 0-9 through Unicode NFKD, so that case, accents and punctuation vanish."""
 
-    Spark has no Unicode normalization, so the decompositions are applied as a translation table. Only
-    the rare text holding a character that expands to several letters is taken apart.
-    """
-    text = as_column(text)
-    single, longer = _ascii_foldings()
-    expansions = F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in longer.items())))
-    expanded = F.array_join(F.transform(F.split(text, ""), lambda letter: F.coalesce(expansions[letter], letter)), "")
-    plain = F.when(F.translate(text, "".join(longer), "") == text, text).otherwise(expanded)
-    return F.regexp_replace(F.translate(plain, "".join(single), "".join(single.values())), "[^a-z0-9]+", "")
+    def plain_letters(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.ascii_lower(pc.utf8_normalize(texts, "NFKD")), "[^a-z0-9]+", "")
+
+    return F.arrow_udf(plain_letters, "string")(text)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.identifiers import stable_bucket
 from chartlake.functions.rates import percent
-from chartlake.operators.groups import greatest_per_key
+from chartlake.operators.groups import greatest_per_key, sum_per_label, top_per_key
 from chartlake.operators.joins import lookup
-from chartlake.operators.ordering import top_per_key
 from chartlake.session import materialize
 from chartlake.sources.store import StoredTable
 
@@ -46,9 +45,10 @@ def with_rejection_reason(consent_log: DataFrame, records: DataFrame) -> DataFra
     return lookup(consent_log, known, ["patient_key"]).withColumn("reason", reason).drop("is_known")
 
 
-def by_master(consent_log: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The decisions taken under a known patient key, each with that key's ``master_patient_id``."""
-    return lookup(consent_log, decisions.select("patient_key", "master_patient_id"), ["patient_key"], "inner")
+def by_master(consent_log: DataFrame, decisions: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """The history with the ``master_patient_id`` of each key. Unknown keys stay only with ``keep_unknown``."""
+    owners = decisions.select("patient_key", "master_patient_id")
+    return lookup(consent_log, owners, ["patient_key"], "left" if keep_unknown else "inner")
 
 
 def granted_by_master(consent_log: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -62,16 +62,16 @@ def consenting_masters(consent_log: DataFrame, decisions: DataFrame, purpose: st
     return granted_by_master(consent_log.where(F.col("purpose") == purpose), decisions).select("master_patient_id")
 
 
-def _under_each_filter(named_consent: DataFrame) -> DataFrame:
+def _under_each_filter(history: DataFrame) -> DataFrame:
     """Each row once under the filter 'all', and once more under its own purpose if that is listed."""
     filters = F.array_compact(F.array(F.lit(ALL_PURPOSES), F.when(has_listed_purpose(), F.col("purpose"))))
-    return named_consent.select(F.explode(filters).alias("purpose_filter"), "*")
+    return history.select(F.explode(filters).alias("purpose_filter"), "*")
 
 
-def consent_totals(named_consent: DataFrame) -> DataFrame:
-    """Decisions, grants, patients and the rate of agreement in the GOLD consent table, per purpose and overall."""
+def consent_totals(history: DataFrame) -> DataFrame:
+    """Decisions, grants, masters and the rate of agreement in a history with masters, per purpose and overall."""
     counts = (
-        _under_each_filter(named_consent)
+        _under_each_filter(history)
         .groupBy(F.col("purpose_filter").alias("purpose"))
         .agg(
             F.count("*").alias("total_consents"),
@@ -79,8 +79,7 @@ def consent_totals(named_consent: DataFrame) -> DataFrame:
             F.count_distinct("master_patient_id").alias("patients"),
         )
     )
-    lines = named_consent.sparkSession.range(1).select(F.explode(F.lit([ALL_PURPOSES, *PURPOSES])).alias("purpose"))
-    totals = lines.join(counts, "purpose", "left").fillna(0)
+    totals = sum_per_label(counts, "purpose", [ALL_PURPOSES, *PURPOSES])
     return totals.withColumn("consent_rate", percent("granted_count", "total_consents", 1))
 
 

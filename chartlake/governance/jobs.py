@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake.governance import access, audit, consent
 from chartlake.identity.jobs import read_records, read_resolution
-from chartlake.index.masters import golden_records
-from chartlake.operators.joins import lookup
+from chartlake.index.masters import MASTER_FIELDS, golden_records
 from chartlake.operators.ordering import page_of
 from chartlake.session import materialize, together
 from chartlake.sources.lake import GOVERNANCE, Lake
@@ -46,7 +45,8 @@ def consent_validation(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 def consent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decisions were taken and how many of them agree, per purpose and overall."""
-    return consent.consent_totals(read_named_consent(spark, data_dir))
+    decisions = read_resolution(spark, data_dir).decisions()
+    return consent.consent_totals(consent.by_master(_consent_log(spark, data_dir), decisions, keep_unknown=True))
 
 
 def consent_list(spark: SparkSession, data_dir: str, limit: int = LIST_LIMIT) -> DataFrame:
@@ -62,9 +62,9 @@ def consent_recent(spark: SparkSession, data_dir: str, limit: int = LIST_LIMIT)
 
 def consented_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each purpose, the masters whose data may be used, with the decision that allows it."""
-    resolution = read_resolution(spark, data_dir)
+    resolution = read_resolution(spark, data_dir, carried=["full_name"])
     grants = consent.granted_by_master(_consent_log(spark, data_dir), resolution.decisions())
-    named = grants.join(golden_records(resolution), "master_patient_id")
+    named = grants.join(resolution.founding_records(), "master_patient_id")
     return named.select("master_patient_id", "purpose", "full_name", "consent_id", "recorded_at")
 
 
@@ -73,10 +73,10 @@ def consent_seed_missing(spark: SparkSession, data_dir: str, lake: Lake | None =
     resolution = read_resolution(spark, data_dir)
     copy = (lake or Lake.fresh(spark)).table("demo", "consent")
     if not copy.exists():
-        owners = resolution.decisions().select("patient_key", "master_patient_id")
-        history = lookup(_consent_log(spark, data_dir), owners, ["patient_key"])
+        history = consent.by_master(_consent_log(spark, data_dir), resolution.decisions(), keep_unknown=True)
         copy.replace(history.selectExpr("*", "int(NULL) AS bucket"))
-    return consent.seed_missing(copy, resolution.master_ids()).select("master_patient_id", "purpose", "bucket", "granted")
+    added = consent.seed_missing(copy, resolution.master_ids())
+    return added.select("master_patient_id", "purpose", "bucket", "granted")
 
 
 def patient_search_page(
@@ -90,7 +90,7 @@ def patient_search_page(
 ) -> DataFrame:
     """One page of the masters that match a search term and consent to the purpose."""
     search = access.PatientSearch(purpose, term, page, size)
-    resolution = read_resolution(spark, data_dir)
+    resolution = read_resolution(spark, data_dir, carried=MASTER_FIELDS)
     masters, decisions = golden_records(resolution), resolution.decisions()
     return access.search_patients(lake or Lake.fresh(spark), masters, decisions, _consent_log(spark, data_dir), search)
 
@@ -98,14 +98,16 @@ def patient_search_page(
 def patient_dossier(spark: SparkSession, data_dir: str, purpose: str = "api_access") -> DataFrame:
     """The golden record, identity links and consent history of each patient who consents to the purpose."""
     consent.require_purpose(purpose)
-    resolution = read_resolution(spark, data_dir)
+    resolution = read_resolution(spark, data_dir, carried=MASTER_FIELDS)
     return access.dossiers(golden_records(resolution), resolution.decisions(), _consent_log(spark, data_dir), purpose)
 
 
 def research_extract(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Export the care events, from all systems, of the patients who now consent to research."""
     events, resolution = together(
-        spark, lambda: build_events(read_entities(spark, data_dir), REPORT_DAY), lambda: read_resolution(spark, data_dir)
+        spark,
+        lambda: build_events(read_entities(spark, data_dir), REPORT_DAY),
+        lambda: read_resolution(spark, data_dir),
     )
     consent_log = _consent_log(spark, data_dir)
     return access.export_events(lake or Lake.fresh(spark), events, resolution.decisions(), consent_log, "research")

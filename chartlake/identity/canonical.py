@@ -118,14 +118,20 @@ def patient_rows(tables: Mapping[str, DataFrame], layouts: Mapping[str, PatientL
 
 
 def delivered_rows(rows: DataFrame, system: str, layout: PatientLayout) -> DataFrame:
-    """One patient table under the common column names."""
+    """One patient table under the common column names.
+
+    ``delivery`` orders the rows of one id: by line number or, without one, repeatably by content.
+    """
 
     def source_of(field: str) -> str:
         column = getattr(layout, field)
         return quoted(column) if column else "NULL"
 
+    line_no = f"try_cast({source_of('line_no')} AS bigint)"
+    content = f"xxhash64({', '.join(map(quoted, sorted(layout.columns)))})"
     return rows.selectExpr(
-        f"try_cast({source_of('line_no')} AS bigint) AS line_no",
+        f"{line_no} AS line_no",
+        f"{line_no if layout.line_no else content} AS delivery",
         *(f"string({source_of(field)}) AS {field}" for field in _DELIVERED_FIELDS),
         f"{layout.dotted_initials} AS dotted_initials",
     ).withColumn("source_system", F.lit(system))
@@ -145,7 +151,7 @@ def with_clean_fields(rows: DataFrame) -> DataFrame:
 
 def rows_without_id(rows: DataFrame) -> DataFrame:
     """The delivered rows that cannot become a record, because their id is missing or blank."""
-    return rows.where(tidy("local_id") == "").drop("dotted_initials")
+    return rows.where(tidy("local_id") == "").drop("delivery", "dotted_initials")
 
 
 def canonical_records(rows: DataFrame, latest: bool = False) -> DataFrame:
@@ -156,9 +162,8 @@ def canonical_records(rows: DataFrame, latest: bool = False) -> DataFrame:
     an id are reduced to one, so repeats cost nothing.
     """
     identified = rows.withColumn("local_id", tidy("local_id")).where("local_id != ''")
-    identified = identified.withColumn("tie_break", F.expr("if(line_no IS NULL, xxhash64(*), 0)"))
     pick = last_per_key if latest else first_per_key
-    chosen = pick(identified, ["local_id", "source_system"], ["line_no", "tie_break"])
+    chosen = pick(identified, ["local_id", "source_system"], ["delivery"])
 
     texts = ("full_name", "given_name", "family_name", "birth_city", "address")
     cleaned = with_clean_fields(chosen).withColumns({field: tidy(field) for field in texts})

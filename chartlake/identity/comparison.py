@@ -1,4 +1,8 @@
-"""Field-by-field comparison of the record pairs that are plausible enough to look at."""
+"""Field-by-field comparison of the record pairs that are plausible enough to look at.
+
+A pair is plausible if it shares a national id, a phone, or both birth date and name prefix. It is counted
+under the first of these rules that it meets, so no shuffle is needed to remove repeats.
+"""
 
 from __future__ import annotations
 
@@ -23,43 +27,56 @@ AGREEMENT_FLAGS = {
     "same_phone": "phone",
 }
 VECTOR_COLUMNS = ("left_key", "right_key", *AGREEMENT_FLAGS, "name_similarity", "score")
+BLOCK_KEY = ("block", "rule")
+
+
+def comparable(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The values of each record that are compared, null where missing, and its ``carried`` columns."""
+    texts = (f"nullif({name}, '') AS {name}" for name in ("name_key", "cin", "phone", "name_prefix"))
+    return keyed.selectExpr("order_key", "lower_name", "birth_date", "city_key", *texts, *carried)
+
+
+def in_blocks(records: DataFrame) -> DataFrame:
+    """Each :func:`comparable` record as the struct ``a``, once for each ``rule`` that gives it a ``block``."""
+    blocks = "posexplode(array(cin, phone, string(birth_date) || name_prefix)) AS (rule, block)"
+    return materialize(records).selectExpr("struct(*) AS a", blocks).where("block IS NOT NULL")
+
+
+def with_agreement(pairs: DataFrame) -> DataFrame:
+    """Add the ``AGREEMENT_FLAGS`` to pairs of records ``a`` and ``b``."""
+    flags = (f"coalesce(a.{value} = b.{value}, false) AS {flag}" for flag, value in AGREEMENT_FLAGS.items())
+    return pairs.selectExpr("*", *flags)
+
+
+def under_first_rule(flagged: DataFrame) -> DataFrame:
+    """The rows whose ``rule`` is the first that their agreement flags meet."""
+    return flagged.where("rule = CASE WHEN same_cin THEN 0 WHEN same_phone THEN 1 ELSE 2 END")
+
+
+def block_mates(blocked: DataFrame) -> DataFrame:
+    """Each record ``a`` with every record ``b`` of its blocks, itself included, and their agreement flags."""
+    mates = tiled_join(blocked, blocked.withColumnRenamed("a", "b"), BLOCK_KEY)
+    return under_first_rule(with_agreement(mates)).drop(*BLOCK_KEY)
 
 
 def plausible_pairs(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Pairs that share a national id, a phone, or both birth date and name prefix, as structs ``a`` and ``b``.
-
-    ``a`` is the earlier record; both hold the compared values and the ``carried`` columns. A pair is kept
-    only in the first block that it shares, so no shuffle is needed to remove repeats.
-    """
-    values = ["order_key", "lower_name", "birth_date", "city_key", *carried]
-    values += [f"nullif({name}, '') AS {name}" for name in ("name_key", "cin", "phone", "name_prefix")]
-    blocked = (
-        materialize(keyed.selectExpr(*values))
-        .selectExpr("struct(*) AS a", "posexplode(array(cin, phone, string(birth_date) || name_prefix)) AS (rule, block)")
-        .where("block IS NOT NULL")
-    )
-    return (
-        tiled_join(blocked, blocked.withColumnRenamed("a", "b"), ["block", "rule"])
-        .where("a.order_key < b.order_key")
-        .where("rule = CASE WHEN a.cin = b.cin THEN 0 WHEN a.phone = b.phone THEN 1 ELSE 2 END")
-        .select("a", "b")
-    )
+    """Each plausible pair once, ``a`` being the earlier record, with its agreement flags."""
+    return block_mates(in_blocks(comparable(keyed, carried))).where("a.order_key < b.order_key")
 
 
 def compare_pairs(pairs: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> DataFrame:
-    """Add the columns of ``VECTOR_COLUMNS``, and the score in whole ``points``, to plausible pairs."""
-    flagged = pairs.selectExpr(
-        "*",
-        "a.lower_name AS left_name",
-        "b.lower_name AS right_name",
-        "length(a.lower_name) + length(b.lower_name) AS letters",
-        *(f"coalesce(a.{value} = b.{value}, false) AS {flag}" for flag, value in AGREEMENT_FLAGS.items()),
-    ).withColumn("common", common_length("left_name", "right_name"))
+    """Add the other ``VECTOR_COLUMNS``, and the score in whole ``points``, to pairs with agreement flags."""
+    measured = pairs.withColumns(
+        {
+            "common": common_length("a.lower_name", "b.lower_name"),
+            "letters": F.expr("length(a.lower_name) + length(b.lower_name)"),
+        }
+    )
     bonus = F.expr(
         f"""int(same_birth) * {units(settings.birth_weight)} + int(same_city) * {units(settings.city_weight)}
             + int(same_{settings.identifier}) * {units(settings.identifier_weight)}"""
     )
-    scored = flagged.withColumns(
+    scored = measured.withColumns(
         {
             "left_key": key_of("a.order_key"),
             "right_key": key_of("b.order_key"),
@@ -67,4 +84,4 @@ def compare_pairs(pairs: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) ->
             "points": points(F.col("common"), F.col("letters"), bonus, settings),
         }
     )
-    return scored.withColumn("score", F.col("points") / FULL_POINTS).drop("left_name", "right_name", "letters", "common")
+    return scored.withColumn("score", F.col("points") / FULL_POINTS).drop("letters", "common")

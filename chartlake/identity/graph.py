@@ -12,6 +12,7 @@ hold the same token or two linked tokens, so names are compared once however man
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,16 @@ from pyspark.sql import functions as F
 from chartlake.identity.keys import key_of, with_keys
 from chartlake.identity.scoring import FULL_POINTS, points, sufficient_agreements, threshold_points
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
-from chartlake.operators.components import component_roots
-from chartlake.operators.independent_set import crowded_islands
-from chartlake.operators.joins import lookup, tiled_join
-from chartlake.operators.similarity_join import similar_texts, similar_texts_in_small_blocks, tolerates_edits
+from chartlake.operators.components import with_component
+from chartlake.operators.groups import GroupSizes, group_sizes
+from chartlake.operators.joins import TILE_ROWS, lookup, tiled_join
+from chartlake.operators.similarity_join import (
+    BLOCK_TEXTS,
+    similar_texts,
+    similar_texts_in_small_blocks,
+    tolerates_edits,
+)
+from chartlake.operators.token_graph import ISLAND_ITEMS, TokenGraph
 from chartlake.session import materialize
 
 # A token starts with its kind: this mark, or the number of its agreement. Tabs separate its parts,
@@ -31,8 +38,8 @@ from chartlake.session import materialize
 _EXACT = "="
 
 
-def with_tokens(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> DataFrame:
-    """Add the matching keys, the ``tokens`` and the ``island`` to canonical records.
+def with_tokens(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID, carried: Sequence[str] = ()) -> DataFrame:
+    """Reduce canonical records to their keys, ``tokens`` and ``island``, and the ``carried`` columns.
 
     The island is what a record must share with anything it matches: by default, its birth date.
     """
@@ -50,8 +57,8 @@ def with_tokens(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) ->
 
     required = [field for field in ("birth_date", "identifier") if all(field in each.fields for each in agreements)]
     island = f"coalesce({token('+', *map(value.get, required))}, tokens[0])"
-    keyed = with_keys(records, settings).selectExpr("* EXCEPT (lower_name, city_key)", f"{held} AS tokens")
-    return keyed.withColumn("island", F.expr(island))
+    kept = ("patient_key", "source_system", "order_key", "name_prefix", *carried, "tokens")
+    return with_keys(records, settings).withColumn("tokens", F.expr(held)).selectExpr(*kept, f"{island} AS island")
 
 
 def _of_agreement(token: Column, settings: MatchSettings, attribute: str, data_type: str) -> Column:
@@ -93,26 +100,28 @@ def within_reach(known: DataFrame, records: DataFrame, settings: MatchSettings)
 class MatchGraph:
     """Stored ``records`` with their tokens, and the ``links`` between tokens with their points as ``weight``.
 
-    ``crowded`` lists the islands that are too large for one task. While it is None, every block and
-    every token is known to be small, and nothing needs splitting.
+    No block or token is larger than its island, so the sizes of the ``islands`` tell what needs splitting.
     """
 
     records: DataFrame
     links: DataFrame
-    crowded: DataFrame | None
+    islands: GroupSizes
     settings: MatchSettings
+    island_items: int = ISLAND_ITEMS
 
     @classmethod
-    def of(cls, records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> MatchGraph:
-        """The graph of canonical records."""
-        return cls.of_tokens(materialize(with_tokens(records, settings)), settings)
+    def of(
+        cls, records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID, carried: Sequence[str] = ()
+    ) -> MatchGraph:
+        """The graph of canonical records, which keep their ``carried`` columns."""
+        return cls.of_tokens(materialize(with_tokens(records, settings, carried)), settings)
 
     @classmethod
     def of_tokens(cls, records: DataFrame, settings: MatchSettings) -> MatchGraph:
         """The graph of stored records that already have their tokens."""
-        crowded = crowded_islands(records)
+        islands = group_sizes(records, ["island"])
         names = _token_parts(records, settings, "island").where("minimum IS NOT NULL").drop("token")
-        pairs = similar_texts_in_small_blocks(names) if crowded is None else similar_texts(names)
+        pairs = similar_texts_in_small_blocks(names) if islands.largest <= BLOCK_TEXTS else similar_texts(names)
         bonus = _of_agreement(F.col("block"), settings, "bonus", "int")
         weight = points(F.col("common"), F.length("text") + F.length("other"), bonus, settings)
         links = (
@@ -121,19 +130,25 @@ class MatchGraph:
             .selectExpr("island", "weight", "block || text AS a", "block || other AS b")
             .selectExpr("island", "weight", "stack(2, a, b, b, a) AS (token, other)")
         )
-        return cls(records, links, crowded, settings)
+        return cls(records, links, islands, settings)
 
     def with_stored_links(self) -> MatchGraph:
         """The same graph with its names compared once and for all, for a caller that uses it several times."""
         return replace(self, links=materialize(self.links))
 
+    def token_graph(self, *columns: str) -> TokenGraph:
+        """The graph for the generic operators, its items holding the given ``columns`` of the records."""
+        items = self.records.select("order_key", "island", "tokens", *columns)
+        return TokenGraph(items, self.links, self.islands, self.island_items)
+
     def pairs(self) -> DataFrame:
         """Every matching pair once, the earlier record first, with its method and score."""
         holders = self.records.selectExpr("order_key AS earlier", "explode(tokens) AS token")
         same = holders.withColumn("weight", shared_token_points(F.col("token"), self.settings))
         linked = lookup(holders, self.links, ["token"], "inner").selectExpr("earlier", "other AS token", "weight")
         left, right = same.unionByName(linked), holders.withColumnRenamed("earlier", "later")
-        found = left.join(right, "token") if self.crowded is None else tiled_join(materialize(left), right, ["token"])
+        fits_one_tile = self.islands.largest <= TILE_ROWS
+        found = left.join(right, "token") if fits_one_tile else tiled_join(materialize(left), right, ["token"])
         best = (
             found.where("earlier < later")
             .groupBy("earlier", "later")
@@ -147,20 +162,9 @@ class MatchGraph:
         )
 
     def components(self) -> DataFrame:
-        """For each record, the group that chains of matches connect it to, named by its earliest record.
-
-        Holders of a token are tied to its first holder only, and a link ties two first holders, so the
-        edges stay linear in the records and links.
-        """
-        holders = self.records.selectExpr("order_key", "explode(tokens) AS token")
-        first = holders.groupBy("token").agg(F.min("order_key").alias("first"))
-        sharing = lookup(holders, first, ["token"], "inner").select("order_key", "first")
-        linked = lookup(self.links.where("token < other"), first, ["token"], "inner")
-        linked = lookup(linked, first.toDF("other", "order_key"), ["other"], "inner").select("order_key", "first")
-        roots = component_roots(sharing.union(linked)).toDF("order_key", "root")
-
-        members = self.records.join(roots, "order_key", "left").select(
-            "patient_key", "source_system", key_of("coalesce(root, order_key)").alias("component_key")
+        """For each record, the group that chains of matches connect it to, named by its earliest record."""
+        members = materialize(with_component(self.token_graph("source_system"))).select(
+            key_of("order_key").alias("patient_key"), "source_system", key_of("root").alias("component_key")
         )
         sizes = members.groupBy("component_key").agg(
             F.count("*").alias("component_size"), F.count_distinct("source_system").cast("int").alias("source_count")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,11 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_records(patient_rows(read_patient_tables(spark, data_dir)))
 
 
-def read_resolution(spark: SparkSession, data_dir: str, settings: MatchSettings = BY_NATIONAL_ID) -> Resolution:
-    """The records of all systems, resolved."""
-    return resolve(read_records(spark, data_dir), settings)
+def read_resolution(
+    spark: SparkSession, data_dir: str, settings: MatchSettings = BY_NATIONAL_ID, carried: Sequence[str] = ()
+) -> Resolution:
+    """The records of all systems, resolved, with their ``carried`` fields."""
+    return resolve(read_records(spark, data_dir), settings, carried)
 
 
 def clean_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:

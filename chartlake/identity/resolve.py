@@ -7,6 +7,7 @@ find the founders, let every other record pick its best one, and number the foun
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -85,8 +86,7 @@ def _choices(graph: MatchGraph) -> DataFrame:
             rival.chosen.order_key.alias("founder"),
         )
 
-    items = graph.records.select("order_key", "island", "tokens", "name_prefix", "source_system")
-    contested = first_come_first_chosen(items, graph.links, graph.crowded)
+    contested = first_come_first_chosen(graph.token_graph("name_prefix", "source_system"))
     return materialize(
         contested.withColumn("best", F.array_min(F.transform("rivals", preference))).selectExpr(
             "order_key",
@@ -109,14 +109,19 @@ def resolve_graph(graph: MatchGraph) -> Resolution:
     return Resolution(graph.records, choices, _numbered_founders(choices), graph.settings)
 
 
-def resolve(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> Resolution:
-    """Resolve canonical records. The physical order of the rows plays no part."""
-    return resolve_graph(MatchGraph.of(records, settings))
+def resolve(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID, carried: Sequence[str] = ()) -> Resolution:
+    """Resolve canonical records. The physical order of the rows plays no part.
+
+    ``carried`` names the fields that the result's records keep; others that matching ignores are never read.
+    """
+    return resolve_graph(MatchGraph.of(records, settings, carried))
 
 
 def resolve_by_cluster(records: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> DataFrame:
     """Decisions when only the anchor of each exact cluster is resolved and the others follow their anchor."""
-    clustered = materialize(with_exact_cluster(materialize(with_tokens(records, settings)), settings))
+    matching_key = ("birth_date", settings.identifier, "name_key", "has_identity")
+    keyed = materialize(with_tokens(records, settings, ("source_patient_id", *matching_key)))
+    clustered = materialize(with_exact_cluster(keyed, settings).drop(*matching_key))
     anchors = MatchGraph.of_tokens(clustered.where("patient_key = anchor_key"), settings)
     decided = resolve_graph(anchors).decisions().withColumnRenamed("patient_key", "anchor_key").drop(*RECORD_COLUMNS)
     return lookup(clustered.select(*RECORD_COLUMNS, "anchor_key"), decided, ["anchor_key"], "inner").selectExpr(
@@ -129,13 +134,15 @@ def resolve_by_cluster(records: DataFrame, settings: MatchSettings = BY_NATIONAL
     )
 
 
-def resolve_arrivals(records: DataFrame, known: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> Resolution:
+def resolve_arrivals(
+    records: DataFrame, known: DataFrame, settings: MatchSettings = BY_NATIONAL_ID, carried: Sequence[str] = ()
+) -> Resolution:
     """Resolve new records against ``known`` masters; the result's founding records are the new masters only.
 
     ``known`` holds earlier founding records, stored under the same settings. Only those that a new
     record could match take part, ahead of all new records, so no earlier decision can change.
     """
-    arrivals = materialize(with_tokens(records, settings))
+    arrivals = materialize(with_tokens(records, settings, carried))
     seniority = F.expr(f"'{_ALREADY_KNOWN}' || lpad(master_number, 19, '0')")
     nearby = within_reach(known, arrivals, settings).withColumn("order_key", seniority)
     everybody = materialize(nearby.unionByName(arrivals, allowMissingColumns=True))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlake.identity.jobs import read_records, read_resolution
 from chartlake.index.archive import describe_payloads, patient_payloads
 from chartlake.index.care import CARE_KEY, CARE_TABLES, care_per_master, link_care, unmapped_care
-from chartlake.index.masters import LINK_KEY, cross_reference, golden_records, with_record_count
+from chartlake.index.masters import LINK_KEY, MASTER_FIELDS, cross_reference, golden_records, with_record_count
 from chartlake.index.tables import ARCHIVE, MASTERS
 from chartlake.operators.groups import stack
 from chartlake.session import concurrently, materialize, together
@@ -21,7 +21,7 @@ from chartlake.sources.tables import read_patient_tables, read_table
 
 def master_patients(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the golden record of every master, with the number of records behind it."""
-    resolution = read_resolution(spark, data_dir)
+    resolution = read_resolution(spark, data_dir, carried=MASTER_FIELDS)
     masters = with_record_count(golden_records(resolution), resolution.decisions())
     return (lake or Lake.fresh(spark)).table(INDEX, MASTERS).replace(masters)
 
@@ -35,7 +35,8 @@ def raw_patient_records(spark: SparkSession, data_dir: str, lake: Lake | None =
 def patient_cross_reference(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the table by which other systems translate their own ids into a numeric master id."""
     table = (lake or Lake.fresh(spark)).table(INDEX, "cross_reference")
-    return table.replace(cross_reference(read_resolution(spark, data_dir))).drop("created_at")
+    resolution = read_resolution(spark, data_dir, carried=("cin", "full_name"))
+    return table.replace(cross_reference(resolution)).drop("created_at")
 
 
 def care_records_linked(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

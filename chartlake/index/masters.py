@@ -18,7 +18,10 @@ LINK_FIELDS = ("master_patient_id", "match_method", "match_score")
 
 
 def golden_records(resolution: Resolution) -> DataFrame:
-    """Each master with the values of its founding record, gaps included, and that record's ``founder_key``."""
+    """Each master with the values of its founding record, gaps included, and that record's ``founder_key``.
+
+    The resolution must carry ``MASTER_FIELDS``.
+    """
     return resolution.founding_records().selectExpr(*MASTER_KEY, *MASTER_FIELDS, "patient_key AS founder_key")
 
 

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.ordering import top_per_key, with_previous
+from chartlake.operators.groups import top_per_key
+from chartlake.operators.ordering import with_previous
 from chartlake.session import materialize
 
 TABLE_KEY = ("source_name", "table_name")

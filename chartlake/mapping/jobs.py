@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.identifiers import patient_key, patient_uuid
+from chartlake.functions.identifiers import patient_key, patient_uuid, uuid_seed
 from chartlake.ingest.ledger import TABLE_KEY
 from chartlake.ingest.systems import CARE_RECORDS, CLINIC_ENTITY_TABLES, PATIENTS
 from chartlake.mapping import catalog, columns, joins
@@ -138,8 +138,9 @@ def fk_attribute_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         tables[name].select(F.lit(name).alias("table_name"), "id", "patient_id")
         for name in CLINIC_ENTITY_TABLES.values()
     )
+    key = patient_key(F.lit(CLINIC), F.col("id").cast("string"))
     fetched = {
-        "patient_uuid": patient_uuid(F.lit(CLINIC), patient_key(F.lit(CLINIC), F.col("id").cast("string"))),
+        "patient_uuid": patient_uuid(uuid_seed(F.lit(CLINIC), key)),
         "patient_name": F.col("name"),
         "birth_text": F.col("birth_date"),
         "email": F.col("email"),

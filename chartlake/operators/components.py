@@ -1,19 +1,66 @@
-"""Connected components by alternating star contractions.
+"""Connected components.
 
-The method is that of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
-MapReduce and Beyond" (SoCC 2014). The number of edges never grows, and the number of passes grows only
-with the logarithm of a component's size, also for long chains.
+Small islands are settled in one step. Everything else goes through alternating star contractions
+(Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond",
+SoCC 2014): the number of edges never grows, and the number of passes grows only with the logarithm of a
+component's size, also for long chains.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
+from chartlake.operators.token_graph import TokenGraph, holdings
 from chartlake.session import materialize
 
 
+def with_component(graph: TokenGraph) -> DataFrame:
+    """The items, without island and tokens, each with the lowest order key of its component as ``root``."""
+    if graph.is_crowded:
+        small, crowded = graph.split()
+        return with_component(small).unionByName(_by_contraction(crowded))
+    result = graph.items.drop("island", "tokens").withColumn("root", F.col("order_key"))
+    return graph.in_batches(_roots_in_batch, result.schema)
+
+
+def _roots_in_batch(items: pa.Table, links: pa.Table) -> pa.Table:
+    """Union-find over the tokens; the first item to reach a set of tokens names its component."""
+    parents: dict[str, str] = {}
+
+    def leader(token: str) -> str:
+        while (parent := parents.get(token, token)) != token:
+            parents[token] = parents.get(parent, parent)
+            token = parent
+        return token
+
+    items = items.sort_by("order_key")
+    held = items["tokens"].to_numpy()
+    for first, *others in chain(held, zip(links["token"].to_numpy(), links["other"].to_numpy())):
+        for other in others:
+            parents[leader(other)] = leader(first)
+
+    earliest: dict[str, int] = {}
+    roots = pa.array([earliest.setdefault(leader(tokens[0]), place) for place, tokens in enumerate(held)], pa.int32())
+    return items.drop_columns(["tokens", "batch"]).append_column("root", items["order_key"].take(roots))
+
+
+def _by_contraction(graph: TokenGraph) -> DataFrame:
+    """A token's holders are tied to the first of them, and a link ties two first holders: edges stay linear."""
+    holders = holdings(graph.items)
+    first = holders.groupBy("token").agg(F.min("order_key").alias("first"))
+    sharing = lookup(holders, first, ["token"], "inner").select("order_key", "first")
+    linked = lookup(graph.links.where("token < other"), first, ["token"], "inner")
+    linked = lookup(linked, first.toDF("other", "order_key"), ["other"], "inner").select("order_key", "first")
+    roots = component_roots(sharing.union(linked)).toDF("order_key", "root")
+    rooted = graph.items.drop("island", "tokens").join(roots, "order_key", "left")
+    return rooted.withColumn("root", F.coalesce("root", "order_key"))
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root``, the lowest node, of its component. Roots themselves get no row.
 

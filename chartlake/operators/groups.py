@@ -1,37 +1,45 @@
-"""Per-key reductions that combine on the map side, so a hot key never arrives whole in one task."""
+"""Per-key reductions that start on the map side, so a hot key never arrives whole in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.rates import total
 from chartlake.functions.text import quoted
 from chartlake.session import materialize
 
 
+class GroupSizes(NamedTuple):
+    """The number of ``rows`` in all groups together, and in the ``largest`` one."""
+
+    rows: int
+    largest: int
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, name: str) -> DataFrame:
+    """The first ``limit`` rows of each key, ranked in ``name``. Spark trims each partition before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*order))
+    return rows.withColumn(name, rank).where(F.col(name) <= limit)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is lowest in the ``order`` columns, null lowest."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return top_per_key(rows, key, [F.col(quoted(name)) for name in order], 1, "_rank").drop("_rank")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is highest in the ``order`` columns, null lowest."""
-    return _one_per_key(rows, key, order, F.max_by)
-
-
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
-    others = [quoted(name) for name in rows.columns if name not in key]
-    chosen = pick(F.struct(*others), F.struct(*map(quoted, order))).alias("_row")
-    layout = [quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*map(quoted, key)).agg(chosen).selectExpr(*layout)
+    return top_per_key(rows, key, [F.desc(quoted(name)) for name in order], 1, "_rank").drop("_rank")
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -39,7 +47,20 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], values: Sequence[str])
     return rows.groupBy(*key).agg(F.max(F.struct(*values)).alias("_row")).selectExpr(*key, "_row.*")
 
 
-def crowded_keys(rows: DataFrame, key: Sequence[str], limit: Column | int) -> DataFrame | None:
+def sum_per_label(counts: DataFrame, label: str, always: Iterable[object]) -> DataFrame:
+    """Add up all other columns per ``label``. The labels in ``always`` get a row of zeros if they have no counts."""
+    fixed = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(always))).alias(label))
+    sums = (total(name).alias(name) for name in counts.columns if name != label)
+    return stack([counts, fixed]).groupBy(label).agg(*sums)
+
+
+def group_sizes(rows: DataFrame, key: Sequence[str]) -> GroupSizes:
+    """Measure the groups of ``key``; only the two numbers are collected."""
+    total, largest = rows.groupBy(*key).count().agg(F.sum("count"), F.max("count")).first()
+    return GroupSizes(total or 0, largest or 0)
+
+
+def crowded_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that hold more than ``limit`` rows, or None if there is none.
 
     Operators use it to keep their plain plan for ordinary data and pay for splitting only when needed.

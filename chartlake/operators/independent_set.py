@@ -1,132 +1,102 @@
 """The outcome of "first come, first chosen", computed in parallel.
 
-Take items one by one and choose each that conflicts with none chosen before. The chosen items are the
-lexicographically first maximal independent set of the conflict graph, which does not need a sequential
-loop (Blelloch, Fineman and Shun, SPAA 2012).
-
-Conflicts are never listed pair by pair. Each item holds a few *tokens*, and two items conflict when they
-hold the same token or two *linked* tokens. A million copies are thus a million rows, not half a trillion
-edges. Items also name an *island*, a set of items that no conflict leaves.
+Take the items of a graph in order and choose each that has no chosen neighbour yet. The chosen items are
+the lexicographically first maximal independent set, which does not need one loop over all of them
+(Blelloch, Fineman and Shun, SPAA 2012).
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import replace
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from chartlake.operators.groups import crowded_keys, stack
+from chartlake.operators.groups import stack
 from chartlake.operators.joins import lookup
+from chartlake.operators.token_graph import TokenGraph, holdings
 from chartlake.session import materialize
 
-ISLAND_ITEMS = 2000
-
-# The sweep compares 64-bit marks instead of the tokens they hash: among the few thousand tokens of one
-# island, a collision has a chance of less than one in a trillion.
-_PROBES = """transform(items, item -> concat(
-    transform(item.tokens, token -> struct(xxhash64(token) AS mark, token, int(NULL) AS weight)),
-    if(exists(item.marks, mark -> array_contains(linked, mark)),
-       filter(links, link -> array_contains(item.marks, link.source)).probe, array())))"""
-_HELD = """aggregate(
-    sequence(0, size(items) - 1),
-    struct(cast(array() AS array<bigint>) AS marks, cast(array() AS array<int>) AS holders),
-    (held, turn) -> if(
-        exists(probes[turn], probe -> array_contains(held.marks, probe.mark)),
-        held,
-        struct(held.marks || items[turn].marks AS marks,
-               held.holders || array_repeat(turn, size(items[turn].marks)) AS holders)))"""
-_RIVALS = """transform(items, (item, turn) -> struct(item.item, filter(
-    transform(probes[turn], probe -> struct(
-        get(items, get(held.holders, int(array_position(held.marks, probe.mark)) - 1)).item AS chosen,
-        probe.token, probe.weight)),
-    rival -> rival.chosen.order_key < item.item.order_key) AS rivals))"""
-
-
-def crowded_islands(items: DataFrame, island_items: int = ISLAND_ITEMS) -> DataFrame | None:
-    """The islands with too many items for one task, or None if there is none."""
-    return crowded_keys(items, ["island"], island_items)
-
-
-def first_come_first_chosen(
-    items: DataFrame, links: DataFrame, crowded: DataFrame | None, island_items: int = ISLAND_ITEMS
-) -> DataFrame:
-    """Each item with its ``rivals``: the earlier chosen items that it conflicts with. Without any, it is chosen.
-
-    ``items`` has a unique ``order_key``, an ``island``, the array ``tokens`` and any other columns.
-    ``links`` has ``island``, ``token``, ``other`` and an integer ``weight``, and lists each link in both
-    directions. ``crowded`` comes from :func:`crowded_islands`. A rival is a struct of the ``chosen`` item,
-    the own ``token`` that leads to it, and the ``weight`` of the link, null if both hold that token.
-
-    A small island is settled in one sweep. A crowded one is first thinned out by distributed passes, so
-    no task ever holds more than ``island_items`` items of a group.
+
+def first_come_first_chosen(graph: TokenGraph) -> DataFrame:
+    """Each item with its ``rivals``: its earlier neighbours that were chosen. Without any, it is chosen itself.
+
+    A rival is a struct of the ``chosen`` item, the own ``token`` that leads to it, and the ``weight`` of
+    the link, null if both hold that token.
+
+    Small islands are settled in one sweep each. Crowded ones are first thinned out by distributed passes.
     """
-    others = [name for name in items.columns if name not in ("order_key", "island", "tokens")]
-    items = items.select("order_key", "island", "tokens", F.struct("order_key", *others).alias("item"))
-    if crowded is None:
-        return _sweep(items, links).select("item.*", "rivals")
-
-    links = materialize(links)
-    small = _sweep(*(lookup(rows, crowded, ["island"], "left_anti") for rows in (items, links)))
-    items, links = (materialize(lookup(rows, crowded, ["island"], "left_semi")) for rows in (items, links))
-    large = _with_rivals(items, _choose_in_passes(items, links, island_items), links)
-    return small.unionByName(large).select("item.*", "rivals")
-
-
-def _sweep(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Walk through each small island in order, keeping the tokens that the chosen items hold."""
-    probe = "struct(xxhash64(other) AS mark, token, int(weight) AS weight)"
-    members = stack(
-        [
-            items.selectExpr("island", "struct(item, tokens, transform(tokens, t -> xxhash64(t)) AS marks) AS entry"),
-            links.selectExpr("island", f"struct(xxhash64(token) AS source, {probe} AS probe) AS link"),
-        ]
-    )
-    islands = members.repartition("island").groupBy("island").agg(
-        F.expr("sort_array(collect_list(entry)) AS items"),
-        F.expr("collect_list(link) AS links"),
-        F.expr("collect_set(link.source) AS linked"),
-    )
-    return (
-        islands.where("size(items) > 0")
-        .selectExpr("items", f"{_PROBES} AS probes")
-        .selectExpr("items", "probes", f"{_HELD} AS held")
-        .selectExpr(f"inline({_RIVALS})")
-    )
-
-
-def _choose_in_passes(items: DataFrame, links: DataFrame, island_items: int) -> DataFrame:
-    """Each pass chooses the items that no undecided earlier item conflicts with, and drops those they beat."""
+    item = F.struct(*graph.items.drop("island", "tokens").columns)
+    graph = replace(graph, items=graph.items.select("order_key", "island", "tokens", item.alias("item")))
+    if not graph.is_crowded:
+        return _sweep(graph).select("item.*", "rivals")
+    small, crowded = graph.split()
+    return _sweep(small).unionByName(_with_rivals(crowded, _choose_in_passes(crowded))).select("item.*", "rivals")
+
+
+def _sweep(graph: TokenGraph) -> DataFrame:
+    item = graph.items.schema["item"].dataType
+    rival = StructType().add("chosen", item).add("token", "string").add("weight", "integer")
+    return graph.in_batches(_sweep_batch, StructType().add("item", item).add("rivals", ArrayType(rival)))
+
+
+def _sweep_batch(items: pa.Table, links: pa.Table) -> pa.Table:
+    """Walk through the items in order, remembering which chosen item holds each token."""
+    linked = defaultdict(list)
+    for token, other, weight in zip(links["token"].to_numpy(), links["other"].to_numpy(), links["weight"].to_pylist()):
+        linked[token].append((other, weight))
+
+    items = items.sort_by("order_key")
+    holder, found, ends = {}, [], [0]
+    for place, tokens in enumerate(items["tokens"].to_numpy()):
+        for token in tokens:
+            for other, weight in [(token, None), *linked.get(token, ())]:
+                if other in holder:
+                    found.append((holder[other], token, weight))
+        if len(found) == ends[-1]:
+            holder.update(dict.fromkeys(tokens, place))
+        ends.append(len(found))
+
+    fields = {"chosen": pa.int32(), "token": items["tokens"].type.value_type, "weight": pa.int32()}
+    places, tokens, weights = pa.array(found, pa.struct(fields)).flatten()
+    rivals = pa.StructArray.from_arrays([items["item"].combine_chunks().take(places), tokens, weights], list(fields))
+    return pa.table({"item": items["item"], "rivals": pa.ListArray.from_arrays(ends, rivals)})
+
+
+def _choose_in_passes(graph: TokenGraph) -> DataFrame:
+    """Each pass chooses the items that have no undecided earlier neighbour, and drops those they beat."""
     chosen = []
-    while not chosen or crowded_islands(items, island_items) is not None:
-        waiting = lookup(_holdings(items), _reach(items, links), ["token"], "inner").where("earliest < order_key")
+    while graph.is_crowded:
+        items, links = graph.items, graph.links
+        waiting = lookup(holdings(items), _reach(items, links), ["token"], "inner").where("earliest < order_key")
         chosen.append(materialize(items.join(waiting, "order_key", "left_anti")))
-        decided = lookup(_holdings(items), _reach(chosen[-1], links), ["token"], "left_semi")
-        items = materialize(items.join(decided, "order_key", "left_anti"))
-        held = _holdings(items).select("token").distinct()
-        links = lookup(lookup(links, held, ["token"], "left_semi"), held.toDF("other"), ["other"], "left_semi")
-        links = materialize(links)
-    last = _sweep(items, links).where("size(rivals) = 0").select("item.order_key")
-    return stack([*chosen, items.join(last, "order_key", "left_semi")])
+        decided = lookup(holdings(items), _reach(chosen[-1], links), ["token"], "left_semi")
+        undecided = materialize(items.join(decided, "order_key", "left_anti"))
+        graph = TokenGraph.of(undecided, materialize(_links_among(undecided, links)), graph.island_items)
+    last = _sweep(graph).where("size(rivals) = 0").select("item.order_key")
+    return stack([*chosen, graph.items.join(last, "order_key", "left_semi")])
 
 
-def _holdings(items: DataFrame) -> DataFrame:
-    return items.selectExpr("order_key", "explode(tokens) AS token")
+def _links_among(items: DataFrame, links: DataFrame) -> DataFrame:
+    held = holdings(items).select("token").distinct()
+    return lookup(lookup(links, held, ["token"], "left_semi"), held.toDF("other"), ["other"], "left_semi")
 
 
 def _reach(items: DataFrame, links: DataFrame) -> DataFrame:
     """Every token that ``items`` hold or are linked to, with the ``earliest`` item that does so."""
-    held = _holdings(items).groupBy("token").agg(F.min("order_key").alias("earliest"))
+    held = holdings(items).groupBy("token").agg(F.min("order_key").alias("earliest"))
     linked = lookup(links, held, ["token"], "inner").selectExpr("other AS token", "earliest")
     return held.unionByName(linked).groupBy("token").agg(F.min("earliest").alias("earliest"))
 
 
-def _with_rivals(items: DataFrame, chosen: DataFrame, links: DataFrame) -> DataFrame:
+def _with_rivals(graph: TokenGraph, chosen: DataFrame) -> DataFrame:
     """At most one chosen item holds a token, so the items of a hot token meet few rows."""
     held = materialize(chosen.selectExpr("item AS chosen", "explode(tokens) AS token"))
-    offers = stack([held, lookup(links, held, ["token"], "inner").selectExpr("chosen", "other AS token", "weight")])
-    rivals = (
-        lookup(_holdings(items), offers, ["token"], "inner")
-        .where("chosen.order_key < order_key")
-        .groupBy("order_key")
-        .agg(F.expr("collect_list(struct(chosen, token, int(weight) AS weight)) AS rivals"))
-    )
-    return items.join(rivals, "order_key", "left").selectExpr("item", "coalesce(rivals, array()) AS rivals")
+    linked = lookup(graph.links, held, ["token"], "inner").selectExpr("chosen", "other AS token", "weight")
+    holders = graph.items.select("item", F.explode("tokens").alias("token"))
+    rival = "if(chosen.order_key < item.order_key, struct(chosen, token, int(weight) AS weight), NULL)"
+    met = lookup(holders, stack([held, linked]), ["token"])
+    return met.groupBy("item").agg(F.expr(f"collect_list({rival}) AS rivals"))

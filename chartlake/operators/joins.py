@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.text import quoted
 from chartlake.operators.groups import stack
-from chartlake.session import materialize
+from chartlake.session import materialize, shuffle_partitions, spread
 
 TILE_ROWS = 1000
 
+# A key counts as hot when it holds more than one row in this many, so there are never more hot keys than that.
+HOT_ONE_IN = 50
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -38,6 +41,28 @@ def lookup(
     return joined.selectExpr(*map(quoted, [*rows.columns, *fetched]))
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, how: str, spread_by: str, counted_in: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` that spreads hot keys itself, for joins whose output far outweighs their input.
+
+    The rows of a hot key are dealt out by the column ``spread_by``, and that key's rows of ``table`` are
+    copied to every share. Hot keys are found with a fixed-size sketch of ``rows``, or of ``counted_in``
+    where that is a cheaper frame with about the same keys.
+    """
+    key, shares = F.xxhash64(on), shuffle_partitions(rows.sparkSession)
+    sketch = F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN))
+    total, frequent = (rows if counted_in is None else counted_in).select(F.count("*"), sketch).first()
+    hot = [hashed for hashed, count in frequent if count * HOT_ONE_IN > total]
+    if not hot:
+        return lookup(rows, table, [on], how)
+
+    salts = F.when(key.isin(hot), shares).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [on, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that may be frequent on both sides, where the result itself is the pairs.
 
@@ -46,31 +71,24 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     spread over the cluster. Every pair of rows meets in exactly one tile.
     """
     keys = list(map(quoted, on))
-    sides = stack([left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left")])
-    grids = (
-        sides.groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _lefts"),
-            F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _rights"),
-        )
-        .where("_lefts * _rights > 1")
-    )
-    if grids.isEmpty():
+
+    def strips(side: DataFrame, name: str) -> DataFrame:
+        counts = side.select(*keys).dropna().groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        return counts.where(F.col(name) > 1)
+
+    frequent = stack([strips(left, "_lefts"), strips(right, "_rights")])
+    if frequent.isEmpty():
         return left.join(right, list(on))
 
-    grids = materialize(grids)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grids = materialize(frequent.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("_lefts", "_rights"))))
 
-    def spread(side: DataFrame, own: str, opposite: str) -> DataFrame:
+    def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
         salt = f"pmod(xxhash64({', '.join(map(quoted, side.columns))}), coalesce({own}, 1))"
-        return (
-            lookup(side, grids, on)
-            .withColumn(own, F.expr(salt))
-            .withColumn(opposite, F.expr(f"explode(sequence(0L, coalesce({opposite}, 1) - 1))"))
-            .repartition(partitions, *keys, "_lefts", "_rights")
-        )
-
-    tiles = spread(left, "_lefts", "_rights").join(spread(right, "_rights", "_lefts"), [*on, "_lefts", "_rights"])
+        copies = f"explode(sequence(0L, coalesce({opposite}, 1) - 1))"
+        salted = lookup(side, grids, on).withColumn(own, F.expr(salt)).withColumn(opposite, F.expr(copies))
+        return spread(salted, *keys, "_lefts", "_rights")
+
+    tiles = tiled(left, "_lefts", "_rights").join(tiled(right, "_rights", "_lefts"), [*on, "_lefts", "_rights"])
     return tiles.drop("_lefts", "_rights")
 
 

@@ -52,12 +52,6 @@ def page_of(rows: DataFrame, order: Sequence[Column | str], size: int, page: int
     return ranked.where(F.col("list_rank") > (page - 1) * size)
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, name: str) -> DataFrame:
-    """The first ``limit`` rows of each key, ranked in ``name``. Spark trims each partition before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn(name, rank).where(F.col(name) <= limit)
-
-
 def with_previous(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str, window_rows: int = WINDOW_ROWS
 ) -> DataFrame:

@@ -1,85 +1,116 @@
 """Exact similarity self-join of texts within blocks.
 
-Similarity is twice the longest common subsequence over the summed lengths. The texts of one block and
-one length form a *cell*. A small cell meets the other texts of its block directly, which costs a bounded
-number of comparisons per text. A crowded cell is indexed by segments instead (Li, Deng, Wang and Feng,
-"Pass-Join", VLDB 2011): a text that can afford ``d`` insertions and deletions is cut into ``d + 1``
-segments, one of which must appear untouched in any similar text, at one of a few places. That spreads a
-hot block over many join keys and misses no pair.
+Similarity is twice the longest common subsequence over the summed lengths. The texts of a small block are
+compared directly, which costs a bounded number of comparisons per text.
+
+A crowded block is cut into *cells* of one text length each, and its large cells are indexed by segments
+(Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011): a text that can afford ``d`` insertions and deletions is
+cut into ``d + 1`` segments, one of which must appear untouched in any similar text, at one of a few places.
+That spreads a hot block over many join keys and misses no pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import batched, combinations
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.similarity import common_length, letter_bits
+from chartlake.functions.similarity import common_length, common_letters, letter_bits, sketch_letters
 from chartlake.operators.groups import crowded_keys
 from chartlake.operators.joins import lookup
-from chartlake.session import materialize
+from chartlake.session import materialize, spread
 
-DIRECT_CELL_TEXTS = 256
+BLOCK_TEXTS = 1000
+CELL_TEXTS = 256
 
+_OUTPUT_BATCH_ROWS = 10_000
 _CELL = ("block", "size", "segments")
 
-# The tolerance keeps floating-point error from ever tightening a bound.
-_NEEDED = "int(ceil(minimum * (size + other_size) / 2 - 1e-9))"
-_SEGMENTS = "int(2 * (1 - minimum) * size + 1e-6) + 1"
+# Keeps floating-point error from ever tightening a bound.
+_TOLERANCE = 1e-6
+
+_NEEDED = f"int(ceil(minimum * (size + other_size) / 2 - {_TOLERANCE}))"
+_SEGMENTS = f"int(2 * (1 - minimum) * length(text) + {_TOLERANCE}) + 1"
 _SEGMENT_START = "int(segment * size div segments)"
 _SEGMENT_SIZE = f"int((segment + 1) * size div segments) - {_SEGMENT_START}"
 
 
 def tolerates_edits(text: str, minimum: str) -> Column:
     """Whether any other text can reach the ``minimum`` similarity; if not, only an equal one matches."""
-    return F.expr(f"(1 - {minimum}) * (2 * length({text}) + 1) + 1e-6 >= 1")
+    return F.expr(f"(1 - {minimum}) * (2 * length({text}) + 1) + {_TOLERANCE} >= 1")
 
 
-def similar_texts(texts: DataFrame, direct_cell_texts: int = DIRECT_CELL_TEXTS) -> DataFrame:
+def similar_texts(texts: DataFrame, block_texts: int = BLOCK_TEXTS, cell_texts: int = CELL_TEXTS) -> DataFrame:
     """All pairs of different texts that share a block and are similar enough, each pair once.
 
     ``texts`` has the columns ``block``, ``text`` and ``minimum``, the similarity its block requires.
     Any further column must depend on the block alone. The result adds ``other``, the second text, and
     ``common``, the length of the longest subsequence the two have in common.
     """
-    distinct = materialize(_distinct_with_bits(_sized(texts)))
-    others = _as_other(distinct)
-    cell_limit = F.expr(f"greatest({direct_cell_texts}, pow(segments / 2, 2))")
-    crowded = crowded_keys(distinct, _CELL, cell_limit)
+    distinct = materialize(texts.where(tolerates_edits("text", "minimum")).distinct())
+    crowded = crowded_keys(distinct, ["block"], block_texts)
     if crowded is None:
-        return _verified(_directly(distinct, others), texts.columns)
-
-    direct = _directly(lookup(distinct, crowded, _CELL, "left_anti"), others)
-    indexed = _by_segment(lookup(distinct, crowded, _CELL, "left_semi"), lookup(others, crowded, ["block"], "inner"))
-    return _verified(direct.unionByName(_plausible(indexed).distinct()), texts.columns)
+        return similar_texts_in_small_blocks(distinct)
+    small, large = (lookup(distinct, crowded, ["block"], how) for how in ("left_anti", "left_semi"))
+    return similar_texts_in_small_blocks(small).unionByName(_in_crowded_blocks(large, cell_texts))
 
 
 def similar_texts_in_small_blocks(texts: DataFrame) -> DataFrame:
-    """:func:`similar_texts` in a single shuffle, for a caller that has checked that no block has many rows."""
-    distinct = _distinct_with_bits(_sized(texts).repartition("block"))
-    return _verified(_directly(distinct, _as_other(distinct)), texts.columns)
-
+    """:func:`similar_texts` in a single shuffle, for a caller that knows no block to exceed ``BLOCK_TEXTS``."""
+    per_block = texts.drop("text")
+    blocks = (
+        spread(texts.where(tolerates_edits("text", "minimum")), "block")
+        .groupBy(*per_block.columns)
+        .agg(F.collect_set("text").alias("texts"))
+        .where("size(texts) > 1")
+    )
+    return blocks.mapInArrow(_compare_blocks, f"{per_block.schema.toDDL()}, text string, other string, common int")
 
-def _sized(texts: DataFrame) -> DataFrame:
-    sized = texts.where(tolerates_edits("text", "minimum")).withColumn("size", F.length("text"))
-    return sized.withColumn("segments", F.expr(_SEGMENTS))
 
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = enumerate(zip(batch["texts"].to_numpy(zero_copy_only=False), batch["minimum"].to_pylist()))
+        found = ((row, *pair) for row, (texts, minimum) in blocks for pair in _similar_pairs(texts, minimum))
+        text_type = batch["texts"].type.value_type
+        layout = pa.struct({"row": pa.int32(), "text": text_type, "other": text_type, "common": pa.int32()})
+        for chunk in batched(found, _OUTPUT_BATCH_ROWS):
+            rows, *measured = pa.array(chunk, layout).flatten()
+            shared = batch.drop_columns("texts").take(rows)
+            yield pa.record_batch([*shared.columns, *measured], [*shared.column_names, "text", "other", "common"])
 
-def _distinct_with_bits(texts: DataFrame) -> DataFrame:
-    return texts.distinct().withColumn("bits", letter_bits("text"))
 
+def _similar_pairs(texts: Iterable[str], minimum: float) -> Iterator[tuple[str, str, int]]:
+    sketched = [(text, len(text), sketch_letters(text)) for text in sorted(texts)]
+    for (text, size, bits), (other, other_size, other_bits) in combinations(sketched, 2):
+        needed = minimum * (size + other_size) / 2 - _TOLERANCE
+        if size - (bits & ~other_bits).bit_count() < needed or other_size - (other_bits & ~bits).bit_count() < needed:
+            continue
+        if (common := common_letters(text, other)) >= needed:
+            yield text, other, common
 
-def _directly(texts: DataFrame, others: DataFrame) -> DataFrame:
-    return _plausible(texts.join(others.drop("minimum").hint("merge"), "block"))
 
+def _in_crowded_blocks(texts: DataFrame, cell_texts: int) -> DataFrame:
+    """Each text probes the cells of its own and of slightly greater length.
 
-def _verified(candidates: DataFrame, columns: list[str]) -> DataFrame:
-    """The one-element explode keeps Spark from copying the costly comparison into the filter."""
-    measured = candidates.select("*", F.explode(F.array(common_length("text", "other"))).alias("common"))
-    return measured.where(f"common >= {_NEEDED}").select(*columns, "other", "common")
+    Probing segments costs about ``(segments / 2) ** 2`` rows, so a cell with fewer texts is met directly.
+    """
+    measures = {"size": F.length("text"), "segments": F.expr(_SEGMENTS), "bits": letter_bits("text")}
+    sized = materialize(texts.withColumns(measures))
+    is_large = F.expr(f"count(*) > greatest({cell_texts}, pow(segments / 2, 2)) AS is_large")
+    cells = materialize(sized.groupBy(*_CELL).agg(is_large))
 
+    members = lookup(sized, cells, _CELL, "inner")
+    others = sized.selectExpr("block", "minimum", "text AS other", "size AS other_size", "bits AS other_bits")
+    probing = lookup(others, cells, ["block"], "inner").where(f"other_size BETWEEN {_NEEDED} AND size")
+    direct = lookup(probing.where("NOT is_large").drop("minimum"), members, [*_CELL, "is_large"], "inner")
+    indexed = _by_segment(members.where("is_large"), probing.where("is_large"))
 
-def _as_other(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr("block", "minimum", "text AS other", "size AS other_size", "bits AS other_bits")
+    candidates = _plausible(direct.unionByName(indexed)).select(*texts.columns, "size", "other", "other_size")
+    measured = materialize(candidates.distinct().withColumn("common", common_length("text", "other")))
+    return measured.where(f"common >= {_NEEDED}").select(*texts.columns, "other", "common")
 
 
 def _plausible(pairs: DataFrame) -> DataFrame:
@@ -95,9 +126,9 @@ def _plausible(pairs: DataFrame) -> DataFrame:
 def _by_segment(indexed: DataFrame, probing: DataFrame) -> DataFrame:
     """Pair indexed texts with the no longer texts that hold one of their segments where it could be.
 
-    ``probing`` has a row per text and crowded cell of its block. Some untouched segment has exactly as
-    many edits before it as its own number, so each split of edits into deletions and insertions names
-    one segment and one place to look for it.
+    ``probing`` has a row per text and cell that it probes. Some untouched segment has exactly as many
+    edits before it as its own number, so each split of edits into deletions and insertions names one
+    segment and one place to look for it.
     """
     segments = indexed.withColumn("segment", F.expr("explode(sequence(0, segments - 1))")).select(
         *indexed.columns,
@@ -105,12 +136,10 @@ def _by_segment(indexed: DataFrame, probing: DataFrame) -> DataFrame:
     )
     piece = f"substr(other, {_SEGMENT_START} + 1 - deleted + inserted, {_SEGMENT_SIZE})"
     probes = (
-        probing.where(f"other_size BETWEEN {_NEEDED} AND size")
-        .withColumn("deleted", F.expr(f"explode(sequence(0, size - {_NEEDED}))"))
+        probing.withColumn("deleted", F.expr(f"explode(sequence(0, size - {_NEEDED}))"))
         .withColumn("inserted", F.expr(f"explode(sequence(0, other_size - {_NEEDED}))"))
         .withColumn("segment", F.expr("deleted + inserted"))
         .selectExpr("block", "other", "other_size", "other_bits", f"xxhash64(size, segment, {piece}) AS signature")
     )
-    partitions = int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = ["signature", "block"]
-    return segments.repartition(partitions, *key).join(probes.repartition(partitions, *key), key).drop("signature")
+    return spread(segments, *key).join(spread(probes, *key), key).drop("signature")

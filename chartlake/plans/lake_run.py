@@ -146,7 +146,7 @@ class LakeRun:
     def _resolve(self, mappings: Sequence[TableMapping], raw: Sequence[DataFrame]) -> DataFrame:
         """Store the decisions and the founding records, which step gold needs too, and return the former."""
         delivered = stack(delivered_rows(rows, each.source, _layout(each, rows)) for each, rows in zip(mappings, raw))
-        resolution = resolve(canonical_records(delivered), self.settings)
+        resolution = resolve(canonical_records(delivered), self.settings, ["full_name"])
         names = ("master_patient_id", "source_system", "patient_key", "full_name")
         decisions, _ = together(
             self.lake.spark,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.ages import ADMISSION_AGE_GROUPS, admission_age_group
 from chartlake.functions.dates import leading_date, month_label
 from chartlake.functions.rates import percent, ratio_or_zero
+from chartlake.operators.groups import sum_per_label
 from chartlake.operators.ordering import page_of
 from chartlake.session import materialize
 
@@ -55,17 +57,22 @@ class Scope:
         return within.where(F.col("gender") == self.sex) if self.sex else within
 
 
+def _with_total_line(counts: DataFrame, label: str, always: Sequence[str] = ()) -> DataFrame:
+    """Add the line 'all' to a table of counts. It and the lines in ``always`` appear even if they count nothing."""
+    twice = counts.withColumn(label, F.explode(F.array(label, F.lit(EVERYTHING))))
+    return sum_per_label(twice.dropna(subset=label), label, [EVERYTHING, *always])
+
+
 def admissions(events: DataFrame) -> DataFrame:
     """Admissions with infant and maternal mortality in percent, for everybody and for each sex."""
     infant = f"{_DIED} AND datediff(admission_date, birth_date) <= {INFANT_DAYS}"
     maternal = f"{_DIED} AND gender = 'female' AND {_OBSTETRIC}"
-    lines = ", ".join(
-        f"""struct('{name}' AS sex_filter, count_if({who}) AS total_admissions,
-                   count_if({who} AND {infant}) AS infants, count_if({who} AND {maternal}) AS mothers)"""
-        for name, who in {EVERYTHING: "true", **{sex: f"gender = '{sex}'" for sex in SEXES}}.items()
+    per_gender = events.groupBy(F.when(F.col("gender").isin(*SEXES), F.col("gender")).alias("sex_filter")).agg(
+        F.count("*").alias("total_admissions"),
+        F.expr(f"count_if({infant}) AS infants"),
+        F.expr(f"count_if({maternal}) AS mothers"),
     )
-    counts = events.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
-    return counts.select(
+    return _with_total_line(per_gender, "sex_filter", always=SEXES).select(
         "sex_filter",
         "total_admissions",
         percent("infants", "total_admissions", 2).alias("infant_mortality"),
@@ -117,21 +124,18 @@ def mortality(events: DataFrame) -> DataFrame:
 
 def maternity(events: DataFrame) -> DataFrame:
     """Women's admissions, deliveries, maternal deaths and live births per month, and a line for all months."""
-    measures = {
-        "total": "count(*)",
-        "deliveries": f"count_if({_OBSTETRIC})",
-        "maternal_deaths": f"count_if({_OBSTETRIC} AND {_DIED})",
-        "live_births_total": "coalesce(sum(live_births), 0)",
-    }
     monthly = (
         events.where("gender = 'female'")
         .groupBy(month_label("admission_date").alias("month"))
-        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+        .agg(
+            F.count("*").alias("total"),
+            F.expr(f"count_if({_OBSTETRIC}) AS deliveries"),
+            F.expr(f"count_if({_OBSTETRIC} AND {_DIED}) AS maternal_deaths"),
+            F.sum("live_births").alias("live_births_total"),
+        )
     )
-    sums = ", ".join(f"coalesce(sum({name}), 0) AS {name}" for name in measures)
-    lines = monthly.selectExpr(f"collect_list(struct(*)) || array(struct('{EVERYTHING}' AS month, {sums})) AS lines")
     rate = ratio_or_zero(F.col("maternal_deaths") * 100, "deliveries")
-    return lines.selectExpr("inline(lines)").withColumn("maternal_death_rate", rate)
+    return _with_total_line(monthly, "month").withColumn("maternal_death_rate", rate)
 
 
 def positivity(observations: DataFrame) -> DataFrame:
@@ -146,7 +150,10 @@ def positivity(observations: DataFrame) -> DataFrame:
         )
     )
     return counts.withColumns(
-        {"positivity_rate": percent("positives", "tests", 1), "treatment_rate": percent("treated_positives", "positives", 1)}
+        {
+            "positivity_rate": percent("positives", "tests", 1),
+            "treatment_rate": percent("treated_positives", "positives", 1),
+        }
     )
 
 

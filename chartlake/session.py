@@ -57,6 +57,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}_{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` for work that is heavy per byte; Spark would merge partitions that merely look small."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     spark = rows.sparkSession

@@ -31,10 +31,10 @@ def match_arrivals(
         records = first_per_key(records, ["patient_key"], CANONICAL_FIELDS)
         known = masters.before_batch(batch)
         if known is None:
-            resolution = resolve(records, settings)
+            resolution = resolve(records, settings, CANONICAL_FIELDS)
         else:
             unseen = records.join(links.before_batch(batch), "patient_key", "left_anti")
-            resolution = resolve_arrivals(unseen, known, settings)
+            resolution = resolve_arrivals(unseen, known, settings, CANONICAL_FIELDS)
 
         additions = {links: resolution.decisions().select(*DECISION_COLUMNS), masters: resolution.founding_records()}
         waiting = [table for table in additions if not table.holds_batch(batch)]

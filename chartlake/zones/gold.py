@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.ages import age_band, age_in_years
-from chartlake.functions.identifiers import patient_uuid
+from chartlake.functions.identifiers import patient_uuid, uuid_seed
 from chartlake.functions.text import empty_to_null
 from chartlake.mapping.entities import CONDITION, ENCOUNTER, ENTITY_FIELDS, OBSERVATION, PATIENT
 from chartlake.operators.groups import greatest_per_key
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import lookup, salted_lookup
 from chartlake.sources.lake import GOLD, Lake
 from chartlake.sources.store import MissingTableError, empty_frame
-from chartlake.zones.silver import entity_schema
+from chartlake.zones.silver import UUID_SEED, entity_schema, pseudonymized
 
 _PATIENT_VALUES = ("source_patient_id", "name", "gender", "birth_date")
 _ENCOUNTER_VALUES = ("admission_date", "discharge_date", "visit_type")
@@ -50,41 +50,42 @@ def build_events(entities: Mapping[str, DataFrame], as_of: date, diagnosed_only:
     every entity is reduced on its own first, and the joins never produce a row that is thrown away. The
     three small entities are merged per patient, so the encounters pass through a single join.
 
-    Patients are required; any other missing entity counts as empty. ``diagnosed_only`` keeps just the
-    rows with a diagnosis code.
+    The entities are either all stored or all freshly conformed. Patients are required; any other missing
+    entity counts as empty. ``diagnosed_only`` keeps just the rows with a diagnosis code.
     """
     if PATIENT not in entities:
         raise MissingTableError("GOLD events need the SILVER patient entity")
     spark = entities[PATIENT].sparkSession
+    patient = UUID_SEED if UUID_SEED in entities[PATIENT].columns else "patient_uuid"
 
-    def reduced(entity: str, values: tuple[str, ...], *key: str) -> DataFrame:
-        rows = entities[entity] if entity in entities else empty_frame(spark, entity_schema(entity))
-        return greatest_per_key(rows, ["patient_uuid", *key], values)
+    def rows_of(entity: str) -> DataFrame:
+        if entity in entities:
+            return entities[entity]
+        return empty_frame(spark, entity_schema(entity)).withColumnRenamed("patient_uuid", patient)
 
-    conditions = reduced(CONDITION, _CONDITION_VALUES, "diagnosis_code")
+    people = with_age(greatest_per_key(rows_of(PATIENT), [patient], _PATIENT_VALUES), as_of)
+    observations = greatest_per_key(rows_of(OBSERVATION), [patient], _OBSERVATION_VALUES)
+    conditions = greatest_per_key(rows_of(CONDITION), ["diagnosis_code", patient], _CONDITION_VALUES)
+    encounters = greatest_per_key(rows_of(ENCOUNTER), ["encounter_id", patient], _ENCOUNTER_VALUES)
+
+    profiles = people.join(observations, patient, "full")
     if diagnosed_only:
-        conditions = conditions.where("diagnosis_code IS NOT NULL")
-    merge = "left" if diagnosed_only else "full"
-    profiles = conditions.join(
-        with_age(reduced(PATIENT, _PATIENT_VALUES), as_of).join(
-            reduced(OBSERVATION, _OBSERVATION_VALUES), "patient_uuid", "full"
-        ),
-        "patient_uuid",
-        merge,
-    )
-    encounters = reduced(ENCOUNTER, _ENCOUNTER_VALUES, "encounter_id")
-    return lookup(encounters, profiles, ["patient_uuid"], "inner" if diagnosed_only else "left").select(*EVENT_COLUMNS)
+        profiles, how = conditions.where("diagnosis_code IS NOT NULL").join(profiles, patient, "left"), "inner"
+    else:
+        profiles, how = conditions.join(profiles, patient, "full"), "left"
+    events = salted_lookup(encounters, profiles, patient, how, spread_by="encounter_id", counted_in=rows_of(ENCOUNTER))
+    return (pseudonymized(events) if patient == UUID_SEED else events).select(*EVENT_COLUMNS)
 
 
 def store_events(lake: Lake, entities: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """Replace the events table. Files are sorted by admission, so that a report's period skips most pages."""
-    return lake.table(GOLD, "events").replace(build_events(entities, as_of).sortWithinPartitions("admission_date"))
+    """Replace the events table, and return it as read back."""
+    return lake.table(GOLD, "events").replace(build_events(entities, as_of))
 
 
 def _named_masters(founding_records: DataFrame) -> DataFrame:
     return founding_records.select(
         "master_patient_id",
-        patient_uuid("source_system", "patient_key").alias("patient_uuid"),
+        patient_uuid(uuid_seed("source_system", "patient_key")).alias("patient_uuid"),
         empty_to_null("full_name").alias("name"),
     )
 

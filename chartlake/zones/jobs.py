@@ -34,7 +34,7 @@ def read_entities(spark: SparkSession, data_dir: str, system: str | None = None)
 
 def read_named_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the GOLD consent table, without storing them."""
-    resolution = read_resolution(spark, data_dir)
+    resolution = read_resolution(spark, data_dir, carried=["full_name"])
     consent_log = read_optional_table(spark, data_dir, "consent_log")
     return build_consent(consent_log, resolution.decisions(), resolution.founding_records())
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.dates import leading_date
-from chartlake.functions.identifiers import gender_word, patient_key, patient_uuid
+from chartlake.functions.identifiers import gender_word, patient_key, patient_uuid, uuid_seed
 from chartlake.functions.text import quoted
 from chartlake.mapping.entities import ENTITY_FIELDS, PATIENT
 from chartlake.operators.groups import stack
@@ -20,6 +20,10 @@ from chartlake.sources.lake import SILVER, Lake
 
 MATCH_COLUMNS = ("master_patient_id", "match_method", "match_score")
 
+# Until they are stored, rows name their patient by the seed of the uuid. Unlike the 64 random digits of
+# the uuid itself, it is short and compresses well in a shuffle.
+UUID_SEED = "_uuid_seed"
+
 _LOOK_ALIKE_KEY = ("name", "birth_date", "gender")
 
 
@@ -48,13 +52,16 @@ def _text(column: str | None) -> Column:
 
 
 def entity_schema(entity: str) -> str:
-    """The columns that conformed rows of an entity have."""
+    """The columns of an entity as it is stored."""
     fields = ", ".join(f"{field} {data_type}" for field, data_type in ENTITY_FIELDS[entity].items())
     return f"patient_uuid string, {fields}, {SOURCE_TABLE} string, {SOURCE_SYSTEM} string"
 
 
 def conform(feed: Feed) -> DataFrame:
-    """The feed's rows that name a patient, in the entity's columns. A value that doesn't fit its type is null."""
+    """The feed's rows that name a patient, in the entity's fields and not yet :func:`pseudonymized`.
+
+    A value that doesn't fit its type is null.
+    """
     key = patient_key(SOURCE_SYSTEM, feed.local_id)
 
     def value(field: str, data_type: str) -> Column:
@@ -70,13 +77,18 @@ def conform(feed: Feed) -> DataFrame:
         return gender_word(text) if field == "gender" else text
 
     return feed.rows.where(feed.local_id.isNotNull()).select(
-        patient_uuid(SOURCE_SYSTEM, key).alias("patient_uuid"),
+        uuid_seed(SOURCE_SYSTEM, key).alias(UUID_SEED),
         *(value(field, data_type).alias(field) for field, data_type in ENTITY_FIELDS[feed.entity].items()),
         F.lit(feed.table).alias(SOURCE_TABLE),
         SOURCE_SYSTEM,
     )
 
 
+def pseudonymized(rows: DataFrame) -> DataFrame:
+    """Replace the seed of conformed rows by their ``patient_uuid``."""
+    return rows.withColumn(UUID_SEED, patient_uuid(UUID_SEED)).withColumnRenamed(UUID_SEED, "patient_uuid")
+
+
 def rejected_rows(feed: Feed) -> DataFrame:
     """The feed's rows that name no patient, each whole as a JSON payload."""
     payload = F.to_json(F.struct(*(quoted(name) for name in feed.rows.columns if name != SOURCE_SYSTEM)))
@@ -86,7 +98,7 @@ def rejected_rows(feed: Feed) -> DataFrame:
 
 def fuse(feeds: Iterable[Feed]) -> DataFrame:
     """The distinct conformed rows of all feeds of one entity."""
-    return stack(map(conform, feeds)).distinct()
+    return pseudonymized(stack(map(conform, feeds)).distinct())
 
 
 def flag_look_alikes(patients: DataFrame) -> DataFrame:

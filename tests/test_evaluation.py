@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from chartlake.evaluation import pair_model
-from chartlake.evaluation.agreement_weights import estimate_weights
+from chartlake.evaluation.agreement_weights import count_patterns, estimate_weights
+from chartlake.evaluation.calibration import calibration_curve
 from chartlake.evaluation.jobs import match_model_supervised, match_weights_unsupervised
+from chartlake.identity.canonical import CANONICAL_SCHEMA
 from chartlake.identity.comparison import AGREEMENT_FLAGS
 from chartlake.identity.jobs import read_records
 from chartlake.identity.keys import with_keys
@@ -54,6 +56,25 @@ def test_agreement_weights_equal_a_fit_over_the_single_pairs(spark, odd_dir, odd
         assert found[flag] == pytest.approx([m[place], u[place], share, np.log2(m[place] / u[place])])
 
 
+@pytest.mark.parametrize("block_records", [0, 10])
+def test_patterns_counted_from_group_sizes_equal_those_of_the_pairs(spark, odd_dir, odd_expected, block_records):
+    expected = Counter(tuple(row[flag] for flag in AGREEMENT_FLAGS) for row in odd_expected["comparison_vectors"])
+    counted = count_patterns(with_keys(read_records(spark, odd_dir)), block_records)
+    assert {row[:-1]: row.pairs for row in counted.collect()} == expected
+
+
+def test_a_huge_group_of_copies_is_evaluated_without_forming_its_pairs(spark):
+    # One made-up person, registered 100,000 times and labelled as two people.
+    values = "'Ana Odil' AS full_name", "DATE '1990-05-12' AS birth_date", "'555555' AS cin", "'' AS phone"
+    copies = spark.range(100_000).selectExpr(
+        "'lab_' || id AS patient_key", "'lab' AS source_system", *values, "'' AS birth_city", "id % 2 AS person"
+    )
+    keyed, labels = with_keys(copies.drop("person")), copies.selectExpr("patient_key", "person AS ground_truth_id")
+    assert tuples_of(count_patterns(keyed)) == [(True, True, True, False, False, 100_000 * 99_999 // 2)]
+    curve = calibration_curve(keyed, labels, [80])
+    assert tuples_of(curve.select("tp", "fp", "fn")) == [(50_000 * 49_999, 50_000 * 50_000, 0)]
+
+
 def test_without_pairs_the_starting_weights_are_returned(spark):
-    nothing = frame(spark, ", ".join(f"{flag} boolean" for flag in AGREEMENT_FLAGS), [])
+    nothing = count_patterns(with_keys(frame(spark, CANONICAL_SCHEMA, [])))
     assert {row[1:4] for row in tuples_of(estimate_weights(nothing))} == {(0.9, 0.1, 0.5)}

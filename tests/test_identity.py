@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import date
 from itertools import combinations
 
@@ -14,7 +15,6 @@ from chartlake.identity.name_search import suggest_by_name
 from chartlake.identity.resolve import resolve, resolve_by_cluster, resolve_graph
 from chartlake.identity.scoring import sufficient_agreements
 from chartlake.identity.settings import BY_NATIONAL_ID, BY_PHONE, MatchSettings, load_settings
-from chartlake.operators.independent_set import ISLAND_ITEMS
 from chartlake.sources.lake import QUARANTINE
 from tests import brute_force
 from tests.support import AS_IF_LARGE, frame, settings, tuples_of
@@ -75,7 +75,8 @@ def test_other_settings_match_brute_force(spark, odd_expected, rule):
     assert tuples_of(graph.pairs()) == sorted((a["patient_key"], b["patient_key"], *how) for a, b, how in verdicts if how)
 
 
-def test_a_birth_date_too_crowded_for_one_task_matches_brute_force(spark):
+@pytest.mark.parametrize("island_items", [2000, 3000], ids=["in passes", "in one sweep"])
+def test_a_crowded_birth_date_matches_brute_force(spark, island_items):
     draw = random.Random(8)
 
     def name():
@@ -83,10 +84,11 @@ def test_a_birth_date_too_crowded_for_one_task_matches_brute_force(spark):
 
     records = [
         person(f"{number:04}", name(), draw.choice([1990] * 9 + [1991]), draw.choice([""] * 9 + ["555555"]), "Emora")
-        for number in range(ISLAND_ITEMS * 3 // 2)
+        for number in range(3000)
     ]
     with settings(spark, AS_IF_LARGE):
-        found = outcomes(resolve(frame(spark, CANONICAL_SCHEMA, records).repartition(4)).decisions())
+        graph = MatchGraph.of(frame(spark, CANONICAL_SCHEMA, records).repartition(4))
+        found = outcomes(resolve_graph(replace(graph, island_items=island_items)).decisions())
     assert found == brute_force.resolve_one_by_one(records, BY_NATIONAL_ID)
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.compare import field_changes, side_by_side
-from chartlake.operators.components import component_roots
-from chartlake.operators.groups import first_per_key, last_per_key
-from chartlake.operators.independent_set import crowded_islands, first_come_first_chosen
-from chartlake.operators.joins import lookup, merge_tables, tiled_join
-from chartlake.operators.ordering import as_of_join, number_rows, page_of, top_per_key, with_previous
+from chartlake.operators.components import component_roots, with_component
+from chartlake.operators.groups import first_per_key, last_per_key, sum_per_label, top_per_key
+from chartlake.operators.independent_set import first_come_first_chosen
+from chartlake.operators.joins import lookup, merge_tables, salted_lookup, tiled_join
+from chartlake.operators.ordering import as_of_join, number_rows, page_of, with_previous
 from chartlake.operators.similarity_join import similar_texts
+from chartlake.operators.token_graph import TokenGraph
 from tests import brute_force
 from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, frame, settings, tuples_of
 
@@ -52,6 +53,19 @@ def test_lookup_can_match_null_keys(spark):
     assert tuples_of(lookup(rows, names, ["key"], nulls_match=True)) == [(None, "none"), (1, "one")]
 
 
+def test_salted_lookup_is_a_join_that_spreads_the_hot_key(spark):
+    rows, table = skewed(spark, 3000), skewed(spark, 40).withColumnRenamed("id", "other")
+    with settings(spark, AS_IF_LARGE):
+        salted = salted_lookup(rows, table, "key", "left", spread_by="id")
+        assert_same_rows(salted, rows.join(table, "key", "left").select(*salted.columns))
+        assert salted.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct().count() > 3
+
+
+def test_fixed_labels_get_a_row_even_without_counts(spark):
+    counts = frame(spark, "label string, seen bigint", [("a", 1), ("a", 2), ("c", None)])
+    assert tuples_of(sum_per_label(counts, "label", ["a", "b"])) == [("a", 3), ("b", 0), ("c", 0)]
+
+
 def test_tiled_join_returns_every_pair_once_and_spreads_the_hot_key(spark):
     left, right = skewed(spark, 300), skewed(spark, 240).withColumnRenamed("id", "other")
     with settings(spark, AS_IF_LARGE):
@@ -102,8 +116,10 @@ def test_as_of_join_includes_the_same_instant_and_breaks_ties(spark):
     assert tuples_of(found) == [("a", 4, None), ("a", 5, 2), ("a", 10, 0), ("c", 7, None)]
 
 
-@pytest.mark.parametrize("direct_cell_texts", [0, 10_000])
-def test_similar_texts_misses_no_pair(spark, direct_cell_texts):
+@pytest.mark.parametrize(
+    "limits", [(10_000, 10_000), (0, 10_000), (0, 0)], ids=["small blocks", "small cells", "segment index"]
+)
+def test_similar_texts_misses_no_pair(spark, limits):
     draw = random.Random(5)
 
     def mistyped(text):
@@ -115,33 +131,66 @@ def test_similar_texts_misses_no_pair(spark, direct_cell_texts):
 
     texts = sorted({mistyped(draw.choice(["ab", "velomar", "anna velomara", "hanna tiskavelo"])) for _ in range(400)})
     minimums = ["0.5", "0.799", "0.9", "1"]
-    rows = frame(spark, "block string, minimum double, text string", [(m, float(m), t) for m in minimums for t in texts])
+    members = [(minimum, float(minimum), text) for minimum in minimums for text in texts]
+    rows = frame(spark, "block string, minimum double, text string", members)
     ratios = {pair: brute_force.similarity(*pair) for pair in combinations(texts, 2)}
-    found = similar_texts(rows.union(rows), direct_cell_texts).select("block", F.sort_array(F.array("text", "other")))
+    found = similar_texts(rows.union(rows), *limits).select("block", F.sort_array(F.array("text", "other")))
     assert sorted((block, *pair) for block, pair in found.collect()) == sorted(
         (minimum, *pair) for minimum in minimums for pair, ratio in ratios.items() if ratio >= Fraction(minimum)
     )
 
 
-@pytest.mark.parametrize("island_items", [3, 1000])
-def test_first_come_first_chosen_equals_the_sequential_choice(spark, island_items):
+def random_token_graph():
+    """Items with two tokens each, half of them on one island, and links in both directions on that island."""
     draw = random.Random(11)
     islands = [draw.choice([0, draw.randrange(40)]) for _ in range(300)]
     items = [(order, i, [f"{i}:{draw.randrange(150)}" for _ in range(2)]) for order, i in enumerate(islands)]
     links = {(0, f"0:{draw.randrange(150)}", f"0:{draw.randrange(150)}") for _ in range(60)}
-    links |= {(island, other, token) for island, token, other in links}
+    return items, links | {(island, other, token) for island, token, other in links}
+
+
+def as_graph(spark, items, links, island_items):
+    item_rows = frame(spark, "order_key int, island int, tokens array<string>", items)
+    link_rows = frame(spark, "island int, token string, other string, weight int", links)
+    return TokenGraph.of(item_rows, link_rows, island_items)
 
+
+def within_reach(tokens, links):
+    return {*tokens, *(other for _, token, other in links if token in tokens)}
+
+
+@pytest.mark.parametrize("island_items", [3, 1000])
+def test_first_come_first_chosen_equals_the_sequential_choice(spark, island_items):
+    items, links = random_token_graph()
     holder, expected = {}, {}
     for order, _, tokens in items:
-        reach = {*tokens, *(other for _, token, other in links if token in tokens)}
-        expected[order] = {holder[token] for token in reach if token in holder}
+        expected[order] = {holder[token] for token in within_reach(tokens, links) if token in holder}
         if not expected[order]:
             holder |= dict.fromkeys(tokens, order)
 
-    item_rows = frame(spark, "order_key int, island int, tokens array<string>", items)
-    link_rows = frame(spark, "island int, token string, other string, weight int", links)
-    found = first_come_first_chosen(item_rows, link_rows, crowded_islands(item_rows, island_items), island_items)
-    assert {order: set(rivals) for order, rivals in found.select("order_key", "rivals.chosen.order_key").collect()} == expected
+    found = first_come_first_chosen(as_graph(spark, items, links, island_items))
+    rivals = found.select("order_key", "rivals.chosen.order_key").collect()
+    assert {order: set(earlier) for order, earlier in rivals} == expected
+
+
+@pytest.mark.parametrize("island_items", [3, 1000])
+def test_components_of_a_token_graph_equal_a_flood_fill(spark, island_items):
+    items, links = random_token_graph()
+    expected = {}
+    for root, _, tokens in items:
+        frontier = [] if root in expected else [tokens]
+        while frontier:
+            reach = within_reach(frontier.pop(), links)
+            joining = {order: held for order, _, held in items if order not in expected and reach & set(held)}
+            expected |= dict.fromkeys(joining, root)
+            frontier += joining.values()
+    assert dict(with_component(as_graph(spark, items, links, island_items)).collect()) == expected
+
+
+def test_a_crowded_island_is_never_handed_to_one_task(spark):
+    graph = as_graph(spark, *random_token_graph(), island_items=100)
+    with pytest.raises(ValueError, match="crowded"):
+        graph.in_batches(lambda items, links: items, graph.items.schema)
 
 
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):

@@ -111,5 +111,6 @@ def score(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         scored = pairs.withColumn("probability", F.col("by_rule").cast("double"))
     else:
-        scored = model.transform(pairs).select(*pairs.columns, vector_to_array(F.col("chances"))[1].alias("probability"))
+        probability = vector_to_array(F.col("chances"))[1]
+        scored = model.transform(pairs).select(*pairs.columns, probability.alias("probability"))
     return scored.withColumn("is_match", F.col("probability") >= 0.5)

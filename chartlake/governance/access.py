@@ -96,7 +96,9 @@ def dossiers(masters: DataFrame, decisions: DataFrame, consent_log: DataFrame, p
     return masters.select(*key, *MASTER_FIELDS).join(links.join(history, key), key)
 
 
-def export_events(lake: Lake, events: DataFrame, decisions: DataFrame, consent_log: DataFrame, purpose: str) -> DataFrame:
+def export_events(
+    lake: Lake, events: DataFrame, decisions: DataFrame, consent_log: DataFrame, purpose: str
+) -> DataFrame:
     """Write the events of the masters who consent to ``purpose``, without names, and audit what was withheld."""
     decisions = materialize(decisions.select("patient_key", *MASTER_KEY))
     allowed = lookup(decisions, consenting_masters(consent_log, decisions, purpose), MASTER_KEY, "left_semi")
@@ -104,7 +106,9 @@ def export_events(lake: Lake, events: DataFrame, decisions: DataFrame, consent_l
 
     tally = Observation()
     counted = owned.select(*EXTRACT_COLUMNS).observe(
-        tally, F.count("master_patient_id").alias("disclosed"), F.expr("count_if(master_patient_id IS NULL) AS withheld")
+        tally,
+        F.count("master_patient_id").alias("disclosed"),
+        F.count_if(F.isnull("master_patient_id")).alias("withheld"),
     )
     extract = lake.table("extracts", purpose).replace(counted.where("master_patient_id IS NOT NULL"))
     record_disclosure(lake, "event_extract", purpose, **tally.get)

@@ -10,6 +10,7 @@ from chartlake.governance.consent import has_listed_purpose
 from chartlake.operators.ordering import as_of_join, page_of
 
 DOSSIER_ENDPOINT = "/patients/"
+LISTED_REQUESTS = 200
 HOURLY_KEY = ("window_start", "route", "purpose")
 HOURLY_COUNTS = {
     "requests": "true",
@@ -36,8 +37,8 @@ def check_against_consent(audit: DataFrame, consent_log: DataFrame) -> DataFrame
         "response_status = 200 AS served",
         "response_status = 403 AND refusal_reason IS NOT NULL AS refused",
     )
-    history = consent_log.where(has_listed_purpose())
-    judged = as_of_join(requests, history, ["patient_key", "purpose"], "accessed_at", "recorded_at", "consent_id", "decision")
+    history, key = consent_log.where(has_listed_purpose()), ["patient_key", "purpose"]
+    judged = as_of_join(requests, history, key, "accessed_at", "recorded_at", tie_break="consent_id", name="decision")
     return judged.withColumn("allowed", F.expr("coalesce(decision.granted, false)")).selectExpr(
         "audit_id",
         "patient_key",

@@ -9,12 +9,14 @@ from chartlake.functions.identifiers import stable_bucket
 from chartlake.functions.rates import percent
 from chartlake.operators.groups import greatest_per_key, sum_per_label, top_per_key
 from chartlake.operators.joins import lookup
-from chartlake.session import materialize
+from chartlake.session import materialize, together
+from chartlake.sources.lake import GOVERNANCE, Lake
 from chartlake.sources.store import StoredTable
 
 # The closed list of purposes for which patient data may be used.
 PURPOSES = ("api_access", "research", "analytics")
 ALL_PURPOSES = "all"
+LISTED_DECISIONS = 200
 
 # In demonstration data, a master grants a purpose if its bucket, 0 to 9, is below this number.
 DEMO_GRANT_BELOW = {"api_access": 10, "research": 7, "analytics": 4}
@@ -38,11 +40,26 @@ def in_force(history: DataFrame, subject: str = "patient_key") -> DataFrame:
     return latest.select(subject, "purpose", "consent_id", "granted", "recorded_at")
 
 
-def with_rejection_reason(consent_log: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a decision cannot be accepted; null for a valid one."""
+def consent_table(lake: Lake) -> StoredTable:
+    """The history of accepted decisions."""
+    return lake.table(GOVERNANCE, "consent")
+
+
+def accept_decisions(lake: Lake, incoming: DataFrame, records: DataFrame) -> DataFrame:
+    """Add valid decisions to the history; quarantine the others with their ``reason``, and return those.
+
+    A decision is valid if it names the key of one of the ``records`` and a listed purpose. One whose
+    ``consent_id`` is already stored is ignored, so the history is never changed and never doubled.
+    """
     known = records.selectExpr("patient_key", "true AS is_known")
     reason = F.when(F.col("is_known").isNull(), "unknown_patient").when(~has_listed_purpose(), "unknown_purpose")
-    return lookup(consent_log, known, ["patient_key"]).withColumn("reason", reason).drop("is_known")
+    judged = lookup(incoming, known, ["patient_key"]).withColumn("reason", reason).drop("is_known")
+    _, rejected = together(
+        lake.spark,
+        lambda: consent_table(lake).insert_new(judged.where("reason IS NULL").drop("reason"), ["consent_id"]),
+        lambda: lake.quarantine("consent", judged.where("reason IS NOT NULL")),
+    )
+    return rejected
 
 
 def by_master(consent_log: DataFrame, decisions: DataFrame, keep_unknown: bool = False) -> DataFrame:

@@ -13,13 +13,11 @@ from chartlake.identity.jobs import read_records, read_resolution
 from chartlake.index.masters import MASTER_FIELDS, golden_records
 from chartlake.operators.ordering import page_of
 from chartlake.session import materialize, together
-from chartlake.sources.lake import GOVERNANCE, Lake
+from chartlake.sources.lake import Lake
 from chartlake.sources.tables import read_table
 from chartlake.zones.gold import build_events
 from chartlake.zones.jobs import REPORT_DAY, read_entities, read_named_consent
 
-LIST_LIMIT = 200
-
 
 def _consent_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "consent_log")
@@ -32,15 +30,8 @@ def consent_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consent_validation(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the decisions of known patients for listed purposes; quarantine and return the others."""
-    lake = lake or Lake.fresh(spark)
     known = materialize(read_records(spark, data_dir).select("patient_key"))
-    judged = consent.with_rejection_reason(_consent_log(spark, data_dir), known)
-    _, rejected = together(
-        spark,
-        lambda: lake.table(GOVERNANCE, "consent").replace(judged.where("reason IS NULL").drop("reason")),
-        lambda: lake.quarantine("consent", judged.where("reason IS NOT NULL")),
-    )
-    return rejected
+    return consent.accept_decisions(lake or Lake.fresh(spark), _consent_log(spark, data_dir), known)
 
 
 def consent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +40,12 @@ def consent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return consent.consent_totals(consent.by_master(_consent_log(spark, data_dir), decisions, keep_unknown=True))
 
 
-def consent_list(spark: SparkSession, data_dir: str, limit: int = LIST_LIMIT) -> DataFrame:
+def consent_list(spark: SparkSession, data_dir: str, limit: int = consent.LISTED_DECISIONS) -> DataFrame:
     """The head of the consent register in master order, unfiltered and for each purpose."""
     return consent.consent_lists(read_named_consent(spark, data_dir), limit)
 
 
-def consent_recent(spark: SparkSession, data_dir: str, limit: int = LIST_LIMIT) -> DataFrame:
+def consent_recent(spark: SparkSession, data_dir: str, limit: int = consent.LISTED_DECISIONS) -> DataFrame:
     """The newest decisions of known patients with their names, as the consent desk follows them."""
     named = read_named_consent(spark, data_dir).where("master_patient_id IS NOT NULL")
     return page_of(named, [F.desc("recorded_at"), F.desc("consent_id")], limit)
@@ -113,7 +104,7 @@ def research_extract(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return access.export_events(lake or Lake.fresh(spark), events, resolution.decisions(), consent_log, "research")
 
 
-def audit_latest(spark: SparkSession, data_dir: str, limit: int = LIST_LIMIT) -> DataFrame:
+def audit_latest(spark: SparkSession, data_dir: str, limit: int = audit.LISTED_REQUESTS) -> DataFrame:
     """The most recent accesses to patient data."""
     return audit.latest_accesses(read_table(spark, data_dir, "access_audit"), limit)
 

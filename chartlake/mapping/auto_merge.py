@@ -29,9 +29,9 @@ from chartlake.operators.joins import merge_tables
 from chartlake.operators.profile import profile_columns
 from chartlake.session import concurrently, metadata_frame, together
 from chartlake.sources.connectors import SOURCE_SYSTEM
-from chartlake.sources.lake import SILVER, Lake
+from chartlake.sources.lake import Lake
 from chartlake.sources.store import MissingTableError
-from chartlake.zones.silver import Feed, conform, pseudonymized, rejected_rows
+from chartlake.zones.silver import Feed, conform, entity_table, pseudonymized, rejected_rows
 
 _PATIENT_ID = "_patient_id"
 
@@ -166,7 +166,7 @@ def _merge(first: _Part, second: _Part) -> _Part:
 def _append(lake: Lake, source: str, entity: str, part: _Part) -> DataFrame:
     rows = part.rows.withColumn(SOURCE_SYSTEM, F.lit(source))
     feed = Feed(entity, part.name, rows, _PATIENT_ID, {field: field for field in part.origins})
-    table, new = lake.table(SILVER, entity.lower()), pseudonymized(conform(feed).distinct())
+    table, new = entity_table(lake, entity), pseudonymized(conform(feed).distinct())
     own = F.col(SOURCE_SYSTEM) == source
     if table.exists():
         new = new.subtract(table.read().where(own).select(*new.columns))

@@ -11,7 +11,7 @@ from chartlake.operators.groups import crowded_keys, last_per_key
 from chartlake.operators.joins import lookup
 from chartlake.session import materialize
 
-WINDOW_ROWS = 100_000
+WINDOW_ROWS = 20_000
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -62,23 +62,22 @@ def with_previous(
     value from a summary of one row per slice.
     """
 
-    def previous(partition: Sequence[str], sort: Sequence[str]) -> Column:
+    def previous(of: Column, partition: Sequence[str], sort: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("_value", ignorenulls=True).over(earlier)
+        return F.last(of, ignorenulls=True).over(earlier)
 
-    rows = rows.withColumn("_value", value)
     if crowded_keys(rows, key, window_rows) is None:
-        return rows.withColumn(name, previous(key, order)).drop("_value")
+        return rows.withColumn(name, previous(value, key, order))
 
     sliced = _sorted_slices(rows, [*key, *order])
-    valued = sliced.where("_value IS NOT NULL").select("_slice", "_place", "_value", *key)
+    valued = sliced.select("_slice", "_place", *key, value.alias("_value")).where("_value IS NOT NULL")
     closing = last_per_key(valued, ["_slice"], ["_place"]).withColumn("_closes", F.lit(True))
     opening = sliced.groupBy("_slice").agg(F.min(F.struct(*key)).alias("_first"))
-    borders = closing.unionByName(opening.selectExpr("_slice", "_first.*", "false AS _closes"), True)
-    carried = borders.withColumn("_carried", previous(key, ["_slice", "_closes"])).where("NOT _closes")
-    within = sliced.withColumn(name, previous(["_slice", *key], order))
+    borders = stack([closing, opening.selectExpr("_slice", "_first.*", "false AS _closes")])
+    carried = borders.withColumn("_carried", previous(F.col("_value"), key, ["_slice", "_closes"])).where("NOT _closes")
+    within = sliced.withColumn(name, previous(value, ["_slice", *key], order))
     joined = lookup(within, carried.select("_slice", *key, "_carried"), ["_slice", *key], nulls_match=True)
-    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_slice", "_place", "_value", "_carried")
+    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_slice", "_place", "_carried")
 
 
 def as_of_join(

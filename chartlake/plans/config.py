@@ -1,4 +1,4 @@
-"""Describe a lake run in a JSON file; the README shows one."""
+"""Lake runs and databases described in JSON files; the README shows both."""
 
 from __future__ import annotations
 
@@ -33,6 +33,11 @@ def load_run(spark: SparkSession, path: str | Path) -> LakeRun:
     )
 
 
+def load_database(spark: SparkSession, path: str | Path) -> Database:
+    """The database that a configuration file describes."""
+    return _database(spark, json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _database(spark: SparkSession, config: Mapping[str, Any]) -> Database:
     """Properties may name environment variables, so that no password has to be in the file."""
     properties = {name: os.path.expandvars(value) for name, value in config.get("properties", {}).items()}

@@ -24,19 +24,17 @@ from chartlake.operators.groups import stack
 from chartlake.session import concurrently, metadata_frame, together
 from chartlake.sources.connectors import SourceTable
 from chartlake.sources.files import utc_now
-from chartlake.sources.lake import GOLD, RAW, SILVER, Lake
+from chartlake.sources.lake import GOLD, IDENTITY, RAW, Lake
 from chartlake.sources.store import MissingTableError, empty_frame
 from chartlake.sources.tables import SCHEMAS
 from chartlake.zones.gold import build_consent, store_events
-from chartlake.zones.silver import Feed, store_entity
+from chartlake.zones.silver import Feed, entity_table, store_entity
 
 # The steps in order, each with the zone it fills.
 STEP_ZONES = {"extract": "RAW", "map": None, "silver": "SILVER", "gold": "GOLD"}
 MODES = ("full", "resume", "since", "from")
 OK, PARTIAL, FAILED, PENDING = "ok", "partial", "failed", "pending"
 
-_IDENTITY = "identity"
-
 
 class StepFailedError(RuntimeError):
     """A step failed; the saved run state says which, and a run in mode 'resume' starts there."""
@@ -150,18 +148,18 @@ class LakeRun:
         names = ("master_patient_id", "source_system", "patient_key", "full_name")
         decisions, _ = together(
             self.lake.spark,
-            lambda: self.lake.table(_IDENTITY, "decisions").replace(resolution.decisions()),
-            lambda: self.lake.table(_IDENTITY, "founders").replace(resolution.founding_records().select(*names)),
+            lambda: self.lake.table(IDENTITY, "decisions").replace(resolution.decisions()),
+            lambda: self.lake.table(IDENTITY, "founders").replace(resolution.founding_records().select(*names)),
         )
         return decisions
 
     def gold(self) -> None:
         """Build the events and consent tables from stored SILVER."""
         lake = self.lake
-        stored = {entity: lake.table(SILVER, entity.lower()) for entity in ENTITY_FIELDS}
+        stored = {entity: entity_table(lake, entity) for entity in ENTITY_FIELDS}
         entities = {entity: table.read() for entity, table in stored.items() if table.exists()}
         history = self.consent.read(lake.spark) if self.consent else empty_frame(lake.spark, SCHEMAS["consent_log"])
-        decisions, founders = (lake.table(_IDENTITY, name).read() for name in ("decisions", "founders"))
+        decisions, founders = (lake.table(IDENTITY, name).read() for name in ("decisions", "founders"))
         together(
             lake.spark,
             lambda: store_events(lake, entities, self.as_of),
@@ -201,7 +199,7 @@ def inventory(lake: Lake) -> DataFrame:
         ("RAW", f"{each.source_name}.{each.table_name}"): lake.table(RAW, each.source_name, each.table_name)
         for each in latest_report(lake)
     }
-    tables |= {("SILVER", entity.lower()): lake.table(SILVER, entity.lower()) for entity in ENTITY_FIELDS}
+    tables |= {("SILVER", entity.lower()): entity_table(lake, entity) for entity in ENTITY_FIELDS}
     tables |= {("GOLD", name): lake.table(GOLD, name) for name in ("events", "consent")}
 
     states, lines, patients = zone_status(lake), [], [empty_frame(lake.spark, "line int, patient_uuid string")]

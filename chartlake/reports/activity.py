@@ -21,6 +21,9 @@ EVERYTHING = "all"
 DEFAULT_PERIOD_DAYS = 365
 INFANT_DAYS = 365
 
+# How many diagnoses each view shows by default.
+RANKED_DIAGNOSES, HEATMAP_DIAGNOSES, PAGE_DIAGNOSES = 5, 15, 20
+
 # The service under which diagnoses without a category are reported.
 OTHER_SERVICE = "Autre"
 

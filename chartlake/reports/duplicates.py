@@ -35,6 +35,5 @@ def overlap_of_sources(decisions: DataFrame) -> DataFrame:
     per_master = per_system.groupBy("master_patient_id").agg(
         F.sort_array(F.collect_list("source_system")).alias("systems"), F.sum("count").alias("records")
     )
-    return per_master.groupBy(F.array_join("systems", ",").alias("sources"), F.size("systems").alias("source_count")).agg(
-        F.count("*").alias("masters"), F.sum("records").alias("records")
-    )
+    combination = (F.array_join("systems", ",").alias("sources"), F.size("systems").alias("source_count"))
+    return per_master.groupBy(*combination).agg(F.count("*").alias("masters"), F.sum("records").alias("records"))

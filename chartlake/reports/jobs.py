@@ -1,8 +1,7 @@
 """Reports straight from a folder of input tables.
 
-On a lake that is already built, pass ``Scope.of(stored_events)`` to the functions of
-:mod:`chartlake.reports.activity` instead. ``start``, ``end`` and ``sex`` choose the admissions; by default
-those of all patients in the 365 days up to the report day.
+On a lake that is already built, :mod:`chartlake.reports.stored` is far cheaper. ``start``, ``end`` and ``sex``
+choose the admissions; by default those of all patients in the 365 days up to the report day.
 """
 
 from __future__ import annotations
@@ -52,7 +51,7 @@ def top_diagnoses(
     start: date | None = None,
     end: date = REPORT_DAY,
     sex: str | None = None,
-    limit: int = 5,
+    limit: int = activity.RANKED_DIAGNOSES,
 ) -> DataFrame:
     """The most frequent diagnoses of the period."""
     return activity.diagnosis_ranking(_events(spark, data_dir, Scope.up_to(end, start, sex), True), limit)
@@ -64,7 +63,7 @@ def diagnosis_age_heatmap(
     start: date | None = None,
     end: date = REPORT_DAY,
     sex: str | None = None,
-    limit: int = 15,
+    limit: int = activity.HEATMAP_DIAGNOSES,
 ) -> DataFrame:
     """The cells of the heat map of the most frequent diagnoses by age at admission."""
     return activity.diagnosis_heatmap(_events(spark, data_dir, Scope.up_to(end, start, sex), True), limit)
@@ -77,7 +76,7 @@ def diagnosis_list_page(
     end: date = REPORT_DAY,
     sex: str | None = None,
     page: int = 2,
-    size: int = 20,
+    size: int = activity.PAGE_DIAGNOSES,
 ) -> DataFrame:
     """One page of the full table of diagnoses by age group."""
     return activity.diagnosis_page(_events(spark, data_dir, Scope.up_to(end, start, sex), True), page, size)
@@ -141,7 +140,8 @@ def source_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     for system, rows in tables.items():
         findings.append(quality.check_genders(f"{system}_patients", rows.select(PATIENT_LAYOUTS[system].gender)))
     findings.append(quality.check_ids(CARE_RECORDS, care.select("source_system", "record_id")))
-    findings.append(quality.check_patients(CARE_RECORDS, care.select("source_system", "patient_ref"), stack(ids.values())))
+    care_patients = care.select("source_system", "patient_ref")
+    findings.append(quality.check_patients(CARE_RECORDS, care_patients, stack(ids.values())))
     for name in (f"{CLINIC}_{table}" for table in CLINIC_ENTITY_TABLES.values()):
         references = read_table(spark, data_dir, name).select(F.lit(CLINIC), "patient_id")
         findings.append(quality.check_patients(name, references, ids[CLINIC]))

@@ -11,7 +11,8 @@ from chartlake.sources.files import Folder, Journal
 from chartlake.sources.store import StoredTable
 
 RAW, SILVER, GOLD = "raw", "silver", "gold"
-INDEX, GOVERNANCE, QUARANTINE, METADATA = "index", "governance", "quarantine", "metadata"
+IDENTITY, INDEX, GOVERNANCE = "identity", "index", "governance"
+QUARANTINE, METADATA = "quarantine", "metadata"
 
 
 def _path_part(name: str) -> str:

@@ -83,9 +83,12 @@ class StoredTable:
         earlier = len(self.folders()) - self.holds_batch(batch)
         return self._read(self._versions.latest(), slice(earlier)) if earlier else None
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole content, and return the table as read back."""
-        return self._commit(rows, [], batch)
+    def replace(self, rows: DataFrame, batch: int | None = None, partition_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, and return the table as read back.
+
+        A table with a ``partition_by`` column can be replaced again, but not appended to.
+        """
+        return self._commit(rows, [], batch, partition_by)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows``, aligned to the table's columns, and return the table as read back."""
@@ -113,9 +116,9 @@ class StoredTable:
         paths = [f"{self.path}/{name}" for name in version["folders"][part]]
         return self.spark.read.load(paths, self.file_format, StructType.fromJson(version["schema"]))
 
-    def _commit(self, rows: DataFrame, kept: list[str], batch: int | None) -> DataFrame:
+    def _commit(self, rows: DataFrame, kept: list[str], batch: int | None, partition: str | None = None) -> DataFrame:
         name = f"rows-{uuid.uuid4().hex[:16]}"
-        rows.write.save(f"{self.path}/{name}", self.file_format)
+        rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=partition)
         version = {"folders": [*kept, name], "batch": batch, "schema": rows.schema.jsonValue()}
         self._versions.save(version)
         return self._read(version)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from chartlake.sources.lake import GOLD, Lake
 from chartlake.sources.store import MissingTableError, empty_frame
 from chartlake.zones.silver import UUID_SEED, entity_schema, pseudonymized
 
+_YEAR = "admission_year"
 _PATIENT_VALUES = ("source_patient_id", "name", "gender", "birth_date")
 _ENCOUNTER_VALUES = ("admission_date", "discharge_date", "visit_type")
 _CONDITION_VALUES = ("category", "diagnosis")
@@ -78,8 +79,15 @@ def build_events(entities: Mapping[str, DataFrame], as_of: date, diagnosed_only:
 
 
 def store_events(lake: Lake, entities: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """Replace the events table, and return it as read back."""
-    return lake.table(GOLD, "events").replace(build_events(entities, as_of))
+    """Replace the events table, with one partition per year of admission, and return it as read back."""
+    events = build_events(entities, as_of).withColumn(_YEAR, F.year("admission_date"))
+    return lake.table(GOLD, "events").replace(events, partition_by=_YEAR).drop(_YEAR)
+
+
+def read_events(lake: Lake, years: Iterable[int] | None = None) -> DataFrame:
+    """The stored events: all of them, or those admitted in ``years``, whose files alone are then read."""
+    events = lake.table(GOLD, "events").read()
+    return (events if years is None else events.where(F.col(_YEAR).isin(*years))).drop(_YEAR)
 
 
 def _named_masters(founding_records: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from chartlake.operators.joins import lookup
 from chartlake.session import together
 from chartlake.sources.connectors import SOURCE_SYSTEM, SOURCE_TABLE
 from chartlake.sources.lake import SILVER, Lake
+from chartlake.sources.store import StoredTable
 
 MATCH_COLUMNS = ("master_patient_id", "match_method", "match_score")
 
@@ -57,6 +58,11 @@ def entity_schema(entity: str) -> str:
     return f"patient_uuid string, {fields}, {SOURCE_TABLE} string, {SOURCE_SYSTEM} string"
 
 
+def entity_table(lake: Lake, entity: str) -> StoredTable:
+    """Where an entity is stored."""
+    return lake.table(SILVER, entity.lower())
+
+
 def conform(feed: Feed) -> DataFrame:
     """The feed's rows that name a patient, in the entity's fields and not yet :func:`pseudonymized`.
 
@@ -121,18 +127,18 @@ def with_masters(patients: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def store_entity(lake: Lake, entity: str, feeds: Sequence[Feed], decisions: DataFrame | None = None) -> DataFrame:
     """Replace an entity's table in one write, quarantine its rejects, and return the table as read back."""
-    rows, name = fuse(feeds), entity.lower()
+    rows = fuse(feeds)
     if entity == PATIENT:
         rows = flag_look_alikes(rows) if decisions is None else with_masters(rows, decisions)
     stored, _ = together(
         lake.spark,
-        lambda: lake.table(SILVER, name).replace(rows),
-        lambda: lake.quarantine(f"silver_{name}", stack(map(rejected_rows, feeds))),
+        lambda: entity_table(lake, entity).replace(rows),
+        lambda: lake.quarantine(f"silver_{entity.lower()}", stack(map(rejected_rows, feeds))),
     )
     return stored
 
 
 def enrich_stored_patients(lake: Lake, decisions: DataFrame) -> DataFrame:
     """Replace the stored patient table by itself with match decisions; it stays readable throughout."""
-    table = lake.table(SILVER, PATIENT.lower())
+    table = entity_table(lake, PATIENT)
     return table.replace(with_masters(table.read(), decisions))

@@ -23,13 +23,15 @@ PHONES = [None, "", "091 11 222 33", "+261 91 11 222 33", "26191112223", "261911
 TOWNS = [None, "", " ", "Émora", "emora", "EMORA ", "Tiska", "Кир"]
 GENDERS = [None, "", " ", "H", "m", " Homme ", "F", "f", "femme", "female", "Féminin", "MASCULIN", "f\t", "x"]
 ADDRESSES = [None, "", " 4, rue Haute ", 'Lot "7"\\', "line one\nline two", "one\r\ntwo\rthree", "#12", "é" * 3000, '"']
-DAYS = ["2025-12-31", "2024-12-31", "2024-12-30", "2025-06-15 08:00:00", "2025-03-20", "2026-01-01", "15/06/2025", "", None]
+DAYS = [
+    "2025-12-31", "2024-12-31", "2024-12-30", "2025-06-15 08:00:00", "2025-03-20", "2026-01-01", "15/06/2025", "", None,
+]
 CODES = [None, "", "O80", "o80", "O14", "A09", "B54", "J18", "K35", "é1"]
 PURPOSES = ["api_access", "research", "analytics"] * 3 + ["Research", "research ", "all", ""]
 TABLES = ["patients", "Patients", "visits", "disease_register", "family", "partners", "x.y"]
 COLUMNS = [
-    *("id", "ID", "uuid", "patient_id", "old_patient_id", "patientref_id", "nom", "prenom", "name", " name", "dob"),
-    *("date birth", "birthdate", "sexe", "adresse", "create_date", "visit_date", "code", "parite", "mortality", "", None),
+    "id", "ID", "uuid", "patient_id", "old_patient_id", "patientref_id", "nom", "prenom", "name", " name", "dob",
+    "date birth", "birthdate", "sexe", "adresse", "create_date", "visit_date", "code", "parite", "mortality", "", None,
 ]
 TYPES = [None, "", "integer", "INT", "text", "Date", "datetime", "real", "timestamp without time zone", "numeric(4,2)"]
 LINKS = [None, None, None, "", "patients", "patients.id", "partners.uuid", "gone.id", "x.y.id", "visits."]
@@ -74,7 +76,7 @@ def write_odd_tables(folder: Path, seed: int = 1, size: int = 120) -> str:
 
     def rows(count: int, serial: str, **values) -> list[dict]:
         return [
-            {serial: line, **{column: source() if callable(source) else pick(source) for column, source in values.items()}}
+            {serial: line} | {column: each() if callable(each) else pick(each) for column, each in values.items()}
             for line in draw.sample(range(count), count)
         ]
 
@@ -127,7 +129,8 @@ def write_odd_tables(folder: Path, seed: int = 1, size: int = 120) -> str:
         "source_scans": rows(
             6 * size, "scan_id", source_name=lambda: f"s{number() % 30}", source_type=["csv", "postgres", "sqlite"],
             table_name=["patients"] * 3 + TABLES, scanned_at=instant,
-            run_mode=["resume"] * 5 + [None, "", "FULL", "Since", "from"], ingest_mode=["signature"] * 6 + [None, "Full"],
+            run_mode=["resume"] * 5 + [None, "", "FULL", "Since", "from"],
+            ingest_mode=["signature"] * 6 + [None, "Full"],
             signature=[None, "", "a", "a", "a", "b"], size_bytes=[None, 7], row_count=[None, 0, 5],
             error_text=[None] * 5 + ["", "timeout"], is_main=[True, False, False], is_listed=[True, False],
             declared_entity=[None, "patient", "Patient", "Encounter", "Condition", "Observation"],

@@ -26,7 +26,8 @@ def test_the_model_is_accurate_on_held_out_people_and_can_be_reloaded(spark, sam
     for row in rows:
         labelled = row.left_key in person and row.right_key in person
         assert row.split == ("unlabelled" if not labelled else "train" if person[row.left_key] % 5 else "test")
-    held_out = Counter((person[row.left_key] == person[row.right_key], row.is_match) for row in rows if row.split == "test")
+    tested = (row for row in rows if row.split == "test")
+    held_out = Counter((person[row.left_key] == person[row.right_key], row.is_match) for row in tested)
     hits, misses, false_alarms = held_out[True, True], held_out[True, False], held_out[False, True]
     assert 2 * hits / (2 * hits + misses + false_alarms) >= 0.97
     assert held_out[False, False] / (held_out[False, False] + false_alarms) >= 0.9

@@ -80,7 +80,8 @@ def test_the_dominant_format_is_voted_by_all_values(spark):
         "empty": [],
     }
     exports = {name: frame(spark, "dob string", [(value,) for value in values]) for name, values in columns.items()}
-    assert dominant_formats(exports) == {"tied": "dd/MM/yyyy", "american": "MM/dd/yyyy", "unreadable": None, "empty": None}
+    formats = dominant_formats(exports)
+    assert formats == {"tied": "dd/MM/yyyy", "american": "MM/dd/yyyy", "unreadable": None, "empty": None}
 
 
 def test_a_birth_place_or_count_is_no_birth_date():

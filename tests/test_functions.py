@@ -30,11 +30,13 @@ TEXT_RULES = [
     (sort_words, {"date  birth": "birth date", "birth_date": "birth_date", "": ""}),
     (fold, {"Éloïse  d'Arc": "eloisedarc", "ÉＢＯ": "ebo", "Иво Øst": "st", "ﬁ½": "fi12", "": "", None: None}),
     (national_id, {"101 02404 5": "101024045", "12345": "", "123456": "123456", "1" * 13: "", "１２３４５６": "", None: ""}),
-    (phone_number, {"+261 91 11 222 33": "0911122233", "26191112223": "0191112223", "2619111222": "2619111222", None: ""}),
+    (phone_number, {"+261 91 11 222 33": "0911122233", "26191112223": "0191112223"}),
+    (phone_number, {"2619111222": "2619111222", None: ""}),
     (gender_letter, {" homme ": "M", "MASCULIN": "M", "Femme": "F", "Féminin": "", "x": "", None: ""}),
     (gender_word, {" H ": "male", "FEMME": "female", "Masculin": "masculin", None: None}),
     (parse_birth_date, {"1990-05-12": MAY_12, "1990/05/12": MAY_12, "12/05/1990": MAY_12, "12-05-1990": MAY_12}),
-    (parse_birth_date, dict.fromkeys(["1990-5-12", "05/13/1990", "1900-02-29", "0000-01-01", "1990-05-12\n", "", None])),
+    (parse_birth_date, dict.fromkeys(["1990-5-12", "05/13/1990", "1900-02-29", "0000-01-01"])),
+    (parse_birth_date, dict.fromkeys(["1990-05-12\n", "", None])),
     (leading_date, {"1990-05-12T10:00": MAY_12, " 1990-05-12": None, "12/05/1990": None}),
 ]
 
@@ -68,7 +70,8 @@ def test_common_length_agrees_with_the_textbook_table(spark):
 
 
 def test_master_ids_are_padded_and_reversible(spark):
-    assert apply(spark, master_id, "bigint", [7, 9999, 123456]) == {7: "PAT-0007", 9999: "PAT-9999", 123456: "PAT-123456"}
+    ids = {7: "PAT-0007", 9999: "PAT-9999", 123456: "PAT-123456"}
+    assert apply(spark, master_id, "bigint", ids) == ids
     assert apply(spark, master_number, "string", ["PAT-0042"]) == {"PAT-0042": 42}
 
 

@@ -1,14 +1,18 @@
 """Consent filters and their audit trail. All people are made up for the tests."""
 
 import hashlib
+import json
 
 import pytest
 
+from chartlake.cli import main
 from chartlake.governance.access import EXTRACT_COLUMNS, PatientSearch, export_events, search_patients
-from chartlake.governance.consent import PURPOSES
+from chartlake.governance.consent import PURPOSES, consent_table
 from chartlake.governance.jobs import consent_seed_missing
+from chartlake.governance.registry import ConsentRefusedError, PatientRegistry
 from chartlake.index.masters import MASTER_FIELDS
-from chartlake.sources.lake import GOVERNANCE
+from chartlake.index.tables import LINKS, MASTERS
+from chartlake.sources.lake import GOVERNANCE, INDEX
 from chartlake.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame, tuples_of
 
@@ -33,23 +37,42 @@ def consent_log(spark):
     return frame(spark, SCHEMAS["consent_log"], history)
 
 
+@pytest.fixture
+def masters(spark):
+    schema = ", ".join(f"{name} string" for name in ("master_patient_id", *MASTER_FIELDS))
+    names = {"PAT-0001": "Ana 5%", "PAT-0002": "Bo 5%", "PAT-0003": "Ivo 50"}
+    return frame(spark, schema, [{"master_patient_id": key, "full_name": name} for key, name in names.items()])
+
+
+@pytest.fixture
+def registry(spark, lake, masters):
+    """A loaded index whose first master is known to two systems and agrees to research in one of them."""
+    schema = "source_system string, source_patient_id string, master_patient_id string, match_method string"
+    links = [("shop", "1", "PAT-0001", "new_master"), ("lab", "7", "PAT-0001", "exact"), ("lab", "8", "PAT-0002")]
+    lake.table(INDEX, MASTERS).replace(masters)
+    lake.table(INDEX, LINKS).replace(frame(spark, f"{schema}, match_score double", links))
+    loaded = PatientRegistry(lake)
+    loaded.record_consent(frame(spark, SCHEMAS["consent_log"], [(1, "shop_1", "research", True, EARLY)]))
+    return loaded
+
+
 def disclosures(lake):
     return tuples_of(lake.table(GOVERNANCE, "disclosures").read().drop("accessed_at"))
 
 
-@pytest.mark.parametrize("wrong", [{"purpose": "marketing"}, {"purpose": "Research"}, {"page": 0}, {"size": 0}, {"size": 101}])
+@pytest.mark.parametrize(
+    "wrong", [{"purpose": "marketing"}, {"purpose": "Research"}, {"page": 0}, {"size": 0}, {"size": 101}]
+)
 def test_an_invalid_search_is_refused(wrong):
     with pytest.raises(ValueError):
         PatientSearch(**{"purpose": "research"} | wrong)
 
 
-def test_a_search_hides_and_audits_those_without_consent(spark, lake, decisions, consent_log):
-    schema = ", ".join(f"{name} string" for name in ("master_patient_id", *MASTER_FIELDS))
-    names = {"PAT-0001": "Ana 5%", "PAT-0002": "Bo 5%", "PAT-0003": "Ivo 50"}
-    masters = frame(spark, schema, [{"master_patient_id": key, "full_name": name} for key, name in names.items()])
+def test_a_search_hides_and_audits_those_without_consent(lake, masters, decisions, consent_log):
     for term, hidden in (("5%", 1), ("", 2)):
         page = search_patients(lake, masters, decisions, consent_log, PatientSearch("research", term))
-        assert tuples_of(page.select("list_rank", "master_patient_id", "total", "hidden")) == [(1, "PAT-0002", 1, hidden)]
+        shown = page.select("list_rank", "master_patient_id", "total", "hidden")
+        assert tuples_of(shown) == [(1, "PAT-0002", 1, hidden)]
     assert disclosures(lake) == [("patient_search", "research", 1, 1), ("patient_search", "research", 1, 2)]
 
 
@@ -57,18 +80,52 @@ def test_an_extract_audits_the_events_it_withholds(spark, lake, decisions, conse
     schema = ", ".join(f"{name} string" for name in ("source_patient_id", *EXTRACT_COLUMNS[1:]))
     events = frame(spark, schema, [(key, "uuid", f"seen {key}") for key in ("a1", "b1", "b2", "c1", None)])
     extract = export_events(lake, events, decisions, consent_log, "research")
-    assert tuples_of(extract.select("master_patient_id", "encounter_id")) == [("PAT-0002", "seen b1"), ("PAT-0002", "seen b2")]
+    exported = extract.select("master_patient_id", "encounter_id")
+    assert tuples_of(exported) == [("PAT-0002", "seen b1"), ("PAT-0002", "seen b2")]
     assert export_events(lake, events, decisions, consent_log, "api_access").count() == 0
     assert disclosures(lake) == [("event_extract", "api_access", 0, 5), ("event_extract", "research", 2, 3)]
 
 
+def test_a_dossier_is_given_until_consent_is_withdrawn(spark, lake, registry):
+    dossier = registry.dossier("PAT-0001", "research").first()
+    assert [link.source_system for link in dossier.identity_links] == ["lab", "shop"]
+
+    registry.record_consent(frame(spark, SCHEMAS["consent_log"], [(2, "lab_7", "research", False, LATE)]))
+    for master in ("PAT-0001", "PAT-0404"):
+        with pytest.raises(ConsentRefusedError):
+            registry.dossier(master, "research")
+    assert disclosures(lake) == [
+        ("dossier PAT-0001", "research", 0, 1),
+        ("dossier PAT-0001", "research", 1, 0),
+        ("dossier PAT-0404", "research", 0, 1),
+    ]
+
+
+def test_recorded_consent_is_validated_and_never_rewritten(spark, lake, registry):
+    incoming = [(1, "shop_1", "research", False, LATE), (2, "shop_9", "research", True, LATE), (3, "lab_8", "sales")]
+    rejected = registry.record_consent(frame(spark, SCHEMAS["consent_log"], incoming))
+    assert tuples_of(rejected.select("consent_id", "reason")) == [(2, "unknown_patient"), (3, "unknown_purpose")]
+    assert tuples_of(consent_table(lake).read().select("consent_id", "granted")) == [(1, True)]
+
+
+def test_the_registry_answers_on_the_command_line(registry, capsys):
+    main(["search", registry.lake.root, "5%", "--purpose", "research"])
+    page = capsys.readouterr().out
+    assert "Ana" in page and "Bo" not in page
+    main(["dossier", registry.lake.root, "PAT-0001", "--purpose", "research"])
+    assert json.loads(capsys.readouterr().out)["consents"][0]["granted"]
+    with pytest.raises(SystemExit, match="no consent"):
+        main(["dossier", registry.lake.root, "PAT-0001", "--purpose", "analytics"])
+
+
 def test_seeding_fills_every_gap_once_and_changes_nothing(spark, odd_dir, odd_expected, lake):
     decided = {(row["master_patient_id"], row["purpose"]) for row in odd_expected["gold_consent"]}
     expected = []
     for master in (row["master_patient_id"] for row in odd_expected["master_patients"]):
         bucket = int(hashlib.sha1(master.encode()).hexdigest()[:8], 16) % 10
-        grants = zip(PURPOSES, (True, bucket < 7, bucket < 4))
-        expected += [(master, purpose, bucket, granted) for purpose, granted in grants if (master, purpose) not in decided]
+        for purpose, granted in zip(PURPOSES, (True, bucket < 7, bucket < 4)):
+            if (master, purpose) not in decided:
+                expected.append((master, purpose, bucket, granted))
 
     assert tuples_of(consent_seed_missing(spark, odd_dir, lake)) == sorted(expected)
     assert consent_seed_missing(spark, odd_dir, lake).count() == 0

@@ -72,7 +72,8 @@ def test_other_settings_match_brute_force(spark, odd_expected, rule):
     graph = MatchGraph.of(frame(spark, CANONICAL_SCHEMA, records), rule)
     assert outcomes(resolve_graph(graph).decisions()) == brute_force.resolve_one_by_one(records, rule)
     verdicts = ((a, b, brute_force.verdict(a, b, rule)) for a, b in combinations(records, 2))
-    assert tuples_of(graph.pairs()) == sorted((a["patient_key"], b["patient_key"], *how) for a, b, how in verdicts if how)
+    matching = sorted((a["patient_key"], b["patient_key"], *how) for a, b, how in verdicts if how)
+    assert tuples_of(graph.pairs()) == matching
 
 
 @pytest.mark.parametrize("island_items", [2000, 3000], ids=["in passes", "in one sweep"])
@@ -129,7 +130,8 @@ def test_missing_or_broken_settings_give_the_defaults(tmp_path, name, text):
 def test_a_new_system_needs_only_a_layout(spark):
     rows = [(1, "Ana Maria Odil", "x", "y"), (2, " ", "Ivo", "Velomar"), (3, "Solo", None, None)]
     layout = PatientLayout(local_id="no", line_no=None, full_name="whole", given_name="given", family_name="family")
-    delivered = patient_rows({"lab": frame(spark, "no int, whole string, given string, family string", rows)}, {"lab": layout})
+    table = frame(spark, "no int, whole string, given string, family string", rows)
+    delivered = patient_rows({"lab": table}, {"lab": layout})
     assert tuples_of(canonical_records(delivered).select("patient_key", "first_name", "last_name", "full_name")) == [
         ("lab_1", "Ana", "Maria Odil", "Ana Maria Odil"),
         ("lab_2", "Ivo", "Velomar", "Ivo Velomar"),

@@ -15,7 +15,9 @@ from chartlake.sources.tables import SCHEMAS
 from tests.support import frame, tuples_of
 
 FILES = {
-    "shop/customers.csv": "client_id,nom_complet,naissance,sexe\n1,Ana Odil,31/01/1990,F\n2,Ivo Velomar,02/03/1985,H\n,,,\n",
+    "shop/customers.csv": (
+        "client_id,nom_complet,naissance,sexe\n1,Ana Odil,31/01/1990,F\n2,Ivo Velomar,02/03/1985,H\n,,,\n"
+    ),
     "shop/sales.csv": "purchase_id,customer,purchase_date\nS1,1,2025-05-01\nS1,1,2025-05-01\nS2,9,2025-06-01\n",
     "lab/people.csv": "id,patient_name,dob,sex\n7,ANA ODIL,31-01-1990,femme\n8,Bo Tiska,2025-12-20,m\n",
 }
@@ -73,7 +75,8 @@ def test_unknown_sources_reach_gold_and_a_second_run_doubles_nothing(spark, conf
         ("shop_1", date(1990, 1, 31), "PAT-0001", "exact"),
         ("shop_2", date(1985, 3, 2), "PAT-0003", "new_master"),
     ]
-    assert tuples_of(lake.table(GOLD, "consent").read().select("master_patient_id", "name")) == [("PAT-0001", "ANA ODIL")]
+    consent = lake.table(GOLD, "consent").read()
+    assert tuples_of(consent.select("master_patient_id", "name")) == [("PAT-0001", "ANA ODIL")]
 
     main(["run", config, "--from", "gold"])
     assert RunState.latest(lake).executed == ["gold"]
@@ -82,6 +85,21 @@ def test_unknown_sources_reach_gold_and_a_second_run_doubles_nothing(spark, conf
     assert "shop.sales" in capsys.readouterr().out
 
 
+def test_reports_are_answered_from_the_built_lake(spark, config, tmp_path):
+    def report(name, *options):
+        main(["report", str(tmp_path / "lake"), name, "--output", str(tmp_path / name), *options])
+        return tuples_of(spark.read.parquet(str(tmp_path / name)))
+
+    with pytest.raises(SystemExit, match="no table"):
+        report("duplicates")
+    main(["run", config])
+    assert report("duplicates") == [(4, 3, 1, 25.0, 3, 1, 0, 75.0, 25.0, 0.0)]
+    assert report("source_overlap") == [("lab", 1, 1, 1), ("lab,shop", 2, 1, 2), ("shop", 1, 1, 1)]
+    assert report("admissions", "--end", "2025-05-31")[0] == ("all", 1, 0.0, 0.0)
+    assert report("consent_stats")[0] == ("all", 1, 1, 1, 100.0)
+    assert [row[:2] for row in report("consent_list", "--set", "limit=1")] == [("all", 1), ("research", 1)]
+
+
 def test_a_failed_run_resumes_at_its_first_unfinished_step(spark, config):
     run = load_run(spark, config)
     with pytest.raises(StepFailedError, match="silver"):
@@ -121,3 +139,10 @@ def test_a_single_job_runs_from_the_command_line(spark, odd_dir, odd_expected, t
     main(["job", "ledger_history", odd_dir, "--lake", str(tmp_path / "lake"), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(odd_expected["ledger_history"])
     assert (tmp_path / "lake/metadata/ledger_history").is_dir()
+
+
+def test_job_parameters_are_set_from_the_command_line(spark, odd_dir, tmp_path):
+    main(["job", "source_freshness", odd_dir, "--set", "as_of=2030-01-01T00:00Z", "--output", str(tmp_path / "result")])
+    assert {row.freshness for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {"red"}
+    with pytest.raises(SystemExit, match="it has: as_of"):
+        main(["job", "source_freshness", odd_dir, "--set", "limit=3"])

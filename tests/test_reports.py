@@ -1,19 +1,51 @@
 """Report parameters, estimates, and what the reports read."""
 
+import re
 from datetime import date
+from functools import partial
 
 import pytest
 
 from chartlake.reports import activity
 from chartlake.reports.activity import Scope
 from chartlake.reports.jobs import active_patients_approx, mortality_by_diagnosis, top_diagnoses
-from chartlake.zones.jobs import gold_events
+from chartlake.reports.stored import LakeReports
+from chartlake.sources.lake import Lake
+from chartlake.zones.gold import read_events
+from chartlake.zones.jobs import REPORT_DAY, gold_events
 from tests.support import assert_same_rows, executed_plan, settings, tuples_of
 
 
 @pytest.fixture(scope="module")
-def events(spark, odd_dir):
-    return gold_events(spark, odd_dir)
+def built_lake(spark, odd_dir):
+    lake = Lake.fresh(spark)
+    gold_events(spark, odd_dir, lake)
+    return lake
+
+
+@pytest.fixture(scope="module")
+def events(built_lake):
+    return read_events(built_lake)
+
+
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (LakeReports.admissions, "admissions_summary"),
+        (LakeReports.top_diagnoses, "top_diagnoses"),
+        (LakeReports.diagnosis_heatmap, "diagnosis_age_heatmap"),
+        (partial(LakeReports.diagnosis_page, page=2), "diagnosis_list_page"),
+        (LakeReports.mortality, "mortality_by_diagnosis"),
+        (LakeReports.maternity, "maternity_monthly"),
+    ],
+)
+def test_a_report_from_stored_gold_equals_its_statement(built_lake, odd_expected, report, statement):
+    assert_same_rows(report(LakeReports(built_lake, Scope.up_to(REPORT_DAY))), odd_expected[statement])
+
+
+def test_a_stored_report_reads_only_the_years_of_its_period(built_lake):
+    plan = executed_plan(LakeReports(built_lake, Scope(date(2025, 3, 1), REPORT_DAY)).mortality())
+    assert re.search(r"PartitionFilters: \[.*admission_year#\d+ = 2025", plan)
 
 
 def test_a_report_from_the_sources_equals_one_from_stored_gold(spark, odd_dir, events):
@@ -45,7 +77,8 @@ def test_diagnosis_reports_read_neither_notes_nor_other_systems_rows(spark, odd_
 @pytest.mark.parametrize("data", ["odd", "sample"])
 def test_active_patients_are_estimated_closely(spark, request, data):
     exact = request.getfixturevalue(f"{data}_expected")["active_patients_exact"]
-    estimated = {row[:2]: row for row in active_patients_approx(spark, request.getfixturevalue(f"{data}_dir")).collect()}
+    estimates = active_patients_approx(spark, request.getfixturevalue(f"{data}_dir"))
+    estimated = {row[:2]: row for row in estimates.collect()}
     assert len(estimated) == len(exact)
     for row in exact:
         estimate = estimated[row["source_system"], row["month"]]

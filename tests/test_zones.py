@@ -27,7 +27,8 @@ def test_rows_without_a_patient_are_quarantined(spark, odd_dir, odd_expected, la
 
 
 def test_enriching_twice_gives_the_same_table(spark, lake):
-    lake.table(SILVER, "patient").replace(frame(spark, "source_patient_id string, is_duplicate boolean", [("a", False), ("b", True)]))
+    patients = frame(spark, "source_patient_id string, is_duplicate boolean", [("a", False), ("b", True)])
+    lake.table(SILVER, "patient").replace(patients)
     for _ in range(2):
         enriched = enrich_stored_patients(lake, frame(spark, DECISIONS, [("a", "PAT-0001", "exact", 1.0)]))
         assert tuples_of(enriched) == [("a", True, "PAT-0001", "exact", 1.0), ("b", None, None, None, None)]

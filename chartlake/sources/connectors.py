@@ -8,19 +8,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.sources.csv_files import read_csv
 from chartlake.sources.database import Database
 from chartlake.sources.fingerprint import Fingerprint, fingerprint_files
 
 # The lineage columns that rows pick up on their way through the lake.
-SOURCE_SYSTEM, SOURCE_TABLE, SOURCE_FILE = "_source_system", "_source_table", "_source_file"
-
-# RFC 4180: quotes are doubled, a backslash is an ordinary character, and white space is data.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+SOURCE_SYSTEM, SOURCE_TABLE = "_source_system", "_source_table"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,8 +50,7 @@ class SourceTable(ABC):
 class CsvTable(SourceTable):
     """CSV files with a header. Every column is text, empty text is null, and a malformed file is an error.
 
-    Values may hold line breaks, so each file is one task. Turn ``multi_line`` off for exports that have
-    none, and Spark splits large files.
+    Turn ``multi_line`` off for exports whose values hold no line breaks; large files are then read faster.
     """
 
     path: str
@@ -66,8 +58,7 @@ class CsvTable(SourceTable):
     source_type = "csv"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.options(**CSV_DIALECT, multiLine=self.multi_line, mode="FAILFAST", enforceSchema=False)
-        return reader.csv(self.path).selectExpr("*", f"_metadata.file_name AS {SOURCE_FILE}")
+        return read_csv(spark, self.path, self.multi_line)
 
     def fingerprint(self, spark: SparkSession) -> Fingerprint:
         return fingerprint_files(spark, self.path)
@@ -102,8 +93,3 @@ class DatabaseTable(SourceTable):
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.database.read(self.name, self.split_column)
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to the CSV files at ``path``, in the dialect that :class:`CsvTable` reads back exactly."""
-    rows.write.options(**CSV_DIALECT, quoteAll=True).csv(path, mode="append")

@@ -3,14 +3,18 @@
 import os
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartlake.ingest.birth_dates import birth_column, dominant_formats
 from chartlake.ingest.extract import extract, latest_report
-from chartlake.sources.connectors import CsvTable, write_csv
+from chartlake.sources.connectors import CsvTable
+from chartlake.sources.csv_files import WHOLE_FILE_BYTES, HeaderMismatchError, read_csv, write_csv
 from chartlake.sources.lake import METADATA, RAW
 from tests.odd_tables import ADDRESSES
-from tests.support import assert_same_rows, frame, tuples_of
+from tests.support import assert_same_rows, frame, settings, tuples_of
+
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "4000"}
 
 
 def export(folder, name, text, **options):
@@ -22,14 +26,37 @@ def outcomes(reports):
     return [(report.status, report.reason, report.row_count) for report in reports]
 
 
-def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "in splits"])
+def test_any_text_survives_the_trip_through_csv(spark, tmp_path, whole_file_bytes):
     values = [*ADDRESSES, '\\"', '""', ",", "\n", "\r", "\r\n", " ", "\t", "a\0b", "﻿x", "null", "𝐀 "]
     rows = frame(spark, "first string, last string", [(a, b) for a in values for b in values])
     write_csv(rows, str(tmp_path))
-    stored = CsvTable(source="shop", name="notes", path=str(tmp_path)).read(spark).select("first", "last")
+    with settings(spark, TINY_SPLITS):
+        stored = read_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).select("first", "last")
     assert_same_rows(stored, rows.select(*(F.nullif(name, F.lit("")).alias(name) for name in rows.columns)))
 
 
+def test_a_value_may_span_several_splits_of_a_large_file(spark, tmp_path):
+    note = "a line, that looks like a record\n" * 400
+    (tmp_path / "a.csv").write_bytes(f'\ufeffid,the.note\r\n1,"{note}"\r\n\r\n2,plain\r\n3,"x\ny"'.encode())
+    (tmp_path / "b.csv").write_bytes(b"id,the.note\n4,\n")
+    with settings(spark, TINY_SPLITS):
+        rows = read_csv(spark, str(tmp_path), whole_file_bytes=0)
+    assert rows.columns == ["id", "the.note", "_source_file"]
+    assert tuples_of(rows.drop("_source_file")) == [("1", note), ("2", "plain"), ("3", "x\ny"), ("4", None)]
+    assert tuples_of(rows.groupBy("_source_file").count()) == [("a.csv", 3), ("b.csv", 1)]
+
+
+def test_large_files_must_be_well_formed_and_agree_on_their_header(spark, tmp_path):
+    # Both files are corrupted on purpose: a field too many, and columns in another order.
+    (tmp_path / "a.csv").write_text("id,name\n1,x,y\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path), whole_file_bytes=0).collect()
+    (tmp_path / "b.csv").write_text("name,id\n")
+    with pytest.raises(HeaderMismatchError):
+        read_csv(spark, str(tmp_path), whole_file_bytes=0)
+
+
 def test_raw_holds_text_lineage_and_both_forms_of_the_birth_date(spark, lake, tmp_path):
     text = "id,birth_place,dob\r\n007,Emora,31/01/1990\r\n8,, 02/03/1991\r\n9,Tiska,1992-04-05\r\n"
     (report,) = extract(lake, [export(tmp_path, "patients", text)])

@@ -121,7 +121,8 @@ class MatchGraph:
         """The graph of stored records that already have their tokens."""
         islands = group_sizes(records, ["island"])
         names = _token_parts(records, settings, "island").where("minimum IS NOT NULL").drop("token")
-        pairs = similar_texts_in_small_blocks(names) if islands.largest <= BLOCK_TEXTS else similar_texts(names)
+        all_small = islands.largest <= BLOCK_TEXTS
+        pairs = similar_texts_in_small_blocks(names, islands.rows) if all_small else similar_texts(names)
         bonus = _of_agreement(F.col("block"), settings, "bonus", "int")
         weight = points(F.col("common"), F.length("text") + F.length("other"), bonus, settings)
         links = (

@@ -58,11 +58,14 @@ def similar_texts(texts: DataFrame, block_texts: int = BLOCK_TEXTS, cell_texts:
     return similar_texts_in_small_blocks(small).unionByName(_in_crowded_blocks(large, cell_texts))
 
 
-def similar_texts_in_small_blocks(texts: DataFrame) -> DataFrame:
-    """:func:`similar_texts` in a single shuffle, for a caller that knows no block to exceed ``BLOCK_TEXTS``."""
+def similar_texts_in_small_blocks(texts: DataFrame, size: int | None = None) -> DataFrame:
+    """:func:`similar_texts` in a single shuffle, for a caller that knows no block to exceed ``BLOCK_TEXTS``.
+
+    ``size`` is the number of texts, if that is roughly known.
+    """
     per_block = texts.drop("text")
     blocks = (
-        spread(texts.where(tolerates_edits("text", "minimum")), "block")
+        spread(texts.where(tolerates_edits("text", "minimum")), "block", size=size)
         .groupBy(*per_block.columns)
         .agg(F.collect_set("text").alias("texts"))
         .where("size(texts) > 1")

@@ -20,7 +20,7 @@ from chartlake.operators.joins import lookup
 from chartlake.session import concurrently, materialize, spread, together
 
 ISLAND_ITEMS = 20_000
-BATCH_ITEMS = 2_000
+BATCH_ITEMS = 1_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class TokenGraph:
             raise ValueError("crowded islands must be split off first")
         batch = F.pmod(F.xxhash64("island"), F.lit(self.islands.rows // BATCH_ITEMS + 1))
         items, links = (
-            spread(rows.withColumn("batch", batch).drop("island"), "batch").groupBy("batch")
+            spread(rows.withColumn("batch", batch).drop("island"), "batch", size=self.islands.rows).groupBy("batch")
             for rows in (self.items, self.links)
         )
         return items.cogroup(links).applyInArrow(settle, schema)

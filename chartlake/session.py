@@ -17,11 +17,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
+MIN_TASK_ROWS = 2000
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -62,9 +64,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by ``key`` for work that is heavy per byte; Spark would merge partitions that merely look small."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+def spread(rows: DataFrame, *key: str, size: int | None = None) -> DataFrame:
+    """Shuffle by ``key`` for work that is heavy per byte, where Spark would merge partitions that look small.
+
+    If the number of rows is roughly known as ``size``, a small table gets no more tasks than it can fill.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks if size is None else min(tasks, size // MIN_TASK_ROWS + 1), *key)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

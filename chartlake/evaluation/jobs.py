@@ -102,11 +102,17 @@ def match_weights_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_weights(count_patterns(with_keys(read_records(spark, data_dir))))
 
 
-def match_model_supervised(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Train a matcher on part of the labelled pairs, save it in the lake, and score every plausible pair."""
+def match_model_supervised(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, retrain: bool = True
+) -> DataFrame:
+    """Train a matcher on part of the labelled pairs, save it in the lake, and score every plausible pair.
+
+    Without ``retrain``, the model that the lake already holds does the scoring.
+    """
+    lake = lake or Lake.fresh(spark)
     features = pair_model.pair_features(with_keys(read_records(spark, data_dir)))
     pairs = materialize(pair_model.with_split(features, _labels(spark, data_dir)))
-    model = pair_model.train(pairs.where("split = 'train'"))
-    if model:
-        pair_model.save_model(lake or Lake.fresh(spark), model)
+    model = pair_model.train(pairs.where("split = 'train'")) if retrain else pair_model.load_model(lake)
+    if retrain and model:
+        pair_model.save_model(lake, model)
     return pair_model.score(pairs, model).select("left_key", "right_key", "split", "probability", "is_match")

@@ -28,12 +28,6 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def is_filled(text: Column | str) -> Column:
-    """True for text that is neither null nor ''; never null."""
-    text = as_column(text)
-    return text.isNotNull() & (text != "")
-
-
 def digits(text: Column | str) -> Column:
     """The characters 0-9 of the text; '' for null."""
     return F.coalesce(F.regexp_replace(text, "[^0-9]+", ""), F.lit(""))

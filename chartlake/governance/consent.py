@@ -73,6 +73,18 @@ def granted_by_master(consent_log: DataFrame, decisions: DataFrame) -> DataFrame
     return in_force(by_master(consent_log, decisions), "master_patient_id").where("granted").drop("granted")
 
 
+def overruled_decisions(consent_log: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The decisions in force under one key that the same person has since reversed under another."""
+    per_key = materialize(by_master(in_force(consent_log), decisions))
+    ruling = in_force(per_key, "master_patient_id").selectExpr(
+        "master_patient_id", "purpose", "consent_id AS ruling_consent_id", "granted AS ruling_granted"
+    )
+    compared = lookup(per_key, ruling, ["master_patient_id", "purpose"], "inner").where("granted != ruling_granted")
+    return compared.select(
+        "patient_key", "purpose", "master_patient_id", "consent_id", "granted", "ruling_consent_id", "ruling_granted"
+    )
+
+
 def consenting_masters(consent_log: DataFrame, decisions: DataFrame, purpose: str) -> DataFrame:
     """The ids of the masters whose data may be used for ``purpose``."""
     require_purpose(purpose)

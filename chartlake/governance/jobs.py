@@ -59,6 +59,11 @@ def consented_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("master_patient_id", "purpose", "full_name", "consent_id", "recorded_at")
 
 
+def consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consent that a system still has on file although the patient reversed it elsewhere, for it to update."""
+    return consent.overruled_decisions(_consent_log(spark, data_dir), read_resolution(spark, data_dir).decisions())
+
+
 def consent_seed_missing(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Complete a demonstration copy of the consent history, and return the decisions that this run added."""
     resolution = read_resolution(spark, data_dir)

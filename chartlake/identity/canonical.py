@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +49,29 @@ class PatientLayout:
     gender: str | None = None
     dotted_initials: bool = False
 
+    def within(self, columns: Collection[str]) -> PatientLayout:
+        """The layout of a table that has only these ``columns``."""
+        lacking = (field for field, name in vars(self).items() if isinstance(name, str) and name not in columns)
+        return replace(self, **dict.fromkeys(lacking))
+
+
+@dataclass(frozen=True)
+class PatientTable:
+    """The patient ``rows`` that a ``system`` delivered, in its ``layout``."""
+
+    system: str
+    rows: DataFrame
+    layout: PatientLayout
+
+    def source_of(self, field: str) -> str:
+        """The column that holds a field of the layout, as SQL."""
+        column = getattr(self.layout, field)
+        return quoted(column) if column else "NULL"
+
     @property
-    def columns(self) -> set[str]:
-        """The source columns that the layout reads."""
-        return {name for name in vars(self).values() if isinstance(name, str)}
+    def delivery(self) -> str:
+        """SQL that orders the rows of one id: by line number or, without one, repeatably by content."""
+        return f"try_cast({self.source_of('line_no')} AS bigint)" if self.layout.line_no else "xxhash64(*)"
 
 
 # The systems' own column names. Their order here is the ingest order, which decides who founds a master.
@@ -112,29 +131,17 @@ _DELIVERED_FIELDS = (
 )
 
 
-def patient_rows(tables: Mapping[str, DataFrame], layouts: Mapping[str, PatientLayout] = PATIENT_LAYOUTS) -> DataFrame:
+def patient_rows(tables: Iterable[PatientTable]) -> DataFrame:
     """The patient tables of several systems under common column names, their values still as delivered."""
-    return stack(delivered_rows(rows, system, layouts[system]) for system, rows in tables.items())
-
-
-def delivered_rows(rows: DataFrame, system: str, layout: PatientLayout) -> DataFrame:
-    """One patient table under the common column names.
-
-    ``delivery`` orders the rows of one id: by line number or, without one, repeatably by content.
-    """
-
-    def source_of(field: str) -> str:
-        column = getattr(layout, field)
-        return quoted(column) if column else "NULL"
-
-    line_no = f"try_cast({source_of('line_no')} AS bigint)"
-    content = f"xxhash64({', '.join(map(quoted, sorted(layout.columns)))})"
-    return rows.selectExpr(
-        f"{line_no} AS line_no",
-        f"{line_no if layout.line_no else content} AS delivery",
-        *(f"string({source_of(field)}) AS {field}" for field in _DELIVERED_FIELDS),
-        f"{layout.dotted_initials} AS dotted_initials",
-    ).withColumn("source_system", F.lit(system))
+    return stack(
+        table.rows.selectExpr(
+            f"try_cast({table.source_of('line_no')} AS bigint) AS line_no",
+            f"{table.delivery} AS delivery",
+            *(f"string({table.source_of(field)}) AS {field}" for field in _DELIVERED_FIELDS),
+            f"{table.layout.dotted_initials} AS dotted_initials",
+        ).withColumn("source_system", F.lit(table.system))
+        for table in tables
+    )
 
 
 def with_clean_fields(rows: DataFrame) -> DataFrame:

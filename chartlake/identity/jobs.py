@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import tidy
 from chartlake.identity.canonical import (
     CANONICAL_FIELDS,
+    PATIENT_LAYOUTS,
+    PatientTable,
     canonical_records,
     patient_rows,
     rows_without_id,
@@ -29,9 +31,15 @@ from chartlake.sources.lake import Lake
 from chartlake.sources.tables import EXPORT_SYSTEMS, read_patient_tables
 
 
+def read_patients(spark: SparkSession, data_dir: str) -> list[PatientTable]:
+    """The patient table of each system, with its layout."""
+    tables = read_patient_tables(spark, data_dir)
+    return [PatientTable(system, rows, PATIENT_LAYOUTS[system]) for system, rows in tables.items()]
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical records of all systems."""
-    return canonical_records(patient_rows(read_patient_tables(spark, data_dir)))
+    return canonical_records(patient_rows(read_patients(spark, data_dir)))
 
 
 def read_resolution(
@@ -43,20 +51,20 @@ def read_resolution(
 
 def clean_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized birth date, national id, phone and gender of every delivered patient row."""
-    rows = with_clean_fields(patient_rows(read_patient_tables(spark, data_dir)))
+    rows = with_clean_fields(patient_rows(read_patients(spark, data_dir)))
     return rows.select("source_system", "line_no", "birth_date", "cin", "phone", "gender")
 
 
 def canonical_patients(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """One record of a common shape per system and local id. Rows without an id go to quarantine."""
-    rows = patient_rows(read_patient_tables(spark, data_dir))
+    rows = patient_rows(read_patients(spark, data_dir))
     (lake or Lake.fresh(spark)).quarantine("patients_without_id", rows_without_id(rows))
     return canonical_records(rows)
 
 
 def canonical_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that a system corrected between the first and the last delivery of a patient."""
-    rows = patient_rows(read_patient_tables(spark, data_dir)).where(F.col("source_system").isin(*EXPORT_SYSTEMS))
+    rows = patient_rows(read_patients(spark, data_dir)).where(F.col("source_system").isin(*EXPORT_SYSTEMS))
     rows, key = rows.withColumn("local_id", tidy("local_id")), ["source_system", "local_id"]
     repeated = lookup(rows, rows.groupBy(*key).count().where("count > 1"), key, "left_semi")
     first, last = canonical_records(repeated), canonical_records(repeated, latest=True)

@@ -41,6 +41,8 @@ class MatchSettings:
 BY_NATIONAL_ID = MatchSettings()
 BY_PHONE = MatchSettings(identifier="phone", identifier_weight=0.2, city_weight=0.0)
 
+_BY_IDENTIFIER = {each.identifier: each for each in (BY_NATIONAL_ID, BY_PHONE)}
+
 
 def load_settings(path: str | Path | None, defaults: MatchSettings = BY_NATIONAL_ID) -> MatchSettings:
     """Read settings from a JSON or YAML file. What it leaves out keeps its default.
@@ -51,7 +53,7 @@ def load_settings(path: str | Path | None, defaults: MatchSettings = BY_NATIONAL
         return defaults
     try:
         return _from_document(_parse(Path(path)), defaults)
-    except (OSError, ImportError, ValueError, TypeError, AttributeError, OverflowError) as error:
+    except (OSError, ImportError, KeyError, ValueError, TypeError, AttributeError, OverflowError) as error:
         log.warning("match settings in %s are unusable, using the defaults: %s", path, error)
         return defaults
 
@@ -69,6 +71,8 @@ def _parse(path: Path) -> Any:
 
 
 def _from_document(document: Mapping[str, Any], defaults: MatchSettings) -> MatchSettings:
+    if document.get("identifier", defaults.identifier) != defaults.identifier:
+        defaults = _BY_IDENTIFIER[document["identifier"]]
     weights = document.get("weights", {})
     return MatchSettings(
         threshold=float(document.get("threshold", defaults.threshold)),

@@ -8,15 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.identity.jobs import read_records, read_resolution
+from chartlake.identity.jobs import read_patients, read_records, read_resolution
 from chartlake.index.archive import describe_payloads, patient_payloads
 from chartlake.index.care import CARE_KEY, CARE_TABLES, care_per_master, link_care, unmapped_care
-from chartlake.index.masters import LINK_KEY, MASTER_FIELDS, cross_reference, golden_records, with_record_count
+from chartlake.index.masters import (
+    LIFELONG_FIELDS,
+    LINK_KEY,
+    MASTER_FIELDS,
+    cross_reference,
+    disagreements,
+    golden_records,
+    with_record_count,
+)
 from chartlake.index.tables import ARCHIVE, MASTERS
 from chartlake.operators.groups import stack
 from chartlake.session import concurrently, materialize, together
 from chartlake.sources.lake import INDEX, Lake
-from chartlake.sources.tables import read_patient_tables, read_table
+from chartlake.sources.tables import read_table
 
 
 def master_patients(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -26,10 +34,15 @@ def master_patients(spark: SparkSession, data_dir: str, lake: Lake | None = None
     return (lake or Lake.fresh(spark)).table(INDEX, MASTERS).replace(masters)
 
 
+def master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masters whose records disagree on national id or gender: likely namesakes or twins, to check by hand."""
+    return disagreements(read_resolution(spark, data_dir, carried=LIFELONG_FIELDS), LIFELONG_FIELDS)
+
+
 def raw_patient_records(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Archive the first delivery of each patient id as JSON, and show what the stored payloads hold."""
     archive = (lake or Lake.fresh(spark)).table(INDEX, ARCHIVE)
-    return describe_payloads(archive.insert_new(patient_payloads(read_patient_tables(spark, data_dir)), LINK_KEY))
+    return describe_payloads(archive.insert_new(patient_payloads(read_patients(spark, data_dir)), LINK_KEY))
 
 
 def patient_cross_reference(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from chartlake.sources.store import StoredTable
 
 MASTER_KEY = ("master_patient_id",)
 MASTER_FIELDS = ("first_name", "last_name", "full_name", "birth_date", "cin", "birth_city", "address", "gender")
+LIFELONG_FIELDS = ("cin", "gender")
 LINK_KEY = ("source_system", "source_patient_id")
 LINK_FIELDS = ("master_patient_id", "match_method", "match_score")
 
@@ -30,6 +31,24 @@ def with_record_count(masters: DataFrame, decisions: DataFrame) -> DataFrame:
     return masters.join(decisions.groupBy(*MASTER_KEY).agg(F.count("*").alias("record_count")), list(MASTER_KEY))
 
 
+def disagreements(resolution: Resolution, fields: tuple[str, ...]) -> DataFrame:
+    """A row per master and carried text field for which its records give different non-empty values."""
+    members = resolution.decisions().select("patient_key", *MASTER_KEY).join(resolution.records, "patient_key")
+    values = members.unpivot(list(MASTER_KEY), list(fields), "field_name", "value").where("value != ''")
+    return (
+        values.groupBy(*values.columns)
+        .count()
+        .groupBy(*MASTER_KEY, "field_name")
+        .agg(
+            F.count("*").alias("distinct_values"),
+            F.sum("count").alias("records"),
+            F.min("value").alias("lowest_value"),
+            F.max("value").alias("highest_value"),
+        )
+        .where("distinct_values > 1")
+    )
+
+
 def identity_links(decisions: DataFrame) -> DataFrame:
     """Decisions as the index stores them, with the score as an exact decimal."""
     score = "cast(match_score AS decimal(4, 3)) AS match_score"

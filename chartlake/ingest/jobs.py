@@ -17,7 +17,8 @@ from chartlake.ingest.ledger import TABLE_KEY
 from chartlake.ingest.systems import clinic_dump_tables
 from chartlake.operators.groups import stack
 from chartlake.sources.lake import METADATA, Lake
-from chartlake.sources.tables import EXPORT_SYSTEMS, read_table
+from chartlake.sources.raw import capture_schemas
+from chartlake.sources.tables import CLINIC, EXPORT_SYSTEMS, read_table
 
 # The instant at which the reporting year ends, and freshness is measured by default.
 REPORT_INSTANT = datetime(2026, 1, 1, tzinfo=UTC)
@@ -46,7 +47,9 @@ def raw_extract_typed(spark: SparkSession, data_dir: str, lake: Lake | None = No
     """Copy the clinic's tables into registered RAW tables under their declared types, and profile the copies."""
     lake = lake or Lake.fresh(spark)
     profile = profile_raw(lake, extract(lake, clinic_dump_tables(data_dir)), count_distinct=True)
-    return profile.drop("source_system", "char_count")
+    column = ["table_name", "column_name"]
+    counts = profile.select(*column, "row_count", "filled_count", "distinct_count")
+    return capture_schemas(lake, CLINIC).join(counts, column)
 
 
 def ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.groups import crowded_keys, last_per_key
+from chartlake.operators.groups import crowded_keys, last_per_key, stack
 from chartlake.operators.joins import lookup
 from chartlake.session import materialize
 

@@ -17,6 +17,7 @@ from chartlake.ingest.discovery import choose_tables
 from chartlake.plans.lake_run import LakeRun
 from chartlake.sources.connectors import CsvTable, DatabaseTable, SourceTable, TypedTable
 from chartlake.sources.database import Database
+from chartlake.sources.files import Folder
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import SCHEMAS
 
@@ -58,7 +59,7 @@ def _source_tables(spark: SparkSession, source: Mapping[str, Any]) -> list[Sourc
         return [replace(table, **options(table.name)) for table in chosen]
 
     def file_table(table: str) -> SourceTable:
-        settings = {"source": name, "name": table, "is_main": table == main_table, "path": f"{source['path']}/{table}"}
+        settings = {"source": name, "name": table, "is_main": table == main_table, "path": _path(spark, source, table)}
         if source["type"] == "csv":
             return CsvTable(**settings | options(table))
         return TypedTable(file_format=source["type"], **settings | options(table))
@@ -66,6 +67,13 @@ def _source_tables(spark: SparkSession, source: Mapping[str, Any]) -> list[Sourc
     return list(map(file_table, declared))
 
 
+def _path(spark: SparkSession, source: Mapping[str, Any], table: str) -> str:
+    """A table is a single file named after it, such as ``patients.csv``, or else a folder of its name."""
+    folder = f"{source['path']}/{table}"
+    file = f"{folder}.{source['type']}"
+    return file if Folder(spark, file).exists() else folder
+
+
 def _consent_table(spark: SparkSession, config: Mapping[str, Any]) -> SourceTable:
     if "url" in config:
         database = _database(spark, config)

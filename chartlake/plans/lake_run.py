@@ -8,19 +8,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.identity.canonical import PATIENT_LAYOUTS, PatientLayout, canonical_records, delivered_rows
+from chartlake.identity.canonical import canonical_records, patient_rows
 from chartlake.identity.resolve import resolve
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
-from chartlake.ingest.extract import DELIVERED_BIRTH, extract, latest_report
+from chartlake.ingest.extract import extract, latest_report
 from chartlake.mapping.entities import ENTITY_FIELDS, PATIENT
-from chartlake.mapping.tables import TableMapping, map_tables
+from chartlake.mapping.tables import map_tables
 from chartlake.operators.groups import stack
+from chartlake.plans.mapped_raw import MappedTable, mapped_tables, required_patient_tables, save_mapping
 from chartlake.session import concurrently, metadata_frame, together
 from chartlake.sources.connectors import SourceTable
 from chartlake.sources.files import utc_now
@@ -28,7 +29,7 @@ from chartlake.sources.lake import GOLD, IDENTITY, RAW, Lake
 from chartlake.sources.store import MissingTableError, empty_frame
 from chartlake.sources.tables import SCHEMAS
 from chartlake.zones.gold import build_consent, store_events
-from chartlake.zones.silver import Feed, entity_table, store_entity
+from chartlake.zones.silver import entity_table, store_entity
 
 # The steps in order, each with the zone it fills.
 STEP_ZONES = {"extract": "RAW", "map": None, "silver": "SILVER", "gold": "GOLD"}
@@ -122,29 +123,24 @@ class LakeRun:
 
     def map(self) -> None:
         """Decide, from the extract report, which RAW column feeds which entity field."""
-        mappings = map_tables(self.lake.spark, self.tables, latest_report(self.lake))
-        self.lake.journal("column_mapping").save({"tables": [asdict(mapping) for mapping in mappings]})
+        save_mapping(self.lake, map_tables(self.lake.spark, self.tables, latest_report(self.lake)))
 
     def silver(self) -> None:
         """Write each entity once, from all the RAW tables that are mapped to it."""
-        saved = self.lake.journal("column_mapping").latest() or {"tables": []}
-        mappings = [TableMapping(**table) for table in saved["tables"]]
-        by_entity = {entity: [each for each in mappings if each.entity == entity] for entity in ENTITY_FIELDS}
-        if not by_entity[PATIENT]:
-            raise MissingTableError("no RAW table is mapped to the patient entity")
-        mapped = [entity for entity in by_entity if by_entity[entity]]
-        concurrently(self.lake.spark, lambda entity: self.write_entity(entity, by_entity[entity]), mapped)
-
-    def write_entity(self, entity: str, mappings: Sequence[TableMapping]) -> None:
+        sources = {PATIENT: required_patient_tables(self.lake)}
+        sources |= {entity: mapped_tables(self.lake, entity) for entity in ENTITY_FIELDS if entity != PATIENT}
+        mapped = [entity for entity, tables in sources.items() if tables]
+        concurrently(self.lake.spark, lambda entity: self.write_entity(entity, sources[entity]), mapped)
+
+    def write_entity(self, entity: str, tables: Sequence[MappedTable]) -> None:
         """Write one SILVER table; that of the patients comes with their masters."""
-        raw = [self.lake.table(RAW, each.source, each.table).read() for each in mappings]
-        feeds = [Feed(entity, each.table, rows, each.patient_column, each.columns) for each, rows in zip(mappings, raw)]
-        store_entity(self.lake, entity, feeds, self._resolve(mappings, raw) if entity == PATIENT else None)
+        decisions = self._resolve(tables) if entity == PATIENT else None
+        store_entity(self.lake, entity, [table.as_feed() for table in tables], decisions)
 
-    def _resolve(self, mappings: Sequence[TableMapping], raw: Sequence[DataFrame]) -> DataFrame:
+    def _resolve(self, tables: Sequence[MappedTable]) -> DataFrame:
         """Store the decisions and the founding records, which step gold needs too, and return the former."""
-        delivered = stack(delivered_rows(rows, each.source, _layout(each, rows)) for each, rows in zip(mappings, raw))
-        resolution = resolve(canonical_records(delivered), self.settings, ["full_name"])
+        records = canonical_records(patient_rows(table.as_patients() for table in tables))
+        resolution = resolve(records, self.settings, carried=["full_name"])
         names = ("master_patient_id", "source_system", "patient_key", "full_name")
         decisions, _ = together(
             self.lake.spark,
@@ -167,27 +163,6 @@ class LakeRun:
         )
 
 
-def _layout(mapping: TableMapping, rows: DataFrame) -> PatientLayout:
-    """A known system's own layout while its columns are all there, else one that follows the mapping.
-
-    Matching reads the birth date as delivered, because normalizing drops those in a minority format.
-    """
-    layout = PATIENT_LAYOUTS.get(mapping.source)
-    if layout is None or not layout.columns <= set(rows.columns):
-        named = mapping.columns.get
-        layout = PatientLayout(
-            local_id=mapping.patient_column,
-            line_no="line_no" if "line_no" in rows.columns else None,
-            full_name=named("name"),
-            birth_text=named("birth_date"),
-            cin=named("cin"),
-            birth_city=named("birth_city"),
-            address=named("address"),
-            gender=named("gender"),
-        )
-    return replace(layout, birth_text=DELIVERED_BIRTH) if DELIVERED_BIRTH in rows.columns else layout
-
-
 def zone_status(lake: Lake) -> Mapping[str, Mapping[str, str]]:
     """For each zone that a run has reached, its newest ``zone_status`` and when it was ``synced_at``."""
     return lake.journal("zone_status").latest() or {}

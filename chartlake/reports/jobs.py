@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.identity.canonical import PATIENT_LAYOUTS
-from chartlake.identity.jobs import read_resolution
+from chartlake.identity.canonical import PATIENT_LAYOUTS, patient_rows
+from chartlake.identity.jobs import read_patients, read_resolution
 from chartlake.ingest.systems import CARE_RECORDS, CLINIC_ENTITY_TABLES
 from chartlake.mapping.entities import ENCOUNTER, ENTITY_FIELDS, PATIENT
 from chartlake.operators.groups import stack
@@ -148,6 +148,11 @@ def source_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(findings)
 
 
+def identity_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each system fills the fields that matching relies on, to show where better input would help most."""
+    return quality.field_completeness(patient_rows(read_patients(spark, data_dir)))
+
+
 def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from each source table to SILVER, with every missing row explained."""
     return quality.reconcile_volumes(feed for entity in ENTITY_FIELDS for feed in read_feeds(spark, data_dir, entity))

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.identifiers import gender_letter
+from chartlake.functions.rates import percent
+from chartlake.functions.text import tidy
+from chartlake.identity.canonical import with_clean_fields
 from chartlake.operators.groups import stack
 from chartlake.sources.connectors import SOURCE_SYSTEM, SOURCE_TABLE
 from chartlake.zones.silver import Feed, conform
 
+# Each field that is standardized for matching, and the delivered column it is read from.
+_STANDARDIZED_FIELDS = {"birth_date": "birth_text", "cin": "cin", "phone": "phone", "gender": "gender"}
+
 
 def _findings(table_name: str, groups: DataFrame, violations: Mapping[str, str]) -> DataFrame:
     """One line per rule, from ``groups`` of ``count`` equal rows and the violations that each group adds."""
@@ -51,6 +57,24 @@ def check_genders(table_name: str, genders: DataFrame) -> DataFrame:
     return _findings(table_name, spellings, {"gender_known": "if(letter = '', count, 0)"})
 
 
+def field_completeness(delivered: DataFrame) -> DataFrame:
+    """Per system and standardized field: the patient rows that leave it blank, fill it unreadably, or usably."""
+    blanks = {f"{field}_is_blank": tidy(column) == "" for field, column in _STANDARDIZED_FIELDS.items()}
+    cells = ", ".join(f"'{field}', {field}_is_blank, string({field}) != ''" for field in _STANDARDIZED_FIELDS)
+    counts = (
+        with_clean_fields(delivered.withColumns(blanks))
+        .selectExpr("source_system", f"stack({len(blanks)}, {cells}) AS (field_name, is_blank, is_usable)")
+        .groupBy("source_system", "field_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_blank").alias("blank_rows"),
+            F.expr("count_if(NOT is_blank AND is_usable IS NOT TRUE) AS unreadable_rows"),
+            F.count_if("is_usable").alias("usable_rows"),
+        )
+    )
+    return counts.withColumn("usable_rate", percent("usable_rows", "row_count", 1))
+
+
 def reconcile_volumes(feeds: Iterable[Feed]) -> DataFrame:
     """For each source table: its rows, those rejected for lack of a patient, those merged as repeats, the rest."""
     tallies = []

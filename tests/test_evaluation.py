@@ -32,9 +32,7 @@ def test_the_model_is_accurate_on_held_out_people_and_can_be_reloaded(spark, sam
     assert 2 * hits / (2 * hits + misses + false_alarms) >= 0.97
     assert held_out[False, False] / (held_out[False, False] + false_alarms) >= 0.9
 
-    features = pair_model.pair_features(with_keys(read_records(spark, sample_dir)))
-    again = pair_model.score(features, pair_model.load_model(lake))
-    assert_same_rows(again.select("left_key", "right_key", "probability", "is_match"), scored.drop("split"))
+    assert_same_rows(match_model_supervised(spark, sample_dir, lake, retrain=False), scored)
 
 
 def test_without_examples_of_both_kinds_the_fixed_rule_decides(spark, odd_dir):

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from chartlake.identity.canonical import CANONICAL_SCHEMA, PatientLayout, canonical_records, patient_rows
+from chartlake.identity.canonical import CANONICAL_SCHEMA, PatientLayout, PatientTable, canonical_records, patient_rows
 from chartlake.identity.graph import MatchGraph
 from chartlake.identity.jobs import canonical_patients, similar_name_search
 from chartlake.identity.name_search import suggest_by_name
@@ -115,11 +115,15 @@ def test_settings_files_override_only_what_they_name(tmp_path):
     (tmp_path / "rule.json").write_text(json.dumps({"threshold": 0.7, "weights": {"cin": 0.2}}))
     (tmp_path / "rule.yaml").write_text("blocking:\n  name_prefix_len: 3\n")
     assert load_settings(tmp_path / "rule.json") == MatchSettings(threshold=0.7, identifier_weight=0.2)
+    (tmp_path / "phone.json").write_text(json.dumps({"identifier": "phone"}))
+    assert load_settings(tmp_path / "phone.json") == BY_PHONE
     pytest.importorskip("yaml")
     assert load_settings(tmp_path / "rule.yaml") == MatchSettings(prefix_length=3)
 
 
-@pytest.mark.parametrize("text", [None, "{", "[1]", '{"threshold": "high"}', '{"threshold": 7}', '{"weights": 1}'])
+@pytest.mark.parametrize(
+    "text", [None, "{", "[1]", '{"threshold": "high"}', '{"threshold": 7}', '{"weights": 1}', '{"identifier": "shoe"}']
+)
 @pytest.mark.parametrize("name", ["rule.json", "rule.yaml"])
 def test_missing_or_broken_settings_give_the_defaults(tmp_path, name, text):
     if text is not None:
@@ -131,7 +135,7 @@ def test_a_new_system_needs_only_a_layout(spark):
     rows = [(1, "Ana Maria Odil", "x", "y"), (2, " ", "Ivo", "Velomar"), (3, "Solo", None, None)]
     layout = PatientLayout(local_id="no", line_no=None, full_name="whole", given_name="given", family_name="family")
     table = frame(spark, "no int, whole string, given string, family string", rows)
-    delivered = patient_rows({"lab": table}, {"lab": layout})
+    delivered = patient_rows([PatientTable("lab", table, layout)])
     assert tuples_of(canonical_records(delivered).select("patient_key", "first_name", "last_name", "full_name")) == [
         ("lab_1", "Ana", "Maria Odil", "Ana Maria Odil"),
         ("lab_2", "Ivo", "Velomar", "Ivo Velomar"),

@@ -5,13 +5,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from chartlake.identity.jobs import read_patients
 from chartlake.index.jobs import patient_cross_reference, raw_patient_records
 from chartlake.index.masters import upsert_and_compare
 from chartlake.index.tables import ARCHIVE, LINKS, MASTERS, constraint_violations
 from chartlake.plans.index_load import IndexBatch, IntegrityError, checked, load_index, store_batch
 from chartlake.plans.jobs import read_index_batch
 from chartlake.sources.lake import INDEX, QUARANTINE
-from chartlake.sources.tables import read_patient_tables, read_table
+from chartlake.sources.tables import read_table
 from tests.support import assert_same_rows, frame, tuples_of
 
 
@@ -21,7 +22,7 @@ def tables(spark, odd_dir):
 
 
 def test_the_load_keeps_payloads_and_quarantines_what_it_cannot_place(spark, odd_dir, odd_expected, lake):
-    load_index(lake, read_patient_tables(spark, odd_dir), read_table(spark, odd_dir, "care_records"))
+    load_index(lake, read_patients(spark, odd_dir), read_table(spark, odd_dir, "care_records"))
     assert_same_rows(lake.table(QUARANTINE, "unmapped_care").read(), odd_expected["care_records_unmapped"])
     exams = lake.table(INDEX, "imaging_exam").read().collect()
     assert exams and all(json.loads(exam.payload)["record_id"] == exam.source_record_id for exam in exams)

@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 
 from chartlake.cli import main
+from chartlake.index.tables import ARCHIVE, LINKS
 from chartlake.mapping.entities import PATIENT
 from chartlake.plans.config import load_run
 from chartlake.plans.lake_run import LakeRun, RunState, StepFailedError, inventory, zone_status
-from chartlake.sources.lake import GOLD, RAW, SILVER
+from chartlake.sources.lake import GOLD, INDEX, QUARANTINE, RAW, SILVER
 from chartlake.sources.tables import SCHEMAS
 from tests.support import frame, tuples_of
 
@@ -58,10 +59,10 @@ def config(spark, tmp_path, lake):
 
 
 class RunThatLosesPatients(LakeRun):
-    def write_entity(self, entity, mappings):
+    def write_entity(self, entity, tables):
         if entity == PATIENT:
             raise OSError("storage went away")
-        super().write_entity(entity, mappings)
+        super().write_entity(entity, tables)
 
 
 def test_unknown_sources_reach_gold_and_a_second_run_doubles_nothing(spark, config, capsys):
@@ -100,6 +101,41 @@ def test_reports_are_answered_from_the_built_lake(spark, config, tmp_path):
     assert [row[:2] for row in report("consent_list", "--set", "limit=1")] == [("all", 1), ("research", 1)]
 
 
+def test_plain_exports_of_the_known_systems_reach_the_index(spark, tmp_path, lake):
+    exports = {
+        "pharmacy/patients.csv": "client_id,nom_complet,naissance,telephone\n1,Ana Odil,1990-01-31,0911122233\n",
+        "pharmacy/sales.csv": "purchase_id,customer,drug,purchase_date\nS1,1,Velamex,2025-05-01\nS2,9,Tiskol,\n",
+        "consultation/patients.csv": "patient_code,prenom,nom,date_naiss\n50,Ana,Odil,31/01/1990\n",
+        "imaging/patients.csv": "id_personne,patient_name,dob,tel\nX1,A. Odil,1990/01/31,+261 91 11 222 33\n",
+    }
+    for name, text in exports.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    sources = [
+        {"name": system, "type": "csv", "path": str(tmp_path / system), "main_table": "patients"}
+        for system in ("pharmacy", "consultation", "imaging")
+    ]
+    sources[0]["tables"] = {"sales": {"entity": "Encounter", "patient_column": "customer"}}
+    run = {"lake": lake.root, "catalog_prefix": lake.prefix, "match_settings": str(tmp_path / "match.json")}
+    (tmp_path / "match.json").write_text(json.dumps({"identifier": "phone"}))
+    (tmp_path / "run.json").write_text(json.dumps(run | {"sources": sources}))
+
+    main(["run", str(tmp_path / "run.json")])
+    main(["index", str(tmp_path / "run.json")])
+    links = lake.table(INDEX, LINKS).read().select("source_patient_id", "master_patient_id", "match_method")
+    assert tuples_of(links) == [
+        ("1", "PAT-0001", "new_master"),
+        ("50", "PAT-0001", "probabilistic"),
+        ("X1", "PAT-0001", "exact"),
+    ]
+    (purchase,) = lake.table(INDEX, "medicine_purchase").read().collect()
+    assert (purchase.master_patient_id, json.loads(purchase.payload)["drug"]) == ("PAT-0001", "Velamex")
+    unmapped = lake.table(QUARANTINE, "unmapped_care").read()
+    assert tuples_of(unmapped.select("source_file", "record_id", "reason")) == [("sales.csv", "S2", "unknown_patient")]
+    archived = lake.table(INDEX, ARCHIVE).read().where("source_system = 'consultation'").first()
+    assert (archived.source_file, json.loads(archived.payload)["date_naiss"]) == ("patients.csv", "31/01/1990")
+
+
 def test_a_failed_run_resumes_at_its_first_unfinished_step(spark, config):
     run = load_run(spark, config)
     with pytest.raises(StepFailedError, match="silver"):

@@ -22,7 +22,7 @@ from chartlake.identity.comparison import (
     with_agreement,
 )
 from chartlake.operators.groups import crowded_keys
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import lookup, shuffled
 from chartlake.session import metadata_frame
 
 # Above this many records, a block's pairs are counted without being formed.
@@ -48,8 +48,8 @@ def count_patterns(keyed: DataFrame, block_records: int = BLOCK_RECORDS) -> Data
 
 
 def _from_pairs(blocked: DataFrame) -> DataFrame:
-    pairs = blocked.join(blocked.withColumnRenamed("a", "b"), list(BLOCK_KEY)).where("a.order_key < b.order_key")
-    return with_agreement(pairs).selectExpr("rule", *AGREEMENT_FLAGS, "1L AS pairs")
+    mates = blocked.join(shuffled(blocked.withColumnRenamed("a", "b")), list(BLOCK_KEY))
+    return with_agreement(mates.where("a.order_key < b.order_key")).selectExpr("rule", *AGREEMENT_FLAGS, "1L AS pairs")
 
 
 def _from_group_sizes(blocked: DataFrame) -> DataFrame:

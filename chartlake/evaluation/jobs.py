@@ -112,7 +112,7 @@ def match_model_supervised(
     lake = lake or Lake.fresh(spark)
     features = pair_model.pair_features(with_keys(read_records(spark, data_dir)))
     pairs = materialize(pair_model.with_split(features, _labels(spark, data_dir)))
-    model = pair_model.train(pairs.where("split = 'train'")) if retrain else pair_model.load_model(lake)
-    if retrain and model:
+    if retrain and (model := pair_model.train(pairs.where("split = 'train'"))):
         pair_model.save_model(lake, model)
-    return pair_model.score(pairs, model).select("left_key", "right_key", "split", "probability", "is_match")
+    scored = pair_model.score(pairs, pair_model.load_model(lake))
+    return scored.select("left_key", "right_key", "split", "probability", "is_match")

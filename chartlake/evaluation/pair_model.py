@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -28,8 +27,17 @@ TREES, DEPTH, SEED = 24, 9, 7
 _MISSING = -1
 
 
+def _distance(left: str, right: str, most: int) -> str:
+    """The edit distance, with anything beyond ``most`` counted as ``most``, which keeps long texts cheap."""
+    return f"nvl2({left} || {right}, coalesce(nullif(levenshtein({left}, {right}, {most}), -1), {most}), {_MISSING})"
+
+
 def _edits(value: str, most: int) -> str:
-    return f"nvl2(a.{value} || b.{value}, least(levenshtein(a.{value}, b.{value}), {most}), {_MISSING})"
+    return _distance(f"a.{value}", f"b.{value}", most)
+
+
+def _swapped_edits(own: str, other: str) -> str:
+    return _distance(f"{own}.family || {own}.given", f"{other}.name_key", 12)
 
 
 def _agrees(value: str) -> str:
@@ -41,8 +49,7 @@ FEATURES = {
     "name_edits": _edits("name_key", 12),
     "given_edits": _edits("given", 8),
     "family_edits": _edits("family", 8),
-    "swapped_edits": f"coalesce(least(levenshtein(a.family || a.given, b.name_key), "
-    f"levenshtein(a.name_key, b.family || b.given)), {_MISSING})",
+    "swapped_edits": f"greatest({_swapped_edits('a', 'b')}, {_swapped_edits('b', 'a')})",
     "given_inside": f"coalesce(int(contains(a.name_key, b.given)) + int(contains(b.name_key, a.given)), {_MISSING})",
     "same_initial": f"coalesce(int(left(a.given, 1) = left(b.given, 1)), {_MISSING})",
     "shorter_given": "least(coalesce(length(a.given), 0), coalesce(length(b.given), 0))",
@@ -84,33 +91,39 @@ def with_split(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
+def _with_vector(pairs: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pairs)
+
+
+def train(examples: DataFrame) -> RandomForestClassificationModel | None:
     """Fit the forest on pairs with a ``label``; None unless there are both true and false pairs to learn from."""
     if examples.select("label").distinct().count() < 2:
         return None
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, probabilityCol="chances")
-    return Pipeline(stages=[assembler, forest]).fit(examples)
+    return forest.fit(_with_vector(examples))
 
 
-def save_model(lake: Lake, model: PipelineModel) -> None:
+def save_model(lake: Lake, model: RandomForestClassificationModel) -> None:
     """Store a model beside the earlier ones and make it the current one."""
     path = lake.path("models", f"pair_model_{uuid.uuid4().hex[:12]}")
     model.save(path)
     lake.journal("pair_model").save({"path": path, "features": list(FEATURES)})
 
 
-def load_model(lake: Lake) -> PipelineModel | None:
-    """The model last saved in the lake, to score new pairs without training; None if there is none."""
+def load_model(lake: Lake) -> RandomForestClassificationModel | None:
+    """The model last saved in the lake; None if there is none.
+
+    Score with this one. A model fresh from training refers to its session, which tasks cannot always carry.
+    """
     saved = lake.journal("pair_model").latest()
-    return PipelineModel.load(saved["path"]) if saved else None
+    return RandomForestClassificationModel.load(saved["path"]) if saved else None
 
 
-def score(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
+def score(pairs: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
     """Add ``probability`` and ``is_match`` to pairs with features. Without a model, the fixed rule decides."""
     if model is None:
         scored = pairs.withColumn("probability", F.col("by_rule").cast("double"))
     else:
         probability = vector_to_array(F.col("chances"))[1]
-        scored = model.transform(pairs).select(*pairs.columns, probability.alias("probability"))
+        scored = model.transform(_with_vector(pairs)).select(*pairs.columns, probability.alias("probability"))
     return scored.withColumn("is_match", F.col("probability") >= 0.5)

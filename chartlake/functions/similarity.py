@@ -17,6 +17,8 @@ def common_letters(left: str, right: str) -> int:
     """
     if left == right:
         return len(left)
+    if len(left) > len(right):
+        left, right = right, left
     places: dict[str, int] = {}
     for place, letter in enumerate(left):
         places[letter] = places.get(letter, 0) | 1 << place

@@ -23,7 +23,7 @@ from chartlake.identity.scoring import FULL_POINTS, points, sufficient_agreement
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
 from chartlake.operators.components import with_component
 from chartlake.operators.groups import GroupSizes, group_sizes
-from chartlake.operators.joins import TILE_ROWS, lookup, tiled_join
+from chartlake.operators.joins import TILE_ROWS, lookup, shuffled, tiled_join
 from chartlake.operators.similarity_join import (
     BLOCK_TEXTS,
     similar_texts,
@@ -146,10 +146,13 @@ class MatchGraph:
         """Every matching pair once, the earlier record first, with its method and score."""
         holders = self.records.selectExpr("order_key AS earlier", "explode(tokens) AS token")
         same = holders.withColumn("weight", shared_token_points(F.col("token"), self.settings))
-        linked = lookup(holders, self.links, ["token"], "inner").selectExpr("earlier", "other AS token", "weight")
-        left, right = same.unionByName(linked), holders.withColumnRenamed("earlier", "later")
-        fits_one_tile = self.islands.largest <= TILE_ROWS
-        found = left.join(right, "token") if fits_one_tile else tiled_join(materialize(left), right, ["token"])
+        linked = lookup(holders, shuffled(self.links), ["token"], "inner")
+        left = same.unionByName(linked.selectExpr("earlier", "other AS token", "weight"))
+        right = holders.withColumnRenamed("earlier", "later")
+        if self.islands.largest <= TILE_ROWS:
+            found = left.join(shuffled(right), "token")
+        else:
+            found = tiled_join(materialize(left), right, ["token"])
         best = (
             found.where("earlier < later")
             .groupBy("earlier", "later")
@@ -170,4 +173,4 @@ class MatchGraph:
         sizes = members.groupBy("component_key").agg(
             F.count("*").alias("component_size"), F.count_distinct("source_system").cast("int").alias("source_count")
         )
-        return lookup(members.drop("source_system"), sizes, ["component_key"], "inner")
+        return lookup(members.drop("source_system"), shuffled(sizes), ["component_key"], "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import fold
 from chartlake.identity.canonical import PATIENT_LAYOUTS
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import lookup, shuffled
 
 INGEST_ORDER = tuple(PATIENT_LAYOUTS)
 
@@ -59,4 +59,4 @@ def with_exact_cluster(keyed: DataFrame, settings: MatchSettings = BY_NATIONAL_I
     )
     clusters = labelled.groupBy("cluster").agg(F.min("order_key").alias("anchor"), F.count("*").alias("cluster_size"))
     anchors = clusters.select("cluster", key_of("anchor").alias("anchor_key"), "cluster_size")
-    return lookup(labelled, anchors, ["cluster"], "inner").drop("cluster")
+    return lookup(labelled, shuffled(anchors), ["cluster"], "inner").drop("cluster")

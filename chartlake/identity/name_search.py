@@ -39,13 +39,8 @@ def suggest_by_name(records: DataFrame, minimum: float = MIN_SIMILARITY, kept_sh
     wanted = _gap_keys(names.where("candidate_key IS NULL").select("name"), kept_share)
     offered = _gap_keys(dated, kept_share).withColumnRenamed("name", "other")
     offered = materialize(lookup(offered, wanted.select("gap_key").distinct(), ["gap_key"], "left_semi"))
-    close = (
-        tiled_join(wanted, offered, ["gap_key"])
-        .where(f"levenshtein(name, other, int((1 - {minimum}) * (length(name) + length(other)))) >= 0")
-        .drop("gap_key")
-        .distinct()
-        .withColumn("name_similarity", similarity("name", "other"))
-    )
+    candidates = tiled_join(wanted, offered, ["gap_key"]).drop("gap_key").distinct()
+    close = candidates.withColumn("name_similarity", similarity("name", "other"))
     best = greatest_per_key(close, ["name"], ["name_similarity", "candidate_key"])
     found = best.where(F.col("name_similarity") >= minimum).unionByName(dated.withColumn("name_similarity", F.lit(1.0)))
     return lookup(named.where("searches"), found, ["name"], "inner").select(
@@ -54,12 +49,17 @@ def suggest_by_name(records: DataFrame, minimum: float = MIN_SIMILARITY, kept_sh
 
 
 def _gap_keys(names: DataFrame, kept_share: float) -> DataFrame:
-    """A row per name and key. Keys keep an even number of letters, so names of unequal length can share one."""
-    least = f"2 * int(ceil(length(letters) * {kept_share} / 2))"
+    """A row per name and key.
+
+    Keys keep a whole number of steps, so names of unequal length can share one. A step is two letters, and
+    doubles with the length of very long names, so that none has more than a few dozen keys.
+    """
+    least = f"step * int(ceil(length(letters) * {kept_share} / step))"
     return (
         names.withColumn("letters", fold("name"))
         .withColumn("letters", F.expr("if(letters = '', name, letters)"))
-        .withColumn("kept", F.expr(f"explode(array({least}, {least} + 2))"))
-        .withColumn("head", F.expr("explode(sequence(0, kept, 2))"))
+        .withColumn("step", F.expr("shiftleft(1, int(log2(greatest(length(letters) / 16, 2))))"))
+        .withColumn("kept", F.expr(f"explode(array({least}, {least} + step))"))
+        .withColumn("head", F.expr("explode(sequence(0, kept, step))"))
         .selectExpr(*names.columns, "xxhash64(left(letters, head), right(letters, kept - head)) AS gap_key")
     )

@@ -19,7 +19,7 @@ from chartlake.identity.keys import key_of, with_exact_cluster
 from chartlake.identity.scoring import FULL_POINTS
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
 from chartlake.operators.independent_set import first_come_first_chosen
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import lookup, shuffled
 from chartlake.operators.ordering import number_rows
 from chartlake.session import materialize
 
@@ -50,8 +50,8 @@ class Resolution:
             WHEN 'new_master' THEN 'no earlier master matches exactly or scores {threshold} or more'
             WHEN 'exact' THEN 'same matching key, or same birth date and {identifier}, as ' || founder_key
             ELSE 'best score, ' || string(match_score) || ', with ' || founder_key END"""
-        decided = lookup(self.choices, masters, ["founder"], "inner").withColumn("patient_key", key_of("order_key"))
-        return decided.selectExpr(
+        decided = lookup(self.choices, shuffled(masters), ["founder"], "inner")
+        return decided.withColumn("patient_key", key_of("order_key")).selectExpr(
             "patient_key",
             "source_system",
             "substr(patient_key, length(source_system) + 2) AS source_patient_id",
@@ -68,7 +68,7 @@ class Resolution:
 
     def founding_records(self) -> DataFrame:
         """The record behind each master, with its ``master_number`` and ``master_patient_id``."""
-        numbered = lookup(self.records, self.founders.drop("founder_key"), ["order_key"], "inner")
+        numbered = lookup(self.records, shuffled(self.founders.drop("founder_key")), ["order_key"], "inner")
         return numbered.withColumn("master_patient_id", master_id("master_number"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.identifiers import master_number
 from chartlake.identity.resolve import Resolution
 from chartlake.operators.compare import side_by_side
+from chartlake.operators.joins import shuffled
 from chartlake.session import materialize
 from chartlake.sources.store import StoredTable
 
@@ -33,7 +34,7 @@ def with_record_count(masters: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def disagreements(resolution: Resolution, fields: tuple[str, ...]) -> DataFrame:
     """A row per master and carried text field for which its records give different non-empty values."""
-    members = resolution.decisions().select("patient_key", *MASTER_KEY).join(resolution.records, "patient_key")
+    members = resolution.decisions().join(shuffled(resolution.records), "patient_key")
     values = members.unpivot(list(MASTER_KEY), list(fields), "field_name", "value").where("value != ''")
     return (
         values.groupBy(*values.columns)
@@ -63,7 +64,7 @@ def cross_reference(resolution: Resolution) -> DataFrame:
     identifiers = resolution.records.selectExpr(
         "patient_key", "coalesce(nullif(cin, ''), nullif(full_name, '')) AS source_identifier"
     )
-    rows = resolution.decisions().join(identifiers, "patient_key").select(
+    rows = resolution.decisions().join(shuffled(identifiers), "patient_key").select(
         "source_system",
         F.col("source_patient_id").alias("source_record_id"),
         "source_identifier",

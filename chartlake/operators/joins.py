@@ -18,6 +18,14 @@ TILE_ROWS = 1000
 HOT_ONE_IN = 50
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is about as large as the other one, so that it is never broadcast.
+
+    Spark estimates a size from the compressed input, which after an explode can be far too low.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -78,7 +86,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     frequent = stack([strips(left, "_lefts"), strips(right, "_rights")])
     if frequent.isEmpty():
-        return left.join(right, list(on))
+        return left.join(shuffled(right), list(on))
 
     grids = materialize(frequent.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("_lefts", "_rights"))))
 
@@ -88,8 +96,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
         salted = lookup(side, grids, on).withColumn(own, F.expr(salt)).withColumn(opposite, F.expr(copies))
         return spread(salted, *keys, "_lefts", "_rights")
 
-    tiles = tiled(left, "_lefts", "_rights").join(tiled(right, "_rights", "_lefts"), [*on, "_lefts", "_rights"])
-    return tiles.drop("_lefts", "_rights")
+    tiles = tiled(left, "_lefts", "_rights")
+    others = shuffled(tiled(right, "_rights", "_lefts"))
+    return tiles.join(others, [*on, "_lefts", "_rights"]).drop("_lefts", "_rights")
 
 
 def merge_tables(left: DataFrame, right: DataFrame, on: Sequence[str], keep_right: bool = False) -> DataFrame:

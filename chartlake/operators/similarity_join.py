@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.similarity import common_length, common_letters, letter_bits, sketch_letters
 from chartlake.operators.groups import crowded_keys
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import lookup, shuffled
 from chartlake.session import materialize, spread
 
 BLOCK_TEXTS = 1000
@@ -145,4 +145,4 @@ def _by_segment(indexed: DataFrame, probing: DataFrame) -> DataFrame:
         .selectExpr("block", "other", "other_size", "other_bits", f"xxhash64(size, segment, {piece}) AS signature")
     )
     key = ["signature", "block"]
-    return spread(segments, *key).join(spread(probes, *key), key).drop("signature")
+    return spread(segments, *key).join(shuffled(spread(probes, *key)), key).drop("signature")

@@ -18,7 +18,11 @@ from chartlake.statements import Statements
 SIGNIFICANT_DIGITS = 11
 
 # Makes small data behave like large: nothing is broadcast, and partitions are not merged into one.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 class Expected:

@@ -4,6 +4,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from chartlake.evaluation import pair_model
 from chartlake.evaluation.agreement_weights import count_patterns, estimate_weights
@@ -35,6 +37,11 @@ def test_the_model_is_accurate_on_held_out_people_and_can_be_reloaded(spark, sam
     assert_same_rows(match_model_supervised(spark, sample_dir, lake, retrain=False), scored)
 
 
+def test_pairs_are_scored_in_a_session_that_has_observed_metrics(spark, odd_dir, odd_expected):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(match_model_supervised(spark, odd_dir).collect()) == len(odd_expected["comparison_vectors"])
+
+
 def test_without_examples_of_both_kinds_the_fixed_rule_decides(spark, odd_dir):
     pairs = pair_model.pair_features(with_keys(read_records(spark, odd_dir))).selectExpr("*", "1D AS label")
     assert pair_model.train(pairs) is None

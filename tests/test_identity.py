@@ -10,14 +10,14 @@ import pytest
 
 from chartlake.identity.canonical import CANONICAL_SCHEMA, PatientLayout, PatientTable, canonical_records, patient_rows
 from chartlake.identity.graph import MatchGraph
-from chartlake.identity.jobs import canonical_patients, similar_name_search
+from chartlake.identity.jobs import canonical_patients, match_pairs, similar_name_search
 from chartlake.identity.name_search import suggest_by_name
 from chartlake.identity.resolve import resolve, resolve_by_cluster, resolve_graph
 from chartlake.identity.scoring import sufficient_agreements
 from chartlake.identity.settings import BY_NATIONAL_ID, BY_PHONE, MatchSettings, load_settings
 from chartlake.sources.lake import QUARANTINE
 from tests import brute_force
-from tests.support import AS_IF_LARGE, frame, settings, tuples_of
+from tests.support import AS_IF_LARGE, executed_plan, frame, settings, tuples_of
 
 
 def person(local_id, name, born=None, cin="", town="", phone="", system="pharmacy"):
@@ -99,6 +99,10 @@ def test_very_long_names_match_despite_one_edit(spark):
     assert tuples_of(MatchGraph.of(records).pairs()) == [("pharmacy_1", "pharmacy_2", "probabilistic", 0.8)]
 
 
+def test_pairs_are_found_without_broadcasting_records(spark, odd_dir):
+    assert "Broadcast" not in executed_plan(match_pairs(spark, odd_dir))
+
+
 def test_no_records_give_no_decisions(spark):
     assert resolve(frame(spark, CANONICAL_SCHEMA, [])).decisions().count() == 0
 
@@ -162,6 +166,13 @@ def test_name_search_on_odd_names(spark):
     ]
 
 
+def test_name_search_compares_a_huge_name_whole(spark):
+    pasted = "".join(random.Random(6).choices("abcdefgh", k=60_000))
+    people = [person("1", pasted, 1990), person("2", pasted[:50_000] + "x" * 1000 + pasted[50_000:])]
+    found = suggest_by_name(frame(spark, CANONICAL_SCHEMA, people))
+    assert tuples_of(found) == [("pharmacy_2", "pharmacy_1", 120_000 / 121_000)]
+
+
 def test_name_search_finds_nearly_all_best_candidates(spark, sample_dir, sample_expected):
     records = {row["patient_key"]: row for row in sample_expected["canonical_patients"] if row["full_name"]}
     names = {key: row["full_name"].lower() for key, row in records.items()}

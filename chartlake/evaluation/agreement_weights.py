@@ -12,21 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.evaluation.pair_counts import BLOCK_RECORDS, weighted_pairs
 from chartlake.functions.rates import pairs_among
-from chartlake.identity.comparison import (
-    AGREEMENT_FLAGS,
-    BLOCK_KEY,
-    comparable,
-    in_blocks,
-    under_first_rule,
-    with_agreement,
-)
-from chartlake.operators.groups import crowded_keys
-from chartlake.operators.joins import lookup, shuffled
-from chartlake.session import metadata_frame
-
-# Above this many records, a block's pairs are counted without being formed.
-BLOCK_RECORDS = 500
+from chartlake.identity.comparison import AGREEMENT_FLAGS, comparable
+from chartlake.session import materialize, metadata_frame
 
 ITERATIONS = 25
 START_M, START_U, START_SHARE = 0.9, 0.1, 0.5
@@ -37,36 +26,14 @@ _SCHEMA = "field_name string, m_probability double, u_probability double, match_
 
 def count_patterns(keyed: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """The number of plausible ``pairs`` with each combination of agreement flags that occurs."""
-    blocked = in_blocks(comparable(keyed).drop("lower_name"))
-    crowded = crowded_keys(blocked, BLOCK_KEY, block_records)
-    if crowded is None:
-        terms = _from_pairs(blocked)
-    else:
-        small, large = (lookup(blocked, crowded, BLOCK_KEY, how) for how in ("left_anti", "left_semi"))
-        terms = _from_pairs(small).unionByName(_from_group_sizes(large))
-    return under_first_rule(terms).groupBy(*AGREEMENT_FLAGS).agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
-
-
-def _from_pairs(blocked: DataFrame) -> DataFrame:
-    mates = blocked.join(shuffled(blocked.withColumnRenamed("a", "b")), list(BLOCK_KEY))
-    return with_agreement(mates.where("a.order_key < b.order_key")).selectExpr("rule", *AGREEMENT_FLAGS, "1L AS pairs")
-
-
-def _from_group_sizes(blocked: DataFrame) -> DataFrame:
-    """Terms that add up to the pairs of each pattern, by inclusion and exclusion.
-
-    Grouping a block by some of the fields counts the pairs that agree on those, whatever the other fields
-    hold. The pairs that differ on a field are then those counted without it, minus those counted with it.
-    """
-    for flag, value in AGREEMENT_FLAGS.items():
-        blocked = blocked.withColumn(flag, F.expr(f"explode(array_distinct(array(NULL, a.{value})))"))
-    groups = blocked.groupBy(*BLOCK_KEY, *AGREEMENT_FLAGS).count()
-    grouped_by = (F.col(flag).isNotNull().alias(flag) for flag in AGREEMENT_FLAGS)
-    terms = groups.groupBy("rule", *grouped_by).agg(F.sum(pairs_among("count")).alias("pairs"))
-    for flag in AGREEMENT_FLAGS:
-        signed = terms.withColumn("sign", F.expr(f"explode(if({flag}, array(1, -1), array(1)))"))
-        terms = signed.withColumns({flag: F.expr(f"{flag} AND sign = 1"), "pairs": F.expr("pairs * sign")})
-    return terms.drop("sign")
+
+    def of_groups(members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("group", "rule", *AGREEMENT_FLAGS).count()
+        return sizes.groupBy("rule", *AGREEMENT_FLAGS).agg(F.sum(pairs_among("count")).alias("pairs"))
+
+    records = materialize(comparable(keyed).drop("lower_name"))
+    terms = weighted_pairs(records, AGREEMENT_FLAGS, lambda pairs: pairs, of_groups, block_records)
+    return terms.groupBy(*AGREEMENT_FLAGS).agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 
 
 def estimate_weights(pattern_counts: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.evaluation.pair_metrics import overall_and_per_person
 from chartlake.functions.rates import pairs_among, ratio_or_zero
 from chartlake.session import metadata_frame
 
@@ -48,12 +47,18 @@ def blocking_quality(keyed: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _measure_rule_sets(records: DataFrame) -> dict[tuple[str, ...], _Blocks]:
-    """The blocks that each set of rules makes when all must hold. The empty set makes one block of everybody."""
+    """The blocks that each set of rules makes when all must hold. The empty set makes one block of everybody.
+
+    A record counts once with a null ``person`` and, if it is labelled, once more under its true person.
+    """
     blocks = (" || '|' || ".join(map(BLOCKING_RULES.get, rules)) or "''" for rules in _RULE_SETS)
     members = records.selectExpr("ground_truth_id", f"posexplode(array({', '.join(blocks)})) AS (rule_set, block)")
-    sizes = overall_and_per_person(members.where("block IS NOT NULL")).groupBy("rule_set", "block", "person").count()
     totals = (
-        sizes.withColumn("pairs", pairs_among("count"))
+        members.where("block IS NOT NULL")
+        .withColumn("person", F.expr("explode(array_distinct(array(NULL, ground_truth_id)))"))
+        .groupBy("rule_set", "block", "person")
+        .count()
+        .withColumn("pairs", pairs_among("count"))
         .groupBy("rule_set")
         .agg(
             F.expr("count_if(person IS NULL) AS blocks"),

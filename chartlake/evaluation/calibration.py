@@ -3,53 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.evaluation.pair_metrics import overall_and_per_person, with_scores
+from chartlake.evaluation.pair_counts import BLOCK_RECORDS, weighted_pairs
+from chartlake.evaluation.pair_metrics import with_scores
 from chartlake.functions.rates import pairs_among, total
-from chartlake.identity.comparison import block_mates, comparable, compare_pairs, in_blocks
-from chartlake.identity.scoring import FULL_POINTS
+from chartlake.identity.comparison import AGREEMENT_FLAGS, agreement_bonus, comparable, with_name_overlap
+from chartlake.identity.scoring import FULL_POINTS, points, units, units_needed
+from chartlake.identity.settings import BY_NATIONAL_ID
 from chartlake.operators.groups import sum_per_label
+from chartlake.operators.joins import lookup, shuffled
+from chartlake.operators.similarity_join import similar_texts
 from chartlake.session import materialize
 
 THRESHOLD_PERCENTS = range(50, 101, 5)
 
+_FLAGS = {flag: value for flag, value in AGREEMENT_FLAGS.items() if flag != "same_name"}
+_FLAGS["same_person"] = "ground_truth_id"
+_MATCHES_EXACTLY = "same_birth AND same_cin"
 
-def calibration_curve(keyed: DataFrame, labels: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
+
+def calibration_curve(
+    keyed: DataFrame,
+    labels: DataFrame,
+    percents: Sequence[int] = THRESHOLD_PERCENTS,
+    block_records: int = BLOCK_RECORDS,
+) -> DataFrame:
     """Pair metrics at each threshold, given in percent. Equal birth date and national id match at any threshold."""
     labelled = materialize(comparable(keyed.join(labels, "patient_key"), ["ground_truth_id"]))
+    of_groups = partial(_name_pairs, fewest_points=min(percents) * FULL_POINTS // 100)
+    score = points(F.col("common"), F.col("letters"), agreement_bonus(BY_NATIONAL_ID), BY_NATIONAL_ID)
     predicted = (
-        _pairs_by_points(labelled)
+        weighted_pairs(labelled, _FLAGS, with_name_overlap, of_groups, block_records)
+        .groupBy(F.when(F.expr(_MATCHES_EXACTLY), FULL_POINTS).otherwise(score).alias("points"))
+        .agg(F.expr("sum(if(same_person, pairs, 0)) AS tp"), F.expr("sum(if(same_person, 0, pairs)) AS fp"))
         .withColumn("threshold_pct", F.explode(F.lit(list(percents))))
         .where(f"points * 100 >= threshold_pct * {FULL_POINTS}")
-        .selectExpr("threshold_pct", "true_pairs AS tp", "all_pairs - true_pairs AS fp")
     )
     true_pairs = labelled.groupBy("ground_truth_id").count().agg(total(pairs_among("count")))
-    curve = sum_per_label(predicted, "threshold_pct", percents)
+    curve = sum_per_label(predicted.drop("points"), "threshold_pct", percents)
     return with_scores(curve.withColumn("fn", true_pairs.scalar() - F.col("tp")))
 
 
-def _pairs_by_points(labelled: DataFrame) -> DataFrame:
-    """For each score, the number of plausible pairs and of true ones among them.
+def _name_pairs(members: DataFrame, fewest_points: int) -> DataFrame:
+    """The pairs of names in each group that can earn ``fewest_points``, weighted by the records behind them."""
+    lacking = F.greatest(units_needed(fewest_points) - agreement_bonus(BY_NATIONAL_ID), F.lit(0))
+    minimum = F.when(F.expr(_MATCHES_EXACTLY), 0.0).otherwise(lacking / units(BY_NATIONAL_ID.name_weight))
+    names = members.groupBy(F.expr("group AS block"), F.expr("a.lower_name AS text"), "rule", *_FLAGS).count()
+    names = materialize(names.withColumn("minimum", minimum))
 
-    Records that are alike in every compared value are compared once and weighted by their number, so a
-    group of copies costs no more than a single record.
-    """
-    records = overall_and_per_person(labelled)
-    profiles = records.groupBy(*records.drop("order_key").columns).agg(
-        F.min("order_key").alias("order_key"), F.count("*").alias("copies")
-    )
-    blocked = in_blocks(profiles).withColumn("block", F.concat_ws("|", "block", "a.person"))
-    mates = block_mates(blocked).where("a.order_key < b.order_key OR a.order_key = b.order_key AND a.copies > 1")
-    among_copies = F.expr("a.order_key = b.order_key")
-    weighted = compare_pairs(mates).select(
-        "a.person",
-        F.expr(f"if(same_birth AND same_cin, {FULL_POINTS}, points) AS points"),
-        F.when(among_copies, pairs_among("a.copies")).otherwise(F.expr("a.copies * b.copies")).alias("pairs"),
-    )
-    return weighted.groupBy("points").agg(
-        F.expr("sum(if(person IS NULL, pairs, 0)) AS all_pairs"),
-        F.expr("sum(if(person IS NULL, 0, pairs)) AS true_pairs"),
-    )
+    similar = similar_texts(names.drop("count"))
+    for side in ("text", "other"):
+        counts = names.selectExpr("block", f"text AS {side}", f"count AS {side}_count")
+        similar = lookup(similar, shuffled(counts), ["block", side], "inner")
+    different = similar.withColumn("pairs", F.expr("text_count * other_count"))
+    equal = names.withColumns({"other": F.col("text"), "common": F.length("text"), "pairs": pairs_among("count")})
+    shown = ("rule", *_FLAGS, "pairs", "common", "length(text) + length(other) AS letters")
+    return different.selectExpr(*shown).union(equal.where("pairs > 0").selectExpr(*shown))

@@ -12,16 +12,6 @@ from chartlake.session import materialize
 METRIC_COLUMNS = ("tp", "fp", "fn", "pair_precision", "pair_recall", "f1")
 
 
-def overall_and_per_person(rows: DataFrame) -> DataFrame:
-    """Each row once with a null ``person`` and, if it is labelled, once more with its ``ground_truth_id``.
-
-    Pairing rows of the same ``person`` then gives all pairs and the true pairs in one pass.
-    """
-    return rows.selectExpr(
-        "* EXCEPT (ground_truth_id)", "explode(array_distinct(array(NULL, ground_truth_id))) AS person"
-    )
-
-
 def with_scores(counts: DataFrame) -> DataFrame:
     """Add precision, recall and F1 to the counts ``tp``, ``fp`` and ``fn``; each is 0 where undefined."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")

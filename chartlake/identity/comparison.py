@@ -6,9 +6,9 @@ under the first of these rules that it meets, so no shuffle is needed to remove
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.similarity import common_length
@@ -39,13 +39,13 @@ def comparable(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
 def in_blocks(records: DataFrame) -> DataFrame:
     """Each :func:`comparable` record as the struct ``a``, once for each ``rule`` that gives it a ``block``."""
     blocks = "posexplode(array(cin, phone, string(birth_date) || name_prefix)) AS (rule, block)"
-    return materialize(records).selectExpr("struct(*) AS a", blocks).where("block IS NOT NULL")
+    return records.selectExpr("struct(*) AS a", blocks).where("block IS NOT NULL")
 
 
-def with_agreement(pairs: DataFrame) -> DataFrame:
-    """Add the ``AGREEMENT_FLAGS`` to pairs of records ``a`` and ``b``."""
-    flags = (f"coalesce(a.{value} = b.{value}, false) AS {flag}" for flag, value in AGREEMENT_FLAGS.items())
-    return pairs.selectExpr("*", *flags)
+def with_agreement(pairs: DataFrame, flags: Mapping[str, str] = AGREEMENT_FLAGS) -> DataFrame:
+    """Add the agreement ``flags`` to pairs of records ``a`` and ``b``."""
+    agreements = (f"coalesce(a.{value} = b.{value}, false) AS {flag}" for flag, value in flags.items())
+    return pairs.selectExpr("*", *agreements)
 
 
 def under_first_rule(flagged: DataFrame) -> DataFrame:
@@ -53,35 +53,33 @@ def under_first_rule(flagged: DataFrame) -> DataFrame:
     return flagged.where("rule = CASE WHEN same_cin THEN 0 WHEN same_phone THEN 1 ELSE 2 END")
 
 
-def block_mates(blocked: DataFrame) -> DataFrame:
-    """Each record ``a`` with every record ``b`` of its blocks, itself included, and their agreement flags."""
+def plausible_pairs(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Each plausible pair once, as the earlier record ``a``, the later one ``b`` and their agreement flags."""
+    blocked = in_blocks(materialize(comparable(keyed, carried)))
     mates = tiled_join(blocked, blocked.withColumnRenamed("a", "b"), BLOCK_KEY)
-    return under_first_rule(with_agreement(mates)).drop(*BLOCK_KEY)
+    return under_first_rule(with_agreement(mates.where("a.order_key < b.order_key"))).drop(*BLOCK_KEY)
 
 
-def plausible_pairs(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Each plausible pair once, ``a`` being the earlier record, with its agreement flags."""
-    return block_mates(in_blocks(comparable(keyed, carried))).where("a.order_key < b.order_key")
+def with_name_overlap(pairs: DataFrame) -> DataFrame:
+    """Add how many ``letters`` the two names of a pair have together, and how many they have in ``common``."""
+    letters = F.expr("length(a.lower_name) + length(b.lower_name)")
+    return pairs.withColumns({"common": common_length("a.lower_name", "b.lower_name"), "letters": letters})
 
 
-def compare_pairs(pairs: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> DataFrame:
-    """Add the other ``VECTOR_COLUMNS``, and the score in whole ``points``, to pairs with agreement flags."""
-    measured = pairs.withColumns(
-        {
-            "common": common_length("a.lower_name", "b.lower_name"),
-            "letters": F.expr("length(a.lower_name) + length(b.lower_name)"),
-        }
-    )
-    bonus = F.expr(
+def agreement_bonus(settings: MatchSettings) -> Column:
+    """What a pair's agreement flags add to its score, in units."""
+    return F.expr(
         f"""int(same_birth) * {units(settings.birth_weight)} + int(same_city) * {units(settings.city_weight)}
             + int(same_{settings.identifier}) * {units(settings.identifier_weight)}"""
     )
-    scored = measured.withColumns(
-        {
-            "left_key": key_of("a.order_key"),
-            "right_key": key_of("b.order_key"),
-            "name_similarity": F.expr("if(letters = 0, 1D, common * 2 / letters)"),
-            "points": points(F.col("common"), F.col("letters"), bonus, settings),
-        }
-    )
-    return scored.withColumn("score", F.col("points") / FULL_POINTS).drop("letters", "common")
+
+
+def compare_pairs(pairs: DataFrame, settings: MatchSettings = BY_NATIONAL_ID) -> DataFrame:
+    """Add the remaining ``VECTOR_COLUMNS`` to plausible pairs."""
+    vector = {
+        "left_key": key_of("a.order_key"),
+        "right_key": key_of("b.order_key"),
+        "name_similarity": F.expr("if(letters = 0, 1D, common * 2 / letters)"),
+        "score": points(F.col("common"), F.col("letters"), agreement_bonus(settings), settings) / FULL_POINTS,
+    }
+    return with_name_overlap(pairs).withColumns(vector).drop("common", "letters")

@@ -31,6 +31,11 @@ def threshold_points(settings: MatchSettings) -> int:
     return math.ceil(Fraction(units(settings.threshold), _UNITS_PER_POINT))
 
 
+def units_needed(wanted_points: int) -> int:
+    """The lowest exact score that is rounded up to ``wanted_points``."""
+    return wanted_points * _UNITS_PER_POINT - _UNITS_PER_POINT // 2
+
+
 def points(common: Column, summed_length: Column, bonus: Column, settings: MatchSettings) -> Column:
     """The score, rounded half up, of two names with ``common`` letters and other fields worth ``bonus`` units."""
     length = F.greatest(summed_length, F.lit(1)).cast("long")
@@ -60,7 +65,7 @@ def sufficient_agreements(settings: MatchSettings) -> list[Agreement]:
         "city": units(settings.city_weight),
     }
     useful = [field for field, weight in weights.items() if weight]
-    needed = threshold_points(settings) * _UNITS_PER_POINT - _UNITS_PER_POINT // 2
+    needed = units_needed(threshold_points(settings))
     name_weight = units(settings.name_weight)
 
     agreements = []

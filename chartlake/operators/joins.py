@@ -17,6 +17,9 @@ TILE_ROWS = 1000
 # A key counts as hot when it holds more than one row in this many, so there are never more hot keys than that.
 HOT_ONE_IN = 50
 
+# Salts are hashed to partitions, so a few partitions need many more salts to fill evenly.
+MIN_SALTS = 256
+
 
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that is about as large as the other one, so that it is never broadcast.
@@ -58,7 +61,7 @@ def salted_lookup(
     copied to every share. Hot keys are found with a fixed-size sketch of ``rows``, or of ``counted_in``
     where that is a cheaper frame with about the same keys.
     """
-    key, shares = F.xxhash64(on), shuffle_partitions(rows.sparkSession)
+    key, shares = F.xxhash64(on), max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     sketch = F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN))
     total, frequent = (rows if counted_in is None else counted_in).select(F.count("*"), sketch).first()
     hot = [hashed for hashed, count in frequent if count * HOT_ONE_IN > total]

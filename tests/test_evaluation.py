@@ -15,6 +15,7 @@ from chartlake.identity.canonical import CANONICAL_SCHEMA
 from chartlake.identity.comparison import AGREEMENT_FLAGS
 from chartlake.identity.jobs import read_records
 from chartlake.identity.keys import with_keys
+from chartlake.sources.tables import read_table
 from tests.support import assert_same_rows, frame, tuples_of
 
 
@@ -69,9 +70,16 @@ def test_patterns_counted_from_group_sizes_equal_those_of_the_pairs(spark, odd_d
     assert {row[:-1]: row.pairs for row in counted.collect()} == expected
 
 
+@pytest.mark.parametrize("block_records", [0, 10])
+def test_calibration_from_group_sizes_equals_its_statement(spark, odd_dir, odd_expected, block_records):
+    keyed, labels = with_keys(read_records(spark, odd_dir)), read_table(spark, odd_dir, "identity_labels")
+    curve = calibration_curve(keyed, labels, block_records=block_records)
+    assert_same_rows(curve, odd_expected["threshold_calibration"])
+
+
 def test_a_huge_group_of_copies_is_evaluated_without_forming_its_pairs(spark):
-    # One made-up person, registered 100,000 times and labelled as two people.
-    values = "'Ana Odil' AS full_name", "DATE '1990-05-12' AS birth_date", "'555555' AS cin", "'' AS phone"
+    # One made-up person, registered 100,000 times, each with another phone, and labelled as two people.
+    values = "'Ana Odil' AS full_name", "DATE '1990-05-12' AS birth_date", "'555555' AS cin", "string(id) AS phone"
     copies = spark.range(100_000).selectExpr(
         "'lab_' || id AS patient_key", "'lab' AS source_system", *values, "'' AS birth_city", "id % 2 AS person"
     )

@@ -4,5 +4,6 @@ SELECT audit_id, substr(endpoint, 11) AS patient_key, a.purpose, consent_id, coa
             ELSE 'ok' END AS finding
 FROM access_audit a
 LEFT JOIN consent_log c ON c.patient_key = substr(endpoint, 11) AND c.purpose = a.purpose AND recorded_at <= accessed_at
-WHERE prefix(endpoint, '/patients/') AND a.purpose IN ('api_access', 'research', 'analytics') AND accessed_at IS NOT NULL
+WHERE prefix(endpoint, '/patients/') AND a.purpose IN ('api_access', 'research', 'analytics')
+  AND accessed_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY recorded_at DESC, consent_id DESC) = 1

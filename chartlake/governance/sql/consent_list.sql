@@ -1,5 +1,6 @@
 SELECT purpose_filter,
-       (row_number() OVER (PARTITION BY purpose_filter ORDER BY master_patient_id, recorded_at DESC, consent_id DESC))::INT
+       (row_number() OVER (PARTITION BY purpose_filter ORDER BY master_patient_id, recorded_at DESC,
+           consent_id DESC))::INT
            AS list_rank,
        c.*
 FROM (SELECT unnest(['all', 'api_access', 'research', 'analytics']) AS purpose_filter)

@@ -4,7 +4,8 @@ WITH records AS (
     SELECT k.*, c.phone, lower(c.full_name) AS name FROM matching_keys k JOIN canonical_patients c USING (patient_key)
 ), blocks AS (
     SELECT ingest_order,
-           unnest([coalesce('b' || birth_date, 'n' || name_key), 'c' || nullif(cin, ''), 'p' || nullif(phone, '')]) AS block
+           unnest([coalesce('b' || birth_date, 'n' || name_key), 'c' || nullif(cin, ''), 'p' || nullif(phone, '')])
+               AS block
     FROM records
 ), pairs AS (
     SELECT DISTINCT a.ingest_order AS left_order, b.ingest_order AS right_order

@@ -4,7 +4,8 @@ SELECT 'pharmacy' AS source_system, line_no, client_id AS local_id, NULL AS give
        NULL AS email
 FROM pharmacy_patients
 UNION ALL
-SELECT 'consultation', line_no, patient_code, prenom, nom, date_naiss, no_cin, phone_number, ville_nai, NULL, genre, NULL
+SELECT 'consultation', line_no, patient_code, prenom, nom, date_naiss, no_cin, phone_number, ville_nai, NULL, genre,
+       NULL
 FROM consultation_patients
 UNION ALL
 SELECT 'imaging', line_no, id_personne, NULL, patient_name, dob, cin_number, tel, birth_place, NULL, sex, NULL

@@ -4,7 +4,8 @@ WITH alphabets AS (
     FROM range(33, 127) t(i)
 ), folded AS (
     SELECT *,
-           lower(regexp_replace(strip_accents(translate(full_name, wide, narrow)), '[^A-Za-z0-9]', '', 'g')) AS name_key,
+           lower(regexp_replace(strip_accents(translate(full_name, wide, narrow)), '[^A-Za-z0-9]', '', 'g'))
+               AS name_key,
            lower(regexp_replace(strip_accents(translate(birth_city, wide, narrow)), '[^A-Za-z0-9]', '', 'g')) AS town
     FROM canonical_patients, alphabets
 )

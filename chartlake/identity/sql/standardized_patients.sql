@@ -1,7 +1,8 @@
 -- Every delivered patient row with its canonical values.
 WITH tidied AS (
     SELECT source_system, line_no,
-           trim(regexp_replace(coalesce(COLUMNS(* EXCLUDE (source_system, line_no)), ''), '[\t-\r\x{85}\p{Z}]+', ' ', 'g'))
+           trim(regexp_replace(coalesce(COLUMNS(* EXCLUDE (source_system, line_no)), ''), '[\t-\r\x{85}\p{Z}]+', ' ',
+               'g'))
                AS '\0'
     FROM delivered_patients
 ), parsed AS (
@@ -22,7 +23,8 @@ SELECT source_system || '_' || local_id AS patient_key, source_system, local_id
        full_name,
        if(year(born) >= 1, born, NULL) AS birth_date,
        if(length(cin_digits) BETWEEN 6 AND 12, cin_digits, '') AS cin,
-       if(length(phone_digits) >= 11 AND phone_digits LIKE '261%', '0' || right(phone_digits, 9), phone_digits) AS phone,
+       if(length(phone_digits) >= 11 AND phone_digits LIKE '261%', '0' || right(phone_digits, 9), phone_digits)
+           AS phone,
        city AS birth_city, address,
        CASE WHEN upper(gender) IN ('M', 'H', 'HOMME', 'MALE', 'MASCULIN') THEN 'M'
             WHEN upper(gender) IN ('F', 'FEMME', 'FEMALE', 'FEMININ') THEN 'F' ELSE '' END AS gender,

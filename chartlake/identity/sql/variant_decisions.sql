@@ -34,7 +34,8 @@ WITH RECURSIVE rivals AS (
     SELECT variant, c.patient_key, founder_key, master_patient_id, 'exact', 1
     FROM exact_clusters c JOIN decided d ON d.patient_key = c.anchor_key AND variant = 'clustered' AND NOT is_anchor
 )
-SELECT variant, founder_key, patient_key, source_system, source_patient_id, master_patient_id, match_method, match_score,
+SELECT variant, founder_key, patient_key, source_system, source_patient_id, master_patient_id, match_method,
+       match_score,
        CASE WHEN variant = 'clustered' AND NOT is_anchor THEN 'same matching key as the anchor ' || anchor_key
             WHEN match_method = 'new_master' THEN 'no earlier master matches exactly or scores 0.8 or more'
             WHEN match_method = 'exact' THEN 'same matching key, or same birth date and '

@@ -1,6 +1,7 @@
 WITH picks AS (
     SELECT * FROM field_candidates
-    WHERE is_configured AND (match_kind IN ('synonym', 'exact') OR (field_name = 'source_patient_id' AND lowered = 'uuid'))
+    WHERE is_configured
+      AND (match_kind IN ('synonym', 'exact') OR (field_name = 'source_patient_id' AND lowered = 'uuid'))
     QUALIFY row_number() OVER (PARTITION BY source_name, table_name, field_name ORDER BY lowered = 'uuid', position) = 1
 )
 SELECT source_name, table_name, entity, field_name, column_name,

@@ -5,7 +5,8 @@ WITH best AS (
     SELECT *, coalesce(shared_values >= 2, false) AS merges,
            (SELECT count(*) FROM care_records WHERE source_system = s.source_system) AS care_rows,
            (SELECT count(*) FROM delivered_patients WHERE source_system = s.source_system) AS export_lines
-    FROM (SELECT unnest(['pharmacy', 'consultation', 'imaging']) AS source_system) s LEFT JOIN best USING (source_system)
+    FROM (SELECT unnest(['pharmacy', 'consultation', 'imaging']) AS source_system) s
+    LEFT JOIN best USING (source_system)
 )
 SELECT source_system, if(merges, care_column, NULL) AS care_column, if(merges, patient_column, NULL) AS patient_column,
        coalesce(shared_values, 0) AS shared_values,

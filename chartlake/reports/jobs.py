@@ -54,7 +54,8 @@ def top_diagnoses(
     limit: int = activity.RANKED_DIAGNOSES,
 ) -> DataFrame:
     """The most frequent diagnoses of the period."""
-    return activity.diagnosis_ranking(_events(spark, data_dir, Scope.up_to(end, start, sex), True), limit)
+    events = _events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True)
+    return activity.diagnosis_ranking(events, limit)
 
 
 def diagnosis_age_heatmap(
@@ -66,7 +67,8 @@ def diagnosis_age_heatmap(
     limit: int = activity.HEATMAP_DIAGNOSES,
 ) -> DataFrame:
     """The cells of the heat map of the most frequent diagnoses by age at admission."""
-    return activity.diagnosis_heatmap(_events(spark, data_dir, Scope.up_to(end, start, sex), True), limit)
+    events = _events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True)
+    return activity.diagnosis_heatmap(events, limit)
 
 
 def diagnosis_list_page(
@@ -79,14 +81,15 @@ def diagnosis_list_page(
     size: int = activity.PAGE_DIAGNOSES,
 ) -> DataFrame:
     """One page of the full table of diagnoses by age group."""
-    return activity.diagnosis_page(_events(spark, data_dir, Scope.up_to(end, start, sex), True), page, size)
+    events = _events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True)
+    return activity.diagnosis_page(events, page, size)
 
 
 def mortality_by_diagnosis(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date = REPORT_DAY, sex: str | None = None
 ) -> DataFrame:
     """Cases, deaths and death rate by service and diagnosis."""
-    return activity.mortality(_events(spark, data_dir, Scope.up_to(end, start, sex), True))
+    return activity.mortality(_events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True))
 
 
 def maternity_monthly(

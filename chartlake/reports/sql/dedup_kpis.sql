@@ -4,7 +4,8 @@ SELECT count(*) AS total_patients, count(DISTINCT master_patient_id) AS total_ma
        count(*) FILTER (match_method = 'new_master') AS new_master_rows,
        count(*) FILTER (match_method = 'exact') AS exact_rows,
        count(*) FILTER (match_method = 'probabilistic') AS probabilistic_rows,
-       ((2000 * new_master_rows + count(match_method)) // greatest(2 * count(match_method), 1)) / 10 AS new_master_share,
+       ((2000 * new_master_rows + count(match_method)) // greatest(2 * count(match_method), 1)) / 10
+           AS new_master_share,
        ((2000 * exact_rows + count(match_method)) // greatest(2 * count(match_method), 1)) / 10 AS exact_share,
        ((2000 * probabilistic_rows + count(match_method)) // greatest(2 * count(match_method), 1)) / 10
            AS probabilistic_share

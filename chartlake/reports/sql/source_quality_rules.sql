@@ -7,7 +7,8 @@ WITH ids AS (
 ), verdicts AS (
     SELECT table_name, 'id_required' AS rule, coalesce(id, '') = '' AS broken FROM ids
     UNION ALL
-    SELECT table_name, 'id_unique', id <> '' AND row_number() OVER (PARTITION BY table_name, source_system, id) > 1 FROM ids
+    SELECT table_name, 'id_unique', id <> '' AND row_number() OVER (PARTITION BY table_name, source_system, id) > 1
+    FROM ids
     UNION ALL
     SELECT source_system || '_patients', 'gender_known', gender = '' FROM clean_identity_fields
     UNION ALL
@@ -22,7 +23,8 @@ WITH ids AS (
         ('id_unique', ['pharmacy_patients', 'consultation_patients', 'imaging_patients', 'care_records']),
         ('gender_known', ['pharmacy_patients', 'consultation_patients', 'imaging_patients', 'clinic_patients']),
         ('patient_required', ['care_records', 'clinic_visits', 'clinic_diagnoses', 'clinic_observations']),
-        ('patient_exists', ['care_records', 'clinic_visits', 'clinic_diagnoses', 'clinic_observations'])) t(rule, tables)
+        ('patient_exists', ['care_records', 'clinic_visits', 'clinic_diagnoses', 'clinic_observations'])) t(rule,
+            tables)
 )
 SELECT table_name, rule, count(v.rule) AS checked_rows, count(*) FILTER (broken) AS violations, violations = 0 AS passed
 FROM checks LEFT JOIN verdicts v USING (table_name, rule) GROUP BY table_name, rule

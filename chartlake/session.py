@@ -20,27 +20,35 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 MIN_TASK_ROWS = 2000
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Estimated sizes can be far too low, so only a measured size allows more than a tiny broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# What can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# What the jobs are tuned for; the cluster's own configuration overrules these.
+QUERY_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimated sizes can be far too low, so only a measured size allows more than a tiny broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the settings the jobs are tuned for; ``settings`` override them."""
-    builder = SparkSession.builder.appName("chartlake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session that suits the jobs; ``settings`` override everything else. The jobs run in any other too."""
+    builder = SparkSession.builder.appName("chartlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    for name in QUERY_DEFAULTS.keys() - configured.keys():
+        spark.conf.set(name, QUERY_DEFAULTS[name])
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -2,7 +2,8 @@ WITH delivered AS (
     SELECT source_system, 'care_records' AS source_table, patient_ref, record_id, [record_date, NULL, NULL] AS texts
     FROM care_records
     UNION ALL
-    SELECT 'clinic', 'visits', patient_id::VARCHAR, id::VARCHAR, [admission_date, discharge_date, create_date, visit_type]
+    SELECT 'clinic', 'visits', patient_id::VARCHAR, id::VARCHAR,
+           [admission_date, discharge_date, create_date, visit_type]
     FROM clinic_visits
 ), dated AS (
     SELECT *, [if(regexp_matches(t, '^\d{4}-\d\d-\d\d') AND t > '0001', try_cast(left(t, 10) AS DATE), NULL)

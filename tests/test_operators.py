@@ -187,6 +187,11 @@ def test_components_of_a_token_graph_equal_a_flood_fill(spark, island_items):
     assert dict(with_component(as_graph(spark, items, links, island_items)).collect()) == expected
 
 
+def test_links_without_any_item_give_no_rows(spark):
+    graph = as_graph(spark, [], random_token_graph()[1], island_items=100)
+    assert first_come_first_chosen(graph).count() == with_component(graph).count() == 0
+
+
 def test_a_crowded_island_is_never_handed_to_one_task(spark):
     graph = as_graph(spark, *random_token_graph(), island_items=100)
     with pytest.raises(ValueError, match="crowded"):

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chartlake.session import SHARED_DIR_SETTING, materialize, new_work_dir
+from chartlake.session import QUERY_DEFAULTS, SHARED_DIR_SETTING, build_session, materialize, new_work_dir
 from chartlake.sources.files import Folder
 from chartlake.sources.fingerprint import fingerprint_files
 from chartlake.sources.lake import RAW, Lake
@@ -25,6 +25,12 @@ def test_work_goes_to_the_shared_folder_that_the_session_names(spark):
     assert "ReliableCheckpointRDD" in materialize(spark.range(3))._jdf.rdd().toDebugString()
 
 
+def test_tuning_defaults_yield_to_what_is_configured(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert build_session().conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert all(spark.conf.get(name) == value for name, value in QUERY_DEFAULTS.items())
+
+
 def test_conflict_rules(spark, lake):
     table = lake.table("people")
     table.insert_new(frame(spark, SCHEMA, [(1, "a"), (2, "b")]), ["id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.identifiers import stable_bucket
 from chartlake.functions.rates import percent
 from chartlake.operators.groups import greatest_per_key, sum_per_label, top_per_key
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import lookup, salted_lookup
 from chartlake.session import materialize, together
 from chartlake.sources.lake import GOVERNANCE, Lake
 from chartlake.sources.store import StoredTable
@@ -53,7 +53,8 @@ def accept_decisions(lake: Lake, incoming: DataFrame, records: DataFrame) -> Dat
     """
     known = records.selectExpr("patient_key", "true AS is_known")
     reason = F.when(F.col("is_known").isNull(), "unknown_patient").when(~has_listed_purpose(), "unknown_purpose")
-    judged = lookup(incoming, known, ["patient_key"]).withColumn("reason", reason).drop("is_known")
+    checked = salted_lookup(incoming, known, ["patient_key"], "left", spread_by="consent_id")
+    judged = checked.withColumn("reason", reason).drop("is_known")
     _, rejected = together(
         lake.spark,
         lambda: consent_table(lake).insert_new(judged.where("reason IS NULL").drop("reason"), ["consent_id"]),
@@ -64,8 +65,8 @@ def accept_decisions(lake: Lake, incoming: DataFrame, records: DataFrame) -> Dat
 
 def by_master(consent_log: DataFrame, decisions: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """The history with the ``master_patient_id`` of each key. Unknown keys stay only with ``keep_unknown``."""
-    owners = decisions.select("patient_key", "master_patient_id")
-    return lookup(consent_log, owners, ["patient_key"], "left" if keep_unknown else "inner")
+    owners, how = decisions.select("patient_key", "master_patient_id"), "left" if keep_unknown else "inner"
+    return salted_lookup(consent_log, owners, ["patient_key"], how, spread_by="consent_id")
 
 
 def granted_by_master(consent_log: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -53,25 +53,25 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str, how: str, spread_by: str, counted_in: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: str, counted_in: DataFrame | None = None
 ) -> DataFrame:
-    """A :func:`lookup` that spreads hot keys itself, for joins whose output far outweighs their input.
+    """A :func:`lookup` that spreads hot keys itself, also where their input is too small for Spark to split.
 
     The rows of a hot key are dealt out by the column ``spread_by``, and that key's rows of ``table`` are
     copied to every share. Hot keys are found with a fixed-size sketch of ``rows``, or of ``counted_in``
     where that is a cheaper frame with about the same keys.
     """
-    key, shares = F.xxhash64(on), max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
+    key, shares = F.xxhash64(*map(quoted, on)), max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     sketch = F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN))
     total, frequent = (rows if counted_in is None else counted_in).select(F.count("*"), sketch).first()
     hot = [hashed for hashed, count in frequent if count * HOT_ONE_IN > total]
     if not hot:
-        return lookup(rows, table, [on], how)
+        return lookup(rows, table, on, how)
 
     salts = F.when(key.isin(hot), shares).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, [on, "_salt"], how).drop("_salt")
+    return lookup(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

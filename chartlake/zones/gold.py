@@ -74,7 +74,9 @@ def build_events(entities: Mapping[str, DataFrame], as_of: date, diagnosed_only:
         profiles, how = conditions.where("diagnosis_code IS NOT NULL").join(profiles, patient, "left"), "inner"
     else:
         profiles, how = conditions.join(profiles, patient, "full"), "left"
-    events = salted_lookup(encounters, profiles, patient, how, spread_by="encounter_id", counted_in=rows_of(ENCOUNTER))
+    events = salted_lookup(
+        encounters, profiles, [patient], how, spread_by="encounter_id", counted_in=rows_of(ENCOUNTER)
+    )
     return (pseudonymized(events) if patient == UUID_SEED else events).select(*EVENT_COLUMNS)
 
 
@@ -107,7 +109,8 @@ def build_consent(
     """
     masters = _named_masters(founding_records)
     owners = lookup(decisions.select("patient_key", "master_patient_id"), masters, ["master_patient_id"])
-    history = lookup(consent_log, owners, ["patient_key"]).select(*CONSENT_COLUMNS)
+    owned = salted_lookup(consent_log, owners, ["patient_key"], "left", spread_by="consent_id")
+    history = owned.select(*CONSENT_COLUMNS)
     if not list_silent_masters:
         return history
     silent = masters.join(history.select("master_patient_id").distinct(), "master_patient_id", "left_anti")

@@ -56,7 +56,7 @@ def test_lookup_can_match_null_keys(spark):
 def test_salted_lookup_is_a_join_that_spreads_the_hot_key(spark):
     rows, table = skewed(spark, 3000), skewed(spark, 40).withColumnRenamed("id", "other")
     with settings(spark, AS_IF_LARGE):
-        salted = salted_lookup(rows, table, "key", "left", spread_by="id")
+        salted = salted_lookup(rows, table, ["key"], "left", spread_by="id")
         assert_same_rows(salted, rows.join(table, "key", "left").select(*salted.columns))
         assert salted.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct().count() > 3
 

@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_JOBS = 12
 MIN_TASK_ROWS = 2000
 
@@ -84,12 +85,23 @@ def spread(rows: DataFrame, *key: str, size: int | None = None) -> DataFrame:
     return rows.repartition(tasks if size is None else min(tasks, size // MIN_TASK_ROWS + 1), *key)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    With ``release_shuffles``, Spark frees the shuffle files of this step at once instead of at some later
+    garbage collection, which matters where they are as large as the input.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return rows.checkpoint()
+    if not release_shuffles:
+        return rows.checkpoint()
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

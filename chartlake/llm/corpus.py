@@ -20,16 +20,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def valid_text(text: Column) -> Column:
+    """``text`` with null as the empty text, and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def texts_of(rows: DataFrame, id_col: str, text_col: str, **more: Column) -> DataFrame:
-    """``doc_id``, ``text`` and ``more`` columns of the rows that have an id. The text is valid UTF-8, never null."""
-    text = F.make_valid_utf8(F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")))
-    columns = {"doc_id": F.col(quoted(id_col)).cast("long"), "text": text, **more}
+    """``doc_id``, the valid ``text`` and ``more`` columns of the rows that have an id."""
+    columns = {"doc_id": F.col(quoted(id_col)).cast("long"), "text": valid_text(F.col(quoted(text_col))), **more}
     return rows.select(*(column.alias(name) for name, column in columns.items())).where("doc_id IS NOT NULL")
 
 
-def total(rows: DataFrame, amount: Column | str) -> int:
-    """The sum of ``amount``, which is 0 for no rows."""
-    return rows.agg(F.sum(amount)).first()[0] or 0
+def size_of(rows: DataFrame, column: str) -> int:
+    """The number of bytes in a column of texts."""
+    return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
 def tasks_for(spark: SparkSession, size: int) -> int:

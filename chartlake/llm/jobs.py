@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import read_corpus_table
+from chartlake.llm.decontamination import find_leaks
+from chartlake.llm.html_text import extract_main_text, fit_token_weights
+from chartlake.llm.language import fit_languages, identify_languages
+from chartlake.llm.packing import pack_related
+from chartlake.llm.quality import score_quality
+from chartlake.llm.secret_scan import BASE_RULES, find_secrets
 from chartlake.llm.simhash import near_duplicate_groups
 from chartlake.llm.substring_dedup import remove_copied_passages
 from chartlake.llm.suffix_dedup import remove_repeated_bytes
+from chartlake.llm.top_k import quantized, top_inner_products
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,12 +30,55 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality and whether to keep it; a source is a host, and its languages are its sections."""
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and its group of near duplicates within 2 bits."""
     groups = near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, by weights learned from the pages that mark theirs."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    return extract_main_text(pages, fit_token_weights(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: how many of each base kind, a digest of those, and the spans of all kinds."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return find_secrets(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens of related texts."""
+    return with_checksums(pack_related(read_corpus_table(spark, sf_dir, "documents"), window=2048)).drop("ids")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five largest inner products of every 50th embedding with all others, on a grid of 1/256."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), scale=256).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages of earlier documents."""
     cut = remove_copied_passages(read_corpus_table(spark, sf_dir, "documents"), min_words=13, keep_layout=False)
@@ -37,5 +87,25 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's languages, learned from two thirds of the documents; the others are ``held_out``."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("languages").alias("languages")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a verbatim or edited copy of a benchmark item, with the item and the alignment."""
+    return find_leaks(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark"))
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, by which a data loader can verify them."""
+    return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda size, span: size + span["end"] - span["start"])

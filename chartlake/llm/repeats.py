@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm import arrays
-from chartlake.llm.corpus import tasks_for, total
+from chartlake.llm.corpus import size_of, tasks_for
 from chartlake.llm.units import Bytes, Words
 from chartlake.operators.joins import shuffled
 from chartlake.session import materialize
@@ -82,14 +82,14 @@ def remove_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """
     contents = texts.groupBy("doc_id").agg(F.max(F.col("text").cast("binary")).alias("content"))
     pending = contents.selectExpr("doc_id", "array(struct(0 AS start, content)) AS passages", "length(content) AS size")
-    size = total(texts, F.octet_length("text"))
+    size = size_of(texts, "text")
     anchors = 4 * size // (search.window - search.anchor + 4)
     found, current = [], search
     while not found or size:
         outcome = materialize(_search_round(pending, current, size, anchors), release_shuffles=True)
         found.append(outcome.where("content IS NULL"))
         still_open = outcome.where("content IS NOT NULL")
-        size = anchors = total(still_open, F.length("content"))
+        size = anchors = size_of(still_open, "content")
         passages = F.sort_array(F.collect_list(F.struct("start", "content")))
         pending = still_open.groupBy("doc_id").agg(passages.alias("passages"), F.sum(F.length("content")).alias("size"))
         current = replace(search, anchor=search.window, seed=len(found))

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from chartlake.llm.arrays import binary_array, flat_bytes, mix, offsets_of, ranges, true_runs
 
+IS_LETTER = np.array([chr(code_point).isalpha() for code_point in range(0x4000)])
+
 
 @dataclass(frozen=True)
 class Bytes:
@@ -70,9 +72,10 @@ class Words:
         def read(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             return eights[starts] << (64 - 8 * np.minimum(ends - starts, 8)).view(np.uint64)
 
-        hashes = mix(read(self.starts, self.ends))
-        long = np.flatnonzero(self.ends - self.starts > 8)
-        more = (self.ends[long] - self.starts[long] - 1) // 8
+        lengths = self.ends - self.starts
+        hashes = mix(read(self.starts, self.ends) + lengths.view(np.uint64))
+        long = np.flatnonzero(lengths > 8)
+        more = (lengths[long] - 1) // 8
         words, steps = np.repeat(long, more), ranges(np.ones_like(more), more)
         rest = mix(read(self.starts[words] + 8 * steps, self.ends[words]) ^ mix(steps))
         hashes[long] += np.add.reduceat(rest, offsets_of(more)[:-1])
@@ -99,8 +102,10 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 def _wide_punctuation(data: np.ndarray) -> np.ndarray:
-    """Positions, in valid UTF-8, of the Latin-1 signs and of general and CJK punctuation."""
+    """Positions, in valid UTF-8, of all but the letters in U+0080 to U+00BF and in U+2000 to U+3FFF."""
     signs = np.flatnonzero(data == 0xC2)
-    leads = np.flatnonzero(data - 0xE2 < 2)
-    marks = leads[data[leads + 1] == 0x80]
+    signs = signs[~IS_LETTER[data[signs + 1]]]
+    marks = np.flatnonzero(data - 0xE2 < 2)
+    code_points = (data[marks[:, None] + np.arange(3)] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    marks = marks[~IS_LETTER[code_points]]
     return np.concatenate((signs, signs + 1, marks, marks + 1, marks + 2))

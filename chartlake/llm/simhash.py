@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import islice, repeat
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,23 @@ from xxhash import xxh64_intdigest
 from chartlake.llm.arrays import blocks
 from chartlake.llm.corpus import texts_of
 from chartlake.operators.components import component_roots
-from chartlake.operators.joins import lookup, salted_lookup
+from chartlake.operators.groups import stack
+from chartlake.operators.joins import lookup, salted_lookup, shuffled
 from chartlake.session import materialize
 
 BITS = 64
 HASH_SEED = 42
 COUNTED_SHINGLES = 50_000
 
+# Beyond this, segments are too short to tell the fingerprints of a large corpus apart.
+MAX_DISTANCE = 3
+
 # A signature that more fingerprints than this have in common is refined before it is joined.
 BUCKET_FINGERPRINTS = 32
 
+_BUCKET = ("mask", "signature")
+_BIT_VALUES = [1 << bit for bit in range(BITS - 1)] + [-(1 << BITS - 1)]
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
@@ -43,10 +50,10 @@ def near_duplicate_groups(
     texts = texts_of(docs, id_col, text_col)
     prints = materialize(texts.mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    links = close_pairs(distinct, max_distance)
-    roots = component_roots(links).selectExpr("node.fingerprint", "root.doc_id AS root_id")
-    groups = distinct.join(roots, "fingerprint", "left")
-    groups = groups.select("fingerprint", F.coalesce("root_id", "doc_id").alias("component_id"))
+    roots = component_roots(close_pairs(distinct, max_distance)).toDF("fingerprint", "root")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    groups = salted_lookup(rooted.drop("doc_id"), names, ["root"], "inner", "fingerprint", roots).drop("root")
     return salted_lookup(prints, groups, ["fingerprint"], "inner", spread_by="doc_id")
 
 
@@ -73,7 +80,7 @@ def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def close_pairs(distinct: DataFrame, max_distance: int, bucket_size: int = BUCKET_FINGERPRINTS) -> DataFrame:
-    """All pairs of ``distinct`` rows within ``max_distance`` bits, as structs of ``doc_id`` and ``fingerprint``.
+    """All pairs of a ``fingerprint`` and an ``other`` among the ``distinct`` ones within ``max_distance`` bits.
 
     Cut into ``max_distance // 2 + 1`` segments, two such fingerprints differ in at most one bit of some segment.
     Each segment is indexed with every one of its bits in turn as a wildcard, which is written as 0. The variant
@@ -83,41 +90,49 @@ def close_pairs(distinct: DataFrame, max_distance: int, bucket_size: int = BUCKE
     Where more than ``bucket_size`` fingerprints share a segment, their other bits are cut and varied in the same
     way, as often as it takes. No variant meets more partners than that, and no pair is lost.
     """
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"the distance must be from 0 to {BITS - 1} bits, not {max_distance}")
-    segments, width, pairs = max_distance // 2 + 1, BITS, []
-    plain = distinct.selectExpr("struct(doc_id, fingerprint) AS item", "0L AS signature", "fingerprint AS rest")
-    varied = plain
-    while True:
-        plain = _signatures(plain, width, segments, wildcards=False)
-        varied = _signatures(varied, width, segments, wildcards=True)
-        width -= width // segments
-        sizes = plain.groupBy("signature").count()
-        crowded = materialize(sizes.where((F.col("count") > bucket_size) & F.lit(width >= segments)).drop("count"))
-        is_last = crowded.isEmpty()
-        roomy = plain if is_last else lookup(plain, crowded, ["signature"], "left_anti")
-        met = varied.drop("rest").join(roomy.selectExpr("signature", "item AS other").hint("shuffle_hash"), "signature")
-        pairs.append(met.where(f"bit_count(item.fingerprint ^ other.fingerprint) BETWEEN 1 AND {max_distance}"))
-        if is_last:
-            return reduce(DataFrame.union, pairs).select("item", "other")
-        plain, varied = (materialize(lookup(side, crowded, ["signature"], "left_semi")) for side in (plain, varied))
-
-
-def _signatures(rows: DataFrame, width: int, segments: int, wildcards: bool) -> DataFrame:
-    """Extend each ``signature`` by every segment of the ``width`` bits in ``rest``, and take it out of ``rest``."""
-    size = width // segments
-
-    def bits(low: int, count: int) -> str:
-        return f"shiftrightunsigned(shiftleft(rest, {BITS - low - count}), {BITS - count})" if count else "0L"
-
-    cuts = ", ".join(
-        f"{low}, {bits(low, size)}, {bits(0, low)} | shiftleft({bits(low + size, width - low - size)}, {low})"
-        for low in range(0, size * segments, size)
-    )
-    cut = rows.selectExpr("item", "signature", f"stack({segments}, {cuts}) AS (low, segment, others)")
-    if wildcards:
-        # Hiding a bit that is 0 changes nothing, so one variant without a wildcard stands for all of those.
-        masks = ", ".join(["0L", *(f"shiftleft(1L, {bit})" for bit in range(size))])
-        cut = cut.withColumn("hidden", F.expr(f"explode(array({masks}))")).where("segment & hidden = hidden")
-        cut = cut.withColumn("segment", F.expr("segment ^ hidden"))
-    return cut.selectExpr("item", "xxhash64(signature, low, segment) AS signature", "others AS rest")
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits, not {max_distance}")
+    segments, pairs, crowded_masks = max_distance // 2 + 1, [], [0]
+    plain = distinct.selectExpr("fingerprint AS other", "0L AS mask")
+    varied = distinct.selectExpr("fingerprint", "0L AS mask", "0L AS wildcards")
+    while crowded_masks:
+        cuts = {mask: _cut_free_bits(mask, segments) for mask in crowded_masks}
+        plain = _with_segments(plain, cuts).selectExpr("other", "mask", "other & mask AS signature")
+        can_cut_again = BITS - (crowded_masks[0] % 2**BITS).bit_count() > segments
+        sizes = plain.groupBy(*_BUCKET).count().where((F.col("count") > bucket_size) & F.lit(can_cut_again))
+        crowded = materialize(sizes.drop("count"))
+        crowded_masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
+
+        # A crowded bucket is one row without a fingerprint, so the same join also finds the variants to refine.
+        buckets = stack([lookup(plain, crowded, _BUCKET, "left_anti"), crowded]).withColumnRenamed("mask", "its_mask")
+        meets = F.expr("mask = its_mask AND (fingerprint ^ wildcards) & mask = signature")
+        met = _with_wildcards(_with_segments(varied, cuts)).join(shuffled(buckets), meets)
+        met = materialize(met.where(f"other IS NULL OR bit_count(fingerprint ^ other) BETWEEN 1 AND {max_distance}"))
+        pairs.append(met.where("other IS NOT NULL").select("fingerprint", "other"))
+        if crowded_masks:
+            plain = materialize(lookup(plain, crowded, _BUCKET, "left_semi"))
+            varied = met.where("other IS NULL").select(*varied.columns)
+    return stack(pairs)
+
+
+def _cut_free_bits(mask: int, segments: int) -> list[int]:
+    """Signed masks of equally many bits, none of which is in ``mask``."""
+    free = [bit for bit in _BIT_VALUES if not mask & bit]
+    return [sum(bits) for bits in batched(free, len(free) // segments)][:segments]
+
+
+def _with_segments(rows: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Each row once per ``segment`` that its ``mask`` can be extended by, and is."""
+    cases = " ".join(f"WHEN {mask}L THEN array({', '.join(f'{cut}L' for cut in cuts[mask])})" for mask in cuts)
+    cut = rows.withColumn("segment", F.expr(f"explode(CASE mask {cases} END)"))
+    return cut.withColumn("mask", F.expr("mask | segment"))
+
+
+def _with_wildcards(rows: DataFrame) -> DataFrame:
+    """The variant without a new wildcard, and one for each bit of the segment that a partner may have the other way.
+
+    A pair can be found from either side, so its first wildcard only needs to hide a 1.
+    """
+    bits = rows.withColumn("bit", F.expr(f"explode(array(0L, {', '.join(f'{bit}L' for bit in _BIT_VALUES)}))"))
+    variants = bits.where("if(wildcards = 0, fingerprint & segment, segment) & bit = bit")
+    return variants.selectExpr("fingerprint", "mask", "wildcards | bit AS wildcards")

@@ -34,18 +34,23 @@ def test_groups_equal_brute_force(spark, tmp_path):
     assert tuples_of(simhash_groups(spark, str(tmp_path))) == expected
 
 
-@pytest.mark.parametrize(("distance", "bucket_size"), [(1, 32), (2, 3), (3, 32), (5, 40)])
+@pytest.mark.parametrize(("distance", "bucket_size"), [(0, 32), (1, 32), (2, 3), (3, 32)])
 def test_crowded_signatures_lose_no_pair(spark, distance, bucket_size):
     rng = random.Random(distance)
     centre = rng.getrandbits(64) - 2**63
     flips = [sum(1 << bit for bit in rng.sample(range(63), rng.randrange(6))) for _ in range(150)]
     prints = sorted({centre ^ flip for flip in [*flips, *range(40), -(2**63)]})
-    distinct = table(spark, "doc_id long, fingerprint long", enumerate(prints))
-    found = {frozenset((a.fingerprint, b.fingerprint)) for a, b in close_pairs(distinct, distance, bucket_size).collect()}
+    distinct = table(spark, "fingerprint long", zip(prints))
+    found = set(map(frozenset, close_pairs(distinct, distance, bucket_size).collect()))
     pairs = itertools.combinations(prints, 2)
     assert found == {frozenset((a, b)) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
 
 
+def test_a_distance_that_segments_cannot_serve_is_refused(spark):
+    with pytest.raises(ValueError, match="distance"):
+        close_pairs(table(spark, "fingerprint long", []), 5)
+
+
 def test_every_shingle_of_a_very_long_text_votes():
     assert fingerprint(b"a " * 70_000 + b"b " * 70_010, 3) % 2**64 == plain_fingerprint("b b b")
 

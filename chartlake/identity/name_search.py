@@ -18,7 +18,9 @@ from chartlake.operators.joins import lookup, tiled_join
 from chartlake.session import materialize
 
 MIN_SIMILARITY = 0.85
-KEPT_SHARE = 0.7
+KEPT_SHARE = 0.67
+LADDER_RATIO = 1.125
+GAP_PLACES = 9
 
 
 def suggest_by_name(records: DataFrame, minimum: float = MIN_SIMILARITY, kept_share: float = KEPT_SHARE) -> DataFrame:
@@ -49,17 +51,18 @@ def suggest_by_name(records: DataFrame, minimum: float = MIN_SIMILARITY, kept_sh
 
 
 def _gap_keys(names: DataFrame, kept_share: float) -> DataFrame:
-    """A row per name and key.
+    """A row per name and key, by one rule for names of any length.
 
-    Keys keep a whole number of steps, so names of unequal length can share one. A step is two letters, and
-    doubles with the length of very long names, so that none has more than a few dozen keys.
+    A key keeps a number of letters from a geometric ladder, so names of about equal length can share one. Each
+    name takes the first two rungs that keep its share, and has the gap at evenly spaced places among them.
     """
-    least = f"step * int(ceil(length(letters) * {kept_share} / step))"
+    rung = f"ceil(log({LADDER_RATIO}, length(letters) * {kept_share}))"
+    rungs = ", ".join(f"int(ceil(pow({LADDER_RATIO}, {rung} + {above})))" for above in range(2))
+    heads = ", ".join(f"int(round(kept * {place} / {GAP_PLACES - 1}))" for place in range(GAP_PLACES))
     return (
         names.withColumn("letters", fold("name"))
         .withColumn("letters", F.expr("if(letters = '', name, letters)"))
-        .withColumn("step", F.expr("shiftleft(1, int(log2(greatest(length(letters) / 16, 2))))"))
-        .withColumn("kept", F.expr(f"explode(array({least}, {least} + step))"))
-        .withColumn("head", F.expr("explode(sequence(0, kept, step))"))
+        .withColumn("kept", F.expr(f"explode(array_distinct(array({rungs})))"))
+        .withColumn("head", F.expr(f"explode(array_distinct(array({heads})))"))
         .selectExpr(*names.columns, "xxhash64(left(letters, head), right(letters, kept - head)) AS gap_key")
     )

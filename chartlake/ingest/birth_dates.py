@@ -1,10 +1,10 @@
-"""Each export writes birth dates in one format of its own; find it and rewrite the column in ISO form."""
+"""An export writes each date column in one format of its own; find it and rewrite the column in ISO form."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.dates import parse_date
@@ -16,38 +16,44 @@ from chartlake.operators.groups import stack
 EXPORT_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyy/MM/dd", "MM/dd/yyyy")
 
 
-def birth_column(columns: Sequence[str]) -> str | None:
-    """The first column whose name suggests a birth date; a place of birth doesn't count."""
+def birth_columns(columns: Sequence[str]) -> list[str]:
+    """The columns whose names suggest a birth date; known names for a place of birth don't count."""
     named = (name for name in columns if any(hint in name.lower() for hint in BIRTH_COLUMN_HINTS))
-    return next((name for name in named if name.lower() not in SYNONYMS["birth_city"]), None)
+    return [name for name in named if name.lower() not in SYNONYMS["birth_city"]]
 
 
-def dominant_formats(exports: Mapping[str, DataFrame]) -> dict[str, str | None]:
-    """For each export, the format that most values of its birth column fit, or None if none fits any.
+def dominant_formats(tables: Mapping[str, DataFrame], min_share: float = 0) -> dict[str, dict[str, str]]:
+    """For each table and column, the format that most of its values fit.
 
-    All values vote, in a single job for all exports.
+    A column is left out unless more than ``min_share`` of its non-empty values fit that format. All values
+    vote, in a single job for all tables.
     """
-    values = stack(
-        rows.select(F.lit(name).alias("export"), F.trim(quoted(birth_column(rows.columns))).alias("value"))
-        for name, rows in exports.items()
-    )
-    votes = values.groupBy("export").agg(*(F.count(parse_date("value", each)) for each in EXPORT_DATE_FORMATS))
-    winners = {name: EXPORT_DATE_FORMATS[counts.index(max(counts))] for name, *counts in votes.collect() if any(counts)}
-    return {name: winners.get(name) for name in exports}
+    found: dict[str, dict[str, str]] = {name: {} for name in tables}
+    cells = [
+        rows.select(F.lit(name).alias("table"), F.posexplode(F.array(*(F.trim(quoted(each)) for each in rows.columns))))
+        for name, rows in tables.items()
+        if rows.columns
+    ]
+    if cells:
+        fitting = (F.count(parse_date("col", each)) for each in EXPORT_DATE_FORMATS)
+        votes = stack(cells).groupBy("table", "pos").agg(F.count_if(F.col("col") != ""), *fitting)
+        for name, place, filled, *counts in sorted(votes.collect()):
+            if max(counts) > min_share * filled:
+                found[name][tables[name].columns[place]] = EXPORT_DATE_FORMATS[counts.index(max(counts))]
+    return found
 
 
-def iso_birth_text(column: str, date_format: str | None) -> Column:
-    """The column as yyyy-MM-dd text, null where it doesn't fit ``date_format``; unchanged without a format."""
-    if date_format is None:
-        return F.col(quoted(column))
-    return parse_date(F.trim(quoted(column)), date_format).cast("string")
+def birth_formats(exports: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
+    """For each export, the dominant format of every birth column that holds any date."""
+    births = {name: rows.select(*map(quoted, birth_columns(rows.columns))) for name, rows in exports.items()}
+    return dominant_formats(births)
+
+
+def with_iso_dates(rows: DataFrame, formats: Mapping[str, str]) -> DataFrame:
+    """Rewrite each of the given columns as yyyy-MM-dd text, null where a value doesn't fit the column's format."""
+    return rows.withColumns({name: parse_date(F.trim(quoted(name)), formats[name]).cast("string") for name in formats})
 
 
 def normalize_birth_dates(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The exports with their birth columns rewritten."""
-    formats = dominant_formats(exports)
-    columns = {name: birth_column(rows.columns) for name, rows in exports.items()}
-    return {
-        name: rows.withColumn(columns[name], iso_birth_text(columns[name], formats[name]))
-        for name, rows in exports.items()
-    }
+    """The exports with their birth columns rewritten; one that holds no date stays as it is."""
+    return {name: with_iso_dates(exports[name], formats) for name, formats in birth_formats(exports).items()}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.ingest import ledger
-from chartlake.ingest.birth_dates import birth_column, dominant_formats, iso_birth_text
+from chartlake.ingest.birth_dates import birth_columns, birth_formats, with_iso_dates
 from chartlake.ingest.extract import extract, profile_raw
 from chartlake.ingest.ledger import TABLE_KEY
 from chartlake.ingest.systems import clinic_dump_tables
@@ -31,15 +31,16 @@ def _decided_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def birth_dates_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export line's birth date in ISO form, with the format that was detected for its export."""
     exports = {system: read_table(spark, data_dir, f"{system}_patients") for system in EXPORT_SYSTEMS}
-    formats = dominant_formats(exports)
+    formats = birth_formats(exports)
     return stack(
-        rows.select(
+        with_iso_dates(rows, formats[system]).select(
             F.lit(system).alias("source_system"),
             "line_no",
-            F.lit(formats[system]).cast("string").alias("date_format"),
-            iso_birth_text(birth_column(rows.columns), formats[system]).alias("birth_text"),
+            F.lit(formats[system].get(column)).cast("string").alias("date_format"),
+            F.col(column).alias("birth_text"),
         )
         for system, rows in exports.items()
+        for column in birth_columns(rows.columns)
     )
 
 

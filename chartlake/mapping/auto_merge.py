@@ -1,6 +1,6 @@
 """Build SILVER entities from a source about which nothing is configured.
 
-1. Columns are typed, and text that mostly holds dates counts as a date.
+1. Columns are typed, and text that mostly holds dates, in any known format, counts as a date.
 2. Every table is mapped to every entity by type and name, and belongs to the one it feeds best.
 3. A column ``<table>_id`` is a foreign key. A table that is only referred to is a code list, from which
    the referring table fetches the fields it lacks.
@@ -15,11 +15,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chartlake.functions.dates import leading_date
+from chartlake.functions.dates import parse_date
 from chartlake.functions.text import quoted
+from chartlake.ingest.birth_dates import dominant_formats
 from chartlake.mapping.catalog import as_scans, catalog_columns, current_tables, detect_keys
 from chartlake.mapping.columns import map_by_type_and_name
 from chartlake.mapping.entities import ENCOUNTER, ENTITY_FIELDS, PATIENT
@@ -62,7 +63,7 @@ class _Part:
 
 def auto_merge(lake: Lake, source: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Append a source's tables to SILVER. Returns, per entity and field, its origin and how well it is filled."""
-    tables = _understand(lake, source, frames)
+    tables = _understand(lake, source, _with_typed_dates(frames))
     patient_tables = [table for table in tables if table.entity == PATIENT]
     if not patient_tables:
         raise MissingTableError(f"no table of {source} looks like a patient table")
@@ -82,16 +83,23 @@ def auto_merge(lake: Lake, source: str, frames: Mapping[str, DataFrame]) -> Data
     return stack(concurrently(lake.spark, build, found))
 
 
-def _column_types(rows: DataFrame) -> list[dict[str, str]]:
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    votes = [F.count(leading_date(quoted(name))) * 2 > F.count_if(F.col(quoted(name)) != "") for name in texts]
-    dates = {name for name, is_date in zip(texts, rows.select(*votes).first() if texts else ()) if is_date}
-    return [{"name": name, "data_type": "date" if name in dates else data_type} for name, data_type in rows.dtypes]
+def _with_typed_dates(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Turn each text column into dates if most of its values start with a day in one format."""
+
+    def days(rows: DataFrame) -> dict[str, Column]:
+        return {name: F.trim(quoted(name)).substr(1, 10) for name, data_type in rows.dtypes if data_type == "string"}
+
+    def typed(rows: DataFrame, formats: Mapping[str, str]) -> DataFrame:
+        dates = {name: parse_date(day, formats[name]) for name, day in days(rows).items() if name in formats}
+        return rows.withColumns(dates)
+
+    texts = {table: rows.withColumns(days(rows)).select(*map(quoted, days(rows))) for table, rows in frames.items()}
+    return {table: typed(frames[table], formats) for table, formats in dominant_formats(texts, min_share=0.5).items()}
 
 
 def _understand(lake: Lake, source: str, frames: Mapping[str, DataFrame]) -> list[_Table]:
     """Spark's type names are also SQLite's, so the tables are typed like those of that kind of source."""
-    typed = concurrently(lake.spark, _column_types, frames.values())
+    typed = [[{"name": name, "data_type": data_type} for name, data_type in rows.dtypes] for rows in frames.values()]
     scans = as_scans(
         lake.spark,
         (

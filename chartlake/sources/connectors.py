@@ -50,7 +50,7 @@ class SourceTable(ABC):
 class CsvTable(SourceTable):
     """CSV files with a header. Every column is text, empty text is null, and a malformed file is an error.
 
-    Turn ``multi_line`` off for exports whose values hold no line breaks; large files are then read faster.
+    Turn ``multi_line`` off for exports whose values hold no line breaks; a large file is then read in parallel.
     """
 
     path: str

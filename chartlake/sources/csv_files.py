@@ -1,92 +1,24 @@
-"""CSV files whose values may hold line breaks, read exactly and, if they are large, in parallel."""
+"""CSV files whose values may hold quotes, backslashes and line breaks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from chartlake.functions.text import quoted
-from chartlake.session import materialize
+from pyspark.sql import DataFrame, SparkSession
 
 SOURCE_FILE = "_source_file"
-WHOLE_FILE_BYTES = 512 * 2**20
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and white space is data.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-class HeaderMismatchError(ValueError):
-    """The files of one table name different columns."""
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to the CSV files at ``path``, in the dialect that :func:`read_csv` reads back exactly."""
     rows.write.options(**DIALECT).csv(path, mode="append", header=True, quoteAll=True)
 
 
-def read_csv(
-    spark: SparkSession, path: str, multi_line: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The rows under their header, all as text, with the name of their file. A malformed file is an error.
 
-    Spark gives a file with ``multi_line`` values to a single task. If one is larger than
-    ``whole_file_bytes``, the files are read as split text instead, and their records put together again.
+    A file with ``multi_line`` values streams through one task, so deliver a large table in many files.
     """
     reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
-    rows = reader.csv(path)
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > whole_file_bytes)
-    if not multi_line or large_files.isEmpty():
-        return rows.selectExpr("*", f"_metadata.file_name AS {SOURCE_FILE}")
-    return _parsed(_records(_numbered_lines(spark, path)), rows.schema)
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with whether it is ``odd`` in its number of quotes, and the ``odd_before`` it in its file."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "struct(_metadata.file_path AS path, _metadata.file_name AS name) AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-    )
-
-    def earlier(key: list[str], order: str) -> WindowSpec:
-        return Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
-    carried = splits.select("file", "split", F.sum("odd").over(earlier(["file"], "split")).alias("carried"))
-    counted = lines.withColumn("within", F.sum("odd").over(earlier(["file", "split"], "place")))
-    return materialize(
-        counted.join(carried, ["file", "split"]).selectExpr(
-            *lines.columns,
-            "coalesce(carried, 0) + coalesce(within, 0) AS odd_before",
-            "carried IS NULL AND within IS NULL AS is_header",
-        )
-    )
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Odd lines take turns in opening and closing a record of several lines; any other record is one line."""
-    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
-    rejoined = (
-        lines.where(~is_whole)
-        .groupBy("file", F.expr("odd_before div 2"))
-        .agg(
-            F.expr(r"array_join(sort_array(collect_list(struct(split, place, text))).text, '\n') AS text"),
-            F.bool_or("is_header").alias("is_header"),
-        )
-    )
-    records = lines.where(is_whole).unionByName(rejoined, allowMissingColumns=True)
-    return records.selectExpr("file", "is_header", r"trim(TRAILING '\r' FROM text) AS text").where("text != ''")
-
-
-def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
-    """An empty field is added to every record, because ``from_csv`` drops NUL characters from the last one."""
-    fields = [f"row.{quoted(name)}" for name in schema.names]
-    row = F.from_csv(F.expr("text || ','"), f"{schema.toDDL()}, _end string", {**DIALECT, "mode": "FAILFAST"})
-    parsed = records.withColumn("row", row)
-    headers = parsed.where("is_header").select("file.path", F.array(*fields).alias("names"))
-    if stray := headers.where(F.col("names") != F.lit(schema.names)).first():
-        raise HeaderMismatchError(f"the header of {stray.path} is not {', '.join(schema.names)}")
-    return parsed.where("NOT is_header").select(*fields, F.col("file.name").alias(SOURCE_FILE))
+    return reader.csv(path).selectExpr("*", f"_metadata.file_name AS {SOURCE_FILE}")

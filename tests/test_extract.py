@@ -6,10 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.ingest.birth_dates import birth_column, dominant_formats
+from chartlake.ingest.birth_dates import birth_columns, birth_formats
 from chartlake.ingest.extract import extract, latest_report
 from chartlake.sources.connectors import CsvTable
-from chartlake.sources.csv_files import WHOLE_FILE_BYTES, HeaderMismatchError, read_csv, write_csv
+from chartlake.sources.csv_files import read_csv, write_csv
 from chartlake.sources.lake import METADATA, RAW
 from tests.odd_tables import ADDRESSES
 from tests.support import assert_same_rows, frame, settings, tuples_of
@@ -26,13 +26,12 @@ def outcomes(reports):
     return [(report.status, report.reason, report.row_count) for report in reports]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "in splits"])
-def test_any_text_survives_the_trip_through_csv(spark, tmp_path, whole_file_bytes):
+def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     values = [*ADDRESSES, '\\"', '""', ",", "\n", "\r", "\r\n", " ", "\t", "a\0b", "﻿x", "null", "𝐀 "]
     rows = frame(spark, "first string, last string", [(a, b) for a in values for b in values])
     write_csv(rows, str(tmp_path))
     with settings(spark, TINY_SPLITS):
-        stored = read_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).select("first", "last")
+        stored = read_csv(spark, str(tmp_path)).select("first", "last")
     assert_same_rows(stored, rows.select(*(F.nullif(name, F.lit("")).alias(name) for name in rows.columns)))
 
 
@@ -41,20 +40,29 @@ def test_a_value_may_span_several_splits_of_a_large_file(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f'\ufeffid,the.note\r\n1,"{note}"\r\n\r\n2,plain\r\n3,"x\ny"'.encode())
     (tmp_path / "b.csv").write_bytes(b"id,the.note\n4,\n")
     with settings(spark, TINY_SPLITS):
-        rows = read_csv(spark, str(tmp_path), whole_file_bytes=0)
+        rows = read_csv(spark, str(tmp_path))
     assert rows.columns == ["id", "the.note", "_source_file"]
     assert tuples_of(rows.drop("_source_file")) == [("1", note), ("2", "plain"), ("3", "x\ny"), ("4", None)]
     assert tuples_of(rows.groupBy("_source_file").count()) == [("a.csv", 3), ("b.csv", 1)]
 
 
-def test_large_files_must_be_well_formed_and_agree_on_their_header(spark, tmp_path):
+def test_files_must_be_well_formed_and_agree_on_their_header(spark, tmp_path):
     # Both files are corrupted on purpose: a field too many, and columns in another order.
     (tmp_path / "a.csv").write_text("id,name\n1,x,y\n")
     with pytest.raises(Exception, match="MALFORMED"):
-        read_csv(spark, str(tmp_path), whole_file_bytes=0).collect()
-    (tmp_path / "b.csv").write_text("name,id\n")
-    with pytest.raises(HeaderMismatchError):
-        read_csv(spark, str(tmp_path), whole_file_bytes=0)
+        read_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("name,id\ny,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_a_quote_inside_an_unquoted_value_is_data(spark, tmp_path, line_end):
+    values = ['tube 5" long', "plain", 'pad 3"'] * 400
+    (tmp_path / "a.csv").write_bytes(line_end.join(["item", *values]).encode())
+    with settings(spark, TINY_SPLITS):
+        assert [row.item for row in read_csv(spark, str(tmp_path)).collect()] == values
 
 
 def test_raw_holds_text_lineage_and_both_forms_of_the_birth_date(spark, lake, tmp_path):
@@ -107,10 +115,15 @@ def test_the_dominant_format_is_voted_by_all_values(spark):
         "empty": [],
     }
     exports = {name: frame(spark, "dob string", [(value,) for value in values]) for name, values in columns.items()}
-    formats = dominant_formats(exports)
-    assert formats == {"tied": "dd/MM/yyyy", "american": "MM/dd/yyyy", "unreadable": None, "empty": None}
+    formats = birth_formats(exports)
+    assert formats == {"tied": {"dob": "dd/MM/yyyy"}, "american": {"dob": "MM/dd/yyyy"}, "unreadable": {}, "empty": {}}
 
 
 def test_a_birth_place_or_count_is_no_birth_date():
-    assert birth_column(["ville_naissance", "Date_Naiss"]) == "Date_Naiss"
-    assert birth_column(["id", "birth_place"]) is None
+    assert birth_columns(["ville_naissance", "Date_Naiss"]) == ["Date_Naiss"]
+    assert birth_columns(["id", "birth_place"]) == []
+
+
+def test_every_birth_column_with_dates_is_normalized_in_its_own_format(lake, tmp_path):
+    extract(lake, [export(tmp_path, "patients", "lieu_naissance,date_naiss,mother_dob\nEmora,31/01/1990,1960/02/03\n")])
+    assert lake.table(RAW, "shop", "patients").read().first()[:3] == ("Emora", "1990-01-31", "1960-02-03")

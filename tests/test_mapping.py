@@ -72,3 +72,10 @@ def test_overlap_estimates_are_close_on_large_tables_and_zero_on_empty_ones(spar
     assert ids[2:] == pytest.approx((300_000, 200_000, 100_000), rel=0.04)
     assert (blank[2], blank[4]) == (0, 0)
     assert tuples_of(estimate_shared_values(left.limit(0), ["id"], right.limit(0), ["id"])) == [("id", "id", 0, 0, 0)]
+
+
+def test_dates_in_another_format_are_mapped_and_read(spark, lake):
+    people = [(1, "Ana Odil", "31/01/1990"), (2, "Ivo Velomar", " 02/03/1985 10:00"), (3, "Bo Tiska", "unknown")]
+    auto_merge(lake, "ward", {"patients": frame(spark, "id int, name string, birth_date string", people)})
+    births = lake.table(SILVER, "patient").read().orderBy("source_patient_id").select("birth_date").collect()
+    assert births == [(date(1990, 1, 31),), (date(1985, 3, 2),), (None,)]

@@ -1,14 +1,20 @@
-"""Small bookkeeping files on whatever file system Spark is configured for. Nothing here deletes."""
+"""Small bookkeeping files on whatever file system Spark is configured for. Nothing published is deleted."""
 
 from __future__ import annotations
 
 import json
+import os
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+Document = dict[str, Any]
+
 
 def utc_now() -> str:
     """The current instant, as bookkeeping files record it."""
@@ -26,6 +32,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._path, name))
+
     def absolute(self) -> str:
         """The full address, with its scheme."""
         return self._files.makeQualified(self._path).toString()
@@ -50,24 +59,47 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._files.getUri().getScheme() == "file":
+            # A local rename would replace a rival's file, whereas a second link to one name always fails.
+            try:
+                os.link(*(self._files.makeQualified(entry).toUri().getPath() for entry in (draft, target)))
+            finally:
+                self._files.delete(draft, False)
+        elif self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by someone else")
 
 
 class Journal:
-    """A JSON document with history: each save adds a numbered file, and the highest number is current."""
+    """A JSON document with history: each save adds the next numbered file, and the highest number is current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-
-    def _entries(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
-
-    def latest(self) -> dict[str, Any] | None:
-        entries = self._entries()
-        return json.loads(self._folder.read_text(entries[-1])) if entries else None
-
-    def save(self, document: dict[str, Any]) -> None:
-        entries = self._entries()
-        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
-        self._folder.publish_text(f"{number:010d}.json", json.dumps(document, indent=1, default=str))
+        self._number = 0
+
+    def latest(self) -> Document | None:
+        return self._newest()[1]
+
+    def save(self, document: Document) -> None:
+        self.update(lambda _: document)
+
+    def update(self, change: Callable[[Document | None], Document]) -> Document:
+        """Save what ``change`` makes of the latest document. If another writer comes first, it is asked again."""
+        while True:
+            number, latest = self._newest()
+            document = change(latest)
+            with suppress(FileExistsError):
+                self._folder.publish_text(_entry(number + 1), json.dumps(document, indent=1, default=str))
+                return document
+
+    def _newest(self) -> tuple[int, Document | None]:
+        """Numbers have no gaps, so a few probes find the highest without listing the whole history."""
+        known, step = self._number, 1
+        while self._folder.holds(_entry(known + step)):
+            known, step = known + step, 2 * step
+        known += bisect_left(range(known + 1, known + step), True, key=lambda n: not self._folder.holds(_entry(n)))
+        self._number = known
+        return known, json.loads(self._folder.read_text(_entry(known))) if known else None
+
+
+def _entry(number: int) -> str:
+    return f"{number:010d}.json"

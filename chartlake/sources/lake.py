@@ -37,9 +37,9 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *map(_path_part, parts)])
 
-    def table(self, *parts: str, file_format: str = "parquet") -> StoredTable:
+    def table(self, *parts: str, file_format: str = "parquet", bucket: str | None = None) -> StoredTable:
         """A table by zone and name, such as ``table(SILVER, "patient")`` or ``table(RAW, source, name)``."""
-        return StoredTable(self.spark, self.path(*parts), file_format)
+        return StoredTable(self.spark, self.path(*parts), file_format, bucket)
 
     def journal(self, name: str) -> Journal:
         return Journal(self.spark, self.path(METADATA, name))

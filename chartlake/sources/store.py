@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Sequence, Set
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.functions.text import quoted
 from chartlake.session import metadata_frame
-from chartlake.sources.files import Folder, Journal
+from chartlake.sources.files import Document, Folder, Journal
+
+MAX_BUCKETS = 4096
+SERIALS_PER_BUCKET = 10_000_000
+
+_BUCKET = "key_bucket"
 
 
 class MissingTableError(LookupError):
     """A table that the job cannot do without is stored nowhere."""
 
 
+class WriteConflictError(RuntimeError):
+    """Another writer changed the rows that a write was based on."""
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the given typed columns."""
     return metadata_frame(spark, [], schema).limit(0)
@@ -37,14 +47,20 @@ class StoredTable:
     """One folder per table. Each write fills a new subfolder, then records which subfolders are current.
 
     A job that stops half-way thus leaves the previous content whole, and a table can be replaced by a
-    query that reads it. Old subfolders are never removed here; see :meth:`unused_folders`. A table
-    expects one writer at a time.
+    query that reads it. Old subfolders are never removed here; see :meth:`unused_folders`.
+
+    Writers may overlap. Appends all take effect; a write by key whose part of the table changed while it ran
+    raises :class:`WriteConflictError` and leaves no trace in the table.
+
+    ``bucket`` is an SQL expression of the table's key with few values. Each value gets subfolders of its own, and
+    a write by key reads and rewrites only those of the keys it brings. Later writers inherit it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", bucket: str | None = None):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._first_bucket = bucket
         self._versions = Journal(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -58,7 +74,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Subfolders of replaced versions and unfinished writes, for a retention policy to expire."""
         stored = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("rows-"))
-        return sorted(set(stored) - set(self.folders()))
+        return sorted(set(stored) - {folder.partition(f"/{_BUCKET}=")[0] for folder in self.folders()})
 
     def holds_batch(self, batch: int) -> bool:
         """Whether a stream's micro-batch is already in the table, so that a replay must not add it again."""
@@ -69,56 +85,140 @@ class StoredTable:
         """The current rows. A table never written is an error, or empty with the schema ``if_missing``."""
         version = self._versions.latest()
         if version:
-            return self._read(version)
+            return self._read(version, version["folders"])
         if if_missing is None:
             raise MissingTableError(f"no table at {self.path}")
         return empty_frame(self.spark, if_missing)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
-        return self._read(self._versions.latest(), slice(-1, None))
-
-    def before_batch(self, batch: int) -> DataFrame | None:
-        """The rows without those of the running micro-batch, which a replay may find appended; None if no others."""
-        earlier = len(self.folders()) - self.holds_batch(batch)
-        return self._read(self._versions.latest(), slice(earlier)) if earlier else None
+        version = self._versions.latest()
+        return self._read(version, version["written"])
 
     def replace(self, rows: DataFrame, batch: int | None = None, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return the table as read back.
 
         A table with a ``partition_by`` column can be replaced again, but not appended to.
         """
-        return self._commit(rows, [], batch, partition_by)
+        bucket = self._first_bucket or (self._versions.latest() or {}).get("bucket")
+        written = self._write(rows, bucket, partition_by)
+        version = {"folders": written, "written": written, "batch": batch, "bucket": bucket}
+        self._versions.save(version := version | {"schema": rows.schema.jsonValue()})
+        return self._read(version, written)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows``, aligned to the table's columns, and return the table as read back."""
-        version = self._versions.latest()
-        if version is None:
-            return self.replace(rows, batch)
-        aligned = align(rows, StructType.fromJson(version["schema"]))
-        return self._commit(aligned, version["folders"], version["batch"] if batch is None else batch)
+        return self._commit(self._version_for(rows), rows, batch)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def insert_new(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> DataFrame:
         """Append the rows whose key the table doesn't hold yet. ``rows`` must not repeat a key."""
-        if not self.exists():
-            return self.replace(rows)
-        return self.append(rows.join(self.read(), list(key), "left_anti"))
+        base = self._version_for(rows)
+        buckets = _buckets_of(rows, base)
+        if near := _folders_of(base, buckets):
+            rows = rows.join(self._read(base, near), list(key), "left_anti")
+        return self._commit(base, rows, batch, buckets)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``rows``, each replacing the stored row of its key. ``rows`` must not repeat a key."""
-        if not self.exists():
-            return self.replace(rows)
-        stored = self.read()
-        untouched = stored.join(rows, list(key), "left_anti")
-        return self.replace(align(rows, stored.schema).unionByName(untouched))
-
-    def _read(self, version: dict, part: slice = slice(None)) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in version["folders"][part]]
+        base = self._version_for(rows)
+        buckets = _buckets_of(rows, base)
+        stored = self._read(base, near := _folders_of(base, buckets))
+        merged = align(rows, stored.schema).unionByName(stored.join(rows, list(key), "left_anti"))
+        return self._commit(base, merged, None, buckets, replaced=near)
+
+    def compact(self, after: int) -> None:
+        """In each bucket with more than ``after`` subfolders, merge all but the oldest."""
+        base = self._versions.latest() or {"folders": []}
+        crowded = {bucket for bucket, count in Counter(map(_bucket_of, base["folders"])).items() if count > after}
+        if merged := [name for bucket in crowded for name in _folders_of(base, {bucket})[1:]]:
+            self._commit(base, self._read(base, merged), None, crowded, replaced=merged)
+
+    def _version_for(self, rows: DataFrame) -> Document:
+        """The latest version, or that of an empty table with the columns of ``rows``."""
+        empty = {"folders": [], "batch": None, "bucket": self._first_bucket}
+        return self._versions.latest() or empty | {"schema": rows.schema.jsonValue()}
+
+    def _read(self, version: Document, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in folders]
         return self.spark.read.load(paths, self.file_format, StructType.fromJson(version["schema"]))
 
-    def _commit(self, rows: DataFrame, kept: list[str], batch: int | None, partition: str | None = None) -> DataFrame:
-        name = f"rows-{uuid.uuid4().hex[:16]}"
-        rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=partition)
-        version = {"folders": [*kept, name], "batch": batch, "schema": rows.schema.jsonValue()}
-        self._versions.save(version)
-        return self._read(version)
+    def _write(self, rows: DataFrame, bucket: str | None, partition: str | None = None) -> list[str]:
+        name = _new_folder()
+        if bucket is None:
+            rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=partition)
+            return [name]
+        dealt = rows.withColumn(_BUCKET, _bucket_number(bucket)).hint("rebalance", _BUCKET)
+        dealt.write.save(f"{self.path}/{name}", self.file_format, partitionBy=_BUCKET)
+        return [f"{name}/{part}" for part in Folder(self.spark, f"{self.path}/{name}").names() if _bucket_of(part)]
+
+    def _commit(
+        self, base: Document, rows: DataFrame, batch: int | None, seen: Set[str] = frozenset(), replaced: Sequence = ()
+    ) -> DataFrame:
+        """Add ``rows`` in place of the subfolders ``replaced``, if the buckets ``seen`` are still as in ``base``."""
+        written = self._write(align(rows, StructType.fromJson(base["schema"])), base.get("bucket"))
+
+        def premises(version: Document) -> tuple:
+            columns = StructType.fromJson(version["schema"]).simpleString()
+            return columns, version.get("bucket"), _folders_of(version, seen)
+
+        def extended(latest: Document | None) -> Document:
+            latest = latest or base
+            if premises(latest) != premises(base):
+                raise WriteConflictError(f"{self.path} was changed by another writer; repeat the write")
+            kept = [name for name in latest["folders"] if name not in replaced]
+            last_batch = latest["batch"] if batch is None else batch
+            return latest | {"folders": kept + written, "written": written, "batch": last_batch}
+
+        version = self._versions.update(extended)
+        return self._read(version, version["folders"])
+
+
+class AppendLog:
+    """Rows that are only ever added, each write in a subfolder of its own, so that writers never meet."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, and return them as read back."""
+        folder = f"{self.path}/{_new_folder()}"
+        align(rows, StructType.fromDDL(self.schema)).write.parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def read(self) -> DataFrame:
+        paths = [self.path] if Folder(self.spark, self.path).exists() else []
+        return self.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+
+
+def hash_bucket(key: Sequence[str], buckets: int) -> str:
+    """A ``bucket`` expression that deals keys out evenly."""
+    return f"pmod(xxhash64({', '.join(map(quoted, key))}), {buckets})"
+
+
+def serial_bucket(key: str) -> str:
+    """A ``bucket`` expression for a rising serial number, of which a batch mostly brings the newest."""
+    return f"{quoted(key)} div {SERIALS_PER_BUCKET}"
+
+
+def _new_folder() -> str:
+    return f"rows-{uuid.uuid4().hex[:16]}"
+
+
+def _bucket_number(bucket: str) -> Column:
+    return F.expr(f"coalesce(pmod({bucket}, {MAX_BUCKETS}), 0)")
+
+
+def _bucket_of(folder: str) -> str:
+    return folder.partition(f"{_BUCKET}=")[2]
+
+
+def _buckets_of(rows: DataFrame, version: Document) -> set[str]:
+    if bucket := version.get("bucket"):
+        return {str(number) for (number,) in rows.select(_bucket_number(bucket)).distinct().collect()}
+    return {""}
+
+
+def _folders_of(version: Document, buckets: Set[str]) -> list[str]:
+    return [name for name in version["folders"] if _bucket_of(name) in buckets]

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chartlake.session import QUERY_DEFAULTS, SHARED_DIR_SETTING, build_session, materialize, new_work_dir
+from chartlake.session import QUERY_DEFAULTS, SHARED_DIR_SETTING, build_session, concurrently, materialize, new_work_dir
 from chartlake.sources.files import Folder
 from chartlake.sources.fingerprint import fingerprint_files
 from chartlake.sources.lake import RAW, Lake
 from chartlake.sources.raw import capture_schemas, read_evolving_parquet, read_raw
-from chartlake.sources.store import MissingTableError
+from chartlake.sources.store import MissingTableError, WriteConflictError
 from tests.support import frame, settings, tuples_of
 
 SCHEMA = "id int, name string"
@@ -113,14 +113,55 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("state.json") == "é"
 
 
-@pytest.mark.parametrize("whole_file_bytes", [4, 1000])
-def test_fingerprints_follow_the_content_only(spark, tmp_path, whole_file_bytes):
+def test_fingerprints_follow_the_content_and_its_order_at_any_split_size(spark, tmp_path):
     def fingerprint(name, text):
         Path(tmp_path, name).write_text(text)
-        return fingerprint_files(spark, str(tmp_path / name), whole_file_bytes)
+        return fingerprint_files(spark, str(tmp_path / name))
 
-    original = fingerprint("a.csv", "id\n1\n2\n")
-    assert original.size_bytes == 7
-    assert fingerprint("renamed.csv", "id\n1\n2\n") == original
-    assert fingerprint("edited.csv", "id\n1\n3\n").signature != original.signature
-    assert fingerprint("repeated.csv", "id\n1\n2\n2\n2\n").signature != original.signature
+    text = 'id,address,cin\n1,"lot 4\n{}\n2,"lot 5\n{}\n'
+    lines = 'Emora",111111', 'Tiska",222222'
+    original = fingerprint("a.csv", text.format(*lines))
+    assert original.size_bytes == len(text.format(*lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        assert fingerprint("renamed.csv", text.format(*lines)) == original
+        assert fingerprint("exchanged.csv", text.format(*reversed(lines))).signature != original.signature
+    assert fingerprint("abba.csv", "a\nb\nb\na\n") != fingerprint("baab.csv", "b\na\na\nb\n")
+
+
+def test_overlapping_appends_all_take_effect(spark, lake):
+    concurrently(spark, lambda number: lake.table("people").append(frame(spark, SCHEMA, [(number, "a")])), range(20))
+    assert tuples_of(lake.table("people").read()) == [(number, "a") for number in range(20)]
+
+
+@pytest.mark.parametrize("write", ["insert_new", "upsert"])
+def test_a_write_by_key_that_was_overtaken_fails_loudly(spark, lake, monkeypatch, write):
+    slow, rival = lake.table("people"), lake.table("people")
+    slow.replace(frame(spark, SCHEMA, [(1, "a")]))
+    store = slow._write
+
+    def overtaken(*arguments):
+        rival.append(frame(spark, SCHEMA, [(2, "rival")]))
+        return store(*arguments)
+
+    monkeypatch.setattr(slow, "_write", overtaken)
+    with pytest.raises(WriteConflictError):
+        getattr(slow, write)(frame(spark, SCHEMA, [(2, "slow")]), ["id"])
+    assert tuples_of(rival.read()) == [(1, "a"), (2, "rival")]
+
+
+def test_writes_by_key_touch_only_their_own_buckets(spark, lake):
+    lake.table("people", bucket="id div 10").replace(frame(spark, SCHEMA, [(1, "a"), (11, "b"), (12, "c")]))
+    table = lake.table("people")
+    untouched, rewritten = table.folders()
+    # The other bucket's file is corrupted on purpose for a while, so that any read of it would fail.
+    (file,) = Path(untouched.removeprefix("file:")).glob("*.parquet")
+    content = file.read_bytes()
+    file.write_bytes(b"?" * len(content))
+    table.upsert(frame(spark, SCHEMA, [(11, "new")]), ["id"])
+    for rows in ([(12, "ignored"), (13, "d")], [(14, "e")], []):
+        table.insert_new(frame(spark, SCHEMA, rows), ["id"])
+    table.compact(after=2)
+    file.write_bytes(content)
+    assert tuples_of(table.read()) == [(1, "a"), (11, "new"), (12, "c"), (13, "d"), (14, "e")]
+    assert untouched in table.folders() and rewritten not in table.folders() and len(table.folders()) == 3
+    assert not any(folder.startswith(unused) for folder in table.folders() for unused in table.unused_folders())

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.evaluation.pair_counts import BLOCK_RECORDS, weighted_pairs
-from chartlake.functions.rates import pairs_among
 from chartlake.identity.comparison import AGREEMENT_FLAGS, comparable
 from chartlake.session import materialize, metadata_frame
 
@@ -26,13 +25,8 @@ _SCHEMA = "field_name string, m_probability double, u_probability double, match_
 
 def count_patterns(keyed: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """The number of plausible ``pairs`` with each combination of agreement flags that occurs."""
-
-    def of_groups(members: DataFrame) -> DataFrame:
-        sizes = members.groupBy("group", "rule", *AGREEMENT_FLAGS).count()
-        return sizes.groupBy("rule", *AGREEMENT_FLAGS).agg(F.sum(pairs_among("count")).alias("pairs"))
-
     records = materialize(comparable(keyed).drop("lower_name"))
-    terms = weighted_pairs(records, AGREEMENT_FLAGS, lambda pairs: pairs, of_groups, block_records)
+    terms = weighted_pairs(records, AGREEMENT_FLAGS, block_records)
     return terms.groupBy(*AGREEMENT_FLAGS).agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 
 

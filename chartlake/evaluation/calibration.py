@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.evaluation.pair_counts import BLOCK_RECORDS, weighted_pairs
 from chartlake.evaluation.pair_metrics import with_scores
 from chartlake.functions.rates import pairs_among, total
-from chartlake.identity.comparison import AGREEMENT_FLAGS, agreement_bonus, comparable, with_name_overlap
-from chartlake.identity.scoring import FULL_POINTS, points, units, units_needed
+from chartlake.identity.comparison import (
+    AGREEMENT_FLAGS,
+    BLOCK_KEY,
+    agreement_bonus,
+    comparable,
+    in_blocks,
+    under_first_rule,
+    with_agreement,
+    with_name_overlap,
+)
+from chartlake.identity.scoring import FULL_POINTS, points
 from chartlake.identity.settings import BY_NATIONAL_ID
-from chartlake.operators.groups import sum_per_label
-from chartlake.operators.joins import lookup, shuffled
-from chartlake.operators.similarity_join import similar_texts
+from chartlake.operators.groups import group_sizes, sum_per_label
+from chartlake.operators.joins import TILE_ROWS, tiled_pairs
 from chartlake.session import materialize
 
 THRESHOLD_PERCENTS = range(50, 101, 5)
@@ -27,17 +33,19 @@ _MATCHES_EXACTLY = "same_birth AND same_cin"
 
 
 def calibration_curve(
-    keyed: DataFrame,
-    labels: DataFrame,
-    percents: Sequence[int] = THRESHOLD_PERCENTS,
-    block_records: int = BLOCK_RECORDS,
+    keyed: DataFrame, labels: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Pair metrics at each threshold, given in percent. Equal birth date and national id match at any threshold."""
+    """Pair metrics at each threshold, given in percent. Equal birth date and national id match at any threshold.
+
+    Records of a block that would be judged alike are compared once, and the result is multiplied.
+    """
     labelled = materialize(comparable(keyed.join(labels, "patient_key"), ["ground_truth_id"]))
-    of_groups = partial(_name_pairs, fewest_points=min(percents) * FULL_POINTS // 100)
+    kinds = _kinds_of_records(in_blocks(labelled), tile_rows)
+    different = tiled_pairs(kinds, BLOCK_KEY, "order_key", tile_rows).selectExpr("*", "a.count * b.count AS pairs")
+    alike = kinds.where("a.count > 1").withColumns({"b": F.col("a"), "pairs": pairs_among("a.count")})
     score = points(F.col("common"), F.col("letters"), agreement_bonus(BY_NATIONAL_ID), BY_NATIONAL_ID)
     predicted = (
-        weighted_pairs(labelled, _FLAGS, with_name_overlap, of_groups, block_records)
+        with_name_overlap(under_first_rule(with_agreement(different.unionByName(alike), _FLAGS)))
         .groupBy(F.when(F.expr(_MATCHES_EXACTLY), FULL_POINTS).otherwise(score).alias("points"))
         .agg(F.expr("sum(if(same_person, pairs, 0)) AS tp"), F.expr("sum(if(same_person, 0, pairs)) AS fp"))
         .withColumn("threshold_pct", F.explode(F.lit(list(percents))))
@@ -48,18 +56,20 @@ def calibration_curve(
     return with_scores(curve.withColumn("fn", true_pairs.scalar() - F.col("tp")))
 
 
-def _name_pairs(members: DataFrame, fewest_points: int) -> DataFrame:
-    """The pairs of names in each group that can earn ``fewest_points``, weighted by the records behind them."""
-    lacking = F.greatest(units_needed(fewest_points) - agreement_bonus(BY_NATIONAL_ID), F.lit(0))
-    minimum = F.when(F.expr(_MATCHES_EXACTLY), 0.0).otherwise(lacking / units(BY_NATIONAL_ID.name_weight))
-    names = members.groupBy(F.expr("group AS block"), F.expr("a.lower_name AS text"), "rule", *_FLAGS).count()
-    names = materialize(names.withColumn("minimum", minimum))
+def _kinds_of_records(blocked: DataFrame, tile_rows: int) -> DataFrame:
+    """One record ``a`` per block and combination of compared values, with their ``count``.
 
-    similar = similar_texts(names.drop("count"))
-    for side in ("text", "other"):
-        counts = names.selectExpr("block", f"text AS {side}", f"count AS {side}_count")
-        similar = lookup(similar, shuffled(counts), ["block", side], "inner")
-    different = similar.withColumn("pairs", F.expr("text_count * other_count"))
-    equal = names.withColumns({"other": F.col("text"), "common": F.length("text"), "pairs": pairs_among("count")})
-    shown = ("rule", *_FLAGS, "pairs", "common", "length(text) + length(other) AS letters")
-    return different.selectExpr(*shown).union(equal.where("pairs > 0").selectExpr(*shown))
+    A value that no other record of the block has agrees with nothing, like a missing one. Where some block
+    outgrows a tile, such values are blanked first, so that copies with a number each still form one kind.
+    """
+    values = ["lower_name", *_FLAGS.values()]
+    records = blocked.select(*BLOCK_KEY, "a.*")
+    if group_sizes(records, BLOCK_KEY).largest > tile_rows:
+        cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in _FLAGS.values())))
+        holders = records.select(*BLOCK_KEY, "order_key", cells).groupBy(*BLOCK_KEY, "pos", "col")
+        lone = holders.agg(F.count("*").alias("count"), F.min("order_key").alias("order_key")).where("count = 1")
+        lone = lone.groupBy("order_key", "rule").agg(F.collect_set("pos").alias("lone"))
+        shared = {name: F.expr(f"if(array_contains(lone, {at}), NULL, {name})") for at, name in enumerate(values[1:])}
+        records = records.join(lone, ["order_key", "rule"], "left").withColumns(shared)
+    kind = F.struct(F.min("order_key").alias("order_key"), F.count("*").alias("count"), *values)
+    return materialize(records.groupBy(*BLOCK_KEY, *values).agg(kind.alias("a")))

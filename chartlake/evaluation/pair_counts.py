@@ -6,11 +6,12 @@ The pairs that differ on a field are then those counted without it, minus those
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.rates import pairs_among
 from chartlake.identity.comparison import BLOCK_KEY, in_blocks, under_first_rule, with_agreement
 from chartlake.operators.groups import crowded_keys
 from chartlake.operators.joins import lookup, shuffled
@@ -18,27 +19,20 @@ from chartlake.operators.joins import lookup, shuffled
 BLOCK_RECORDS = 500
 
 
-def weighted_pairs(
-    records: DataFrame,
-    flags: Mapping[str, str],
-    of_pairs: Callable[[DataFrame], DataFrame],
-    of_groups: Callable[[DataFrame], DataFrame],
-    block_records: int = BLOCK_RECORDS,
-) -> DataFrame:
+def weighted_pairs(records: DataFrame, flags: Mapping[str, str], block_records: int = BLOCK_RECORDS) -> DataFrame:
     """Rows with agreement ``flags`` and a weight, ``pairs``, that add up to the plausible pairs of ``records``.
 
-    ``flags`` maps each flag to the value it compares. The pairs of blocks of up to ``block_records`` are
-    listed, and ``of_pairs`` adds whatever else is wanted of them. For larger blocks, ``of_groups`` gets each
-    record ``a`` once per ``group`` it is in, and must return the groups' ``rule``, flags and ``pairs``
-    with the same additions.
+    ``flags`` maps each flag to the value it compares. Only the pairs of blocks of up to ``block_records`` are listed.
     """
     blocked = in_blocks(records)
     crowded = crowded_keys(blocked, BLOCK_KEY, block_records)
     if crowded is None:
-        return of_pairs(_listed_pairs(blocked, flags))
+        return _listed_pairs(blocked, flags)
     small, large = (lookup(blocked, crowded, BLOCK_KEY, how) for how in ("left_anti", "left_semi"))
-    counted = under_first_rule(_exact_patterns(of_groups(_in_groups(large, flags)), flags))
-    return counted.unionByName(of_pairs(_listed_pairs(small, flags)).select(*counted.columns))
+    sizes = _in_groups(large, flags).groupBy("group", "rule", *flags).count()
+    at_least = sizes.groupBy("rule", *flags).agg(F.sum(pairs_among("count")).alias("pairs"))
+    counted = under_first_rule(_exact_patterns(at_least, flags))
+    return counted.unionByName(_listed_pairs(small, flags).select(*counted.columns))
 
 
 def _listed_pairs(blocked: DataFrame, flags: Mapping[str, str]) -> DataFrame:
@@ -52,7 +46,7 @@ def _in_groups(blocked: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     for flag, value in flags.items():
         blocked = blocked.withColumn(flag, F.expr(f"explode(array_distinct(array(NULL, a.{value})))"))
     group = F.to_json(F.struct(*BLOCK_KEY, *flags)).alias("group")
-    return blocked.select("a", "rule", group, *(F.col(flag).isNotNull().alias(flag) for flag in flags))
+    return blocked.select("rule", group, *(F.col(flag).isNotNull().alias(flag) for flag in flags))
 
 
 def _exact_patterns(terms: DataFrame, flags: Iterable[str]) -> DataFrame:

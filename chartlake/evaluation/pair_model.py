@@ -7,6 +7,7 @@ keep "differs" apart from "missing", and a forest learns how they interact.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -22,22 +23,23 @@ from chartlake.operators.joins import lookup
 from chartlake.sources.lake import Lake
 
 TEST_PERSON_MODULUS = 5
+log = logging.getLogger(__name__)
+
 TREES, DEPTH, SEED = 24, 9, 7
 
 _MISSING = -1
 
 
-def _distance(left: str, right: str, most: int) -> str:
-    """The edit distance, with anything beyond ``most`` counted as ``most``, which keeps long texts cheap."""
-    return f"nvl2({left} || {right}, coalesce(nullif(levenshtein({left}, {right}, {most}), -1), {most}), {_MISSING})"
+def _distance(left: str, right: str) -> str:
+    return f"coalesce(if({left} = {right}, 0, levenshtein({left}, {right})), {_MISSING})"
 
 
-def _edits(value: str, most: int) -> str:
-    return _distance(f"a.{value}", f"b.{value}", most)
+def _edits(value: str) -> str:
+    return _distance(f"a.{value}", f"b.{value}")
 
 
 def _swapped_edits(own: str, other: str) -> str:
-    return _distance(f"{own}.family || {own}.given", f"{other}.name_key", 12)
+    return _distance(f"{own}.family || {own}.given", f"{other}.name_key")
 
 
 def _agrees(value: str) -> str:
@@ -46,16 +48,16 @@ def _agrees(value: str) -> str:
 
 FEATURES = {
     "name_closeness": "name_similarity",
-    "name_edits": _edits("name_key", 12),
-    "given_edits": _edits("given", 8),
-    "family_edits": _edits("family", 8),
+    "name_edits": _edits("name_key"),
+    "given_edits": _edits("given"),
+    "family_edits": _edits("family"),
     "swapped_edits": f"greatest({_swapped_edits('a', 'b')}, {_swapped_edits('b', 'a')})",
     "given_inside": f"coalesce(int(contains(a.name_key, b.given)) + int(contains(b.name_key, a.given)), {_MISSING})",
     "same_initial": f"coalesce(int(left(a.given, 1) = left(b.given, 1)), {_MISSING})",
     "shorter_given": "least(coalesce(length(a.given), 0), coalesce(length(b.given), 0))",
-    "birth_edits": _edits("birth_text", 6),
-    "cin_edits": _edits("cin", 4),
-    "phone_edits": _edits("phone", 4),
+    "birth_edits": _edits("birth_text"),
+    "cin_edits": _edits("cin"),
+    "phone_edits": _edits("phone"),
     "city_agrees": _agrees("city_key"),
     "gender_agrees": _agrees("known_gender"),
     "address_agrees": _agrees("address_hash"),
@@ -122,6 +124,7 @@ def load_model(lake: Lake) -> RandomForestClassificationModel | None:
 def score(pairs: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
     """Add ``probability`` and ``is_match`` to pairs with features. Without a model, the fixed rule decides."""
     if model is None:
+        log.warning("no pair model has been trained, so the fixed rule scores the pairs")
         scored = pairs.withColumn("probability", F.col("by_rule").cast("double"))
     else:
         probability = vector_to_array(F.col("chances"))[1]

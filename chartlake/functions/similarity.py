@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cached_property
+
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LETTER_CLASSES = 31
+from chartlake.functions.text import as_column
+
+_LETTER_CLASSES = 32
+_WORD_BITS = 64
+_PAIRS_AT_ONCE = 1024
 
 
 def common_letters(left: str, right: str) -> int:
@@ -15,8 +24,6 @@ def common_letters(left: str, right: str) -> int:
     A whole row of the usual table is kept in the bits of one integer (Hyyrö, "Bit-parallel LCS-length
     computation revisited", 2004), so the work is one step per letter, for texts of any length.
     """
-    if left == right:
-        return len(left)
     if len(left) > len(right):
         left, right = right, left
     places: dict[str, int] = {}
@@ -29,34 +36,75 @@ def common_letters(left: str, right: str) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def sketch_letters(text: str) -> int:
-    """A 62-bit sketch of a text: for each class of letters, whether it occurs once and whether twice.
-
-    Every bit that one text has and another lacks stands for a letter the two cannot have in common,
-    which rules most unrelated pairs out with a single bit count.
-    """
-    seen = 0
-    for letter in text:
-        bit = 1 << ord(letter) % _LETTER_CLASSES
-        seen |= bit << _LETTER_CLASSES if seen & bit else bit
-    return seen
+class Spellings:
+    """Texts laid out for comparing many pairs of them at once. They are referred to by their place in ``texts``."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.texts = texts
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._letters = np.frombuffer("".join([*texts, "\0" * _WORD_BITS]).encode("utf-32-le"), "<i4")
+        self._windows = sliding_window_view(self._letters, _WORD_BITS)
+
+    @cached_property
+    def sketches(self) -> np.ndarray:
+        """64 bits per text: for each class of letters, whether it occurs once and whether twice.
+
+        Every bit that one text has and another lacks stands for a letter the two cannot have in common,
+        which rules most unrelated pairs out with a single bit count.
+        """
+        cells = np.repeat(np.arange(len(self.sizes)) * _LETTER_CLASSES, self.sizes)
+        cells += self._letters[:-_WORD_BITS] % _LETTER_CLASSES
+        counts = np.bincount(cells, minlength=len(self.sizes) * _LETTER_CLASSES).reshape(-1, _LETTER_CLASSES)
+        return np.packbits(np.hstack((counts > 0, counts > 1))).view(np.uint64)
+
+    def common(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """:func:`common_letters` of each pair. Those that fit a machine word take their steps side by side."""
+        common, longer = np.zeros(len(lefts), np.int32), np.maximum(self.sizes[lefts], self.sizes[rights])
+        for pair in np.flatnonzero(longer > _WORD_BITS):
+            common[pair] = common_letters(self.texts[lefts[pair]], self.texts[rights[pair]])
+        for narrower, bits in ((0, _WORD_BITS // 2), (_WORD_BITS // 2, _WORD_BITS)):
+            fitting = np.flatnonzero((narrower < longer) & (longer <= bits))
+            for low in range(0, len(fitting), _PAIRS_AT_ONCE):
+                pairs = fitting[low : low + _PAIRS_AT_ONCE]
+                common[pairs] = self._common_in_words(lefts[pairs], rights[pairs], bits)
+        return common
+
+    def _common_in_words(self, lefts: np.ndarray, rights: np.ndarray, bits: int) -> np.ndarray:
+        """The letters after a left text only reach higher bits, which are shifted out in the end."""
+        word, steps = np.dtype(f"<u{bits // 8}"), self.sizes[rights].max()
+        equal = self._windows[self._starts[rights], :steps].T[:, :, None] == self._windows[self._starts[lefts], :bits]
+        places = np.packbits(equal, bitorder="little").view(word).reshape(steps, len(lefts))
+        unmatched = ~np.zeros(len(lefts), word)
+        for letter_places in places * (np.arange(steps)[:, None] < self.sizes[rights]):
+            hits = unmatched & letter_places
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        return np.bitwise_count(~unmatched << (bits - self.sizes[lefts]).astype(word))
 
 
 def common_length(left: Column | str, right: Column | str) -> Column:
-    """:func:`common_letters` of two text columns; null if either is."""
+    """:func:`common_letters` of two text columns; null if either is.
+
+    Equal texts never leave the JVM, and a pair that a batch holds several times is measured once.
+    """
 
     def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_numpy(zero_copy_only=False), rights.to_numpy(zero_copy_only=False))
-        return pa.array([None if None in pair else common_letters(*pair) for pair in pairs], pa.int32())
+        texts = pa.concat_arrays([lefts, rights]).fill_null("").dictionary_encode()
+        numbers = texts.indices.to_numpy().astype(np.int64).reshape(2, -1)
+        pairs, places = np.unique(numbers.max(axis=0) << 32 | numbers.min(axis=0), return_inverse=True)
+        spellings = Spellings(texts.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(spellings.common(*np.divmod(pairs, 1 << 32))[places])
 
-    return F.arrow_udf(measure, "int")(left, right)
+    left, right = as_column(left), as_column(right)
+    measured = F.arrow_udf(measure, "int")(F.when(left != right, left), F.when(left != right, right))
+    return F.when(left == right, F.length(left)).when(left != right, measured)
 
 
 def letter_bits(text: Column | str) -> Column:
-    """:func:`sketch_letters` of a text column; 0 for null."""
+    """The :attr:`Spellings.sketches` of a text column; 0 for null."""
 
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.array([sketch_letters(each or "") for each in texts.to_numpy(zero_copy_only=False)], pa.int64())
+        return pa.array(Spellings(texts.fill_null("").to_numpy(zero_copy_only=False)).sketches.view(np.int64))
 
     return F.arrow_udf(sketch, "bigint")(text)
 

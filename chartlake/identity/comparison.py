@@ -15,7 +15,7 @@ from chartlake.functions.similarity import common_length
 from chartlake.identity.keys import key_of
 from chartlake.identity.scoring import FULL_POINTS, points, units
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
-from chartlake.operators.joins import tiled_join
+from chartlake.operators.joins import tiled_pairs
 from chartlake.session import materialize
 
 # Each agreement flag, and the value it compares; a missing value agrees with nothing.
@@ -55,9 +55,8 @@ def under_first_rule(flagged: DataFrame) -> DataFrame:
 
 def plausible_pairs(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each plausible pair once, as the earlier record ``a``, the later one ``b`` and their agreement flags."""
-    blocked = in_blocks(materialize(comparable(keyed, carried)))
-    mates = tiled_join(blocked, blocked.withColumnRenamed("a", "b"), BLOCK_KEY)
-    return under_first_rule(with_agreement(mates.where("a.order_key < b.order_key"))).drop(*BLOCK_KEY)
+    mates = tiled_pairs(in_blocks(materialize(comparable(keyed, carried))), BLOCK_KEY, "order_key")
+    return under_first_rule(with_agreement(mates)).drop(*BLOCK_KEY)
 
 
 def with_name_overlap(pairs: DataFrame) -> DataFrame:

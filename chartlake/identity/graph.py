@@ -6,23 +6,23 @@ Each record holds a few *tokens*:
   identifier or, where one of the two is missing, the same matching key;
 * one token per sufficient agreement, made of the agreed values (its *block*) and the lower-cased name.
 
-Tokens of one block are *linked* when their names are similar enough. Two records match if and only if they
-hold the same token or two linked tokens, so names are compared once however many records carry them.
+Tokens of one block are *similar* when their names are similar enough. Two records match if and only if they
+hold the same token or two similar ones, so names are compared once however many records carry them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.identity.keys import key_of, with_keys
-from chartlake.identity.scoring import FULL_POINTS, points, sufficient_agreements, threshold_points
+from chartlake.identity.scoring import FULL_POINTS, points, sufficient_agreements
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
 from chartlake.operators.components import with_component
-from chartlake.operators.groups import GroupSizes, group_sizes
+from chartlake.operators.groups import GroupSizes, group_sizes, stack
 from chartlake.operators.joins import TILE_ROWS, lookup, shuffled, tiled_join
 from chartlake.operators.similarity_join import (
     BLOCK_TEXTS,
@@ -30,7 +30,7 @@ from chartlake.operators.similarity_join import (
     similar_texts_in_small_blocks,
     tolerates_edits,
 )
-from chartlake.operators.token_graph import ISLAND_ITEMS, TokenGraph
+from chartlake.operators.token_graph import ISLAND_ITEMS, TokenGraph, with_token_parts
 from chartlake.session import materialize
 
 # A token starts with its kind: this mark, or the number of its agreement. Tabs separate its parts,
@@ -72,17 +72,18 @@ def is_exact(token: Column) -> Column:
     return token.startswith(_EXACT)
 
 
-def shared_token_points(token: Column, settings: MatchSettings) -> Column:
-    """The score that two records get for holding the same token."""
-    return F.coalesce(_of_agreement(token, settings, "equal_name_points", "int"), F.lit(FULL_POINTS))
+def token_points(token: Column, common: Column, letters: Column, settings: MatchSettings) -> Column:
+    """The score of two records that meet in a token: with names of these measures or, if null, the same name."""
+    similar = points(common, letters, _of_agreement(token, settings, "bonus", "int"), settings)
+    return F.coalesce(similar, _of_agreement(token, settings, "equal_name_points", "int"), F.lit(FULL_POINTS))
+
+
+def _minimums(settings: MatchSettings) -> dict[str, float]:
+    return {str(kind): agreement.minimum for kind, agreement in enumerate(sufficient_agreements(settings))}
 
 
 def _token_parts(records: DataFrame, settings: MatchSettings, *kept: str) -> DataFrame:
-    """A row per record and token, with the token's ``block``, its name as ``text``, and ``minimum``."""
-    tokens = records.selectExpr(*kept, "explode(tokens) AS token")
-    minimum = _of_agreement(F.col("token"), settings, "minimum", "double")
-    named = tokens.withColumns({"text": F.substring_index("token", "\t", -1), "minimum": minimum})
-    return named.withColumn("block", F.expr("left(token, length(token) - length(text))"))
+    return with_token_parts(records.selectExpr(*kept, "explode(tokens) AS token"), _minimums(settings))
 
 
 def within_reach(known: DataFrame, records: DataFrame, settings: MatchSettings) -> DataFrame:
@@ -98,13 +99,12 @@ def within_reach(known: DataFrame, records: DataFrame, settings: MatchSettings)
 
 @dataclass(frozen=True)
 class MatchGraph:
-    """Stored ``records`` with their tokens, and the ``links`` between tokens with their points as ``weight``.
+    """Stored ``records`` with their tokens.
 
     No block or token is larger than its island, so the sizes of the ``islands`` tell what needs splitting.
     """
 
     records: DataFrame
-    links: DataFrame
     islands: GroupSizes
     settings: MatchSettings
     island_items: int = ISLAND_ITEMS
@@ -119,35 +119,28 @@ class MatchGraph:
     @classmethod
     def of_tokens(cls, records: DataFrame, settings: MatchSettings) -> MatchGraph:
         """The graph of stored records that already have their tokens."""
-        islands = group_sizes(records, ["island"])
-        names = _token_parts(records, settings, "island").where("minimum IS NOT NULL").drop("token")
-        all_small = islands.largest <= BLOCK_TEXTS
-        pairs = similar_texts_in_small_blocks(names, islands.rows) if all_small else similar_texts(names)
-        bonus = _of_agreement(F.col("block"), settings, "bonus", "int")
-        weight = points(F.col("common"), F.length("text") + F.length("other"), bonus, settings)
-        links = (
-            pairs.withColumn("weight", weight)
-            .where(F.col("weight") >= threshold_points(settings))
-            .selectExpr("island", "weight", "block || text AS a", "block || other AS b")
-            .selectExpr("island", "weight", "stack(2, a, b, b, a) AS (token, other)")
-        )
-        return cls(records, links, islands, settings)
-
-    def with_stored_links(self) -> MatchGraph:
-        """The same graph with its names compared once and for all, for a caller that uses it several times."""
-        return replace(self, links=materialize(self.links))
+        return cls(records, group_sizes(records, ["island"]), settings)
 
     def token_graph(self, *columns: str) -> TokenGraph:
         """The graph for the generic operators, its items holding the given ``columns`` of the records."""
         items = self.records.select("order_key", "island", "tokens", *columns)
-        return TokenGraph(items, self.links, self.islands, self.island_items)
+        return TokenGraph(items, _minimums(self.settings), self.islands, self.island_items)
+
+    def _links(self) -> DataFrame:
+        """All similar tokens, in both directions, which only a caller who wants every pair has any use for."""
+        names = _token_parts(self.records, self.settings).where("minimum IS NOT NULL").drop("token")
+        all_small = self.islands.largest <= BLOCK_TEXTS
+        pairs = similar_texts_in_small_blocks(names, self.islands.rows) if all_small else similar_texts(names)
+        return pairs.selectExpr(
+            "common", "length(text || other) AS letters", "block || text AS a", "block || other AS b"
+        ).selectExpr("common", "letters", "stack(2, a, b, b, a) AS (token, other)")
 
     def pairs(self) -> DataFrame:
         """Every matching pair once, the earlier record first, with its method and score."""
         holders = self.records.selectExpr("order_key AS earlier", "explode(tokens) AS token")
-        same = holders.withColumn("weight", shared_token_points(F.col("token"), self.settings))
-        linked = lookup(holders, shuffled(self.links), ["token"], "inner")
-        left = same.unionByName(linked.selectExpr("earlier", "other AS token", "weight"))
+        linked = lookup(holders, shuffled(self._links()), ["token"], "inner").withColumn("token", F.col("other"))
+        weight = token_points(*map(F.col, ("token", "common", "letters")), self.settings)
+        left = stack([holders, linked]).select("earlier", "token", weight.alias("weight"))
         right = holders.withColumnRenamed("earlier", "later")
         if self.islands.largest <= TILE_ROWS:
             found = left.join(shuffled(right), "token")

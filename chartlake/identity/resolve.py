@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.identifiers import master_id
-from chartlake.identity.graph import MatchGraph, is_exact, shared_token_points, with_tokens, within_reach
+from chartlake.identity.graph import MatchGraph, is_exact, token_points, with_tokens, within_reach
 from chartlake.identity.keys import key_of, with_exact_cluster
 from chartlake.identity.scoring import FULL_POINTS
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
@@ -66,6 +66,10 @@ class Resolution:
         """The ``master_patient_id`` of every master."""
         return self.founders.select(master_id("master_number").alias("master_patient_id"))
 
+    def numbered_records(self) -> DataFrame:
+        """All records; those that founded a master have its ``master_number``."""
+        return lookup(self.records, shuffled(self.founders.drop("founder_key")), ["order_key"])
+
     def founding_records(self) -> DataFrame:
         """The record behind each master, with its ``master_number`` and ``master_patient_id``."""
         numbered = lookup(self.records, shuffled(self.founders.drop("founder_key")), ["order_key"], "inner")
@@ -81,7 +85,7 @@ def _choices(graph: MatchGraph) -> DataFrame:
     def preference(rival: Column) -> Column:
         return F.struct(
             (~is_exact(rival.token)).alias("inexact"),
-            (-F.coalesce(rival.weight, shared_token_points(rival.token, graph.settings))).alias("negated_points"),
+            (-token_points(rival.token, rival.common, rival.letters, graph.settings)).alias("negated_points"),
             (rival.chosen.name_prefix != F.col("name_prefix")).alias("other_prefix"),
             rival.chosen.order_key.alias("founder"),
         )

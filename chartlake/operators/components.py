@@ -8,14 +8,16 @@ component's size, also for long chains.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.operators.token_graph import TokenGraph, holdings
+from chartlake.operators.token_graph import BatchTokens, Tiles, TokenGraph, first_holders, holdings
 from chartlake.session import materialize
 
 
@@ -28,39 +30,41 @@ def with_component(graph: TokenGraph) -> DataFrame:
     return graph.in_batches(_roots_in_batch, result.schema)
 
 
-def _roots_in_batch(items: pa.Table, links: pa.Table) -> pa.Table:
+def _roots_in_batch(items: pa.Table, tokens: BatchTokens) -> pa.Table:
     """Union-find over the tokens; the first item to reach a set of tokens names its component."""
-    parents: dict[str, str] = {}
+    parents = list(range(len(tokens.names)))
 
-    def leader(token: str) -> str:
-        while (parent := parents.get(token, token)) != token:
-            parents[token] = parents.get(parent, parent)
-            token = parent
+    def leader(token: int) -> int:
+        while (parent := parents[token]) != token:
+            parents[token], token = parents[parent], parent
         return token
 
-    items = items.sort_by("order_key")
-    held = items["tokens"].to_numpy()
-    for first, *others in chain(held, zip(links["token"].to_numpy(), links["other"].to_numpy())):
+    links = (zip(found.tolist(), others.tolist()) for found, others, _ in tokens.blocks.spanning_pairs())
+    for first, *others in chain(tokens.held, *links):
         for other in others:
             parents[leader(other)] = leader(first)
 
-    earliest: dict[str, int] = {}
-    roots = pa.array([earliest.setdefault(leader(tokens[0]), place) for place, tokens in enumerate(held)], pa.int32())
-    return items.drop_columns(["tokens", "batch"]).append_column("root", items["order_key"].take(roots))
+    earliest: dict[int, int] = {}
+    roots = [earliest.setdefault(leader(held[0]), place) for place, held in enumerate(tokens.held)]
+    return items.append_column("root", items["order_key"].take(roots))
 
 
 def _by_contraction(graph: TokenGraph) -> DataFrame:
-    """A token's holders are tied to the first of them, and a link ties two first holders: edges stay linear."""
-    holders = holdings(graph.items)
-    first = holders.groupBy("token").agg(F.min("order_key").alias("first"))
-    sharing = lookup(holders, first, ["token"], "inner").select("order_key", "first")
-    linked = lookup(graph.links.where("token < other"), first, ["token"], "inner")
-    linked = lookup(linked, first.toDF("other", "order_key"), ["other"], "inner").select("order_key", "first")
-    roots = component_roots(sharing.union(linked)).toDF("order_key", "root")
+    """A token's holders are tied to the first of them, and each tile adds a spanning forest over first holders."""
+    firsts = first_holders(graph.items)
+    sharing = lookup(holdings(graph.items), firsts, ["token"], "inner").select("order_key", "first")
+    similar = graph.in_tiles(firsts, firsts, _spanning_edges, sharing.schema.toDDL())
+    roots = component_roots(sharing.union(similar)).toDF("order_key", "root")
     rooted = graph.items.drop("island", "tokens").join(roots, "order_key", "left")
     return rooted.withColumn("root", F.coalesce("root", "order_key"))
 
 
+def _spanning_edges(tiles: Tiles) -> Iterator[pa.RecordBatch]:
+    if pairs := list(tiles.blocks.spanning_pairs()):
+        found, others, _ = map(np.concatenate, zip(*pairs))
+        yield pa.record_batch({"order_key": tiles.first.take(found), "first": tiles.first.take(others)})
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root``, the lowest node, of its component. Roots themselves get no row.
 

@@ -8,26 +8,31 @@ the lexicographically first maximal independent set, which does not need one loo
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from chartlake.operators.groups import stack
 from chartlake.operators.joins import lookup
-from chartlake.operators.token_graph import TokenGraph, holdings
+from chartlake.operators.ordering import head_per_key
+from chartlake.operators.token_graph import BatchTokens, Tiles, TokenGraph, first_holders, holdings
 from chartlake.session import materialize
 
 
 def first_come_first_chosen(graph: TokenGraph) -> DataFrame:
     """Each item with its ``rivals``: its earlier neighbours that were chosen. Without any, it is chosen itself.
 
-    A rival is a struct of the ``chosen`` item, the own ``token`` that leads to it, and the ``weight`` of
-    the link, null if both hold that token.
+    A rival is a struct of the ``chosen`` item and the own ``token`` that leads to it. Unless both hold that very
+    token, it also tells how many ``letters`` their two texts have together, and how many in ``common``.
 
-    Small islands are settled in one sweep each. Crowded ones are first thinned out by distributed passes.
+    Small islands are settled in one sweep each, and crowded ones in distributed passes.
     """
     item = F.struct(*graph.items.drop("island", "tokens").columns)
     graph = replace(graph, items=graph.items.select("order_key", "island", "tokens", item.alias("item")))
@@ -39,64 +44,105 @@ def first_come_first_chosen(graph: TokenGraph) -> DataFrame:
 
 def _sweep(graph: TokenGraph) -> DataFrame:
     item = graph.items.schema["item"].dataType
-    rival = StructType().add("chosen", item).add("token", "string").add("weight", "integer")
+    rival = StructType().add("chosen", item).add("token", "string").add("common", "integer").add("letters", "integer")
     return graph.in_batches(_sweep_batch, StructType().add("item", item).add("rivals", ArrayType(rival)))
 
 
-def _sweep_batch(items: pa.Table, links: pa.Table) -> pa.Table:
-    """Walk through the items in order, remembering which chosen item holds each token."""
-    linked = defaultdict(list)
-    for token, other, weight in zip(links["token"].to_numpy(), links["other"].to_numpy(), links["weight"].to_pylist()):
-        linked[token].append((other, weight))
-
-    items = items.sort_by("order_key")
-    holder, found, ends = {}, [], [0]
-    for place, tokens in enumerate(items["tokens"].to_numpy()):
-        for token in tokens:
-            for other, weight in [(token, None), *linked.get(token, ())]:
-                if other in holder:
-                    found.append((holder[other], token, weight))
-        if len(found) == ends[-1]:
-            holder.update(dict.fromkeys(tokens, place))
-        ends.append(len(found))
-
-    fields = {"chosen": pa.int32(), "token": items["tokens"].type.value_type, "weight": pa.int32()}
-    places, tokens, weights = pa.array(found, pa.struct(fields)).flatten()
-    rivals = pa.StructArray.from_arrays([items["item"].combine_chunks().take(places), tokens, weights], list(fields))
-    return pa.table({"item": items["item"], "rivals": pa.ListArray.from_arrays(ends, rivals)})
+def _sweep_batch(items: pa.Table, tokens: BatchTokens) -> pa.Table:
+    """Walk through the items in order. Only a chosen one looks for similar tokens in a large block."""
+    blocks, similar, reached = tokens.blocks, defaultdict(list), defaultdict(list)
+    for found in blocks.pairs(blocks.in_small_block):
+        for token, other, common in zip(*(part.tolist() for part in found)):
+            similar[token].append((other, common))
+            similar[other].append((token, common))
+    sizes, in_large_block = blocks.spellings.sizes.tolist(), set(np.flatnonzero(~blocks.in_small_block).tolist())
+
+    def choose(place: int, token: int) -> None:
+        reached[token].append((place, token, None, None))
+        others = similar.get(token, ())
+        if token in in_large_block:
+            block = np.arange(blocks.block_starts[token], blocks.block_ends[token])[None]
+            others = zip(*(part.tolist() for part in blocks.compare(np.array([token]), block, block != token)[1:]))
+        for other, common in others:
+            reached[other].append((place, other, common, sizes[token] + sizes[other]))
+
+    rivals, ends = [], [0]
+    for place, held in enumerate(tokens.held):
+        for token in held:
+            rivals += reached.get(token, ())
+        if len(rivals) == ends[-1]:
+            for token in held:
+                choose(place, token)
+        ends.append(len(rivals))
+
+    fields = ["chosen", "token", "common", "letters"]
+    places, numbers, *measures = pa.array(rivals, pa.struct(dict.fromkeys(fields, pa.int32()))).flatten()
+    named = [items["item"].combine_chunks().take(places), tokens.names.take(numbers), *measures]
+    listed = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(named, fields))
+    return pa.table({"item": items["item"], "rivals": listed})
 
 
 def _choose_in_passes(graph: TokenGraph) -> DataFrame:
-    """Each pass chooses the items that have no undecided earlier neighbour, and drops those they beat."""
-    chosen = []
+    """Each pass chooses items that are sure to be chosen, and drops their neighbours. Two kinds take turns.
+
+    Sweeping the head of each island settles a chain ``island_items`` at a time, and its few chosen items clear a
+    dense block of any size. Choosing all that have no earlier neighbour settles sparse parts everywhere at once.
+    """
+    chosen = [materialize(_chosen_in_heads(graph))]
     while graph.is_crowded:
-        items, links = graph.items, graph.links
-        waiting = lookup(holdings(items), _reach(items, links), ["token"], "inner").where("earliest < order_key")
-        chosen.append(materialize(items.join(waiting, "order_key", "left_anti")))
-        decided = lookup(holdings(items), _reach(chosen[-1], links), ["token"], "left_semi")
-        undecided = materialize(items.join(decided, "order_key", "left_anti"))
-        graph = TokenGraph.of(undecided, materialize(_links_among(undecided, links)), graph.island_items)
-    last = _sweep(graph).where("size(rivals) = 0").select("item.order_key")
-    return stack([*chosen, graph.items.join(last, "order_key", "left_semi")])
+        decided = lookup(holdings(graph.items), _reach(graph, chosen[-1], any_one=True), ["token"], "left_semi")
+        undecided = materialize(graph.items.join(decided, "order_key", "left_anti"))
+        graph = TokenGraph.of(undecided, graph.minimums, graph.island_items)
+        choose = _without_earlier_neighbour if graph.is_crowded and len(chosen) % 2 else _chosen_in_heads
+        chosen.append(materialize(choose(graph)))
+    return stack(chosen)
+
+
+def _chosen_in_heads(graph: TokenGraph) -> DataFrame:
+    heads = graph
+    if graph.is_crowded:
+        heads = graph.uncrowded(head_per_key(graph.items, "island", "order_key", graph.island_items))
+    return graph.items.join(_sweep(heads).where("size(rivals) = 0").select("item.order_key"), "order_key", "left_semi")
+
+
+def _without_earlier_neighbour(graph: TokenGraph) -> DataFrame:
+    firsts = first_holders(graph.items)
+    preceded = _similar_holders(graph, firsts, firsts, any_one=True, earlier=True)
+    leading = firsts.join(preceded, "token", "left_anti").withColumnRenamed("first", "order_key")
+    waiting = holdings(graph.items).join(leading, ["order_key", "token"], "left_anti")
+    return graph.items.join(waiting, "order_key", "left_anti")
+
+
+def _reach(graph: TokenGraph, chosen: DataFrame, any_one: bool = False) -> DataFrame:
+    """Each ``token`` of the graph that equals or is similar to one of a chosen item, which is its ``first``."""
+    held = first_holders(chosen)
+    return stack([held, _similar_holders(graph, first_holders(graph.items), held, any_one)])
 
 
-def _links_among(items: DataFrame, links: DataFrame) -> DataFrame:
-    held = holdings(items).select("token").distinct()
-    return lookup(lookup(links, held, ["token"], "left_semi"), held.toDF("other"), ["other"], "left_semi")
+def _similar_holders(
+    graph: TokenGraph, probing: DataFrame, held: DataFrame, any_one: bool, earlier: bool = False
+) -> DataFrame:
+    schema = f"{held.schema.toDDL()}, common int, letters int"
+    return graph.in_tiles(probing, held, partial(_search_tiles, any_one, earlier), schema)
 
 
-def _reach(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Every token that ``items`` hold or are linked to, with the ``earliest`` item that does so."""
-    held = holdings(items).groupBy("token").agg(F.min("order_key").alias("earliest"))
-    linked = lookup(links, held, ["token"], "inner").selectExpr("other AS token", "earliest")
-    return held.unionByName(linked).groupBy("token").agg(F.min("earliest").alias("earliest"))
+def _search_tiles(any_one: bool, earlier: bool, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+    """Probing tokens with the first holders of similar held ones: ``any_one`` or all, ``earlier`` ones or any."""
+    blocks, probes, held = tiles.blocks, np.flatnonzero(~tiles.is_held), np.flatnonzero(tiles.is_held)
+    places = tiles.tile << 32 | (pc.rank(tiles.first, tiebreaker="dense").to_numpy().astype(int) if earlier else 0)
+    tile_starts = np.searchsorted(places[held], tiles.tile[probes] << 32)
+    counts = np.searchsorted(places[held], places[probes], "left" if earlier else "right") - tile_starts
+    lows = blocks.block_starts[probes]
+    for found, others, common in blocks.search(probes, lows, lows + counts, any_one):
+        letters = (blocks.spellings.sizes[found] + blocks.spellings.sizes[others]).astype(np.int32)
+        columns = {"token": tiles.tokens.take(found), "first": tiles.first.take(others)}
+        yield pa.record_batch(columns | {"common": common, "letters": letters}).filter(2 * common < letters)
 
 
 def _with_rivals(graph: TokenGraph, chosen: DataFrame) -> DataFrame:
-    """At most one chosen item holds a token, so the items of a hot token meet few rows."""
-    held = materialize(chosen.selectExpr("item AS chosen", "explode(tokens) AS token"))
-    linked = lookup(graph.links, held, ["token"], "inner").selectExpr("chosen", "other AS token", "weight")
+    """No two chosen items are neighbours, so even a token in a dense block is reached by few."""
+    owners = chosen.selectExpr("order_key AS first", "item AS chosen")
+    reached = lookup(_reach(graph, chosen), owners, ["first"], "inner")
     holders = graph.items.select("item", F.explode("tokens").alias("token"))
-    rival = "if(chosen.order_key < item.order_key, struct(chosen, token, int(weight) AS weight), NULL)"
-    met = lookup(holders, stack([held, linked]), ["token"])
-    return met.groupBy("item").agg(F.expr(f"collect_list({rival}) AS rivals"))
+    rival = "if(first < item.order_key, struct(chosen, token, common, letters), NULL)"
+    return lookup(holders, reached, ["token"]).groupBy("item").agg(F.expr(f"collect_list({rival}) AS rivals"))

@@ -59,17 +59,16 @@ def salted_lookup(
 
     The rows of a hot key are dealt out by the column ``spread_by``, and that key's rows of ``table`` are
     copied to every share. Hot keys are found with a fixed-size sketch of ``rows``, or of ``counted_in``
-    where that is a cheaper frame with about the same keys.
+    where that is a cheaper frame with about the same keys. Rows with a null key are always dealt out.
     """
     key, shares = F.xxhash64(*map(quoted, on)), max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     sketch = F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN))
     total, frequent = (rows if counted_in is None else counted_in).select(F.count("*"), sketch).first()
     hot = [hashed for hashed, count in frequent if count * HOT_ONE_IN > total]
-    if not hot:
-        return lookup(rows, table, on, how)
 
     salts = F.when(key.isin(hot), shares).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    has_no_key = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in on))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.when(has_no_key, shares).otherwise(salts)))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
@@ -104,6 +103,26 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     return tiles.join(others, [*on, "_lefts", "_rights"]).drop("_lefts", "_rights")
 
 
+def tiled_pairs(rows: DataFrame, on: Sequence[str], order: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each pair of rows of one key once: the struct ``a`` of the one that is lower in its field ``order``, and ``b``.
+
+    A frequent key is spread as in :func:`tiled_join`, but only over the tiles on and above the diagonal.
+    """
+    keys = list(map(quoted, on))
+    grids = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_strips")).where("_strips > 1")
+    if grids.isEmpty():
+        return rows.join(shuffled(rows.withColumnRenamed("a", "b")), list(on)).where(f"a.{order} < b.{order}")
+
+    tile, strip = [*on, "_row", "_column"], f"pmod(xxhash64(a.{order}), coalesce(_strips, 1))"
+    dealt = lookup(rows, materialize(grids), on).withColumn("_strip", F.expr(strip))
+    lefts = dealt.selectExpr(*keys, "a", "_strip AS _row", "explode(sequence(_strip, nvl(_strips, 1) - 1)) AS _column")
+    rights = dealt.selectExpr(*keys, "a AS b", "explode(sequence(0L, _strip)) AS _row", "_strip AS _column")
+    met = spread(lefts, *tile).join(shuffled(spread(rights, *tile)), tile)
+    ascending = f"a.{order} < b.{order}"
+    pairs = met.where(f"_row < _column OR {ascending}")
+    return pairs.selectExpr(*keys, f"if({ascending}, a, b) AS a", f"if({ascending}, b, a) AS b")
+
+
 def merge_tables(left: DataFrame, right: DataFrame, on: Sequence[str], keep_right: bool = False) -> DataFrame:
     """Left outer join, or full outer join with ``keep_right``, of two tables that both repeat keys.
 

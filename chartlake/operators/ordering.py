@@ -40,6 +40,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return sliced.withColumn(name, F.expr(f"_place + array({offset_list})[_slice]")).drop("_slice", "_place")
 
 
+def head_per_key(rows: DataFrame, key: str, order: str, size: int) -> DataFrame:
+    """The ``size`` rows of each key that are lowest in ``order``, for a size too large for Spark to trim early."""
+    numbered = number_rows(rows, [key, order], "_number")
+    starts = numbered.groupBy(key).agg(F.min("_number").alias("_start"))
+    return lookup(numbered, starts, [key], "inner").where(f"_number - _start < {size}").select(*rows.columns)
+
+
 def page_of(rows: DataFrame, order: Sequence[Column | str], size: int, page: int = 1) -> DataFrame:
     """One page of the sorted rows, with their place in the whole list as ``list_rank``.
 

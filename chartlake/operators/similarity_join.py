@@ -11,36 +11,34 @@ That spreads a hot block over many join keys and misses no pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, combinations
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.similarity import common_length, common_letters, letter_bits, sketch_letters
+from chartlake.functions.similarity import common_length, letter_bits
 from chartlake.operators.groups import crowded_keys
 from chartlake.operators.joins import lookup, shuffled
+from chartlake.operators.text_blocks import TOLERANCE, TextBlocks
 from chartlake.session import materialize, spread
 
 BLOCK_TEXTS = 1000
 CELL_TEXTS = 256
 
-_OUTPUT_BATCH_ROWS = 10_000
 _CELL = ("block", "size", "segments")
 
-# Keeps floating-point error from ever tightening a bound.
-_TOLERANCE = 1e-6
-
-_NEEDED = f"int(ceil(minimum * (size + other_size) / 2 - {_TOLERANCE}))"
-_SEGMENTS = f"int(2 * (1 - minimum) * length(text) + {_TOLERANCE}) + 1"
+_NEEDED = f"int(ceil(minimum * (size + other_size) / 2 - {TOLERANCE}))"
+_SEGMENTS = f"int(2 * (1 - minimum) * length(text) + {TOLERANCE}) + 1"
 _SEGMENT_START = "int(segment * size div segments)"
 _SEGMENT_SIZE = f"int((segment + 1) * size div segments) - {_SEGMENT_START}"
 
 
 def tolerates_edits(text: str, minimum: str) -> Column:
     """Whether any other text can reach the ``minimum`` similarity; if not, only an equal one matches."""
-    return F.expr(f"(1 - {minimum}) * (2 * length({text}) + 1) + {_TOLERANCE} >= 1")
+    return F.expr(f"(1 - {minimum}) * (2 * length({text}) + 1) + {TOLERANCE} >= 1")
 
 
 def similar_texts(texts: DataFrame, block_texts: int = BLOCK_TEXTS, cell_texts: int = CELL_TEXTS) -> DataFrame:
@@ -75,26 +73,14 @@ def similar_texts_in_small_blocks(texts: DataFrame, size: int | None = None) ->
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        blocks = enumerate(zip(batch["texts"].to_numpy(zero_copy_only=False), batch["minimum"].to_pylist()))
-        found = ((row, *pair) for row, (texts, minimum) in blocks for pair in _similar_pairs(texts, minimum))
-        text_type = batch["texts"].type.value_type
-        layout = pa.struct({"row": pa.int32(), "text": text_type, "other": text_type, "common": pa.int32()})
-        for chunk in batched(found, _OUTPUT_BATCH_ROWS):
-            rows, *measured = pa.array(chunk, layout).flatten()
-            shared = batch.drop_columns("texts").take(rows)
+        texts, rows = batch["texts"].flatten(), pc.list_parent_indices(batch["texts"]).to_numpy()
+        blocks = TextBlocks(texts.to_numpy(zero_copy_only=False), np.bincount(rows), batch["minimum"].to_numpy())
+        for found, others, common in blocks.pairs(among=np.ones(len(texts), bool)):
+            shared = batch.drop_columns("texts").take(rows[found])
+            measured = [texts.take(found), texts.take(others), common]
             yield pa.record_batch([*shared.columns, *measured], [*shared.column_names, "text", "other", "common"])
 
 
-def _similar_pairs(texts: Iterable[str], minimum: float) -> Iterator[tuple[str, str, int]]:
-    sketched = [(text, len(text), sketch_letters(text)) for text in sorted(texts)]
-    for (text, size, bits), (other, other_size, other_bits) in combinations(sketched, 2):
-        needed = minimum * (size + other_size) / 2 - _TOLERANCE
-        if size - (bits & ~other_bits).bit_count() < needed or other_size - (other_bits & ~bits).bit_count() < needed:
-            continue
-        if (common := common_letters(text, other)) >= needed:
-            yield text, other, common
-
-
 def _in_crowded_blocks(texts: DataFrame, cell_texts: int) -> DataFrame:
     """Each text probes the cells of its own and of slightly greater length.
 

@@ -1,78 +1,155 @@
 """A graph whose edges are never listed pair by pair.
 
-Each item holds a few *tokens*, and two items are neighbours when they hold the same token or two *linked*
-tokens. A million copies are thus a million rows, not half a trillion edges. Items also name an *island*,
-a set of items that no edge leaves, so that small islands can be worked on independently.
+Each item holds a few *tokens*, and two items are neighbours when they hold the same token or two *similar* ones.
+A million copies, or a million names that are all alike, are thus a million rows and not half a trillion edges.
+Items also name an *island*, a set of items that no edge leaves, so that small islands can be worked on independently.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.operators.groups import GroupSizes, crowded_keys, group_sizes
-from chartlake.operators.joins import lookup
-from chartlake.session import concurrently, materialize, spread, together
+from chartlake.operators.joins import lookup, shuffled
+from chartlake.operators.similarity_join import tolerates_edits
+from chartlake.operators.text_blocks import TOLERANCE, TextBlocks
+from chartlake.session import materialize, spread
 
-ISLAND_ITEMS = 20_000
-BATCH_ITEMS = 1_000
+ISLAND_ITEMS = 5_000
+BATCH_ITEMS = 2_000
+
+_TILE = ("block", "row", "column")
 
 
 @dataclass(frozen=True)
 class TokenGraph:
     """``items`` has a unique ``order_key``, an ``island``, the non-empty array ``tokens`` and any other columns.
 
-    ``links`` has ``island``, ``token``, ``other`` and an integer ``weight``, and lists each link in both
-    directions. An island of more than ``island_items`` items is *crowded*, and never given to one task.
+    A token's *text* follows its last tab, and the rest is its *block*. Two tokens of one block are similar if
+    their texts reach the similarity that ``minimums`` gives for the block's first character; without an entry,
+    they never are. An island of more than ``island_items`` items is *crowded*, and never given to one task.
     """
 
     items: DataFrame
-    links: DataFrame
+    minimums: Mapping[str, float]
     islands: GroupSizes
     island_items: int = ISLAND_ITEMS
 
     @classmethod
-    def of(cls, items: DataFrame, links: DataFrame, island_items: int = ISLAND_ITEMS) -> TokenGraph:
+    def of(cls, items: DataFrame, minimums: Mapping[str, float], island_items: int = ISLAND_ITEMS) -> TokenGraph:
         """The graph with its islands measured."""
-        return cls(items, links, group_sizes(items, ["island"]), island_items)
+        return cls(items, minimums, group_sizes(items, ["island"]), island_items)
 
     @property
     def is_crowded(self) -> bool:
         return self.islands.largest > self.island_items
 
+    def uncrowded(self, items: DataFrame) -> TokenGraph:
+        """The graph of some of the items, which the caller knows to leave no island crowded."""
+        return replace(self, items=items, islands=self.islands._replace(largest=self.island_items))
+
     def split(self) -> tuple[TokenGraph, TokenGraph]:
         """The small islands and the crowded islands of a crowded graph, the latter stored."""
-        spark = self.items.sparkSession
-        crowded, links = together(
-            spark, lambda: crowded_keys(self.items, ["island"], self.island_items), lambda: materialize(self.links)
-        )
-        small_items, small_links = (lookup(rows, crowded, ["island"], "left_anti") for rows in (self.items, links))
-        large_items, large_links = concurrently(
-            spark, materialize, (lookup(rows, crowded, ["island"], "left_semi") for rows in (self.items, links))
-        )
-        bounded = self.islands._replace(largest=self.island_items)
-        return (
-            replace(self, items=small_items, links=small_links, islands=bounded),
-            replace(self, items=large_items, links=large_links),
-        )
-
-    def in_batches(self, settle: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
-        """Apply ``settle`` to the items and links of a few whole islands at a time."""
+        crowded = crowded_keys(self.items, ["island"], self.island_items)
+        small, large = (lookup(self.items, crowded, ["island"], how) for how in ("left_anti", "left_semi"))
+        return self.uncrowded(small), replace(self, items=materialize(large))
+
+    def in_batches(self, settle: Callable[[pa.Table, BatchTokens], pa.Table], schema: StructType) -> DataFrame:
+        """Apply ``settle`` to the ordered items of a few whole islands at a time, and to their tokens."""
         if self.is_crowded:
             raise ValueError("crowded islands must be split off first")
+        minimums = dict(self.minimums)
+
+        def settled(batch: pa.Table) -> pa.Table:
+            items = batch.sort_by("order_key")
+            return settle(items.drop_columns(["tokens", "batch"]), BatchTokens(items["tokens"], minimums))
+
         batch = F.pmod(F.xxhash64("island"), F.lit(self.islands.rows // BATCH_ITEMS + 1))
-        items, links = (
-            spread(rows.withColumn("batch", batch).drop("island"), "batch", size=self.islands.rows).groupBy("batch")
-            for rows in (self.items, self.links)
-        )
-        return items.cogroup(links).applyInArrow(settle, schema)
+        batches = spread(self.items.withColumn("batch", batch).drop("island"), "batch", size=self.islands.rows)
+        return batches.groupBy("batch").applyInArrow(settled, schema)
+
+    def in_tiles(
+        self, probing: DataFrame, held: DataFrame, compare: Callable[[Tiles], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Let each ``probing`` token meet every ``held`` one of its block; both are :func:`first_holders`.
+
+        Each side of a block is dealt into strips of about ``island_items`` texts, and ``compare`` gets every
+        pair of strips once, so no task holds more however large the block is.
+        """
+        sides = [with_token_parts(side, self.minimums) for side in (probing, held)]
+        sides = [side.where(tolerates_edits("text", "minimum")) for side in sides]
+        strips = F.ceil(F.count("*") / self.island_items)
+        rows, columns = (side.groupBy("block").agg(strips.alias(name)) for side, name in zip(sides, _TILE[1:]))
+        grids = materialize(rows.join(columns, "block"))
+
+        def tiled(side: DataFrame, own: str, other: str, name: str) -> DataFrame:
+            dealt = lookup(side, grids, ["block"], "inner").withColumn(own, F.pmod(F.xxhash64("text"), own))
+            texts = F.sort_array(F.collect_list(F.struct("first", "text")))
+            listed = dealt.groupBy(*_TILE, "minimum").agg(texts.alias(name))
+            return spread(listed.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))")), *_TILE)
+
+        lefts, rights = tiled(sides[0], "row", "column", "probing"), tiled(sides[1], "column", "row", "held")
+        tiles = lefts.join(shuffled(rights.drop("minimum")), list(_TILE))
+        return tiles.mapInArrow(lambda batches: (out for batch in batches for out in compare(Tiles(batch))), schema)
+
+
+class Tiles:
+    """A batch of tiles as ``blocks`` of texts: per tile the held ones, then the probing ones, each by first holder."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        sides = [batch["held"], batch["probing"]]
+        tiles = np.concatenate([pc.list_parent_indices(side) for side in sides])
+        order = np.argsort(tiles, kind="stable")
+        self.tile, self.is_held = tiles[order], order < len(sides[0].flatten())
+        self.first, texts = pa.concat_arrays([side.flatten() for side in sides]).take(order).flatten()
+        self.tokens = pc.binary_join_element_wise(batch["block"].take(self.tile), texts, "")
+        self.blocks = TextBlocks(texts.to_numpy(zero_copy_only=False), np.bincount(tiles), batch["minimum"].to_numpy())
+
+
+class BatchTokens:
+    """The tokens of some items, numbered so that those which can be similar come first, as the texts of ``blocks``."""
+
+    def __init__(self, tokens: pa.ChunkedArray, minimums: Mapping[str, float]):
+        lists = tokens.combine_chunks()
+        encoded = lists.flatten().dictionary_encode()
+        blocks, texts = pc.extract_regex(encoded.dictionary, r"(?s)(?P<block>.*\t|)(?P<text>.*)").flatten()
+        kinds = pc.index_in(pc.utf8_slice_codeunits(blocks, 0, 1), pa.array(list(minimums), blocks.type))
+        minimum = np.append(list(minimums.values()), 1)[kinds.fill_null(-1)]
+        block = blocks.dictionary_encode().indices.to_numpy()
+        tolerant = (1 - minimum) * (2 * pc.utf8_length(texts).to_numpy() + 1) + TOLERANCE >= 1
+        tolerant &= np.bincount(block, tolerant)[block] > 1
+
+        order = np.lexsort((block, ~tolerant))
+        compared = order[: tolerant.sum()]
+        _, firsts, sizes = np.unique(block[compared], return_index=True, return_counts=True)
+        numbers = np.argsort(order)[encoded.indices].tolist()
+        self.names = encoded.dictionary.take(order)
+        self.held = [numbers[low:high] for low, high in pairwise(lists.offsets.to_numpy().tolist())]
+        self.blocks = TextBlocks(texts.take(compared).to_numpy(zero_copy_only=False), sizes, minimum[compared[firsts]])
+
+
+def with_token_parts(rows: DataFrame, minimums: Mapping[str, float]) -> DataFrame:
+    """Add the ``text``, ``block`` and ``minimum`` of each row's ``token``."""
+    cases = "".join(f" WHEN '{kind}' THEN {minimum!r}D" for kind, minimum in minimums.items())
+    minimum = F.expr(f"CASE left(token, 1){cases} END" if cases else "double(NULL)")
+    named = rows.withColumns({"text": F.substring_index("token", "\t", -1), "minimum": minimum})
+    return named.withColumn("block", F.expr("left(token, length(token) - length(text))"))
 
 
 def holdings(items: DataFrame) -> DataFrame:
     """A row for each ``token`` that the item with an ``order_key`` holds."""
     return items.select("order_key", F.explode("tokens").alias("token"))
+
+
+def first_holders(items: DataFrame) -> DataFrame:
+    """Each ``token`` of the items with the order key of the ``first`` that holds it, stored."""
+    return materialize(holdings(items).groupBy("token").agg(F.min("order_key").alias("first")))

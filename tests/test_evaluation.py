@@ -70,10 +70,10 @@ def test_patterns_counted_from_group_sizes_equal_those_of_the_pairs(spark, odd_d
     assert {row[:-1]: row.pairs for row in counted.collect()} == expected
 
 
-@pytest.mark.parametrize("block_records", [0, 10])
-def test_calibration_from_group_sizes_equals_its_statement(spark, odd_dir, odd_expected, block_records):
+@pytest.mark.parametrize("tile_rows", [2, 10])
+def test_calibration_from_group_sizes_equals_its_statement(spark, odd_dir, odd_expected, tile_rows):
     keyed, labels = with_keys(read_records(spark, odd_dir)), read_table(spark, odd_dir, "identity_labels")
-    curve = calibration_curve(keyed, labels, block_records=block_records)
+    curve = calibration_curve(keyed, labels, tile_rows=tile_rows)
     assert_same_rows(curve, odd_expected["threshold_calibration"])
 
 

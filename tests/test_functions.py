@@ -64,6 +64,7 @@ def test_common_length_agrees_with_the_textbook_table(spark):
         return "".join(draw.choices("abé𝐀 .\\", k=draw.randrange(longest)))
 
     pairs = [(word(9), word(9)) for _ in range(3000)] + [(word(300), word(300)) for _ in range(8)]
+    pairs += [(word(70), word(70)) for _ in range(300)]
     found = frame(spark, "a string, b string", pairs).select("a", "b", common_length("a", "b"), similarity("a", "b"))
     for left, right, common, ratio in found.collect():
         assert (common, ratio) == (brute_force.common_length(left, right), float(brute_force.similarity(left, right)))

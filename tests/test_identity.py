@@ -93,6 +93,21 @@ def test_a_crowded_birth_date_matches_brute_force(spark, island_items):
     assert found == brute_force.resolve_one_by_one(records, BY_NATIONAL_ID)
 
 
+def test_twenty_thousand_stand_in_names_resolve_without_their_pairs(spark):
+    stand_ins = spark.range(20_000).selectExpr(
+        "'pharmacy_' || (100000 + id) AS patient_key",
+        "'pharmacy' AS source_system",
+        "'unknown walk-in patient ' || (100000 + id) AS full_name",
+        "DATE '1990-01-01' AS birth_date",
+        "'' AS cin",
+        "'Emora' AS birth_city",
+    )
+    graph = MatchGraph.of(stand_ins)
+    methods = resolve_graph(graph).decisions().groupBy("master_patient_id", "match_method").count()
+    assert tuples_of(methods) == [("PAT-0001", "new_master", 1), ("PAT-0001", "probabilistic", 19_999)]
+    assert tuples_of(graph.components().select("component_size").distinct()) == [(20_000,)]
+
+
 def test_very_long_names_match_despite_one_edit(spark):
     remark = "".join(random.Random(4).choices("abcdefgh", k=600))
     records = frame(spark, CANONICAL_SCHEMA, [person("1", remark, 1990), person("2", remark + "x", 1990)])
@@ -173,6 +188,16 @@ def test_name_search_compares_a_huge_name_whole(spark):
     assert tuples_of(found) == [("pharmacy_2", "pharmacy_1", 120_000 / 121_000)]
 
 
+def test_name_search_finds_a_typo_anywhere_in_names_of_any_length(spark):
+    draw, people = random.Random(3), []
+    for number, length in enumerate([16, 24, 63, 64, 65, 130, 300, 1000] * 10):
+        name, place = "".join(draw.choices("abcdefgh", k=length)), draw.randrange(length)
+        mistyped = name[:place] + draw.choice(["", "x", "xx"]) + name[place + 1 :]
+        people += [person(f"d{number}", name, 1990), person(f"u{number}", mistyped)]
+    found = suggest_by_name(frame(spark, CANONICAL_SCHEMA, people))
+    assert {row[:2] for row in found.collect()} == {(f"pharmacy_u{n}", f"pharmacy_d{n}") for n in range(80)}
+
+
 def test_name_search_finds_nearly_all_best_candidates(spark, sample_dir, sample_expected):
     records = {row["patient_key"]: row for row in sample_expected["canonical_patients"] if row["full_name"]}
     names = {key: row["full_name"].lower() for key, row in records.items()}

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chartlake.operators import independent_set
 from chartlake.operators.compare import field_changes, side_by_side
 from chartlake.operators.components import component_roots, with_component
 from chartlake.operators.groups import first_per_key, last_per_key, sum_per_label, top_per_key
 from chartlake.operators.independent_set import first_come_first_chosen
-from chartlake.operators.joins import lookup, merge_tables, salted_lookup, tiled_join
+from chartlake.operators.joins import lookup, merge_tables, salted_lookup, tiled_join, tiled_pairs
 from chartlake.operators.ordering import as_of_join, number_rows, page_of, with_previous
 from chartlake.operators.similarity_join import similar_texts
 from chartlake.operators.token_graph import TokenGraph
@@ -140,62 +141,80 @@ def test_similar_texts_misses_no_pair(spark, limits):
     )
 
 
-def random_token_graph():
-    """Items with two tokens each, half of them on one island, and links in both directions on that island."""
+MINIMUMS = {"s": 0.8}
+
+
+def random_items():
+    """Half of the items are on one island. Each holds a plain token, and one that other spellings are similar to."""
     draw = random.Random(11)
     islands = [draw.choice([0, draw.randrange(40)]) for _ in range(300)]
-    items = [(order, i, [f"{i}:{draw.randrange(150)}" for _ in range(2)]) for order, i in enumerate(islands)]
-    links = {(0, f"0:{draw.randrange(150)}", f"0:{draw.randrange(150)}") for _ in range(60)}
-    return items, links | {(island, other, token) for island, token, other in links}
+
+    def spelling():
+        return "".join(draw.choices("abcé𝐀", k=draw.choice([0, 1, 4, 5, 5, 5, 6, 6, 6, 7])))
+
+    return [(order, i, [f"={i}:{draw.randrange(400)}", f"s{i}\t{spelling()}"]) for order, i in enumerate(islands)]
 
 
-def as_graph(spark, items, links, island_items):
-    item_rows = frame(spark, "order_key int, island int, tokens array<string>", items)
-    link_rows = frame(spark, "island int, token string, other string, weight int", links)
-    return TokenGraph.of(item_rows, link_rows, island_items)
+def as_graph(spark, items, island_items):
+    return TokenGraph.of(frame(spark, "order_key int, island int, tokens array<string>", items), MINIMUMS, island_items)
 
 
-def within_reach(tokens, links):
-    return {*tokens, *(other for _, token, other in links if token in tokens)}
+def are_neighbours(tokens, others):
+    (block, text), (other_block, other) = tokens[1].split("\t"), others[1].split("\t")
+    return tokens[0] == others[0] or block == other_block and brute_force.similarity(text, other) >= Fraction(4, 5)
 
 
-@pytest.mark.parametrize("island_items", [3, 1000])
+@pytest.mark.parametrize("island_items", [12, 1000])
 def test_first_come_first_chosen_equals_the_sequential_choice(spark, island_items):
-    items, links = random_token_graph()
-    holder, expected = {}, {}
+    items, chosen, expected = random_items(), {}, {}
     for order, _, tokens in items:
-        expected[order] = {holder[token] for token in within_reach(tokens, links) if token in holder}
+        expected[order] = {earlier for earlier, held in chosen.items() if are_neighbours(tokens, held)}
         if not expected[order]:
-            holder |= dict.fromkeys(tokens, order)
+            chosen[order] = tokens
 
-    found = first_come_first_chosen(as_graph(spark, items, links, island_items))
+    found = first_come_first_chosen(as_graph(spark, items, island_items))
     rivals = found.select("order_key", "rivals.chosen.order_key").collect()
     assert {order: set(earlier) for order, earlier in rivals} == expected
 
 
-@pytest.mark.parametrize("island_items", [3, 1000])
+def test_a_chain_is_settled_a_whole_head_per_pass(spark, monkeypatch):
+    chain = [(order, 0, [f"={order}", f"={order + 1}"]) for order in range(600)]
+    sweeps, sweep = [], independent_set._sweep
+    monkeypatch.setattr(independent_set, "_sweep", lambda graph: sweeps.append(graph) or sweep(graph))
+    chosen = first_come_first_chosen(as_graph(spark, chain, island_items=250)).where("size(rivals) = 0")
+    assert tuples_of(chosen.select("order_key")) == [(order,) for order in range(0, 600, 2)]
+    assert len(sweeps) <= 4
+
+
+@pytest.mark.parametrize("island_items", [12, 100, 1000])
 def test_components_of_a_token_graph_equal_a_flood_fill(spark, island_items):
-    items, links = random_token_graph()
-    expected = {}
+    items, expected = random_items(), {}
     for root, _, tokens in items:
         frontier = [] if root in expected else [tokens]
         while frontier:
-            reach = within_reach(frontier.pop(), links)
-            joining = {order: held for order, _, held in items if order not in expected and reach & set(held)}
+            reach = frontier.pop()
+            joining = {order: held for order, _, held in items if order not in expected and are_neighbours(reach, held)}
             expected |= dict.fromkeys(joining, root)
             frontier += joining.values()
-    assert dict(with_component(as_graph(spark, items, links, island_items)).collect()) == expected
+    assert dict(with_component(as_graph(spark, items, island_items)).collect()) == expected
 
 
-def test_links_without_any_item_give_no_rows(spark):
-    graph = as_graph(spark, [], random_token_graph()[1], island_items=100)
+def test_a_graph_without_items_gives_no_rows(spark):
+    graph = as_graph(spark, [], island_items=100)
     assert first_come_first_chosen(graph).count() == with_component(graph).count() == 0
 
 
 def test_a_crowded_island_is_never_handed_to_one_task(spark):
-    graph = as_graph(spark, *random_token_graph(), island_items=100)
+    graph = as_graph(spark, random_items(), island_items=100)
     with pytest.raises(ValueError, match="crowded"):
-        graph.in_batches(lambda items, links: items, graph.items.schema)
+        graph.in_batches(lambda items, tokens: items, graph.items.schema)
+
+
+@pytest.mark.parametrize("tile_rows", [7, 1000])
+def test_tiled_pairs_are_all_pairs_once(spark, tile_rows):
+    rows = skewed(spark, 150).where("key IS NOT NULL")
+    found = tiled_pairs(rows.selectExpr("key", "struct(id) AS a"), ["key"], "id", tile_rows).select("a.id", "b.id")
+    assert tuples_of(found) == [(a.id, b.id) for a, b in combinations(sorted(rows.collect()), 2) if a.key == b.key]
 
 
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):

@@ -28,12 +28,11 @@ from chartlake.zones.silver import fuse, with_masters
 
 
 def _events(spark: SparkSession, data_dir: str, scope: Scope, diagnosed_only: bool = False) -> DataFrame:
-    """The GOLD events of a scope, built from no more input than they depend on.
+    """The GOLD events of a scope, from all systems.
 
-    An encounter takes its latest admission date, so versions from before the period cannot matter. And
-    since a patient's uuid includes the system, only the system that records diagnoses has diagnosed events.
+    An encounter takes its latest admission date, so versions from before the period cannot matter.
     """
-    entities = read_entities(spark, data_dir, CLINIC if diagnosed_only else None)
+    entities = read_entities(spark, data_dir)
     entities[ENCOUNTER] = entities[ENCOUNTER].where(F.col("admission_date") >= scope.start)
     return scope.of(build_events(entities, scope.end, diagnosed_only))
 

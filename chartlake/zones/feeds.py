@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from chartlake.zones.silver import Feed
 _EXTRA_NAMES = {"address": ("adresse",)}
 
 
-def _columns_by_name(entity: str, available: list[str]) -> dict[str, str]:
+def columns_by_name(entity: str, available: list[str]) -> dict[str, str]:
     """For each field, the most trusted of its known names that the table has."""
     columns = {}
     for field in ENTITY_FIELDS[entity]:
@@ -28,31 +26,27 @@ def _columns_by_name(entity: str, available: list[str]) -> dict[str, str]:
     return columns
 
 
-def read_feeds(spark: SparkSession, data_dir: str, entity: str, system: str | None = None) -> list[Feed]:
-    """The input tables that feed ``entity``, with the rows of all systems or of one."""
-    if entity == PATIENT:
-        return _patient_feeds(spark, data_dir, system)
-    feeds = _activity_feeds(spark, data_dir, entity)
-    return [replace(feed, rows=feed.rows.where(F.col(SOURCE_SYSTEM) == system)) for feed in feeds] if system else feeds
+def read_feeds(spark: SparkSession, data_dir: str, entity: str) -> list[Feed]:
+    """The input tables that feed ``entity``."""
+    return _patient_feeds(spark, data_dir) if entity == PATIENT else _activity_feeds(spark, data_dir, entity)
 
 
 def _activity_feeds(spark: SparkSession, data_dir: str, entity: str) -> list[Feed]:
     table = CLINIC_ENTITY_TABLES[entity]
     rows = read_table(spark, data_dir, f"{CLINIC}_{table}").withColumn(SOURCE_SYSTEM, F.lit(CLINIC))
-    feeds = [Feed(entity, table, rows, "patient_id", _columns_by_name(entity, rows.columns))]
+    feeds = [Feed(entity, table, rows, "patient_id", columns_by_name(entity, rows.columns))]
     if entity == ENCOUNTER:
         care = read_table(spark, data_dir, CARE_RECORDS).withColumn(SOURCE_SYSTEM, F.col("source_system"))
         feeds.append(Feed(entity, CARE_RECORDS, care, CARE_PATIENT_COLUMN, CARE_COLUMNS))
     return feeds
 
 
-def _patient_feeds(spark: SparkSession, data_dir: str, only: str | None) -> list[Feed]:
-    tables = {system: rows for system, rows in read_patient_tables(spark, data_dir).items() if only in (None, system)}
-    if exports := {system: rows for system, rows in tables.items() if system in EXPORT_SYSTEMS}:
-        tables |= normalize_birth_dates(exports)
+def _patient_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
+    tables = read_patient_tables(spark, data_dir)
+    tables |= normalize_birth_dates({system: tables[system] for system in EXPORT_SYSTEMS})
     feeds = []
     for system, rows in tables.items():
-        columns = _columns_by_name(PATIENT, rows.columns)
+        columns = columns_by_name(PATIENT, rows.columns)
         rows = rows.withColumn(SOURCE_SYSTEM, F.lit(system))
         feeds.append(Feed(PATIENT, PATIENTS, rows, columns["source_patient_id"], columns))
     return feeds

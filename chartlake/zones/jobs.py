@@ -23,11 +23,11 @@ from chartlake.zones.silver import conform, enrich_stored_patients, store_entity
 REPORT_DAY = date(2025, 12, 31)
 
 
-def read_entities(spark: SparkSession, data_dir: str, system: str | None = None) -> dict[str, DataFrame]:
+def read_entities(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The conformed rows of each entity, repeats included, for consumers that reduce them anyway."""
 
     def conformed(entity: str) -> DataFrame:
-        return stack(map(conform, read_feeds(spark, data_dir, entity, system)))
+        return stack(map(conform, read_feeds(spark, data_dir, entity)))
 
     return dict(zip(ENTITY_FIELDS, concurrently(spark, conformed, ENTITY_FIELDS)))
 

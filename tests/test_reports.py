@@ -67,11 +67,11 @@ def test_an_invalid_scope_is_refused(wrong):
         Scope.up_to(date(2025, 12, 31), **wrong)
 
 
-def test_diagnosis_reports_read_neither_notes_nor_other_systems_rows(spark, odd_dir):
+def test_diagnosis_reports_read_every_system_but_no_notes(spark, odd_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"}):
         plan = executed_plan(top_diagnoses(spark, odd_dir))
-    assert "EqualTo(source_system,clinic)" in plan
-    assert "info:string" not in plan and "pharmacy_patients" not in plan
+    assert all(f"{system}_patients" in plan for system in ("pharmacy", "consultation", "imaging", "clinic"))
+    assert "info:string" not in plan and "EqualTo(source_system" not in plan
 
 
 @pytest.mark.parametrize("data", ["odd", "sample"])

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartlake.governance.consent import by_master, consenting_masters, require_purpose
-from chartlake.index.masters import MASTER_FIELDS, MASTER_KEY
-from chartlake.operators.joins import lookup
+from chartlake.governance.consent import consenting_masters, require_purpose, with_consents
+from chartlake.index.masters import MASTER_FIELDS, MASTER_KEY, gathered_links
+from chartlake.operators.joins import lookup, salted_lookup
 from chartlake.operators.ordering import page_of
 from chartlake.session import materialize, metadata_frame
 from chartlake.sources.files import utc_now
 from chartlake.sources.lake import GOVERNANCE, Lake
+from chartlake.sources.store import AppendLog
 
 MAX_PAGE_SIZE = 100
 EXTRACT_COLUMNS = (
@@ -28,14 +29,29 @@ EXTRACT_COLUMNS = (
     "mortality",
 )
 
-_DISCLOSURE_SCHEMA = "operation string, purpose string, disclosed bigint, withheld bigint, accessed_at timestamp"
+_DISCLOSURE_SCHEMA = """operation string, purpose string, disclosed bigint, withheld bigint, username string,
+    refusal_reason string, accessed_at timestamp"""
 
 
-def record_disclosure(lake: Lake, operation: str, purpose: str, disclosed: int, withheld: int) -> None:
-    """Append to the audit trail what was given out, for which purpose, and how much consent held back."""
+def disclosure_log(lake: Lake) -> AppendLog:
+    """The audit trail of searches, single dossiers and extracts."""
+    return AppendLog(lake.spark, lake.path(GOVERNANCE, "disclosures"), _DISCLOSURE_SCHEMA)
+
+
+def record_disclosure(
+    lake: Lake,
+    operation: str,
+    purpose: str | None,
+    disclosed: int,
+    withheld: int,
+    user: str | None = None,
+    refusal_reason: str | None = None,
+) -> None:
+    """Append to the audit trail who was given what for which purpose, how much was held back, and why."""
+    reason = refusal_reason or (f"consent not granted for purpose {purpose}" if withheld else None)
     entry = {"operation": operation, "purpose": purpose, "disclosed": disclosed, "withheld": withheld}
-    rows = metadata_frame(lake.spark, [{**entry, "accessed_at": utc_now()}], _DISCLOSURE_SCHEMA)
-    lake.table(GOVERNANCE, "disclosures").append(rows)
+    entry |= {"username": user or lake.spark.sparkContext.sparkUser(), "refusal_reason": reason}
+    disclosure_log(lake).append(metadata_frame(lake.spark, [entry | {"accessed_at": utc_now()}], _DISCLOSURE_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -56,7 +72,12 @@ class PatientSearch:
 
 
 def search_patients(
-    lake: Lake, masters: DataFrame, decisions: DataFrame, consent_log: DataFrame, search: PatientSearch
+    lake: Lake,
+    masters: DataFrame,
+    decisions: DataFrame,
+    consent_log: DataFrame,
+    search: PatientSearch,
+    user: str | None = None,
 ) -> DataFrame:
     """A sorted page of the consenting masters whose name, national id or master id contains the term.
 
@@ -69,7 +90,7 @@ def search_patients(
     matches = materialize(found.join(allowed, list(MASTER_KEY), "left"))
 
     total, hidden = matches.selectExpr("count(visible)", "count(*) - count(visible)").first()
-    record_disclosure(lake, "patient_search", search.purpose, total, hidden)
+    record_disclosure(lake, "patient_search", search.purpose, total, hidden, user)
     page = page_of(matches.where("visible"), [F.lower("full_name"), *MASTER_KEY], search.size, search.page)
     return page.selectExpr(
         "bigint(list_rank) AS list_rank", *MASTER_KEY, *MASTER_FIELDS, f"{total}L AS total", f"{hidden}L AS hidden"
@@ -81,28 +102,33 @@ def dossiers(masters: DataFrame, decisions: DataFrame, consent_log: DataFrame, p
 
     Consent is applied before the lists are gathered, so none is built for a patient who is left out.
     """
-    key = list(MASTER_KEY)
     decisions = materialize(decisions.drop("explanation", "founder_key"))
-    shown = lookup(decisions, consenting_masters(consent_log, decisions, purpose), key, "left_semi")
-    links = shown.groupBy(*key).agg(
-        F.expr("sort_array(collect_list(struct(source_system, source_patient_id, match_method, match_score)))").alias(
-            "identity_links"
-        )
-    )
-    newest_first = """transform(
-        sort_array(collect_list(struct(recorded_at, consent_id, purpose, granted)), false),
-        each -> struct(each.consent_id, each.purpose, each.granted, each.recorded_at))"""
-    history = by_master(consent_log, shown).groupBy(*key).agg(F.expr(newest_first).alias("consents"))
-    return masters.select(*key, *MASTER_FIELDS).join(links.join(history, key), key)
+    shown = lookup(decisions, consenting_masters(consent_log, decisions, purpose), MASTER_KEY, "left_semi")
+    return gather_dossiers(masters, shown, consent_log)
+
+
+def gather_dossiers(masters: DataFrame, shown: DataFrame, consent_log: DataFrame) -> DataFrame:
+    """The dossiers of the masters whose decisions the caller has cleared to be ``shown``."""
+    linked = masters.select(*MASTER_KEY, *MASTER_FIELDS).join(gathered_links(shown), list(MASTER_KEY))
+    return with_consents(linked, consent_log, shown)
 
 
 def export_events(
-    lake: Lake, events: DataFrame, decisions: DataFrame, consent_log: DataFrame, purpose: str
+    lake: Lake,
+    events: DataFrame,
+    decisions: DataFrame,
+    consent_log: DataFrame,
+    purpose: str,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the events of the masters who consent to ``purpose``, without names, and audit what was withheld."""
+    """Write the events of the masters who consent to ``purpose``, without names, and audit what was withheld.
+
+    Hot patients are salted; ``counted_in`` is a frame in which they are cheaper to find than in ``events``.
+    """
     decisions = materialize(decisions.select("patient_key", *MASTER_KEY))
     allowed = lookup(decisions, consenting_masters(consent_log, decisions, purpose), MASTER_KEY, "left_semi")
-    owned = lookup(events, allowed.withColumnRenamed("patient_key", "source_patient_id"), ["source_patient_id"])
+    owners = allowed.withColumnRenamed("patient_key", "source_patient_id")
+    owned = salted_lookup(events, owners, ["source_patient_id"], "left", "encounter_id", counted_in)
 
     tally = Observation()
     counted = owned.select(*EXTRACT_COLUMNS).observe(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.identifiers import stable_bucket
 from chartlake.functions.rates import percent
-from chartlake.operators.groups import greatest_per_key, sum_per_label, top_per_key
+from chartlake.operators.groups import first_per_key, greatest_per_key, sum_per_label, top_per_key
 from chartlake.operators.joins import lookup, salted_lookup
 from chartlake.session import materialize, together
 from chartlake.sources.lake import GOVERNANCE, Lake
-from chartlake.sources.store import StoredTable
+from chartlake.sources.store import StoredTable, serial_bucket
 
 # The closed list of purposes for which patient data may be used.
 PURPOSES = ("api_access", "research", "analytics")
@@ -41,8 +41,8 @@ def in_force(history: DataFrame, subject: str = "patient_key") -> DataFrame:
 
 
 def consent_table(lake: Lake) -> StoredTable:
-    """The history of accepted decisions."""
-    return lake.table(GOVERNANCE, "consent")
+    """The history of accepted decisions, which every access check reads."""
+    return lake.table(GOVERNANCE, "consent", bucket=serial_bucket("consent_id"))
 
 
 def accept_decisions(lake: Lake, incoming: DataFrame, records: DataFrame) -> DataFrame:
@@ -51,24 +51,58 @@ def accept_decisions(lake: Lake, incoming: DataFrame, records: DataFrame) -> Dat
     A decision is valid if it names the key of one of the ``records`` and a listed purpose. One whose
     ``consent_id`` is already stored is ignored, so the history is never changed and never doubled.
     """
-    known = records.selectExpr("patient_key", "true AS is_known")
-    reason = F.when(F.col("is_known").isNull(), "unknown_patient").when(~has_listed_purpose(), "unknown_purpose")
-    checked = salted_lookup(incoming, known, ["patient_key"], "left", spread_by="consent_id")
-    judged = checked.withColumn("reason", reason).drop("is_known")
+    known = records.selectExpr("patient_key", "patient_key AS stored_key")
+    return _accept(lake, incoming, known, "patient_key", "unknown_patient", "consent")
+
+
+def accept_master_decisions(lake: Lake, incoming: DataFrame, masters: DataFrame) -> DataFrame:
+    """:func:`accept_decisions` for decisions that name one of the ``masters`` instead of a patient key.
+
+    They are stored under the key of the founding record, which stays with the person when masters are renumbered.
+    """
+    known = masters.selectExpr("master_patient_id", "founder_key AS stored_key")
+    return _accept(lake, incoming, known, "master_patient_id", "unknown_master", "master_consent")
+
+
+def _accept(
+    lake: Lake, incoming: DataFrame, known: DataFrame, subject: str, unknown: str, quarantine: str
+) -> DataFrame:
+    is_listed = F.coalesce(has_listed_purpose(), F.lit(False))
+    reason = F.when(F.col("stored_key").isNull(), unknown).when(~is_listed, "unknown_purpose")
+    checked = salted_lookup(incoming, known, [subject], "left", spread_by="consent_id")
+    judged = materialize(checked.withColumn("reason", reason))
+    valid = judged.where("reason IS NULL").withColumn("patient_key", F.col("stored_key"))
     _, rejected = together(
         lake.spark,
-        lambda: consent_table(lake).insert_new(judged.where("reason IS NULL").drop("reason"), ["consent_id"]),
-        lambda: lake.quarantine("consent", judged.where("reason IS NOT NULL")),
+        lambda: store_decisions(lake, valid),
+        lambda: lake.quarantine(quarantine, judged.where("reason IS NOT NULL").drop("stored_key")),
     )
     return rejected
 
 
+def store_decisions(lake: Lake, decisions: DataFrame) -> None:
+    """Append to the history the decisions whose ``consent_id`` it doesn't hold yet, each once."""
+    values = ["patient_key", "purpose", "granted", "recorded_at"]
+    distinct = first_per_key(decisions.select("consent_id", *values), ["consent_id"], values)
+    consent_table(lake).insert_new(distinct, ["consent_id"])
+
+
 def by_master(consent_log: DataFrame, decisions: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """The history with the ``master_patient_id`` of each key. Unknown keys stay only with ``keep_unknown``."""
     owners, how = decisions.select("patient_key", "master_patient_id"), "left" if keep_unknown else "inner"
     return salted_lookup(consent_log, owners, ["patient_key"], how, spread_by="consent_id")
 
 
+def with_consents(masters: DataFrame, consent_log: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add the list of all ``consents`` of each master, newest first; empty if it never decided anything."""
+    newest_first = """transform(
+        sort_array(collect_list(struct(recorded_at, consent_id, purpose, granted)), false),
+        each -> struct(each.consent_id, each.purpose, each.granted, each.recorded_at))"""
+    lists = by_master(consent_log, decisions).groupBy("master_patient_id").agg(F.expr(newest_first).alias("consents"))
+    listed = masters.join(lists, "master_patient_id", "left")
+    return listed.withColumn("consents", F.coalesce("consents", F.array()))
+
+
 def granted_by_master(consent_log: DataFrame, decisions: DataFrame) -> DataFrame:
     """The grants in force per master and purpose. A later refusal under any of its keys withdraws one."""
     return in_force(by_master(consent_log, decisions), "master_patient_id").where("granted").drop("granted")

@@ -8,15 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.governance import access, audit, consent
-from chartlake.identity.jobs import read_records, read_resolution
+from chartlake.governance import access, audit, consent, requests
+from chartlake.governance.registry import PatientRegistry
+from chartlake.identity.jobs import read_patients, read_records, read_resolution
 from chartlake.index.masters import MASTER_FIELDS, golden_records
+from chartlake.mapping.entities import ENCOUNTER
 from chartlake.operators.ordering import page_of
+from chartlake.plans.index_load import load_index
 from chartlake.session import materialize, together
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import read_table
 from chartlake.zones.gold import build_events
 from chartlake.zones.jobs import REPORT_DAY, read_entities, read_named_consent
+from chartlake.zones.silver import UUID_SEED
 
 
 def _consent_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +104,23 @@ def patient_dossier(spark: SparkSession, data_dir: str, purpose: str = "api_acce
 
 def research_extract(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Export the care events, from all systems, of the patients who now consent to research."""
-    events, resolution = together(
-        spark,
-        lambda: build_events(read_entities(spark, data_dir), REPORT_DAY),
-        lambda: read_resolution(spark, data_dir),
+    entities, resolution = together(
+        spark, lambda: read_entities(spark, data_dir), lambda: read_resolution(spark, data_dir)
     )
-    consent_log = _consent_log(spark, data_dir)
-    return access.export_events(lake or Lake.fresh(spark), events, resolution.decisions(), consent_log, "research")
+    events, log = build_events(entities, REPORT_DAY), _consent_log(spark, data_dir)
+    visitors = entities[ENCOUNTER].select(F.substring_index(UUID_SEED, "|", -1).alias("source_patient_id"))
+    return access.export_events(lake or Lake.fresh(spark), events, resolution.decisions(), log, "research", visitors)
+
+
+def dossier_request_trail(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Answer the logged dossier requests anew from the stored index and consent, and return the audit trail."""
+    lake = lake or Lake.fresh(spark)
+    load_index(lake, read_patients(spark, data_dir))
+    registry = PatientRegistry(lake)
+    registry.record_consent(_consent_log(spark, data_dir))
+    answers = registry.answer(requests.dossier_requests(read_table(spark, data_dir, "access_audit")))
+    lake.table("extracts", "dossiers").replace(answers.dossiers)
+    return requests.request_trail(lake).read().drop("answered_at")
 
 
 def audit_latest(spark: SparkSession, data_dir: str, limit: int = audit.LISTED_REQUESTS) -> DataFrame:

@@ -1,38 +1,67 @@
-"""Consent-checked access to a central index that is already loaded."""
+"""Audited access to a central index that is already loaded."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.identifiers import patient_key
-from chartlake.governance.access import PatientSearch, dossiers, record_disclosure, search_patients
-from chartlake.governance.consent import accept_decisions, consent_table, require_purpose
-from chartlake.index.tables import LINKS, MASTERS
+from chartlake.governance.access import PatientSearch, dossiers, gather_dossiers, record_disclosure, search_patients
+from chartlake.governance.consent import (
+    accept_decisions,
+    accept_master_decisions,
+    consent_table,
+    require_purpose,
+    with_consents,
+)
+from chartlake.governance.requests import decide_requests, request_trail
+from chartlake.index.care import CARE_TABLES, with_care_counts
+from chartlake.index.masters import MASTER_KEY, gathered_links, link_decisions
+from chartlake.index.tables import LINKS, MASTERS, read_index_table
+from chartlake.operators.groups import stack
+from chartlake.operators.joins import lookup
 from chartlake.session import materialize
-from chartlake.sources.lake import INDEX, Lake
+from chartlake.sources.lake import Lake
 from chartlake.sources.tables import SCHEMAS
 
+_PROFILE_FIELDS = ("first_name", "last_name", "full_name", "birth_date", "gender")
+
 
 class ConsentRefusedError(PermissionError):
     """No consent is in force for the declared purpose."""
 
 
+class UnknownMasterError(LookupError):
+    """The index has no master with the given id."""
+
+
+class Answers(NamedTuple):
+    """The ``trail`` rows of some requests, and the ``dossiers`` of the masters for whom one of them was served."""
+
+    trail: DataFrame
+    dossiers: DataFrame
+
+
 @dataclass(frozen=True)
 class PatientRegistry:
-    """The masters, identity links and consent history stored in ``lake``. Every disclosure is audited there."""
+    """The index and consent history stored in ``lake``, as seen by ``user``, by default the one who runs Spark."""
 
     lake: Lake
+    user: str | None = None
 
     def record_consent(self, decisions: DataFrame) -> DataFrame:
-        """Add new consent decisions to the history, and return those that were rejected."""
+        """Add decisions taken under a ``patient_key`` to the history, and return those that were rejected."""
         return accept_decisions(self.lake, decisions, self._links())
 
+    def record_master_consent(self, decisions: DataFrame) -> DataFrame:
+        """Add decisions taken under a ``master_patient_id`` to the history, and return those that were rejected."""
+        return accept_master_decisions(self.lake, decisions, self._rows(MASTERS))
+
     def search(self, search: PatientSearch) -> DataFrame:
         """One page of the masters that match a term and consent to the purpose."""
-        return search_patients(self.lake, self._masters(), self._links(), self._consent(), search)
+        return search_patients(self.lake, self._rows(MASTERS), self._links(), self._consent(), search, self.user)
 
     def dossier(self, master_patient_id: str, purpose: str) -> DataFrame:
         """One master's golden record, identity links and consent history.
@@ -40,21 +69,51 @@ class PatientRegistry:
         An unknown id is refused just like a patient who doesn't consent, so a refusal reveals nothing.
         """
         require_purpose(purpose)
-        wanted = F.col("master_patient_id") == master_patient_id
-        masters, links = self._masters().where(wanted), self._links().where(wanted)
-        dossier = materialize(dossiers(masters, links, self._consent(), purpose))
-        refused = dossier.isEmpty()
-        record_disclosure(self.lake, f"dossier {master_patient_id}", purpose, int(not refused), int(refused))
-        if refused:
-            raise ConsentRefusedError(f"no consent of {master_patient_id} to {purpose} is in force")
-        return dossier
-
-    def _masters(self) -> DataFrame:
-        return self.lake.table(INDEX, MASTERS).read()
-
-    def _links(self) -> DataFrame:
-        links = self.lake.table(INDEX, LINKS).read()
-        return links.withColumn("patient_key", patient_key("source_system", "source_patient_id"))
+        masters, links = self._rows(MASTERS, master_patient_id), self._links(master_patient_id)
+        refusal = ConsentRefusedError(f"no consent of {master_patient_id} to {purpose} is in force")
+        dossier = dossiers(masters, links, self._consent(), purpose)
+        return self._disclosed(dossier, f"dossier {master_patient_id}", purpose, refusal)
+
+    def answer(self, requests: DataFrame) -> Answers:
+        """Decide many dossier requests at once. All of them are in the trail before any dossier is released."""
+        trail = request_trail(self.lake).append(decide_requests(requests, self._links(), self._consent()))
+        served = trail.where("response_status = 200").select(*MASTER_KEY).distinct()
+        shown = lookup(self._links(), served, MASTER_KEY, "left_semi")
+        return Answers(trail, gather_dossiers(self._rows(MASTERS), shown, self._consent()))
+
+    def consent_history(self, master_patient_id: str | None = None) -> DataFrame:
+        """For the consent desk: all decisions of one master, or of each, newest first and whatever they say."""
+        masters, links = self._rows(MASTERS, master_patient_id).select(*MASTER_KEY), self._links(master_patient_id)
+        return self._for_staff(with_consents(masters, self._consent(), links), "consents", master_patient_id)
+
+    def profile(self, master_patient_id: str | None = None) -> DataFrame:
+        """For those who keep the index: one master, or each, with why its records were linked and its care counts."""
+        masters = self._rows(MASTERS, master_patient_id).select(*MASTER_KEY, *_PROFILE_FIELDS)
+        linked = masters.join(gathered_links(self._links(master_patient_id), explained=True), list(MASTER_KEY))
+        care = stack(self._rows(name, master_patient_id) for name in CARE_TABLES.values())
+        return self._for_staff(with_care_counts(linked, care), "profile", master_patient_id)
+
+    def _for_staff(self, rows: DataFrame, view: str, master_patient_id: str | None) -> DataFrame:
+        if master_patient_id is None:
+            record_disclosure(self.lake, f"{view} of all", None, self._rows(MASTERS).count(), 0, self.user)
+            return rows
+        refusal = UnknownMasterError(f"the index has no master {master_patient_id}")
+        return self._disclosed(rows, f"{view} {master_patient_id}", None, refusal)
+
+    def _disclosed(self, row: DataFrame, operation: str, purpose: str | None, refusal: Exception) -> DataFrame:
+        row = materialize(row)
+        if row.isEmpty():
+            record_disclosure(self.lake, operation, purpose, 0, 1, self.user, str(refusal))
+            raise refusal
+        record_disclosure(self.lake, operation, purpose, 1, 0, self.user)
+        return row
+
+    def _rows(self, table: str, master_patient_id: str | None = None) -> DataFrame:
+        rows = read_index_table(self.lake, table)
+        return rows if master_patient_id is None else rows.where(F.col("master_patient_id") == master_patient_id)
+
+    def _links(self, master_patient_id: str | None = None) -> DataFrame:
+        return link_decisions(self._rows(LINKS, master_patient_id))
 
     def _consent(self) -> DataFrame:
         return consent_table(self.lake).read(SCHEMAS["consent_log"])

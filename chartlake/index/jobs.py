@@ -6,11 +6,10 @@ Those that store something do so in ``lake``, or in a fresh lake if none is give
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlake.identity.jobs import read_patients, read_records, read_resolution
 from chartlake.index.archive import describe_payloads, patient_payloads
-from chartlake.index.care import CARE_KEY, CARE_TABLES, care_per_master, link_care, unmapped_care
+from chartlake.index.care import CARE_TABLES, OTHER_CARE, PlacedCare, care_per_master, store_care, unmapped_care
 from chartlake.index.masters import (
     LIFELONG_FIELDS,
     LINK_KEY,
@@ -57,18 +56,13 @@ def care_records_linked(spark: SparkSession, data_dir: str, lake: Lake | None =
     lake = lake or Lake.fresh(spark)
     care = read_table(spark, data_dir, "care_records")
     decisions = materialize(read_resolution(spark, data_dir).decisions().select(*LINK_KEY, "master_patient_id"))
-    system = F.col("source_system")
-    shares = {table: system == name for name, table in CARE_TABLES.items()}
-    shares["other_care_record"] = ~system.isin(*CARE_TABLES)
+    placed, tables = PlacedCare.of(care, decisions), [*CARE_TABLES.values(), OTHER_CARE]
 
     def store(table: str) -> DataFrame:
-        linked = link_care(care.where(shares[table]), decisions)
-        return lake.table(INDEX, table).insert_new(linked, CARE_KEY)
+        return store_care(lake.table(INDEX, table), placed.linked(table), decisions)
 
     stored, _ = together(
-        spark,
-        lambda: concurrently(spark, store, shares),
-        lambda: lake.quarantine("unmapped_care", unmapped_care(care, decisions)),
+        spark, lambda: concurrently(spark, store, tables), lambda: lake.quarantine("unmapped_care", placed.unmapped())
     )
     return stack(stored).drop("payload")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.identifiers import master_number
+from chartlake.functions.identifiers import master_number, patient_key
 from chartlake.identity.resolve import Resolution
 from chartlake.operators.compare import side_by_side
 from chartlake.operators.joins import shuffled
@@ -17,6 +17,8 @@ MASTER_FIELDS = ("first_name", "last_name", "full_name", "birth_date", "cin", "b
 LIFELONG_FIELDS = ("cin", "gender")
 LINK_KEY = ("source_system", "source_patient_id")
 LINK_FIELDS = ("master_patient_id", "match_method", "match_score")
+LINK_SCHEMA = """source_system string, source_patient_id string, master_patient_id string, match_method string,
+    match_score decimal(4, 3), explanation string"""
 
 
 def golden_records(resolution: Resolution) -> DataFrame:
@@ -56,6 +58,20 @@ def identity_links(decisions: DataFrame) -> DataFrame:
     return decisions.selectExpr(*LINK_KEY, "master_patient_id", "match_method", score, "explanation")
 
 
+def link_decisions(links: DataFrame) -> DataFrame:
+    """The inverse of :func:`identity_links`."""
+    scored = links.withColumn("match_score", F.col("match_score").cast("double"))
+    return scored.select(patient_key(*LINK_KEY).alias("patient_key"), "*")
+
+
+def gathered_links(decisions: DataFrame, explained: bool = False) -> DataFrame:
+    """Each master's ``identity_links`` by system and id and, if ``explained``, their ``explanations`` in that order."""
+    link = F.struct(*LINK_KEY, "match_method", "match_score").alias("link")
+    entries = F.sort_array(F.collect_list(F.struct(link, *(["explanation"] if explained else []))))
+    explanations = [entries["explanation"].alias("explanations")] if explained else []
+    return decisions.groupBy(*MASTER_KEY).agg(entries["link"].alias("identity_links"), *explanations)
+
+
 def cross_reference(resolution: Resolution) -> DataFrame:
     """Each source record under a unique ``id``, with its best secondary identifier and numeric master.
 

@@ -29,9 +29,13 @@ class TableMapping:
 def map_tables(
     spark: SparkSession, tables: Sequence[SourceTable], reports: Sequence[TableReport]
 ) -> list[TableMapping]:
-    """Map every table that is in RAW and has an entity. What a table declares wins over what is found."""
+    """Map every table that is in RAW and has an entity. What a table declares wins over what is found.
+
+    Main tables come first, which lets them keep an id that another patient table uses too.
+    """
     extracted = {(report.source_name, report.table_name): report.table_columns for report in reports if report.path}
     tables = [each for each in tables if (each.source, each.name) in extracted and (each.entity or each.is_main)]
+    tables.sort(key=lambda table: not table.is_main)
     scans = as_scans(
         spark,
         (

@@ -29,12 +29,12 @@ from chartlake.sources.lake import GOLD, IDENTITY, RAW, Lake
 from chartlake.sources.store import MissingTableError, empty_frame
 from chartlake.sources.tables import SCHEMAS
 from chartlake.zones.gold import build_consent, store_events
-from chartlake.zones.silver import entity_table, store_entity
+from chartlake.zones.silver import entity_schema, entity_table, store_entity
 
 # The steps in order, each with the zone it fills.
 STEP_ZONES = {"extract": "RAW", "map": None, "silver": "SILVER", "gold": "GOLD"}
 MODES = ("full", "resume", "since", "from")
-OK, PARTIAL, FAILED, PENDING = "ok", "partial", "failed", "pending"
+OK, PARTIAL, FAILED, PENDING, SKIPPED = "ok", "partial", "failed", "pending", "skipped"
 
 
 class StepFailedError(RuntimeError):
@@ -75,14 +75,15 @@ class LakeRun:
         """Run the steps in order and stop at the first failure.
 
         'full' and 'since' extract every table again. 'resume' skips unchanged tables and, after a
-        failed run, the steps that it finished. 'from' starts at ``first_step``. A ``dry_run`` writes
-        nothing and returns the plan: the steps that are pending.
+        failed run, the steps that it finished. 'from' starts at ``first_step``; the steps before it keep
+        their saved status, or are 'skipped' if they never ran. A ``dry_run`` writes nothing and returns the
+        plan: the steps that are pending.
         """
         state = self._plan(mode, first_step)
         if dry_run:
             return state
         actions = {"extract": lambda: self.extract(mode), "map": self.map, "silver": self.silver, "gold": self.gold}
-        for step in state.unfinished:
+        for step in [step for step, status in state.steps.items() if status == PENDING]:
             state.executed.append(step)
             self._save(state)
             try:
@@ -101,10 +102,12 @@ class LakeRun:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
         if first_step not in (steps if mode == "from" else [None]):
             raise ValueError(f"mode 'from', and no other, starts at one of the steps {', '.join(steps)}")
-        if mode == "resume" and (previous := RunState.latest(self.lake)):
+        previous = RunState.latest(self.lake)
+        if mode == "resume" and previous:
             first_step = next(iter(previous.unfinished), None)
         start = steps.index(first_step) if first_step else 0
-        statuses = {step: OK if place < start else PENDING for place, step in enumerate(steps)}
+        saved = {step: status for step, status in previous.steps.items() if status != PENDING} if previous else {}
+        statuses = {step: saved.get(step, SKIPPED) if place < start else PENDING for place, step in enumerate(steps)}
         return RunState(uuid.uuid4().hex[:12], mode, statuses)
 
     def _save(self, state: RunState, zone: str | None = None, status: str | None = None) -> None:
@@ -126,11 +129,14 @@ class LakeRun:
         save_mapping(self.lake, map_tables(self.lake.spark, self.tables, latest_report(self.lake)))
 
     def silver(self) -> None:
-        """Write each entity once, from all the RAW tables that are mapped to it."""
+        """Write each entity once, from all the RAW tables that are mapped to it; one that has none left is emptied."""
         sources = {PATIENT: required_patient_tables(self.lake)}
         sources |= {entity: mapped_tables(self.lake, entity) for entity in ENTITY_FIELDS if entity != PATIENT}
         mapped = [entity for entity, tables in sources.items() if tables]
         concurrently(self.lake.spark, lambda entity: self.write_entity(entity, sources[entity]), mapped)
+        for entity in sources.keys() - mapped:
+            if (stale := entity_table(self.lake, entity)).exists():
+                stale.replace(empty_frame(self.lake.spark, entity_schema(entity)))
 
     def write_entity(self, entity: str, tables: Sequence[MappedTable]) -> None:
         """Write one SILVER table; that of the patients comes with their masters."""

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import quoted
 from chartlake.identity.canonical import PATIENT_LAYOUTS, PatientLayout, PatientTable
-from chartlake.ingest.birth_dates import birth_column
-from chartlake.ingest.extract import DELIVERED_BIRTH
+from chartlake.identity.collisions import keyed_apart, shared_ids
+from chartlake.ingest.extract import DELIVERED
 from chartlake.mapping.entities import PATIENT
 from chartlake.mapping.tables import TableMapping
 from chartlake.sources.connectors import SOURCE_SYSTEM
 from chartlake.sources.csv_files import SOURCE_FILE
-from chartlake.sources.lake import RAW, Lake
-from chartlake.sources.store import MissingTableError
+from chartlake.sources.lake import METADATA, RAW, Lake
+from chartlake.sources.store import MissingTableError, StoredTable
 from chartlake.zones.silver import Feed
 
+log = logging.getLogger(__name__)
+
 _JOURNAL = "column_mapping"
 
 
@@ -37,9 +40,9 @@ class MappedTable:
 
     def as_patients(self) -> PatientTable:
         """The table for matching, with birth dates as delivered: normalizing dropped those in a minority format."""
-        rows = self.rows.drop(SOURCE_SYSTEM)
-        if DELIVERED_BIRTH in rows.columns:
-            rows = rows.withColumn(birth_column(rows.columns), F.col(DELIVERED_BIRTH)).drop(DELIVERED_BIRTH)
+        kept = [name for name in self.rows.columns if name.startswith(DELIVERED)]
+        restored = self.rows.withColumns({name.removeprefix(DELIVERED): F.col(quoted(name)) for name in kept})
+        rows = restored.drop(SOURCE_SYSTEM, *kept)
         return PatientTable(self.mapping.source, rows, self._layout().within(rows.columns))
 
     def as_care_records(self) -> DataFrame:
@@ -90,7 +93,32 @@ def mapped_tables(lake: Lake, entity: str) -> list[MappedTable]:
 
 
 def required_patient_tables(lake: Lake) -> list[MappedTable]:
-    """The RAW tables of patients, without which nothing else can be built."""
+    """The RAW tables of patients, without which nothing else can be built, with colliding ids set apart."""
     if tables := mapped_tables(lake, PATIENT):
-        return tables
+        return with_ids_apart(lake, tables)
     raise MissingTableError("no RAW table is mapped to the patient entity")
+
+
+def shared_id_report(lake: Lake, source: str) -> StoredTable:
+    """The ids that several patient tables of a source have, and whether they stand for different people."""
+    return lake.table(METADATA, "shared_patient_ids", source)
+
+
+def with_ids_apart(lake: Lake, tables: Sequence[MappedTable]) -> list[MappedTable]:
+    """The patient tables, changed so that no two of one source give the same id to different people.
+
+    The earlier table keeps such an id, and the later one's row gets a key of its own. Each case is reported.
+    """
+    result = []
+    for source in dict.fromkeys(table.mapping.source for table in tables):
+        main, *others = siblings = [table for table in tables if table.mapping.source == source]
+        result.append(main)
+        if others:
+            compared = shared_ids({table.mapping.table: table.as_patients() for table in siblings})
+            shared = shared_id_report(lake, source).replace(compared)
+            if collisions := shared.where("is_collision").count():
+                log.warning("the patient tables of %s give %d ids to different people", source, collisions)
+            for table in others:
+                apart = keyed_apart(table.rows, source, table.mapping.table, table.mapping.patient_column, shared)
+                result.append(replace(table, rows=apart))
+    return result

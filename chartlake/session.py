@@ -104,6 +104,13 @@ def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def stored(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide rows whose readers each want one share or few columns."""
+    spark = rows.sparkSession
+    rows.write.parquet(folder := new_work_dir(spark, "rows"), partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of ``action`` for several items at once, so small jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -24,6 +24,8 @@ SCHEMAS = {
         code string, info string, name string""",
     "clinic_observations": """id bigint, patient_id bigint, mortality int, parity int, gravida int, live_births int,
         lab_test string, lab_positive int, treated int""",
+    "clinic_civil_records": """id bigint, patient_id bigint, full_name string, dob string, numero_cin string,
+        birth_place bigint, verified boolean, write_date timestamp""",
     "identity_labels": "patient_key string, ground_truth_id bigint",
     "consent_log": "consent_id bigint, patient_key string, purpose string, granted boolean, recorded_at timestamp",
     "access_audit": """audit_id bigint, user_id bigint, username string, endpoint string, method string,

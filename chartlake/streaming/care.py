@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.sources.lake import METADATA, RAW, Lake
-from chartlake.sources.store import StoredTable
+from chartlake.sources.store import StoredTable, serial_bucket
 from chartlake.sources.tables import SCHEMAS
-from chartlake.streaming.batches import RunningSummary, consume_files
+from chartlake.streaming.batches import COMPACT_AFTER, RunningSummary, consume_files
 
 _LEDGER_SCHEMA = """source_system string, source_file string, row_count bigint, first_line_no bigint,
     last_line_no bigint, last_landed_at timestamp, unlinked_rows bigint"""
@@ -36,18 +36,9 @@ def _ledger_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unseen(lines: DataFrame, raw: StoredTable) -> DataFrame:
-    """Line numbers rise over time, so Parquet statistics limit the check to the files in the batch's range."""
-    distinct = lines.distinct()
-    if not raw.exists():
-        return distinct
-    low, high = lines.agg(F.min("line_no"), F.max("line_no")).first()
-    return distinct.join(raw.read().where(F.col("line_no").between(low, high)), "line_no", "left_anti")
-
-
 def care_lines(lake: Lake) -> StoredTable:
-    """The RAW table that the stream appends to."""
-    return lake.table(RAW, "streamed", "care_records")
+    """The RAW table that the stream appends to. A batch reads only the ranges of line numbers that it has lines in."""
+    return lake.table(RAW, "streamed", "care_records", bucket=serial_bucket("line_no"))
 
 
 def ingest_care_files(lake: Lake, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,7 +51,8 @@ def ingest_care_files(lake: Lake, inbox: str, files_per_batch: int | None = None
 
     def store(lines: DataFrame, batch: int) -> None:
         if not raw.holds_batch(batch):
-            raw.append(_unseen(lines, raw).sortWithinPartitions("line_no"), batch)
+            raw.compact(COMPACT_AFTER)
+            raw.insert_new(lines.distinct(), ["line_no"], batch)
         ledger.add(_per_file(_ledger_entries(raw.last_written())), batch)
 
     consume_files(lake, "care_records", inbox, SCHEMAS["care_records"], store, files_per_batch)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.governance.consent import has_listed_purpose
+from chartlake.governance.consent import consent_table, has_listed_purpose, store_decisions
 from chartlake.sources.lake import GOVERNANCE, QUARANTINE, Lake
 from chartlake.sources.tables import SCHEMAS
-from chartlake.streaming.batches import RunningSummary, consume_files
+from chartlake.streaming.batches import COMPACT_AFTER, RunningSummary, consume_files
 
 _STATE_SCHEMA = """patient_key string, purpose string, consent_id bigint, granted boolean, recorded_at timestamp,
     decisions bigint, refusals bigint"""
@@ -27,14 +27,21 @@ def _merge(states: DataFrame) -> DataFrame:
 
 
 def follow_consent(lake: Lake, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """Take in the waiting decisions, setting off-list purposes aside, and return the state per key and purpose."""
+    """Take in the waiting decisions, setting off-list purposes aside, and return the state per key and purpose.
+
+    Each decision first enters the history that access checks read, so a withdrawal holds from its batch on. One
+    under a key that the index doesn't know yet takes effect when that patient arrives.
+    """
     state = RunningSummary(lake.table(GOVERNANCE, "consent_state"), _STATE_SCHEMA, _merge)
     set_aside = lake.table(QUARANTINE, "streamed_consent")
 
     def store(decisions: DataFrame, batch: int) -> None:
-        if not set_aside.holds_batch(batch):
-            set_aside.append(decisions.where(~has_listed_purpose()), batch)
         listed = decisions.where(has_listed_purpose())
+        store_decisions(lake, listed)
+        consent_table(lake).compact(COMPACT_AFTER)
+        if not set_aside.holds_batch(batch):
+            set_aside.compact(COMPACT_AFTER)
+            set_aside.append(decisions.where(~has_listed_purpose() | F.isnull("purpose")), batch)
         state.add(_merge(listed.selectExpr("*", "1 AS decisions", "int(NOT granted) AS refusals")), batch)
 
     consume_files(lake, "consent", inbox, SCHEMAS["consent_log"], store, files_per_batch)

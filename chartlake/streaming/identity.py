@@ -1,44 +1,51 @@
-"""Match arriving patient records against the stored masters, without resolving earlier records again."""
+"""Match arriving patient records against the central index, without resolving earlier records again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from chartlake.identity.canonical import CANONICAL_FIELDS, CANONICAL_SCHEMA
-from chartlake.identity.resolve import DECISION_COLUMNS, resolve, resolve_arrivals
+from chartlake.identity.resolve import resolve, resolve_arrivals
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
+from chartlake.index.masters import LINK_SCHEMA, link_decisions
+from chartlake.index.tables import LINKS, MASTERS, RECORDS, identity_tables, loaded_settings
 from chartlake.operators.groups import first_per_key
 from chartlake.session import concurrently
 from chartlake.sources.lake import INDEX, Lake
-from chartlake.streaming.batches import consume_files
-
-_LINK_SCHEMA = """patient_key string, source_system string, source_patient_id string, master_patient_id string,
-    match_method string, match_score double, explanation string"""
+from chartlake.streaming.batches import COMPACT_AFTER, consume_files
 
 
 def match_arrivals(
     lake: Lake, inbox: str, files_per_batch: int | None = None, settings: MatchSettings = BY_NATIONAL_ID
 ) -> DataFrame:
-    """Resolve the waiting canonical records, and return the whole identity map.
+    """Add the waiting canonical records to the index, and return the whole identity map.
 
-    A stored decision never changes, and a record delivered again is ignored. Masters are stored with
-    their tokens, so ``settings`` must stay the same for the life of the index.
+    A record joins a stored master or founds one with the next free number. The stream never changes a stored row,
+    so a master's ``record_count`` waits for the next load, and a record delivered again is ignored. ``settings``
+    count only until the index is first loaded; from then on those of the load apply.
     """
-    links, masters = lake.table(INDEX, "streamed_links"), lake.table(INDEX, "streamed_masters")
-
-    def store(records: DataFrame, batch: int) -> None:
-        """Each table is read as it was before the batch, so a replay reaches the same decisions."""
-        records = first_per_key(records, ["patient_key"], CANONICAL_FIELDS)
-        known = masters.before_batch(batch)
-        if known is None:
-            resolution = resolve(records, settings, CANONICAL_FIELDS)
+    tables = {name: lake.table(INDEX, name) for name in (MASTERS, LINKS, RECORDS)}
+
+    def store(arrivals: DataFrame, batch: int) -> None:
+        """Decisions depend on the stored records alone, which are written last, so a replay reaches the same ones."""
+        if tables[RECORDS].holds_batch(batch):
+            return
+        arrivals, rule = first_per_key(arrivals, ["patient_key"], CANONICAL_FIELDS), loaded_settings(lake) or settings
+        if tables[RECORDS].exists():
+            stored = tables[RECORDS].read()
+            unseen = arrivals.join(stored, "patient_key", "left_anti")
+            resolution = resolve_arrivals(unseen, stored.where("master_number IS NOT NULL"), rule, CANONICAL_FIELDS)
         else:
-            unseen = records.join(links.before_batch(batch), "patient_key", "left_anti")
-            resolution = resolve_arrivals(unseen, known, settings, CANONICAL_FIELDS)
+            resolution = resolve(arrivals, rule, CANONICAL_FIELDS)
+        additions = identity_tables(resolution)
+
+        def add(name: str) -> None:
+            if not tables[name].holds_batch(batch):
+                tables[name].compact(COMPACT_AFTER)
+                tables[name].append(additions[name], batch)
 
-        additions = {links: resolution.decisions().select(*DECISION_COLUMNS), masters: resolution.founding_records()}
-        waiting = [table for table in additions if not table.holds_batch(batch)]
-        concurrently(lake.spark, lambda table: table.append(additions[table], batch), waiting)
+        concurrently(lake.spark, add, (MASTERS, LINKS))
+        add(RECORDS)
 
     consume_files(lake, "patient_records", inbox, CANONICAL_SCHEMA, store, files_per_batch)
-    return links.read(_LINK_SCHEMA)
+    return link_decisions(tables[LINKS].read(LINK_SCHEMA))

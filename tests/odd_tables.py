@@ -140,6 +140,13 @@ def write_odd_tables(folder: Path, seed: int = 1, size: int = 120) -> str:
     tables["care_records"] += tables["care_records"][: size // 2]
     labelled = sorted({key() for _ in range(8 * size)})
     tables["identity_labels"] = [{"patient_key": each, "ground_truth_id": number() % 40} for each in labelled]
+    tables["clinic_civil_records"] = rows(
+        size, "id", patient_id=patient_id, full_name=name, dob=lambda: birth("{d}/{m}/{y}"), numero_cin=NATIONAL_IDS,
+        birth_place=[None, 1], verified=[True, False], write_date=instant,
+    )[size // 4 :]
+    patient_names = {row["id"]: row["name"] for row in tables["clinic_patients"]}
+    for record in tables["clinic_civil_records"][::2]:
+        record["full_name"] = patient_names[record["id"]] and patient_names[record["id"]].upper()
 
     for table_name, content in tables.items():
         table = pa.Table.from_pylist(content)

@@ -6,14 +6,17 @@ import json
 import pytest
 
 from chartlake.cli import main
-from chartlake.governance.access import EXTRACT_COLUMNS, PatientSearch, export_events, search_patients
+from chartlake.governance.access import EXTRACT_COLUMNS, PatientSearch, disclosure_log, export_events, search_patients
 from chartlake.governance.consent import PURPOSES, consent_table
 from chartlake.governance.jobs import consent_seed_missing
-from chartlake.governance.registry import ConsentRefusedError, PatientRegistry
+from chartlake.governance.registry import ConsentRefusedError, PatientRegistry, UnknownMasterError
+from chartlake.governance.requests import request_trail
 from chartlake.index.masters import MASTER_FIELDS
 from chartlake.index.tables import LINKS, MASTERS
-from chartlake.sources.lake import GOVERNANCE, INDEX
+from chartlake.session import concurrently
+from chartlake.sources.lake import INDEX
 from chartlake.sources.tables import SCHEMAS
+from chartlake.streaming.consent import follow_consent
 from tests.support import assert_same_rows, frame, tuples_of
 
 EARLY, LATE = "2025-01-01T00:00:00Z", "2025-06-01T00:00:00Z"
@@ -39,9 +42,9 @@ def consent_log(spark):
 
 @pytest.fixture
 def masters(spark):
-    schema = ", ".join(f"{name} string" for name in ("master_patient_id", *MASTER_FIELDS))
-    names = {"PAT-0001": "Ana 5%", "PAT-0002": "Bo 5%", "PAT-0003": "Ivo 50"}
-    return frame(spark, schema, [{"master_patient_id": key, "full_name": name} for key, name in names.items()])
+    schema = ", ".join(f"{name} string" for name in ("master_patient_id", "founder_key", *MASTER_FIELDS))
+    people = [("PAT-0001", "shop_1", "Ana 5%"), ("PAT-0002", "lab_8", "Bo 5%"), ("PAT-0003", "lab_9", "Ivo 50")]
+    return frame(spark, schema, [(master, founder, None, None, name) for master, founder, name in people])
 
 
 @pytest.fixture
@@ -57,7 +60,7 @@ def registry(spark, lake, masters):
 
 
 def disclosures(lake):
-    return tuples_of(lake.table(GOVERNANCE, "disclosures").read().drop("accessed_at"))
+    return tuples_of(disclosure_log(lake).read().select("operation", "purpose", "disclosed", "withheld"))
 
 
 @pytest.mark.parametrize(
@@ -101,6 +104,56 @@ def test_a_dossier_is_given_until_consent_is_withdrawn(spark, lake, registry):
     ]
 
 
+def test_a_streamed_withdrawal_hides_the_patient(spark, lake, registry, tmp_path):
+    withdrawal = frame(spark, SCHEMAS["consent_log"], [(2, "lab_7", "research", False, LATE)] * 2)
+    withdrawal.write.parquet(str(tmp_path / "inbox"))
+    follow_consent(lake, str(tmp_path / "inbox"))
+    assert registry.search(PatientSearch("research")).count() == 0
+    with pytest.raises(ConsentRefusedError):
+        registry.dossier("PAT-0001", "research")
+    assert [each.consent_id for each in registry.consent_history("PAT-0001").first().consents] == [2, 1]
+
+
+def test_overlapping_searches_each_leave_their_user_and_reason(spark, lake, registry):
+    users = [f"user{number:02}" for number in range(20)]
+    concurrently(spark, lambda user: PatientRegistry(lake, user).search(PatientSearch("research")), users)
+    logged = disclosure_log(lake).read().select("username", "refusal_reason")
+    assert tuples_of(logged) == [(user, "consent not granted for purpose research") for user in users]
+
+
+def test_requests_are_all_in_the_trail_and_only_the_served_get_a_dossier(spark, lake, registry):
+    schema = "request_id bigint, user_id bigint, endpoint string, purpose string, username string"
+    asked = [
+        (1, None, "/patients/lab_7", "research", "guest"),
+        (2, 5, "/patients/lab_7", "Research", "desk"),
+        (3, 5, "/patients/lab_8", "research", "desk"),
+        (4, 5, "/patients/nobody", "research", "desk"),
+        (5, 5, "/patients/lab_7", "research", "desk"),
+    ]
+    batches = [frame(spark, f"{schema}, method string, ip_address string", part) for part in (asked[:4], asked[4:])]
+    refused, served = concurrently(spark, registry.answer, batches)
+    assert (refused.dossiers.count(), served.dossiers.first().master_patient_id) == (0, "PAT-0001")
+    trail = request_trail(lake).read().where("answered_at IS NOT NULL AND ip_address = 'unknown'")
+    assert tuples_of(trail.select("request_id", "username", "master_patient_id", "purpose", "response_status")) == [
+        (1, "anonymous", "PAT-0001", None, 401),
+        (2, "desk", "PAT-0001", None, 422),
+        (3, "desk", "PAT-0002", "research", 403),
+        (4, "desk", None, "research", 403),
+        (5, "desk", "PAT-0001", "research", 200),
+    ]
+
+
+def test_decisions_by_master_id_reach_the_history_also_of_those_who_refuse(spark, registry):
+    schema = "consent_id bigint, master_patient_id string, purpose string, granted boolean, recorded_at timestamp"
+    submitted = [(2, "PAT-0002", "research", False, LATE), (3, "PAT-0404", "sales"), (4, "PAT-0001", None)]
+    rejected = registry.record_master_consent(frame(spark, schema, submitted))
+    assert tuples_of(rejected.select("consent_id", "reason")) == [(3, "unknown_master"), (4, "unknown_purpose")]
+    histories = registry.consent_history().select("master_patient_id", "consents.granted")
+    assert tuples_of(histories) == [("PAT-0001", [True]), ("PAT-0002", [False]), ("PAT-0003", [])]
+    with pytest.raises(UnknownMasterError):
+        registry.consent_history("PAT-0404")
+
+
 def test_recorded_consent_is_validated_and_never_rewritten(spark, lake, registry):
     incoming = [(1, "shop_1", "research", False, LATE), (2, "shop_9", "research", True, LATE), (3, "lab_8", "sales")]
     rejected = registry.record_consent(frame(spark, SCHEMAS["consent_log"], incoming))
@@ -116,6 +169,8 @@ def test_the_registry_answers_on_the_command_line(registry, capsys):
     assert json.loads(capsys.readouterr().out)["consents"][0]["granted"]
     with pytest.raises(SystemExit, match="no consent"):
         main(["dossier", registry.lake.root, "PAT-0001", "--purpose", "analytics"])
+    main(["consents", registry.lake.root, "PAT-0002"])
+    assert json.loads(capsys.readouterr().out)["consents"] == []
 
 
 def test_seeding_fills_every_gap_once_and_changes_nothing(spark, odd_dir, odd_expected, lake):

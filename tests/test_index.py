@@ -1,24 +1,100 @@
 """Storing and checking the central index."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from chartlake.governance.registry import PatientRegistry, UnknownMasterError
+from chartlake.identity.canonical import PatientLayout, PatientTable
 from chartlake.identity.jobs import read_patients
+from chartlake.index.care import CARE_SCHEMA
 from chartlake.index.jobs import patient_cross_reference, raw_patient_records
 from chartlake.index.masters import upsert_and_compare
-from chartlake.index.tables import ARCHIVE, LINKS, MASTERS, constraint_violations
-from chartlake.plans.index_load import IndexBatch, IntegrityError, checked, load_index, store_batch
-from chartlake.plans.jobs import read_index_batch
+from chartlake.index.tables import ARCHIVE, LINKS, MASTERS, UnfinishedLoadError, constraint_violations, read_index
+from chartlake.plans import index_load
+from chartlake.plans.index_load import IntegrityError, checked, load_index, store_batch
+from chartlake.plans.jobs import index_constraints, read_index_batch
 from chartlake.sources.lake import INDEX, QUARANTINE
 from chartlake.sources.tables import read_table
 from tests.support import assert_same_rows, frame, tuples_of
 
+PURCHASES = "medicine_purchase"
+
+
+@pytest.fixture(scope="module")
+def batch(spark, odd_dir):
+    return checked(read_index_batch(spark, odd_dir))
+
 
 @pytest.fixture(scope="module")
-def tables(spark, odd_dir):
-    return checked(read_index_batch(spark, odd_dir)).tables
+def tables(batch):
+    return batch.tables
+
+
+def pharmacy(spark, *people):
+    """A delivery of made-up patients."""
+    layout = PatientLayout(local_id="id", line_no=None, full_name="name")
+    return [PatientTable("pharmacy", frame(spark, "id string, name string", people), layout)]
+
+
+def purchases(spark, *lines):
+    return frame(spark, CARE_SCHEMA, [(line_no, "pharmacy", "sales.csv", *values) for line_no, *values in lines])
+
+
+def test_care_and_consent_stay_with_their_person_when_masters_are_renumbered(spark, lake, monkeypatch):
+    registry = PatientRegistry(lake)
+    load_index(lake, pharmacy(spark, ("P2", "Ana Odil"), ("P3", "A. O.")), purchases(spark, (5, "S1", "P2", "insulin")))
+    schema = "consent_id bigint, master_patient_id string, purpose string, granted boolean, recorded_at timestamp"
+    registry.record_master_consent(frame(spark, schema, [(1, "PAT-0001", "research", True, "2025-01-01T00:00:00Z")]))
+
+    later = pharmacy(spark, ("P1", "Ivo Velomar")), purchases(spark, (1, "S1", "P1", "other"), (2, "S2", "P1", "zinc"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(index_load, "store_care", lambda *_: 1 / 0)
+        load_index(lake, *later)
+    with pytest.raises(UnfinishedLoadError):
+        registry.profile("PAT-0001")
+
+    load_index(lake, pharmacy(spark, ("P1", "Ivo Velomar"), ("P3", "Ana Odil")), later[1])
+    index = read_index(lake)
+    bought = index[PURCHASES].join(index[MASTERS], "master_patient_id").select("master_patient_id", "full_name", "item")
+    assert tuples_of(bought) == [("PAT-0001", "Ivo Velomar", "zinc"), ("PAT-0002", "Ana Odil", "insulin")]
+    assert registry.dossier("PAT-0002", "research").first().full_name == "Ana Odil"
+    profile = registry.profile("PAT-0002").first()
+    assert [link[1:3] for link in profile.identity_links] == [("P2", "new_master"), ("P3", "exact")]
+    assert (profile.purchases, profile.exams) == (1, 0) and "pharmacy_P2" in profile.explanations[1]
+    with pytest.raises(UnknownMasterError):
+        registry.profile("PAT-0003")
+
+
+def test_a_load_reads_the_delivered_care_records_twice(spark, lake):
+    seen = spark.sparkContext.accumulator(0)
+    care = purchases(spark, (1, "S1", "P1", "zinc"))
+    counted = care.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), care.schema)
+    load_index(lake, pharmacy(spark, ("P1", "Ivo Velomar")), counted)
+    assert seen.value == 2
+
+
+def test_constraints_are_checked_on_the_delivery_and_on_the_stored_index(spark, odd_dir, odd_expected, lake, tables):
+    purchase = tables[PURCHASES].where("master_patient_id != 'PAT-0001'").limit(1)
+    planted = [
+        purchase.withColumns({"source_record_id": F.lit(master), "master_patient_id": F.lit(master)})
+        for master in ("PAT-0001", "PAT-9999")
+    ]
+    unlinked = tables[MASTERS].limit(1).withColumn("master_patient_id", F.lit("PAT-8888"))
+    damaged = {PURCHASES: planted[0].union(planted[1]), MASTERS: tables[MASTERS].union(unlinked), LINKS: tables[LINKS]}
+    for name, rows in damaged.items():
+        lake.table(INDEX, name).replace(rows)
+
+    found = {row[:3]: row.violations for row in index_constraints(spark, odd_dir, lake).collect() if row.violations}
+    assert {key[1:]: count for key, count in found.items() if key[0] == "stored"} == {
+        (PURCHASES, "master_exists"): 1,
+        (PURCHASES, "agrees_with_links"): 2,
+        (MASTERS, "agrees_with_links"): 1,
+    }
+    without_id = "FROM care_records WHERE source_system = 'pharmacy' AND coalesce(record_id, '') = ''"
+    assert found["delivered", PURCHASES, "key_required"] == len(odd_expected.query(without_id))
 
 
 def test_the_load_keeps_payloads_and_quarantines_what_it_cannot_place(spark, odd_dir, odd_expected, lake):
@@ -30,7 +106,7 @@ def test_the_load_keeps_payloads_and_quarantines_what_it_cannot_place(spark, odd
     assert archived.source_file.endswith(f"{archived.source_system}_patients.parquet") and archived.extracted_at
 
 
-def test_every_broken_constraint_is_counted_and_refuses_the_batch(tables):
+def test_every_broken_constraint_is_counted_and_refuses_the_batch(batch, tables):
     master, link = tables[MASTERS].limit(1), tables[LINKS].limit(1)
     wrong_link = {"source_patient_id": F.lit(""), "match_method": F.lit(None), "match_score": F.lit(2)}
     damaged = tables | {
@@ -45,13 +121,19 @@ def test_every_broken_constraint_is_counted_and_refuses_the_batch(tables):
         (LINKS, "score_in_range", 1),
     ]
     with pytest.raises(IntegrityError, match="gender_known"):
-        checked(IndexBatch(damaged, {}))
+        checked(replace(batch, tables=damaged))
 
 
-def test_orphans_fail_the_load(lake, tables):
+def test_orphans_fail_the_load(lake, batch, tables):
     without_first = tables | {MASTERS: tables[MASTERS].where("master_patient_id != 'PAT-0001'")}
     with pytest.raises(IntegrityError, match="master is missing"):
-        store_batch(lake, IndexBatch(without_first, {}))
+        store_batch(lake, replace(batch, tables=without_first))
+
+
+def test_care_under_another_persons_master_fails_the_load(lake, batch, tables):
+    misfiled = tables | {PURCHASES: tables[PURCHASES].withColumn("master_patient_id", F.lit("PAT-0001"))}
+    with pytest.raises(IntegrityError, match="disagree with the identity links"):
+        store_batch(lake, replace(batch, tables=misfiled))
 
 
 def test_archiving_again_adds_nothing(spark, odd_dir, lake):

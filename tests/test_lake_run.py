@@ -11,6 +11,7 @@ from chartlake.index.tables import ARCHIVE, LINKS
 from chartlake.mapping.entities import PATIENT
 from chartlake.plans.config import load_run
 from chartlake.plans.lake_run import LakeRun, RunState, StepFailedError, inventory, zone_status
+from chartlake.plans.mapped_raw import shared_id_report
 from chartlake.sources.lake import GOLD, INDEX, QUARANTINE, RAW, SILVER
 from chartlake.sources.tables import SCHEMAS
 from tests.support import frame, tuples_of
@@ -153,10 +154,40 @@ def test_a_failed_run_resumes_at_its_first_unfinished_step(spark, config):
 
 def test_a_dry_run_lists_the_steps_and_writes_nothing(spark, config, tmp_path, capsys):
     main(["run", config, "--from", "silver", "--dry-run"])
-    assert capsys.readouterr().out.split() == ["extract", "ok", "map", "ok", "silver", "pending", "gold", "pending"]
+    assert capsys.readouterr().out.split() == "extract skipped map skipped silver pending gold pending".split()
     assert not (tmp_path / "lake").exists()
 
 
+def test_steps_that_never_ran_are_not_skipped_on_resuming(spark, config):
+    run = load_run(spark, config)
+    with pytest.raises(StepFailedError):
+        run.run("from", "silver")
+    assert set(run.run("resume", dry_run=True).steps.values()) == {"pending"}
+
+
+def test_an_entity_that_is_no_longer_mapped_leaves_gold(spark, config):
+    run = load_run(spark, config)
+    run.run()
+    replace(run, tables=[table for table in run.tables if table.is_main]).run("from", "map")
+    assert run.lake.table(SILVER, "encounter").read().count() == run.lake.table(GOLD, "events").read().count() == 0
+
+
+def test_two_patient_tables_of_a_source_do_not_merge_strangers(spark, config, tmp_path):
+    run = load_run(spark, config)
+    (tmp_path / "papers.csv").write_text("id,full_name,dob\n1,Zoe Kirova,1970-07-08\n2,IVO VÉLOMAR,\n")
+    papers = replace(run.tables[0], name="papers", path=str(tmp_path / "papers.csv"), is_main=False, entity=PATIENT)
+    replace(run, tables=[papers, run.tables[0]]).run()
+    patients = run.lake.table(SILVER, "patient").read()
+    assert tuples_of(patients.select("source_patient_id", "name", "master_patient_id")) == [
+        ("shop_1", "Ana Odil", "PAT-0001"),
+        ("shop_2", "IVO VÉLOMAR", "PAT-0002"),
+        ("shop_2", "Ivo Velomar", "PAT-0002"),
+        ("shop_papers:1", "Zoe Kirova", "PAT-0003"),
+    ]
+    report = shared_id_report(run.lake, "shop").read()
+    assert tuples_of(report.select("patient_key", "is_collision")) == [("shop_1", True), ("shop_2", False)]
+
+
 def test_a_run_without_any_readable_source_fails_at_once(spark, config, tmp_path):
     run = load_run(spark, config)
     with pytest.raises(StepFailedError, match="extract"):

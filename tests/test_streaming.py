@@ -6,7 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chartlake.identity.canonical import CANONICAL_SCHEMA
+from chartlake.identity.canonical import CANONICAL_SCHEMA, PatientLayout, PatientTable, canonical_records, patient_rows
+from chartlake.identity.settings import BY_PHONE
+from chartlake.index.tables import LINKS, MASTERS, RECORDS, read_index_table
+from chartlake.plans.index_load import load_index
 from chartlake.sources.lake import QUARANTINE
 from chartlake.sources.store import StoredTable
 from chartlake.sources.tables import read_table
@@ -77,7 +80,7 @@ def test_late_requests_count_in_their_own_hour(spark, odd_dir, odd_expected, lak
     assert_same_rows(counts, odd_expected["audit_hourly_counts"])
 
 
-@pytest.mark.parametrize("unwritten", ["streamed_links", "streamed_masters"])
+@pytest.mark.parametrize("unwritten", [LINKS, RECORDS])
 def test_arrivals_get_the_decisions_of_a_full_resolution(spark, odd_expected, lake, tmp_path, monkeypatch, unwritten):
     records = brute_force.in_ingest_order(odd_expected["canonical_patients"])
     batches = [records[:40], records[40:200], records[190:]]
@@ -86,6 +89,21 @@ def test_arrivals_get_the_decisions_of_a_full_resolution(spark, odd_expected, la
     assert_same_rows(links, odd_expected["resolve_identities"])
 
 
+def test_arrivals_join_the_masters_of_a_loaded_index_by_its_own_rule(spark, lake, tmp_path):
+    def delivery(system, *people):
+        rows = frame(spark, "id string, name string, born string, phone string", people)
+        return PatientTable(system, rows, PatientLayout("id", None, "name", birth_text="born", phone="phone"))
+
+    # The people and their numbers are made up.
+    loaded = delivery("pharmacy", ("1", "Ivo Velomar"), ("2", "Ana Odil", "1990-01-31", "0911122233"))
+    load_index(lake, [loaded], settings=BY_PHONE)
+    arriving = delivery("imaging", ("7", "A. Odil", "1990-01-31", "+261 91 11 222 33"), ("8", "Bo Tiska"))
+    deliver(tmp_path, [canonical_records(patient_rows([arriving]))])
+    links = dict(match_arrivals(lake, str(tmp_path)).select("patient_key", "master_patient_id").collect())
+    assert (links["pharmacy_2"], links["imaging_7"], links["imaging_8"]) == ("PAT-0002", "PAT-0002", "PAT-0003")
+    assert read_index_table(lake, MASTERS).where("master_patient_id = 'PAT-0003'").first().full_name == "Bo Tiska"
+
+
 def test_a_running_summary_ignores_replays_and_compacts(spark, lake):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))

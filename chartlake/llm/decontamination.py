@@ -30,6 +30,9 @@ WORD_BITS = 20
 RARE_BITS = 22
 TEMPLATE_ITEMS = 10
 
+# An item with no more seeds than this is aligned on a single hit, any other on two.
+FEW_SEEDS = 16
+
 # The bit filter that spares most n-grams the join takes at most 32 MB; when it fills up, more of them are joined.
 MAX_FILTER_BITS = 28
 
@@ -127,7 +130,7 @@ def _rare_seeds(items: DataFrame, seed_words: int, surprisal: Broadcast) -> Data
     own = grams.withColumn("fewest", F.min("items").over(item)).where(f"items <= greatest(fewest, {TEMPLATE_ITEMS})")
     ranked = own.withColumn("commonness", F.percent_rank().over(item.orderBy(F.desc("bits"))))
     rare = ranked.where(f"bits >= {RARE_BITS} OR commonness <= 0.5")
-    return rare.select("item_id", "gram", F.when(F.count("*").over(item) > 16, 2).otherwise(1).alias("needed"))
+    return rare.select("item_id", "gram", F.when(F.count("*").over(item) > FEW_SEEDS, 2).otherwise(1).alias("needed"))
 
 
 def _possible_hits(seed_words: int, seeds: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +154,8 @@ def _align_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows = pc.list_parent_indices(block["items"]).to_numpy()
         item_ids, item_texts, positions = block["items"].flatten().flatten()
         texts, items = _hashed_words(block["text"]), _hashed_words(item_texts)
-        found = [_best_near(hits.values.to_numpy(), item, texts[row]) for hits, item, row in zip(positions, items, rows)]
-        scores, starts, ends = np.array(found).T
+        found = map(_best_near, positions.to_numpy(zero_copy_only=False), items, (texts[row] for row in rows))
+        scores, starts, ends = np.array(list(found)).T
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"].take(rows),

@@ -81,7 +81,7 @@ class WordEncoder:
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
         special = self.added_tokens | {SEPARATOR: SEPARATOR_ID}
-        return tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens=special)
+        return tiktoken.Encoding("bpe", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens=special)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""

@@ -14,14 +14,10 @@ from chartlake.llm.trigrams import EVERYTHING, TrigramIndexer, all_of, any_of, t
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import tuples_of
 
+SHAPES = ["{}{}", "(?:{}|{})", "({})?{}", "({})+{}", "({}){{2}}{}", "(?i:{}){}", "(?={}){}", "(?!{}){}"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "é", "abc", "ca", "[ab]", "[^a]", "[A-C]", ".", r"\b", r"\w"]),
-    lambda inner: st.builds(
-        str.format,
-        st.sampled_from(["{}{}", "(?:{}|{})", "({})?{}", "({})+{}", "({}){{2}}{}", "(?i:{}){}", "(?={}){}", "(?!{}){}"]),
-        inner,
-        inner,
-    ),
+    lambda inner: st.builds(str.format, st.sampled_from(SHAPES), inner, inner),
     max_leaves=6,
 )
 

@@ -38,7 +38,7 @@ def test_copied_windows_are_those_of_earlier_documents(passages, length):
     passages = sorted(passages)
     words = Words.spaced(pa.array([" ".join(letters) for _, letters in passages]))
     expected = [
-        at + length <= len(text) and any(text[at : at + length] in other for earlier, other in passages if earlier < doc)
+        at + length <= len(text) and any(text[at : at + length] in other for owner, other in passages if owner < doc)
         for doc, text in passages
         for at in range(len(text))
     ]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from chartlake.llm.arrays import blocks
-from chartlake.llm.corpus import texts_of
+from chartlake.llm.corpus import tasks_for, texts_of
 from chartlake.operators.components import component_roots
-from chartlake.operators.groups import stack
+from chartlake.operators.groups import stack, top_per_key
 from chartlake.operators.joins import lookup, salted_lookup, shuffled
 from chartlake.session import materialize
 
@@ -27,9 +27,11 @@ COUNTED_SHINGLES = 50_000
 MAX_DISTANCE = 3
 
 # A signature that more fingerprints than this have in common is refined before it is joined.
-BUCKET_FINGERPRINTS = 32
+BUCKET_FINGERPRINTS = 256
+
+# Arrow batches of pairs that a task contracts at once.
+FOREST_BATCHES = 100
 
-_BUCKET = ("mask", "signature")
 _BIT_VALUES = [1 << bit for bit in range(BITS - 1)] + [-(1 << BITS - 1)]
 
 
@@ -50,10 +52,11 @@ def near_duplicate_groups(
     texts = texts_of(docs, id_col, text_col)
     prints = materialize(texts.mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    roots = component_roots(close_pairs(distinct, max_distance)).toDF("fingerprint", "root")
+    forest = _spanning_forest(close_pairs(distinct, max_distance))
+    roots = component_roots(forest).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = salted_lookup(rooted.drop("doc_id"), names, ["root"], "inner", "fingerprint", roots).drop("root")
+    groups = lookup(rooted.drop("doc_id"), names, ["root"], "inner").drop("root")
     return salted_lookup(prints, groups, ["fingerprint"], "inner", spread_by="doc_id")
 
 
@@ -92,29 +95,49 @@ def close_pairs(distinct: DataFrame, max_distance: int, bucket_size: int = BUCKE
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits, not {max_distance}")
-    segments, pairs, crowded_masks = max_distance // 2 + 1, [], [0]
-    plain = distinct.selectExpr("fingerprint AS other", "0L AS mask")
+    segments, masks, pairs = max_distance // 2 + 1, [0], []
     varied = distinct.selectExpr("fingerprint", "0L AS mask", "0L AS wildcards")
-    while crowded_masks:
-        cuts = {mask: _cut_free_bits(mask, segments) for mask in crowded_masks}
-        plain = _with_segments(plain, cuts).selectExpr("other", "mask", "other & mask AS signature")
-        can_cut_again = BITS - (crowded_masks[0] % 2**BITS).bit_count() > segments
-        sizes = plain.groupBy(*_BUCKET).count().where((F.col("count") > bucket_size) & F.lit(can_cut_again))
-        crowded = materialize(sizes.drop("count"))
-        crowded_masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-
-        # A crowded bucket is one row without a fingerprint, so the same join also finds the variants to refine.
-        buckets = stack([lookup(plain, crowded, _BUCKET, "left_anti"), crowded]).withColumnRenamed("mask", "its_mask")
-        meets = F.expr("mask = its_mask AND (fingerprint ^ wildcards) & mask = signature")
-        met = _with_wildcards(_with_segments(varied, cuts)).join(shuffled(buckets), meets)
-        met = materialize(met.where(f"other IS NULL OR bit_count(fingerprint ^ other) BETWEEN 1 AND {max_distance}"))
-        pairs.append(met.where("other IS NOT NULL").select("fingerprint", "other"))
-        if crowded_masks:
-            plain = materialize(lookup(plain, crowded, _BUCKET, "left_semi"))
-            varied = met.where("other IS NULL").select(*varied.columns)
+    while not pairs or varied.count():
+        cuts = {mask: _cut_free_bits(mask, segments) for mask in masks}
+        masks = [mask | cut for mask in cuts for cut in cuts[mask]]
+        cut, free_bits = _with_segments(varied, cuts), BITS - (masks[0] % 2**BITS).bit_count()
+        limit = bucket_size if free_bits >= segments else 2**free_bits
+
+        # One fingerprint beyond the limit is enough to tell that a bucket is crowded, so no more are gathered.
+        plain = cut.where("wildcards = 0").selectExpr("fingerprint", "mask", "fingerprint & mask AS signature")
+        first = top_per_key(plain, ["mask", "signature"], [F.col("fingerprint")], limit + 1, "place")
+        buckets = first.groupBy("mask", "signature").agg(F.collect_list("fingerprint").alias("others"))
+        meets = F.expr("mask = its_mask AND (fingerprint ^ wildcards) & mask = others[0] & its_mask")
+        met = _with_wildcards(cut).join(shuffled(buckets.selectExpr("mask AS its_mask", "others")), meets)
+
+        close = f"filter(others, other -> bit_count(fingerprint ^ other) BETWEEN 1 AND {max_distance})"
+        partners = f"explode(if(size(others) > {limit}, array(NULL), {close})) AS other"
+        verified = materialize(met.selectExpr(*varied.columns, partners))
+        pairs.append(verified.where("other IS NOT NULL").select("fingerprint", "other"))
+        varied = verified.where("other IS NULL").drop("other")
     return stack(pairs)
 
 
+def _spanning_forest(pairs: DataFrame) -> DataFrame:
+    """Fewer pairs that connect the same fingerprints: what a task holds of a group becomes one star.
+
+    Near copies are linked many times over, so this shrinks both the input and the passes of the search for components.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batched(batches, FOREST_BATCHES):
+            nodes, ends = np.unique(np.array(pa.concat_batches(part).columns), return_inverse=True)
+            roots = np.arange(len(nodes))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pa.record_batch([nodes, nodes[roots]], part[0].schema.names)
+
+    tasks = tasks_for(pairs.sparkSession, 2 * BITS // 8 * pairs.count())
+    return pairs.coalesce(tasks).mapInArrow(stars, "fingerprint long, other long")
+
+
 def _cut_free_bits(mask: int, segments: int) -> list[int]:
     """Signed masks of equally many bits, none of which is in ``mask``."""
     free = [bit for bit in _BIT_VALUES if not mask & bit]

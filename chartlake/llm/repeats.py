@@ -36,7 +36,7 @@ from chartlake.session import materialize
 SHARD_HOLDERS = 128
 LOCAL_HOLDERS = 16
 
-# A shard gathers the copies of a stretch of text that is this many windows long.
+# A shard gathers the copies of a stretch of text that is this many windows long, and of one window in later rounds.
 SHARD_WINDOWS = 20
 
 # Anchors that a task sorts at once, and windows that it hashes at once.
@@ -68,6 +68,7 @@ class RepeatSearch:
     split: Callable[[pa.Array], Units]
     find: Callable[[Units, np.ndarray], np.ndarray]
     cut: Callable[[Units, np.ndarray, np.ndarray], pa.Array]
+    shard_windows: int = SHARD_WINDOWS
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -92,7 +93,7 @@ def remove_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         size = anchors = size_of(still_open, "content")
         passages = F.sort_array(F.collect_list(F.struct("start", "content")))
         pending = still_open.groupBy("doc_id").agg(passages.alias("passages"), F.sum(F.length("content")).alias("size"))
-        current = replace(search, anchor=search.window, seed=len(found))
+        current = replace(search, anchor=search.window, shard_windows=1, seed=len(found))
 
     runs = F.sort_array(F.collect_list(F.struct("start", "windows")))
     repeated = reduce(DataFrame.union, found).groupBy("doc_id").agg(runs.alias("runs"))
@@ -165,7 +166,7 @@ def _anchors_of(search: RepeatSearch, block: pa.RecordBatch) -> np.ndarray:
 
     passage = np.searchsorted(units.offsets, firsts, "right") - 1
     starts = firsts - units.offsets[passage] + origins[passage]
-    heads = np.flatnonzero(arrays.run_starts(keys, passage, starts // (SHARD_WINDOWS * search.window)))
+    heads = np.flatnonzero(arrays.run_starts(keys, passage, starts // (search.shard_windows * search.window)))
     anchors = np.zeros(len(heads), ANCHOR)
     anchors["key"], anchors["start"] = keys[heads], starts[heads]
     anchors["doc_id"] = block["doc_id"].to_numpy()[rows[passage[heads]]]
@@ -204,7 +205,7 @@ def _salt_frequent(search: RepeatSearch, anchors: np.ndarray) -> np.ndarray:
 
 
 def _place_hash(search: RepeatSearch, anchors: np.ndarray) -> np.ndarray:
-    stretch = anchors["start"] // (SHARD_WINDOWS * search.window)
+    stretch = anchors["start"] // (search.shard_windows * search.window)
     return arrays.mix(arrays.mix(anchors["doc_id"]) + stretch.astype(np.uint64))
 
 

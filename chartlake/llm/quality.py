@@ -91,8 +91,7 @@ def score_quality(
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     measured = materialize(lookup(measured, known, ["doc_id"]))
 
-    training = measured.where("label IS NOT NULL AND NOT blank").orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
-    sample = training.select("label", *FEATURES).toArrow()
+    sample = _at_most(measured.where("label IS NOT NULL AND NOT blank"), max_training_rows).toArrow()
     model = fit_text_model(np.column_stack([sample[name] for name in FEATURES]), sample["label"].to_numpy())
 
     judged = measured.select("doc_id", "host", "path", "blank", "label", model.evidence().alias("evidence"))
@@ -104,6 +103,12 @@ def score_quality(
     )
 
 
+def _at_most(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest hashes of their ids. Only about that many leave the tasks."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    return rows.where(draw * rows.count() <= size + 10 * size**0.5).orderBy(draw).limit(size)
+
+
 def _probability(log_odds: Column) -> Column:
     return F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-log_odds)))
 

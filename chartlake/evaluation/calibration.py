@@ -72,4 +72,4 @@ def _kinds_of_records(blocked: DataFrame, tile_rows: int) -> DataFrame:
         shared = {name: F.expr(f"if(array_contains(lone, {at}), NULL, {name})") for at, name in enumerate(values[1:])}
         records = records.join(lone, ["order_key", "rule"], "left").withColumns(shared)
     kind = F.struct(F.min("order_key").alias("order_key"), F.count("*").alias("count"), *values)
-    return materialize(records.groupBy(*BLOCK_KEY, *values).agg(kind.alias("a")))
+    return materialize(records.groupBy(*BLOCK_KEY, *values).agg(kind.alias("a")).drop(*values))

@@ -104,11 +104,11 @@ def pack_related(
 ) -> DataFrame:
     """Cut the token ids of all documents, each followed by ``end_id``, into sequences of ``window`` ids.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``; only
-    the driver reads it. Returns one row per piece: ``doc_id``, ``start`` and ``length`` among its ``doc_tokens``,
-    ``sequence_id``, its ``offset`` there, the ``ids`` as little-endian unsigned 32-bit numbers, and the ``seed_id``
-    that retrieved the document with the score ``bm25``. A shard's first document is its own seed. All sequences
-    are full except the last one of each task; their ids are unique but not consecutive.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``;
+    executors don't need it. Returns one row per piece: ``doc_id``, ``start`` and ``length`` among its
+    ``doc_tokens``, ``sequence_id``, its ``offset`` there, the ``ids`` as little-endian unsigned 32-bit numbers, and
+    the ``seed_id`` that retrieved the document with the score ``bm25``. A shard's first document is its own seed.
+    All sequences are full except the last one of each task; their ids are unique but not consecutive.
 
     A null text is just ``end_id``, and a long one spans many sequences. Of equal scores, the row that comes first
     in the shard wins. Repeated rows are packed as often as they occur, rows without an id are left out, and other

@@ -1,6 +1,6 @@
 """Finds the windows of a corpus that repeat earlier ones, with a search that only ever sees a bounded block.
 
-A search such as a suffix array needs equal windows in one block. Spark arranges that in rounds:
+A search such as a suffix array needs equal windows in one block. Spark arranges that in passes:
 
 1. Each window is represented by its anchor, the part of it with the lowest hash (a minimizer; Schleimer,
    Wilkerson and Aiken, "Winnowing", SIGMOD 2003). Equal windows have equal anchors and neighbouring windows
@@ -9,9 +9,9 @@ A search such as a suffix array needs equal windows in one block. Spark arranges
    their anchor's first occurrence. A copied text thus follows its original in one piece.
 3. The search runs on blocks of whole shards and compares the text itself, so hash collisions do no harm.
 4. An anchor with too many occurrences is crowded and dealt over several shards. What the search finds in one of
-   them is a true repeat, but the windows that come first there stay open. They enter the next round, which
+   them is a true repeat, but the windows that come first there stay open. They enter the next pass, which
    takes the whole window as anchor. That parts windows which merely share a frequent phrase, and shrinks a
-   group of true copies by up to ``SHARD_HOLDERS`` times per round.
+   group of true copies by up to ``SHARD_HOLDERS`` times per pass.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from chartlake.session import materialize
 SHARD_HOLDERS = 128
 LOCAL_HOLDERS = 16
 
-# A shard gathers the copies of a stretch of text that is this many windows long, and of one window in later rounds.
+# A shard gathers the copies of a stretch of text that is this many windows long, and of one window in later passes.
 SHARD_WINDOWS = 20
 
 # Anchors that a task sorts at once, and windows that it hashes at once.
@@ -87,7 +87,7 @@ def remove_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     anchors = 4 * size // (search.window - search.anchor + 4)
     found, current = [], search
     while not found or size:
-        outcome = materialize(_search_round(pending, current, size, anchors), release_shuffles=True)
+        outcome = materialize(_search_pass(pending, current, size, anchors), release_shuffles=True)
         found.append(outcome.where("content IS NULL"))
         still_open = outcome.where("content IS NOT NULL")
         size = anchors = size_of(still_open, "content")
@@ -101,7 +101,7 @@ def remove_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     return contents.join(shuffled(repeated), "doc_id", "left").mapInArrow(partial(_cut_documents, search), schema)
 
 
-def _search_round(pending: DataFrame, search: RepeatSearch, size: int, anchors: int) -> DataFrame:
+def _search_pass(pending: DataFrame, search: RepeatSearch, size: int, anchors: int) -> DataFrame:
     """Runs of windows: without ``content`` if they are repeats, with it if they are still open."""
     tasks = tasks_for(pending.sparkSession, size)
     buckets = max(8 * tasks, anchors // BUCKET_ANCHORS)

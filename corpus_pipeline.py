@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import read_corpus_table
@@ -19,6 +19,7 @@ from chartlake.llm.packing import pack_related
 from chartlake.llm.quality import score_quality
 from chartlake.llm.secret_scan import mask_secrets
 from chartlake.llm.simhash import near_duplicate_groups
+from chartlake.operators.groups import top_per_key
 from chartlake.session import build_session, materialize, new_work_dir
 
 
@@ -34,10 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and blank texts form one group.
     """
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    rows = firsts.select(F.struct(*(docs[place] for place in range(len(docs.columns)))).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("row.doc_id").orderBy(F.desc("row.text")))
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    rows = docs.selectExpr("doc_id", "struct(*) AS row")
+    firsts = rows.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return top_per_key(firsts, ["doc_id"], [F.desc("row.text")], 1, "copy").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that build one part of the central index from a folder of input tables.
 
-Those that store something do so in ``lake``, or in a fresh lake if none is given.
+Those that store something do so in ``lake``, or in a fresh lake if none is given. Where that lake holds a loaded
+index, masters are never renumbered in one table alone: the patients go through a whole load.
 """
 
 from __future__ import annotations
@@ -19,15 +20,26 @@ from chartlake.index.masters import (
     golden_records,
     with_record_count,
 )
-from chartlake.index.tables import ARCHIVE, MASTERS
+from chartlake.index.tables import ARCHIVE, LINKS, MASTERS, loaded_settings, read_index_table
 from chartlake.operators.groups import stack
+from chartlake.plans.index_load import load_index
 from chartlake.session import concurrently, materialize, together
 from chartlake.sources.lake import INDEX, Lake
 from chartlake.sources.tables import read_table
 
 
+def _reloaded(spark: SparkSession, data_dir: str, lake: Lake | None) -> bool:
+    """Load the patients into the lake's index if it has one, and tell whether it has."""
+    settings = loaded_settings(lake) if lake else None
+    if settings:
+        load_index(lake, read_patients(spark, data_dir), settings=settings)
+    return settings is not None
+
+
 def master_patients(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the golden record of every master, with the number of records behind it."""
+    if _reloaded(spark, data_dir, lake):
+        return read_index_table(lake, MASTERS)
     resolution = read_resolution(spark, data_dir, carried=MASTER_FIELDS)
     masters = with_record_count(golden_records(resolution), resolution.decisions())
     return (lake or Lake.fresh(spark)).table(INDEX, MASTERS).replace(masters)
@@ -55,7 +67,10 @@ def care_records_linked(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Store each care record once under its master, one table per kind, and quarantine the unmapped lines."""
     lake = lake or Lake.fresh(spark)
     care = read_table(spark, data_dir, "care_records")
-    decisions = materialize(read_resolution(spark, data_dir).decisions().select(*LINK_KEY, "master_patient_id"))
+    if _reloaded(spark, data_dir, lake):
+        decisions = read_index_table(lake, LINKS)
+    else:
+        decisions = materialize(read_resolution(spark, data_dir).decisions().select(*LINK_KEY, "master_patient_id"))
     placed, tables = PlacedCare.of(care, decisions), [*CARE_TABLES.values(), OTHER_CARE]
 
     def store(table: str) -> DataFrame:

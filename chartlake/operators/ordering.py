@@ -14,7 +14,7 @@ from chartlake.session import materialize
 WINDOW_ROWS = 20_000
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into even, consecutive slices: ``_slice`` names one, ``_place`` counts within it.
 
     The result is stored, because the cuts come from a sample and must not move if a task runs again.
@@ -25,7 +25,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a gapless row number that follows ``order``, which must tell all rows apart.
 
     Only one count per partition is collected, to turn places within a slice into global numbers.
@@ -50,12 +50,17 @@ def head_per_key(rows: DataFrame, key: str, order: str, size: int) -> DataFrame:
 def page_of(rows: DataFrame, order: Sequence[Column | str], size: int, page: int = 1) -> DataFrame:
     """One page of the sorted rows, with their place in the whole list as ``list_rank``.
 
-    Each partition forwards only its first ``page * size`` rows, and only that many are ranked.
+    Each partition forwards only its first ``page * size`` rows, and only that many are ranked. If that is more than
+    one task should hold, all rows are numbered in parallel instead.
     """
     if page < 1 or size < 1:
         raise ValueError(f"page and size must be at least 1, not {page} and {size}")
-    head = rows.orderBy(*order).limit(page * size)
-    ranked = head.select(F.row_number().over(Window.orderBy(*order)).alias("list_rank"), "*")
+    if page * size > WINDOW_ROWS:
+        head = number_rows(rows, order, "list_rank").where(F.col("list_rank") <= page * size)
+        ranked = head.selectExpr("int(list_rank) AS list_rank", "* EXCEPT (list_rank)")
+    else:
+        head = rows.orderBy(*order).limit(page * size)
+        ranked = head.select(F.row_number().over(Window.orderBy(*order)).alias("list_rank"), "*")
     return ranked.where(F.col("list_rank") > (page - 1) * size)
 
 

@@ -1,7 +1,7 @@
 """Reports straight from a folder of input tables.
 
-On a lake that is already built, :mod:`chartlake.reports.stored` is far cheaper. ``start``, ``end`` and ``sex``
-choose the admissions; by default those of all patients in the 365 days up to the report day.
+Given a ``lake`` that is already built, the activity reports read its GOLD events, which is far cheaper. ``start``,
+``end`` and ``sex`` choose the admissions; by default those of all patients in the 365 days up to the report day.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from chartlake.mapping.entities import ENCOUNTER, ENTITY_FIELDS, PATIENT
 from chartlake.operators.groups import stack
 from chartlake.reports import activity, duplicates, quality
 from chartlake.reports.activity import Scope
+from chartlake.reports.stored import stored_events
 from chartlake.session import together
 from chartlake.sources.connectors import SOURCE_SYSTEM
+from chartlake.sources.lake import GOLD, Lake
 from chartlake.sources.tables import CLINIC, EXPORT_SYSTEMS, read_patient_tables, read_table
 from chartlake.zones.feeds import read_feeds
 from chartlake.zones.gold import build_events, with_age
@@ -27,21 +29,30 @@ from chartlake.zones.jobs import REPORT_DAY, read_entities
 from chartlake.zones.silver import fuse, with_masters
 
 
-def _events(spark: SparkSession, data_dir: str, scope: Scope, diagnosed_only: bool = False) -> DataFrame:
-    """The GOLD events of a scope, from all systems.
+def _events(
+    spark: SparkSession, data_dir: str, lake: Lake | None, scope: Scope, diagnosed_only: bool = False
+) -> DataFrame:
+    """The GOLD events of a scope, from all systems: those that ``lake`` has stored, or else built from the input.
 
     An encounter takes its latest admission date, so versions from before the period cannot matter.
     """
+    if lake and lake.table(GOLD, "events").exists():
+        return stored_events(lake, scope)
     entities = read_entities(spark, data_dir)
     entities[ENCOUNTER] = entities[ENCOUNTER].where(F.col("admission_date") >= scope.start)
     return scope.of(build_events(entities, scope.end, diagnosed_only))
 
 
 def admissions_summary(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date = REPORT_DAY, sex: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date = REPORT_DAY,
+    sex: str | None = None,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Admissions with infant and maternal mortality rates, overall and by sex."""
-    return activity.admissions(_events(spark, data_dir, Scope.up_to(end, start, sex)))
+    return activity.admissions(_events(spark, data_dir, lake, Scope.up_to(end, start, sex)))
 
 
 def top_diagnoses(
@@ -51,9 +62,10 @@ def top_diagnoses(
     end: date = REPORT_DAY,
     sex: str | None = None,
     limit: int = activity.RANKED_DIAGNOSES,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """The most frequent diagnoses of the period."""
-    events = _events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True)
+    events = _events(spark, data_dir, lake, Scope.up_to(end, start, sex), diagnosed_only=True)
     return activity.diagnosis_ranking(events, limit)
 
 
@@ -64,9 +76,10 @@ def diagnosis_age_heatmap(
     end: date = REPORT_DAY,
     sex: str | None = None,
     limit: int = activity.HEATMAP_DIAGNOSES,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """The cells of the heat map of the most frequent diagnoses by age at admission."""
-    events = _events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True)
+    events = _events(spark, data_dir, lake, Scope.up_to(end, start, sex), diagnosed_only=True)
     return activity.diagnosis_heatmap(events, limit)
 
 
@@ -78,24 +91,30 @@ def diagnosis_list_page(
     sex: str | None = None,
     page: int = 2,
     size: int = activity.PAGE_DIAGNOSES,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """One page of the full table of diagnoses by age group."""
-    events = _events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True)
+    events = _events(spark, data_dir, lake, Scope.up_to(end, start, sex), diagnosed_only=True)
     return activity.diagnosis_page(events, page, size)
 
 
 def mortality_by_diagnosis(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date = REPORT_DAY, sex: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date = REPORT_DAY,
+    sex: str | None = None,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Cases, deaths and death rate by service and diagnosis."""
-    return activity.mortality(_events(spark, data_dir, Scope.up_to(end, start, sex), diagnosed_only=True))
+    return activity.mortality(_events(spark, data_dir, lake, Scope.up_to(end, start, sex), diagnosed_only=True))
 
 
 def maternity_monthly(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date = REPORT_DAY, lake: Lake | None = None
 ) -> DataFrame:
     """Women's admissions, deliveries, maternal deaths and live births per month, with the period's totals."""
-    return activity.maternity(_events(spark, data_dir, Scope.up_to(end, start)))
+    return activity.maternity(_events(spark, data_dir, lake, Scope.up_to(end, start)))
 
 
 def lab_positivity(spark: SparkSession, data_dir: str) -> DataFrame:

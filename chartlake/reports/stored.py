@@ -15,6 +15,11 @@ from chartlake.zones.gold import read_events
 from chartlake.zones.silver import entity_table
 
 
+def stored_events(lake: Lake, scope: Scope) -> DataFrame:
+    """The GOLD events of a scope, read from the files of its years alone."""
+    return scope.of(read_events(lake, range(scope.start.year, scope.end.year + 1)))
+
+
 @dataclass(frozen=True)
 class LakeReports:
     """The reports of one ``lake``. ``scope`` chooses the admissions that the activity reports cover."""
@@ -63,4 +68,4 @@ class LakeReports:
         return consent.consent_lists(self.lake.table(GOLD, "consent").read(), limit)
 
     def _events(self) -> DataFrame:
-        return self.scope.of(read_events(self.lake, range(self.scope.start.year, self.scope.end.year + 1)))
+        return stored_events(self.lake, self.scope)

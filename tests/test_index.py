@@ -10,7 +10,7 @@ from chartlake.governance.registry import PatientRegistry, UnknownMasterError
 from chartlake.identity.canonical import PatientLayout, PatientTable
 from chartlake.identity.jobs import read_patients
 from chartlake.index.care import CARE_SCHEMA
-from chartlake.index.jobs import patient_cross_reference, raw_patient_records
+from chartlake.index.jobs import care_records_linked, patient_cross_reference, raw_patient_records
 from chartlake.index.masters import upsert_and_compare
 from chartlake.index.tables import ARCHIVE, LINKS, MASTERS, UnfinishedLoadError, constraint_violations, read_index
 from chartlake.plans import index_load
@@ -68,6 +68,12 @@ def test_care_and_consent_stay_with_their_person_when_masters_are_renumbered(spa
         registry.profile("PAT-0003")
 
 
+def test_linking_care_into_a_loaded_index_keeps_it_whole(spark, odd_dir, lake):
+    load_index(lake, pharmacy(spark, ("Z9", "Zoe Kirova")), purchases(spark, (1, "S1", "Z9", "insulin")))
+    linked = care_records_linked(spark, odd_dir, lake).where("item = 'insulin'")
+    assert linked.join(read_index(lake)[MASTERS], "master_patient_id").first().full_name == "Zoe Kirova"
+
+
 def test_a_load_reads_the_delivered_care_records_twice(spark, lake):
     seen = spark.sparkContext.accumulator(0)
     care = purchases(spark, (1, "S1", "P1", "zinc"))

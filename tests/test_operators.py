@@ -230,3 +230,9 @@ def test_versions_of_a_table_are_compared_with_nulls_equal(spark):
     actions = dict(side_by_side(old, new, ["id"], ["value"]).select("id", "action").collect())
     assert actions == {1: "unchanged", 2: "updated", 3: "kept", 4: "inserted"}
     assert tuples_of(field_changes(old, new, ["id"], ["value"])) == [(2, "value", "a", None)]
+
+
+def test_a_deep_page_is_not_ranked_in_one_task(spark):
+    page = page_of(spark.range(100_000), [F.desc("id")], size=2, page=30_000)
+    assert (page.dtypes[0], tuples_of(page)) == (("list_rank", "int"), [(59_999, 40_001), (60_000, 40_000)])
+    assert "Window" not in executed_plan(page)

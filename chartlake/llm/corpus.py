@@ -31,6 +31,12 @@ def texts_of(rows: DataFrame, id_col: str, text_col: str, **more: Column) -> Dat
     return rows.select(*(column.alias(name) for name, column in columns.items())).where("doc_id IS NOT NULL")
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """Of ``count`` rows, the ``size`` with the lowest hashes of their ``key``. Only about that many leave the tasks."""
+    draw = F.shiftrightunsigned(F.xxhash64(key), 1) / 2.0**63
+    return rows.where(draw * count <= size + 10 * size**0.5).orderBy(draw).limit(size)
+
+
 def size_of(rows: DataFrame, column: str) -> int:
     """The number of bytes in a column of texts."""
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0

@@ -18,76 +18,107 @@ BASE = 1.3
 LEAF_POINTS = 128
 MIN_CHILD = 16
 
+# Possible centres whose distances to all uncovered points are taken in one matrix product.
+TRIED_CENTRES = 32
+
 NO_SCORE = -(2**63) + 1
 
 
 @dataclass(frozen=True)
-class Node:
-    """The ``points``, a range in the tree's order, lie within ``radius`` of ``centre`` and ``longest`` of 0."""
+class Ball:
+    """Points within ``radius`` of a ``centre`` of this ``length``, and within ``longest`` of 0; or many such balls."""
 
-    points: slice
     centre: np.ndarray
-    length: float
-    radius: float
-    longest: float
+    length: float | np.ndarray
+    radius: float | np.ndarray
+    longest: float | np.ndarray
+
+
+@dataclass(frozen=True)
+class Node(Ball):
+    """The ball around the ``points``, a range in the tree's order."""
+
+    points: slice
     children: list[Node]
 
 
+def separated_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of the points, each the farthest from those before it (Gonzalez, 1985).
+
+    Like a level of a cover tree, they cover the points within some radius and lie at least that far apart.
+    """
+    chosen, gaps = [0], np.linalg.norm(points - points[0], axis=1)
+    while len(chosen) < count and gaps.any():
+        chosen.append(int(gaps.argmax()))
+        gaps = np.minimum(gaps, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return points[chosen]
+
+
 class CoverTree:
-    """Integer ``vectors`` and their ``ids``, reordered so that every node's points are consecutive."""
+    """Integer ``vectors`` and their ``ids``, put into an ``order`` in which every node's points are consecutive."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._points = vectors.astype(float)
         self._squares = np.einsum("ij,ij->i", self._points, self._points)
-        self._order: list[int] = []
+        self.order: list[int] = []
         self.root = self._grow(0, np.arange(len(ids)))
-        self.ids, self.vectors = ids[self._order], vectors[self._order]
+        self.ids, self.vectors = ids[self.order], vectors[self.order]
 
     def _grow(self, centre: int, members: np.ndarray) -> Node:
-        points, squares, first = self._points[members], self._squares[members], len(self._order)
+        points, squares, first = self._points[members], self._squares[members], len(self.order)
         radius = float(np.linalg.norm(points - self._points[centre], axis=1).max())
         children = []
         if len(members) <= LEAF_POINTS:
-            self._order.extend(members.tolist())
+            self.order.extend(members.tolist())
         else:
             children = [self._grow(*child) for child in self._cover(centre, members, radius / BASE)]
         lengths = math.sqrt(self._squares[centre]), radius, math.sqrt(squares.max())
-        return Node(slice(first, len(self._order)), self._points[centre], *lengths, children)
+        return Node(self._points[centre], *lengths, slice(first, len(self.order)), children)
 
     def _cover(self, centre: int, members: np.ndarray, radius: float) -> Iterator[tuple[int, np.ndarray]]:
         """Balls that cover ``members``. The first has the parent's centre; centres are over ``radius`` apart."""
-        points = self._points[members] - self._points[centre]
-        squares = np.einsum("ij,ij->i", points, points)
-        uncovered, pooled = np.full(len(members), radius > 0), np.full(len(members), radius == 0)
-        place = int(np.argmax(members == centre))
-        while uncovered[place]:
-            ball = uncovered & (squares + squares[place] - 2 * (points @ points[place]) <= radius**2)
-            uncovered ^= ball
-            if np.count_nonzero(ball) < MIN_CHILD:
-                pooled |= ball
-            else:
-                yield members[place], members[ball]
-            place = int(uncovered.argmax())
-        loose = members[pooled]
+        left, pooled = members[np.argsort(members != centre, kind="stable")], []
+        while len(left) and radius > 0:
+            points = self._points[left] - self._points[centre]
+            halves = np.einsum("ij,ij->i", points, points) / 2
+            near = points[:TRIED_CENTRES] @ points.T - halves >= halves[:TRIED_CENTRES, None] - radius**2 / 2
+            uncovered = np.ones(len(left), bool)
+            for place, within in enumerate(near):
+                if uncovered[place]:
+                    ball = left[uncovered & within]
+                    uncovered &= ~within
+                    if len(ball) < MIN_CHILD:
+                        pooled.append(ball)
+                    else:
+                        yield left[place], ball
+            left = left[uncovered]
+        loose = np.concatenate([*pooled, left])
         for low in range(0, len(loose), LEAF_POINTS):
             yield loose[low], loose[low : low + LEAF_POINTS]
 
 
-def score_bound(queries: Node, data: Node) -> float:
-    """No point of one node has a larger inner product with a point of the other, rounding errors included."""
-    product = float(queries.centre @ data.centre)
+def score_bound(queries: Ball, data: Ball) -> float | np.ndarray:
+    """No point of one ball has a larger inner product with a point of the other, rounding errors included.
+
+    A column of query balls and a row of data balls give a matrix of bounds.
+    """
+    product, centre_squares = queries.centre @ data.centre.T, queries.length**2 + data.length**2
     by_radii = product + queries.radius * data.length + data.radius * queries.length + queries.radius * data.radius
-    gap = max(0.0, float(np.linalg.norm(queries.centre - data.centre)) - queries.radius - data.radius)
+    gap = np.maximum(np.sqrt(np.maximum(centre_squares - 2 * product, 0)) - queries.radius - data.radius, 0)
     squares = queries.longest**2 + data.longest**2
-    margin = 1e-9 * (squares + queries.length**2 + data.length**2)
-    return min(by_radii, (squares - gap**2) / 2, queries.longest * data.longest) + margin
+    by_lengths = np.minimum((squares - gap**2) / 2, queries.longest * data.longest)
+    return np.minimum(by_radii, by_lengths) + 1e-9 * (squares + centre_squares)
 
 
 class DualTreeSearch:
-    """The ``k`` best ``scores`` and their ``ids`` per query, in the query tree's order; ties go to the smaller id."""
+    """The ``k`` best ``scores`` and their ``ids`` per query, in the query tree's order; ties go to the smaller id.
+
+    Scores below the ``floors``, one per query in the order in which the tree was given them, are not wanted.
+    """
 
-    def __init__(self, queries: CoverTree, k: int, skip_own_id: bool):
+    def __init__(self, queries: CoverTree, k: int, skip_own_id: bool, floors: np.ndarray | None = None):
         self.queries, self.k, self.skip_own_id = queries, k, skip_own_id
+        self.floors = np.full(len(queries.ids), NO_SCORE) if floors is None else floors[queries.order]
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.scored_pairs = 0
@@ -100,7 +131,7 @@ class DualTreeSearch:
         pending = [(math.inf, self.queries.root, data.root)]
         while pending:
             bound, group, node = pending.pop()
-            if bound < self.scores[group.points, -1].min():
+            if bound < self.floors[group.points].min():
                 continue
             if not group.children and not node.children:
                 scores = (asking[group.points] @ offered[node.points].T).astype(np.int64)
@@ -114,7 +145,7 @@ class DualTreeSearch:
 
     def _keep_best(self, group: slice, ids: np.ndarray, scores: np.ndarray) -> None:
         self.scored_pairs += scores.size
-        contending = scores >= self.scores[group, -1:]
+        contending = scores >= self.floors[group, None]
         if self.skip_own_id:
             contending &= self.queries.ids[group, None] != ids
         rows, columns = np.nonzero(contending)
@@ -125,3 +156,4 @@ class DualTreeSearch:
             order = np.lexsort((all_ids, -all_scores, all_rows))
             best = order[np.searchsorted(all_rows[order], queries)[:, None] + np.arange(self.k)]
             self.scores[group], self.ids[group] = all_scores[best], all_ids[best]
+            self.floors[group] = np.maximum(self.floors[group], self.scores[group, -1])

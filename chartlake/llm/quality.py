@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.rates import total
 from chartlake.llm import arrays
-from chartlake.llm.corpus import texts_of
+from chartlake.llm.corpus import hash_sample, texts_of
 from chartlake.llm.units import Words
 from chartlake.operators.joins import lookup, salted_lookup
 from chartlake.session import materialize
@@ -91,7 +91,8 @@ def score_quality(
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     measured = materialize(lookup(measured, known, ["doc_id"]))
 
-    sample = _at_most(measured.where("label IS NOT NULL AND NOT blank"), max_training_rows).toArrow()
+    labelled = measured.where("label IS NOT NULL AND NOT blank")
+    sample = hash_sample(labelled, "doc_id", max_training_rows, labelled.count()).toArrow()
     model = fit_text_model(np.column_stack([sample[name] for name in FEATURES]), sample["label"].to_numpy())
 
     judged = measured.select("doc_id", "host", "path", "blank", "label", model.evidence().alias("evidence"))
@@ -103,12 +104,6 @@ def score_quality(
     )
 
 
-def _at_most(rows: DataFrame, size: int) -> DataFrame:
-    """The ``size`` rows with the lowest hashes of their ids. Only about that many leave the tasks."""
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
-    return rows.where(draw * rows.count() <= size + 10 * size**0.5).orderBy(draw).limit(size)
-
-
 def _probability(log_odds: Column) -> Column:
     return F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-log_odds)))
 

@@ -1,21 +1,42 @@
-"""Exact top-k search by inner product, with a dual cover-tree search in every tile of queries and candidates."""
+"""Exact top-k search by inner product, with a dual cover-tree search whose top level is spread over the cluster.
+
+Queries and candidates are indexed together: each belongs to the cell of the nearest of a few well-separated
+centres. A query first searches one block of its own cell, and the kth score that it finds there is a floor for
+its result. It then travels only to the cells whose covering radius lets them reach that floor. Wherever a block
+of queries meets a block of candidates, both get a cover tree, and the two trees are descended together.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chartlake.functions.text import quoted
-from chartlake.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from chartlake.llm.arrays import offsets_of
+from chartlake.llm.corpus import hash_sample
+from chartlake.llm.cover_tree import NO_SCORE, Ball, CoverTree, DualTreeSearch, score_bound, separated_centres
 from chartlake.session import materialize, shuffle_partitions
 
 BLOCK_VECTORS = 8192
 
+# The sample that the centres are chosen from holds at most this many components, so they take at most 32 MB.
+SAMPLE_COMPONENTS = 1 << 22
+MAX_CELLS = 4096
+
+# Vectors that a task compares with all centres at once.
+ROUTED_VECTORS = 512
+
 # Vectors shorter than this have inner products that fit in 64 bits.
 MAX_LENGTH = 2.0**31
 
@@ -33,57 +54,164 @@ def top_inner_products(
     id_col: str = "vec_id",
     vector_col: str = "vector",
     block_vectors: int = BLOCK_VECTORS,
+    sample_vectors: int = 16_384,
 ) -> DataFrame:
     """The ``k`` candidates, or all if fewer, with the largest inner product for each query of integer components.
 
-    Both tables are dealt by id into blocks of about ``block_vectors``, and every block of queries meets every
-    block of candidates once. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the
-    smaller id, and with ``skip_own_id`` a query never finds the candidate that has its id.
+    The centres are chosen among at most ``sample_vectors`` candidates; they decide how much is pruned, but never
+    the result. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and with
+    ``skip_own_id`` a query never finds the candidate that has its id.
 
     A row takes no part if its id, its vector or a component is null, or if its length reaches 2 ** 31, where
     scores would overflow. Missing components of a shorter vector are 0. Rows that share an id are one row, with
-    the greatest of their vectors. Other columns are ignored.
+    the greatest of their vectors. Without queries or candidates there are no rows. Other columns are ignored.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    sides = [materialize(_usable(rows, id_col, vector_col)) for rows in (queries, candidates)]
-    names = ("query_block", "candidate_block")
-    blocks = {name: max(1, math.ceil(side.count() / block_vectors)) for name, side in zip(names, sides)}
-    tasks = min(math.prod(blocks.values()), 4 * shuffle_partitions(queries.sparkSession))
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = side.withColumn(own, F.pmod(F.hash("id"), F.lit(blocks[own])))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return copied.repartition(tasks, *names)
-
-    tiles = tiled(sides[0], *names).groupBy(*names).cogroup(tiled(sides[1], *reversed(names)).groupBy(*names))
-    found = tiles.applyInArrow(
-        lambda asking, offered: _search_tile(asking, offered, k, skip_own_id), "query_id long, vec_id long, score long"
-    )
+    asking, offered = (_usable(rows, id_col, vector_col) for rows in (queries, candidates))
+    index = CellIndex.of(asking, offered, block_vectors, sample_vectors)
+    search = partial(_best_in_tile, k, skip_own_id)
+    found = index.meet(index.visits(k, skip_own_id), search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+@dataclass(frozen=True)
+class CellIndex:
+    """Queries and candidates, each with its ``cell`` and its ``block`` in it.
+
+    Per cell, ``balls`` cover the candidates and ``blocks`` says into how many they are dealt by id. A cell that
+    holds much of the table, such as the copies of one vector, is thus shared by many tasks.
+    """
+
+    queries: DataFrame
+    candidates: DataFrame
+    balls: Ball
+    blocks: np.ndarray
+    block_vectors: int
+
+    @classmethod
+    def of(cls, queries: DataFrame, candidates: DataFrame, block_vectors: int, sample_vectors: int) -> CellIndex:
+        """Index two tables of ``id`` and ``vector``."""
+        centres = _choose_centres(candidates, block_vectors, sample_vectors)
+        both = queries.withColumn("asks", F.lit(True)).union(candidates.withColumn("asks", F.lit(False)))
+        vectors = both.groupBy("asks", "id").agg(F.max("vector").alias("vector"))
+        place = partial(_with_nearest_centre, queries.sparkSession.sparkContext.broadcast(centres))
+        schema = "asks boolean, id long, vector array<long>, cell long, distance double, length double"
+        placed = materialize(vectors.mapInArrow(place, schema))
+
+        measures = F.count("*"), F.max("distance"), F.max("length")
+        sizes, radii, longest = _per_cell(placed.where("NOT asks"), len(centres), *measures)
+        balls = Ball(centres, np.linalg.norm(centres, axis=1), radii, longest)
+        blocks = np.maximum(np.ceil(sizes / block_vectors), 1)
+        columns = "id", "vector", "cell", F.pmod(F.hash("id"), _of_cell(blocks)).alias("block")
+        asking, offered = (placed.where(side).select(*columns) for side in ("asks", "NOT asks"))
+        return cls(asking, offered, balls, blocks, block_vectors)
+
+    def visits(self, k: int, skip_own_id: bool) -> DataFrame:
+        """Each query with its ``floor``, once for every block of the cells that may hold a score as high."""
+        route = partial(_routes_from_tile, k, skip_own_id, self.queries.sparkSession.sparkContext.broadcast(self.balls))
+        routed = materialize(self.meet(self.queries, route, "id long, vector array<long>, floor long, to array<long>"))
+        cells = routed.select("id", "vector", "floor", F.explode("to").alias("cell"))
+        return cells.withColumn("block", F.explode(F.sequence(F.lit(0), _of_cell(self.blocks) - 1)))
+
+    def meet(self, visits: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``search`` with the visitors and the candidates of each block that has visitors.
+
+        Many visitors are dealt into strips of about ``block_vectors``, each of which gets a copy of the block.
+        """
+        (visitors,) = _per_cell(visits, len(self.blocks), F.count("*"))
+        strips = np.ceil(visitors / self.blocks / self.block_vectors)
+        tasks = int(np.clip(strips @ self.blocks, 1, 4 * shuffle_partitions(visits.sparkSession)))
+        count, tile = _of_cell(strips).cast("long"), ("cell", "block", "strip")
+        dealt = visits.withColumn("strip", F.pmod(F.xxhash64("id"), count))
+        copied = self.candidates.where(count > 0).withColumn("strip", F.explode(F.sequence(F.lit(0), count - 1)))
+        asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (dealt, copied))
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        return asking.cogroup(offered).applyInArrow(
+            lambda queries, block: search(queries, block) if len(queries) else nothing, schema
+        )
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vectors = rows.selectExpr(f"bigint({quoted(id_col)}) AS id", f"CAST({quoted(vector_col)} AS array<long>) AS vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where(F.col("id").isNotNull() & (square < MAX_LENGTH**2))
-    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
+    return vectors.where(F.col("id").isNotNull() & (square < MAX_LENGTH**2))
+
+
+def _choose_centres(candidates: DataFrame, block_vectors: int, sample_vectors: int) -> np.ndarray:
+    """About one centre per block of candidates; the origin if the sample is empty."""
+    count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size = min(sample_vectors, SAMPLE_COMPONENTS // (width or 1))
+    sample = _matrix(hash_sample(candidates, "id", size, count).toArrow()["vector"])
+    if not len(sample):
+        return np.zeros((1, 0))
+    return separated_centres(sample.astype(float), min(math.ceil(count / block_vectors), MAX_CELLS))
+
+
+def _per_cell(rows: DataFrame, cells: int, *measures: Column) -> np.ndarray:
+    """Measures by cells, 0 where a cell has no rows."""
+    table = np.zeros((cells, len(measures)))
+    for cell, *values in rows.groupBy("cell").agg(*measures).collect():
+        table[cell] = values
+    return table.T
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    if not len(queries) or not len(candidates):
-        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.empty(0, np.int64)))
-    dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))
-    search = DualTreeSearch(_tree_of(queries, dimensions), k, skip_own_id)
-    search.add(_tree_of(candidates, dimensions))
+def _of_cell(counts: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(map(str, counts.astype(int)))})[int(cell)]")
+
+
+def _with_nearest_centre(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _slices(batches):
+        points, centres = _equally_wide(_matrix(rows["vector"]).astype(float), shared.value)
+        cells = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        distances, lengths = np.linalg.norm(points - centres[cells], axis=1), np.linalg.norm(points, axis=1)
+        names = [*rows.schema.names, "cell", "distance", "length"]
+        yield pa.record_batch([*rows.columns, cells, distances, lengths], names)
+
+
+def _routes_from_tile(k: int, skip_own_id: bool, shared: Broadcast, queries: pa.Table, block: pa.Table) -> pa.Table:
+    search = _search(queries, block, k, skip_own_id)
+    floored = queries.select(["id", "vector"]).take(search.queries.order).append_column("floor", [search.scores[:, -1]])
+    balls, routes = shared.value, []
+    for rows in _slices(floored.to_batches()):
+        points, centres = _equally_wide(_matrix(rows["vector"]).astype(float), balls.centre)
+        lengths = np.linalg.norm(points, axis=1, keepdims=True)
+        cells = Ball(centres, balls.length, balls.radius, balls.longest)
+        reached = score_bound(Ball(points, lengths, 0.0, lengths), cells) >= rows["floor"].to_numpy()[:, None]
+        routes.append(pa.ListArray.from_arrays(offsets_of(reached.sum(axis=1)), np.nonzero(reached)[1]))
+    return floored.append_column("to", pa.chunked_array(routes))
+
+
+def _best_in_tile(k: int, skip_own_id: bool, queries: pa.Table, block: pa.Table) -> pa.Table:
+    search = _search(queries, block, k, skip_own_id, queries["floor"].to_numpy())
     found = search.scores != NO_SCORE
     query_ids = search.queries.ids[np.nonzero(found)[0]]
     return pa.table({"query_id": query_ids, "vec_id": search.ids[found], "score": search.scores[found]})
 
 
-def _tree_of(rows: pa.Table, dimensions: int) -> CoverTree:
-    vectors = np.zeros((len(rows), dimensions), np.int64)
-    given = np.arange(dimensions) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-    vectors[given] = pc.list_flatten(rows["vector"]).to_numpy()
-    return CoverTree(rows["id"].to_numpy(), vectors)
+def _search(
+    queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool, floors: np.ndarray | None = None
+) -> DualTreeSearch:
+    asking, offered = _equally_wide(_matrix(queries["vector"]), _matrix(block["vector"]))
+    search = DualTreeSearch(CoverTree(queries["id"].to_numpy(), asking), k, skip_own_id, floors)
+    if len(block):
+        search.add(CoverTree(block["id"].to_numpy(), offered))
+    return search
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(low, ROUTED_VECTORS) for batch in batches for low in range(0, len(batch), ROUTED_VECTORS))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row per vector, filled up with zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
+def _equally_wide(*matrices: np.ndarray) -> list[np.ndarray]:
+    width = max(matrix.shape[1] for matrix in matrices)
+    return [np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) for matrix in matrices]

@@ -5,7 +5,7 @@ import pytest
 
 from chartlake.llm.cover_tree import CoverTree, DualTreeSearch
 from chartlake.llm.jobs import nearest_embeddings
-from chartlake.llm.top_k import top_inner_products
+from chartlake.llm.top_k import CellIndex, top_inner_products
 from tests.llm.corpora import table, with_clashes
 from tests.support import tuples_of
 
@@ -53,6 +53,24 @@ def test_blocks_equal_brute_force_with_ties_and_a_hot_vector(spark):
     assert tuples_of(found) == list(brute_force(vectors, range(0, 1500, 2), 4))
 
 
+@pytest.mark.parametrize("scale", [1, 500_000])
+def test_queries_travel_to_few_cells_of_clustered_data_and_stay_exact(spark, scale):
+    vectors = clustered(3000, scale)
+    rows = table(spark, VECTORS, enumerate(vectors.tolist()))
+    queries = rows.where("vec_id % 10 = 0")
+    found = top_inner_products(queries, rows, 5, block_vectors=100, sample_vectors=500)
+    assert tuples_of(found) == list(brute_force(vectors, range(0, 3000, 10), 5))
+    index = CellIndex.of(queries.toDF("id", "vector"), rows.toDF("id", "vector"), 100, 500)
+    assert index.visits(5, skip_own_id=True).count() < 0.15 * 300 * index.blocks.sum()
+
+
+def test_blocks_and_strips_may_be_empty_or_hold_fewer_than_k(spark):
+    vectors = np.random.default_rng(3).integers(-9, 10, (24, 3))
+    vectors[::2] = vectors[0]
+    rows = table(spark, VECTORS, enumerate(vectors.tolist()))
+    assert tuples_of(top_inner_products(rows, rows, 3, block_vectors=1)) == list(brute_force(vectors, range(24), 3))
+
+
 def test_the_job_quantizes_and_leaves_out_unusable_vectors(spark, tmp_path):
     unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [0.25]), (3, []), (None, [1.0, 1.0])]

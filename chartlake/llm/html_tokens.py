@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import takewhile
 from typing import NamedTuple
 
 # Kinds of HTML elements.
@@ -27,6 +28,9 @@ FURNITURE_WORDS = frozenset(
 )
 NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([A-Za-z][a-z]+|[A-Z]+)")
 
+# Signs of furniture that some sites also put on the frame around a whole page, as in "layout sidebar-left".
+FRAME_SIGNS = frozenset(("form", "sidebar"))
+
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(?P<unseen>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=unseen)\s*>|\Z)
@@ -57,23 +61,26 @@ class Token(NamedTuple):
 
 
 class OpenElements:
-    """The elements that have begun and not ended, innermost last."""
+    """The elements that have begun and not ended, innermost last; ``titled`` numbers those that held a title."""
 
     def __init__(self) -> None:
-        self.stack, self.counts = [("", Place())], Counter()
+        self.stack, self.counts, self.titled = [("", Place(), 0)], Counter(), set()
 
     @property
     def place(self) -> Place:
         return self.stack[-1][1]
 
-    def begin(self, name: str, place: Place) -> None:
-        self.stack.append((name, place))
+    def begin(self, name: str, place: Place, number: int) -> None:
+        if name == "h1":
+            outwards = (outer for _, _, outer in reversed(self.stack))
+            self.titled.update(takewhile(lambda outer: outer not in self.titled, outwards))
+        self.stack.append((name, place, number))
         self.counts[name] += 1
 
     def end(self, name: str) -> Place:
         """End the innermost element of this name, if any, with all that is open in it; returns its place."""
         while self.counts[name]:
-            ended, place = self.stack.pop()
+            ended, place, _ = self.stack.pop()
             self.counts[ended] -= 1
             if ended == name:
                 return place
@@ -81,7 +88,21 @@ class OpenElements:
 
 
 def tokenize(page: str) -> list[Token]:
-    """The tokens in page order. Comments, declarations, scripts, styles and the title yield none."""
+    """The tokens in page order. Comments, declarations, scripts, styles and the title yield none.
+
+    If a page seems to be all furniture, the forms and sidebars around an ``<h1>`` are taken for its frame.
+    """
+    tokens, titled = _scan(page, frames=set())
+    return _scan(page, frames=titled)[0] if titled and not any(map(_shows_content, tokens)) else tokens
+
+
+def _shows_content(token: Token) -> bool:
+    is_prose = token.words > 0 and not token.place.is_link
+    return not token.place.is_furniture and (is_prose or token.tag in ("article", "main"))
+
+
+def _scan(page: str, frames: set[int]) -> tuple[list[Token], set[int]]:
+    """The tokens, and the numbers of the elements that hold an ``<h1>``."""
     tokens, elements, done = [], OpenElements(), 0
 
     def add_text(raw: str) -> None:
@@ -91,7 +112,7 @@ def tokenize(page: str) -> list[Token]:
 
     for match in MARKUP.finditer(page):
         add_text(page[done : match.start()])
-        done, name = match.end(), (match["name"] or "").lower()
+        done, name, number = match.end(), (match["name"] or "").lower(), len(tokens) + 1
         if not name:
             continue
         if match["closes"]:
@@ -99,13 +120,13 @@ def tokenize(page: str) -> list[Token]:
         else:
             if name in ENDED_BY.get(elements.place.block, ()):
                 elements.end(elements.place.block)
-            inner = _place_within(elements.place, name, match["attributes"], len(tokens) + 1)
+            inner = _place_within(elements.place, name, match["attributes"], number, number in frames)
         outer = elements.place
         tokens.append(Token(name, "", 0, Place(outer.block, False, inner.is_furniture, outer.article, outer.main)))
         if not match["closes"] and name not in VOID_TAGS and not match["attributes"].endswith((" /", '"/', "'/")):
-            elements.begin(name, inner)
+            elements.begin(name, inner, number)
     add_text(page[done:])
-    return tokens
+    return tokens, elements.titled
 
 
 def _decoded(text: str) -> str:
@@ -113,10 +134,10 @@ def _decoded(text: str) -> str:
     return html.unescape(re.sub(r"&#0*+([0-9]{0,8})[0-9]*(?<=[0-9])", r"&#0\1", text) if "&#" in text else text)
 
 
-def _place_within(outer: Place, name: str, attributes: str, number: int) -> Place:
+def _place_within(outer: Place, name: str, attributes: str, number: int, is_frame: bool) -> Place:
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     is_main = name == "main" or values.get("role") == "main"
-    is_furniture = not is_main and (outer.is_furniture or _is_furniture(name, values, bool(outer.article)))
+    is_furniture = not is_main and (outer.is_furniture or _is_furniture(name, values, bool(outer.article), is_frame))
     return Place(
         block=name if name in BLOCK_TAGS else outer.block,
         is_link=outer.is_link or name == "a",
@@ -126,7 +147,7 @@ def _place_within(outer: Place, name: str, attributes: str, number: int) -> Plac
     )
 
 
-def _is_furniture(name: str, values: dict[str, str], in_article: bool) -> bool:
+def _is_furniture(name: str, values: dict[str, str], in_article: bool, is_frame: bool) -> bool:
     """An article's own header holds its title, so only the page's header is furniture."""
     if name in ("html", "body"):
         return False
@@ -134,4 +155,6 @@ def _is_furniture(name: str, values: dict[str, str], in_article: bool) -> bool:
         return True
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     signs = FURNITURE_WORDS.intersection(map(str.lower, NAME_WORD.findall(names))) | FURNITURE_TAGS & {name}
+    if is_frame:
+        signs -= FRAME_SIGNS
     return bool(signs - {"header"} if in_article else signs)

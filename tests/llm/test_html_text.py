@@ -49,6 +49,19 @@ def test_single_pages(page, text):
     assert main_text(page, UNTRAINED.weight) == text
 
 
+@pytest.mark.parametrize("frame", ["<form id=page>{}</form>", "<form><div class='layout sidebar-left'>{}"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_the_frame_around_a_whole_page_is_not_furniture(frame, element):
+    story = f"<{element}><h1>Title</h1><p>The story.</p><form><label>Mail</label></form></{element}>"
+    body = f"<header><h1>Site name</h1></header><div class=sidebar><p>{LONG}</p></div>{story}"
+    assert main_text(frame.format(body), UNTRAINED.weight) == "Title\n\nThe story."
+
+
+@pytest.mark.parametrize(("content", "text"), [("<article></article>", ""), ("<p>Short.</p>", "Short.")])
+def test_a_titled_sidebar_beside_the_content_stays_furniture(content, text):
+    assert main_text(f"<div class=sidebar><h1>About us</h1><p>{LONG}</p></div>{content}", UNTRAINED.weight) == text
+
+
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<article>", "</div>", "<nav>", "<", ">", "<!--", "='", "&#", "a b"])))
 def test_any_soup_gives_tidy_blocks(parts):
     text = main_text("".join(parts), UNTRAINED.weight)

@@ -81,6 +81,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
     return metadata_frame(spark, (row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows), schema)
 
 
+def write_tables(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable[tuple | Mapping]]) -> str:
+    """A data folder with these rows in its input tables; the other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        frame(spark, schema, tables.get(name, [])).write.parquet(table_path(folder, name))
+    return str(folder)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -220,22 +220,30 @@ def _route(search: RepeatSearch, bucket: pa.Table) -> pa.Table:
 
 
 def _cut_passages(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the routed windows; neighbours on their way to one shard travel as one passage."""
+    """The text of the routed windows; neighbours on their way to one shard travel as one passage.
+
+    The windows of a text that loops may go to several shards in turn. Lest each travel alone, runs whose texts
+    overlap take the windows between them along. A window is then searched twice, which does no harm unless it
+    would be taken for a repeat of itself, or would stay open.
+    """
     for block in arrays.blocks(batches, "size"):
         passage_rows, origins, units = _passages_of(search, block)
         rows = pc.list_parent_indices(block["routes"]).to_numpy()
         starts, windows, shard, crowded = map(np.asarray, block["routes"].flatten().flatten())
         passage = np.searchsorted(passage_rows << 32 | origins, rows << 32 | starts, "right") - 1
-        skipped = starts - arrays.offsets_of(windows)[:-1]
-        heads = np.flatnonzero(arrays.run_starts(passage, shard, crowded, skipped))
-        firsts = (units.offsets[passage] + starts - origins[passage])[heads]
+        firsts = units.offsets[passage] + starts - origins[passage]
+        order, ends = np.lexsort((crowded, shard, passage)), firsts + windows
+        reach = ends + np.where(crowded | search.within_document, 0, search.window - 1)
+        opens = arrays.run_starts(passage[order], shard[order], crowded[order])
+        opens[1:] |= firsts[order[1:]] > reach[order[:-1]]
+        heads, tails = order[opens], order[np.roll(opens, -1)]
         yield pa.record_batch(
             {
                 "shard": shard[heads],
                 "doc_id": block["doc_id"].take(rows[heads]),
                 "start": starts[heads],
                 "crowded": crowded[heads],
-                "content": units.excerpts(firsts, firsts + np.add.reduceat(windows, heads) + search.window - 1),
+                "content": units.excerpts(firsts[heads], ends[tails] + search.window - 1),
             }
         )
 

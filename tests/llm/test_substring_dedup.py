@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chartlake.llm.arrays import struct_lists
 from chartlake.llm.jobs import substring_dedup
+from chartlake.llm.repeats import RepeatSearch, _cut_passages
 from chartlake.llm.substring_dedup import ReferenceIndex, copied_windows, greedy_factors, remove_copied_passages
 from chartlake.llm.units import Words
 from tests.llm.corpora import documents, repetitive_texts
@@ -52,6 +54,26 @@ def test_equals_brute_force_with_crowded_passages_and_odd_texts(spark, length):
     assert tuples_of(found) == list(brute_force(texts, length))
 
 
+@pytest.mark.parametrize(
+    ("within_document", "crowded", "passages"), [(False, False, 2), (False, True, 98), (True, False, 98)]
+)
+def test_a_loop_that_alternates_between_shards_travels_whole_where_that_is_safe(within_document, crowded, passages):
+    search = RepeatSearch(3, 3, within_document, 1 << 20, Words.spaced, find=None, cut=None)
+    starts, ones = np.arange(98), np.ones(98, int)
+    routes = struct_lists(0 * ones, 1, start=starts, windows=ones, shard=starts % 2, crowded=np.full(98, crowded))
+    loop = {"doc_id": [1], "passages": [[{"start": 0, "content": b"a b " * 50}]], "size": [200], "routes": routes}
+    (cut,) = (batch.to_pylist() for batch in _cut_passages(search, [pa.record_batch(loop)]))
+    sent = {(row["start"] + at, row["shard"]) for row in cut for at in range(len(row["content"].split()) - 2)}
+    assert len(cut) == passages
+    assert sent >= set(zip(starts, starts % 2))
+
+
+def test_loops_whose_windows_first_occur_in_different_documents(spark):
+    texts = ["a b a", "b a b", "a b " * 300, "x a b a y b a b z", "c d e", "e c d", "c d e " * 50, "d e c " * 50]
+    found = remove_copied_passages(documents(spark, texts), 3, keep_layout=False)
+    assert tuples_of(found) == list(brute_force(texts, 3))
+
+
 def test_layout_is_kept_and_an_id_counts_once(spark):
     docs = documents(spark, ["a b c a b c", "x\n\na  b c\ty\nz", None], (0, "a b c a b c"), (None, "x a b"))
     assert tuples_of(remove_copied_passages(docs, 3)) == [

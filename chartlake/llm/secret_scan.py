@@ -43,9 +43,14 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-# Further well-known formats: PEM private keys, GitHub and Slack tokens, JSON web tokens, and logins inside URLs.
+# A PEM or PGP key reaches to its end line or, if it was cut off, as far as its lines of base64 do.
+KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {KEY_LABEL}"
+CUT_OFF_KEY = r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{16,})*"
+
+# Further well-known formats: private keys, GitHub and Slack tokens, JSON web tokens, and logins inside URLs.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", rf"-----BEGIN {KEY_LABEL}(?:{WHOLE_KEY}|{CUT_OFF_KEY})"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),

@@ -5,6 +5,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,6 +81,21 @@ def test_further_formats(spark):
     assert [spans for _, spans in tuples_of(found)] == [*whole, [("url_login", 5, 10)]]
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        r"-----BEGIN PRIVATE KEY-----\n{0}\n{0}\n-----END PRIVATE KEY-----",
+        "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{0}\n-----END RSA PRIVATE KEY-----",
+        "-----BEGIN PGP PRIVATE KEY BLOCK-----\n> {0}\n> =TUFE\n> -----END PGP PRIVATE KEY BLOCK-----",
+        "-----BEGIN EC PRIVATE KEY-----\r\n{0}\r\n{0}",
+    ],
+    ids=["in_json", "encrypted", "quoted_in_mail", "cut_off"],
+)
+def test_no_line_of_a_private_key_stays_readable(spark, key):
+    docs = documents(spark, [f"before {key.format('TUFERVVQ' * 8)}\nand after"])
+    assert mask_secrets(docs, mask="#").first().text == "before #\nand after"
+
+
 def test_masking_keeps_every_row_and_column(spark):
     docs = documents(spark, [None, "clean", f"é token={'0a' * 12} and {'b' * 24}!"], (1, "clean"), (None, "f" * 30))
     masked = mask_secrets(docs, mask="#")

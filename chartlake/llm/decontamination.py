@@ -69,8 +69,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds a copy of.
 
-    Words are lower-cased runs of letters and digits. Wherever a document has two of an item's rare n-grams of
-    ``seed_words`` words, or one of an item with few of them, the passages around them are aligned with the item.
+    Words are lower-cased runs of letters and digits, or single ideographs. Wherever a document has two of an item's
+    rare n-grams of ``seed_words`` words, or one of an item with few, the passages around them are aligned with it.
     A leak is an alignment that scores ``min_similarity`` of a verbatim copy of the item, or as much as
     ``min_verbatim_words`` words in a row. Returns ``doc_id``, ``item_id``, the best ``score``, its ``similarity``
     and the aligned words of the document, from ``start_word`` up to ``end_word``; of equal alignments, the first.

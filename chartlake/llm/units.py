@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from chartlake.llm.arrays import binary_array, flat_bytes, mix, offsets_of, ranges, true_runs
 
-IS_LETTER = np.array([chr(code_point).isalpha() for code_point in range(0x4000)])
+IS_LETTER = np.array([chr(code_point).isalpha() for code_point in range(0x10000)])
 
 
 @dataclass(frozen=True)
@@ -47,21 +47,25 @@ class Words:
     def spaced(cls, texts: pa.Array) -> Words:
         """Whatever stands between ASCII white space, unchanged."""
         text = Bytes.of(texts)
-        return cls._runs(text, ~is_space(text.data))
+        return cls._runs(text, ~is_space(text.data), text.offsets)
 
     @classmethod
     def folded(cls, texts: pa.Array, digits: bool = True) -> Words:
-        """Lower-cased runs of letters, and of ``digits``; beyond ASCII, all but common punctuation is a letter."""
+        """Lower-cased runs of letters, and of ``digits``; beyond ASCII, all but common punctuation is a letter.
+
+        Chinese and Japanese leave no spaces, so each ideograph from U+4000 to U+9FFF is a word of its own.
+        """
         text = Bytes.of(pc.utf8_lower(texts))
         inside = (text.data - ord("a") < 26) | (text.data >= 0x80)
         if digits:
             inside |= text.data - ord("0") < 10
         inside[_wide_punctuation(text.data)] = False
-        return cls._runs(text, inside)
+        ideographs = np.flatnonzero(text.data - 0xE4 <= 0xE9 - 0xE4)
+        return cls._runs(text, inside, np.concatenate((text.offsets, ideographs, ideographs + 3)))
 
     @classmethod
-    def _runs(cls, text: Bytes, inside: np.ndarray) -> Words:
-        starts, ends = true_runs(inside, text.offsets)
+    def _runs(cls, text: Bytes, inside: np.ndarray, breaks: np.ndarray) -> Words:
+        starts, ends = true_runs(inside, breaks)
         return cls(text, starts, ends, np.searchsorted(starts, text.offsets))
 
     def hashes(self) -> np.ndarray:
@@ -102,10 +106,10 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 def _wide_punctuation(data: np.ndarray) -> np.ndarray:
-    """Positions, in valid UTF-8, of all but the letters in U+0080 to U+00BF and in U+2000 to U+3FFF."""
+    """Positions, in valid UTF-8, of all but the letters in U+0080 to U+00BF, U+2000 to U+3FFF and U+F000 to U+FFFF."""
     signs = np.flatnonzero(data == 0xC2)
     signs = signs[~IS_LETTER[data[signs + 1]]]
-    marks = np.flatnonzero(data - 0xE2 < 2)
+    marks = np.flatnonzero((data - 0xE2 < 2) | (data == 0xEF))
     code_points = (data[marks[:, None] + np.arange(3)] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
     marks = marks[~IS_LETTER[code_points]]
     return np.concatenate((signs, signs + 1, marks, marks + 1, marks + 2))

@@ -43,3 +43,9 @@ def test_folded_words_ignore_case_and_punctuation():
     texts = pa.array(["“Ça VA”—très bien, 42x。ひらがな"])
     assert Words.folded(texts).to_arrow().cast("string").to_pylist() == ["ça", "va", "très", "bien", "42x", "ひらがな"]
     assert Words.folded(texts, digits=False).to_arrow()[4].as_py() == b"x"
+
+
+def test_each_ideograph_is_a_folded_word():
+    words = Words.folded(pa.array(["東京へGo行く", "一", "龥a"]))
+    assert words.to_arrow().cast("string").to_pylist() == ["東", "京", "へgo", "行", "く", "一", "龥", "a"]
+    assert words.offsets.tolist() == [0, 5, 6, 8]

@@ -53,6 +53,14 @@ def test_edited_copies_are_caught_and_clean_documents_left_alone(spark):
     assert found[0][2:] == found[1][2:] == (92, 1.0, 50, 96)
 
 
+def test_items_written_without_spaces_are_found(spark):
+    rng = random.Random(12)
+    item, before, after = ("".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(40)) for _ in range(3))
+    docs = documents(spark, [before + item + after, before + item[:20] + "改，" + item[21:], before + after])
+    found = find_leaks(docs, table(spark, ITEMS, [(1, item)])).select("doc_id", "score", "start_word", "end_word")
+    assert tuples_of(found) == [(0, 40 * MATCH, 40, 80), (1, 39 * MATCH + MISMATCH, 40, 80)]
+
+
 def test_odd_rows_and_ties(spark):
     item = "one two three four five"
     benchmark = table(spark, ITEMS, [(1, item), (1, item), (2, item), (3, None), (4, "one two"), (None, "a b c")])

@@ -121,9 +121,12 @@ def pack_related(
     statistics = TermStatistics.of(texts)
     corpus, tasks = spark.sparkContext.broadcast(statistics), tasks_for(spark, statistics.size)
 
-    # No more documents lead with a term than hold it, so these salts keep a group below a quarter of a task.
+    # No more documents lead with a term than hold it, and each takes the others to be as long as itself. Whatever
+    # their real lengths, a salt can then expect at most a quarter of a task's bytes.
     led = texts.mapInArrow(partial(_with_leading_term, corpus), "doc_id long, text string, term long, holders float")
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("holders") * 4 * tasks / max(statistics.documents, 1)))
+    total = max(statistics.size + arrays.ROW_BYTES * statistics.documents, 1)
+    share = F.col("holders") * (F.octet_length("text") + arrays.ROW_BYTES) / total
+    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(share * 4 * tasks))
     shards = led.withColumn("salt", salt).repartition(tasks, "term", "salt")
     pack = partial(_pack_shards, corpus, spark.sparkContext.broadcast(encoder), window, end_id)
     schema = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary,

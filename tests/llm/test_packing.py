@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartlake.llm.jobs import packed_sequences
@@ -75,6 +76,13 @@ def test_pieces_give_back_every_document_and_fill_their_sequences(spark, ids_of)
     assert len({piece.sequence_id >> 32 for piece in pieces if texts[piece.doc_id] == copied}) > 2
 
 
+def test_a_few_long_copies_among_many_short_documents_are_shared_by_the_tasks(spark):
+    texts = [*[prose(random.Random(8), 12_000)] * 60, *map(str, range(3000))]
+    pieces = pack_related(documents(spark, texts))
+    loads = [tokens for _, tokens in pieces.groupBy(F.shiftright("sequence_id", 32)).sum("length").collect()]
+    assert max(loads) < sum(loads) / 2
+
+
 def test_each_seed_takes_its_best_unused_neighbours_by_bm25(spark):
     rng = random.Random(7)
     topics = [[f"{topic}{word}" for word in range(12)] + ["the"] for topic in "abc"]

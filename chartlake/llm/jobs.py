@@ -102,6 +102,20 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_leaks(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+JOBS = (
+    page_texts,
+    document_languages,
+    quality_scores,
+    simhash_groups,
+    suffix_array_dedup,
+    substring_dedup,
+    benchmark_leaks,
+    secret_findings,
+    packed_sequences,
+    nearest_embeddings,
+)
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a data loader can verify them."""
     return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -40,6 +40,9 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# The attributes that can tell furniture from content. Most tags have none, and are not parsed further.
+TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style")
+
 
 class Place(NamedTuple):
     """What encloses a token. ``article`` and ``main`` number those elements within the page; 0 is none."""
@@ -64,11 +67,8 @@ class OpenElements:
     """The elements that have begun and not ended, innermost last; ``titled`` numbers those that held a title."""
 
     def __init__(self) -> None:
-        self.stack, self.counts, self.titled = [("", Place(), 0)], Counter(), set()
-
-    @property
-    def place(self) -> Place:
-        return self.stack[-1][1]
+        self.place = Place()
+        self.stack, self.counts, self.titled = [("", self.place, 0)], defaultdict(int), set()
 
     def begin(self, name: str, place: Place, number: int) -> None:
         if name == "h1":
@@ -76,6 +76,7 @@ class OpenElements:
             self.titled.update(takewhile(lambda outer: outer not in self.titled, outwards))
         self.stack.append((name, place, number))
         self.counts[name] += 1
+        self.place = place
 
     def end(self, name: str) -> Place:
         """End the innermost element of this name, if any, with all that is open in it; returns its place."""
@@ -83,6 +84,7 @@ class OpenElements:
             ended, place, _ = self.stack.pop()
             self.counts[ended] -= 1
             if ended == name:
+                _, self.place, _ = self.stack[-1]
                 return place
         return self.place
 
@@ -112,18 +114,20 @@ def _scan(page: str, frames: set[int]) -> tuple[list[Token], set[int]]:
 
     for match in MARKUP.finditer(page):
         add_text(page[done : match.start()])
-        done, name, number = match.end(), (match["name"] or "").lower(), len(tokens) + 1
+        done = match.end()
+        _, closes, name, attributes = match.groups()
         if not name:
             continue
-        if match["closes"]:
+        name, number = name.lower(), len(tokens) + 1
+        if closes:
             inner = elements.end(name)
         else:
             if name in ENDED_BY.get(elements.place.block, ()):
                 elements.end(elements.place.block)
-            inner = _place_within(elements.place, name, match["attributes"], number, number in frames)
+            inner = _place_within(elements.place, name, attributes, number, number in frames)
         outer = elements.place
         tokens.append(Token(name, "", 0, Place(outer.block, False, inner.is_furniture, outer.article, outer.main)))
-        if not match["closes"] and name not in VOID_TAGS and not match["attributes"].endswith((" /", '"/', "'/")):
+        if not closes and name not in VOID_TAGS and not attributes.endswith((" /", '"/', "'/")):
             elements.begin(name, inner, number)
     add_text(page[done:])
     return tokens, elements.titled
@@ -135,7 +139,9 @@ def _decoded(text: str) -> str:
 
 
 def _place_within(outer: Place, name: str, attributes: str, number: int, is_frame: bool) -> Place:
-    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+    values = {}
+    if attributes and TELLING_ATTRIBUTE.search(attributes.lower()):
+        values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     is_main = name == "main" or values.get("role") == "main"
     is_furniture = not is_main and (outer.is_furniture or _is_furniture(name, values, bool(outer.article), is_frame))
     return Place(
@@ -149,7 +155,7 @@ def _place_within(outer: Place, name: str, attributes: str, number: int, is_fram
 
 def _is_furniture(name: str, values: dict[str, str], in_article: bool, is_frame: bool) -> bool:
     """An article's own header holds its title, so only the page's header is furniture."""
-    if name in ("html", "body"):
+    if name in ("html", "body") or not (values or name in FURNITURE_TAGS):
         return False
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True

@@ -138,21 +138,19 @@ def resolve_by_cluster(records: DataFrame, settings: MatchSettings = BY_NATIONAL
     )
 
 
-def resolve_arrivals(
-    records: DataFrame, known: DataFrame, settings: MatchSettings = BY_NATIONAL_ID, carried: Sequence[str] = ()
-) -> Resolution:
-    """Resolve new records against ``known`` masters; the result's founding records are the new masters only.
+def resolve_arrivals(arrivals: DataFrame, known: DataFrame, highest: int, settings: MatchSettings) -> Resolution:
+    """Resolve stored ``arrivals`` against ``known`` masters; the result's founding records are the new masters only.
 
-    ``known`` holds earlier founding records, stored under the same settings. Only those that a new
-    record could match take part, ahead of all new records, so no earlier decision can change.
+    Both have their tokens under ``settings``. ``known`` holds at least the earlier founding records of the arrivals'
+    islands. Those that an arrival could match take part, ahead of all arrivals, so no earlier decision can change.
+    New masters are numbered on from ``highest``.
     """
-    arrivals = materialize(with_tokens(records, settings, carried))
     seniority = F.expr(f"'{_ALREADY_KNOWN}' || lpad(master_number, 19, '0')")
     nearby = within_reach(known, arrivals, settings).withColumn("order_key", seniority)
     everybody = materialize(nearby.unionByName(arrivals, allowMissingColumns=True))
 
     is_known = F.col("order_key").startswith(_ALREADY_KNOWN)
     choices = _choices(MatchGraph.of_tokens(everybody, settings)).where(~is_known)
-    founded = _numbered_founders(choices, start=(known.agg(F.max("master_number")).first()[0] or 0) + 1)
+    founded = _numbered_founders(choices, start=highest + 1)
     earlier = everybody.where(is_known).selectExpr("order_key", "master_number", "patient_key AS founder_key")
     return Resolution(arrivals, choices, founded.unionByName(earlier), settings)

@@ -90,6 +90,15 @@ class StoredTable:
             raise MissingTableError(f"no table at {self.path}")
         return empty_frame(self.spark, if_missing)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those buckets that ``rows`` fall into."""
+        version = self._version_for(rows)
+        return self._read(version, _folders_of(version, _buckets_of(rows, version)))
+
+    def notes(self) -> Document:
+        """What the latest write recorded about the table; a write without notes withdraws the earlier ones."""
+        return (self._versions.latest() or {}).get("notes") or {}
+
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
         version = self._versions.latest()
@@ -106,9 +115,15 @@ class StoredTable:
         self._versions.save(version := version | {"schema": rows.schema.jsonValue()})
         return self._read(version, written)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add ``rows``, aligned to the table's columns, and return the table as read back."""
-        return self._commit(self._version_for(rows), rows, batch)
+    def deal_into_buckets(self) -> None:
+        """Rewrite the table if it is stored in other buckets than the ones given to this object, or in none."""
+        version = self._versions.latest()
+        if version and self._first_bucket not in (None, version.get("bucket")):
+            self.replace(self._read(version, version["folders"]), version["batch"])
+
+    def append(self, rows: DataFrame, batch: int | None = None, notes: Document | None = None) -> DataFrame:
+        """Add ``rows``, aligned to the table's columns, together with ``notes``; return the table as read back."""
+        return self._commit(self._version_for(rows), rows, batch, notes=notes)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> DataFrame:
         """Append the rows whose key the table doesn't hold yet. ``rows`` must not repeat a key."""
@@ -152,7 +167,13 @@ class StoredTable:
         return [f"{name}/{part}" for part in Folder(self.spark, f"{self.path}/{name}").names() if _bucket_of(part)]
 
     def _commit(
-        self, base: Document, rows: DataFrame, batch: int | None, seen: Set[str] = frozenset(), replaced: Sequence = ()
+        self,
+        base: Document,
+        rows: DataFrame,
+        batch: int | None,
+        seen: Set[str] = frozenset(),
+        replaced: Sequence = (),
+        notes: Document | None = None,
     ) -> DataFrame:
         """Add ``rows`` in place of the subfolders ``replaced``, if the buckets ``seen`` are still as in ``base``."""
         written = self._write(align(rows, StructType.fromJson(base["schema"])), base.get("bucket"))
@@ -167,7 +188,7 @@ class StoredTable:
                 raise WriteConflictError(f"{self.path} was changed by another writer; repeat the write")
             kept = [name for name in latest["folders"] if name not in replaced]
             last_batch = latest["batch"] if batch is None else batch
-            return latest | {"folders": kept + written, "written": written, "batch": last_batch}
+            return latest | {"folders": kept + written, "written": written, "batch": last_batch, "notes": notes}
 
         version = self._versions.update(extended)
         return self._read(version, version["folders"])

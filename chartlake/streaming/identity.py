@@ -1,51 +1,86 @@
-"""Match arriving patient records against the central index, without resolving earlier records again."""
+"""Match arriving patient records against the central index, without resolving earlier records again.
+
+The links are kept in buckets by patient id, and the records by island, which no match leaves. A batch therefore reads
+only the buckets of its own ids and islands, and takes the next master number from the links' version file.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from chartlake.functions.identifiers import master_number
 from chartlake.identity.canonical import CANONICAL_FIELDS, CANONICAL_SCHEMA
-from chartlake.identity.resolve import resolve, resolve_arrivals
+from chartlake.identity.graph import with_tokens
+from chartlake.identity.resolve import Resolution, resolve, resolve_arrivals
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
-from chartlake.index.masters import LINK_SCHEMA, link_decisions
+from chartlake.index.masters import LINK_KEY, LINK_SCHEMA, link_decisions
 from chartlake.index.tables import LINKS, MASTERS, RECORDS, identity_tables, loaded_settings
 from chartlake.operators.groups import first_per_key
-from chartlake.session import concurrently
+from chartlake.session import concurrently, materialize
+from chartlake.sources.files import Document
 from chartlake.sources.lake import INDEX, Lake
+from chartlake.sources.store import StoredTable, hash_bucket
 from chartlake.streaming.batches import COMPACT_AFTER, consume_files
 
+INDEX_BUCKETS = 16
+
+_HIGHEST_MASTER = "highest_master"
+
 
 def match_arrivals(
-    lake: Lake, inbox: str, files_per_batch: int | None = None, settings: MatchSettings = BY_NATIONAL_ID
+    lake: Lake,
+    inbox: str,
+    files_per_batch: int | None = None,
+    settings: MatchSettings = BY_NATIONAL_ID,
+    buckets: int = INDEX_BUCKETS,
 ) -> DataFrame:
     """Add the waiting canonical records to the index, and return the whole identity map.
 
     A record joins a stored master or founds one with the next free number. The stream never changes a stored row,
     so a master's ``record_count`` waits for the next load, and a record delivered again is ignored. ``settings``
     count only until the index is first loaded; from then on those of the load apply.
+
+    Reading is saved as far as ``buckets`` outnumber the records of a batch. An index that is stored in another number
+    of buckets, or in none, is rewritten once.
     """
-    tables = {name: lake.table(INDEX, name) for name in (MASTERS, LINKS, RECORDS)}
+    links = lake.table(INDEX, LINKS, bucket=hash_bucket(LINK_KEY, buckets))
+    records = lake.table(INDEX, RECORDS, bucket=hash_bucket(["island"], buckets))
+    tables = {MASTERS: lake.table(INDEX, MASTERS), LINKS: links, RECORDS: records}
 
     def store(arrivals: DataFrame, batch: int) -> None:
-        """Decisions depend on the stored records alone, which are written last, so a replay reaches the same ones."""
-        if tables[RECORDS].holds_batch(batch):
+        """The links alone say what the index holds. They are written last, so a replay reaches the same decisions."""
+        if links.holds_batch(batch):
             return
         arrivals, rule = first_per_key(arrivals, ["patient_key"], CANONICAL_FIELDS), loaded_settings(lake) or settings
-        if tables[RECORDS].exists():
-            stored = tables[RECORDS].read()
-            unseen = arrivals.join(stored, "patient_key", "left_anti")
-            resolution = resolve_arrivals(unseen, stored.where("master_number IS NOT NULL"), rule, CANONICAL_FIELDS)
+        if links.exists():
+            concurrently(lake.spark, StoredTable.deal_into_buckets, (links, records))
+            highest = links.notes().get(_HIGHEST_MASTER) or _highest(links.read(), master_number("master_patient_id"))
+            resolution = _resolve_unseen(arrivals, links, records, highest, rule)
         else:
-            resolution = resolve(arrivals, rule, CANONICAL_FIELDS)
+            highest, resolution = 0, resolve(arrivals, rule, CANONICAL_FIELDS)
         additions = identity_tables(resolution)
 
-        def add(name: str) -> None:
+        def add(name: str, notes: Document | None = None) -> None:
             if not tables[name].holds_batch(batch):
                 tables[name].compact(COMPACT_AFTER)
-                tables[name].append(additions[name], batch)
+                tables[name].append(additions[name], batch, notes)
 
-        concurrently(lake.spark, add, (MASTERS, LINKS))
-        add(RECORDS)
+        concurrently(lake.spark, add, (MASTERS, RECORDS))
+        add(LINKS, {_HIGHEST_MASTER: max(highest, _highest(resolution.founders, F.col("master_number")))})
 
     consume_files(lake, "patient_records", inbox, CANONICAL_SCHEMA, store, files_per_batch)
-    return link_decisions(tables[LINKS].read(LINK_SCHEMA))
+    return link_decisions(links.read(LINK_SCHEMA))
+
+
+def _resolve_unseen(
+    arrivals: DataFrame, links: StoredTable, records: StoredTable, highest: int, settings: MatchSettings
+) -> Resolution:
+    """Founders above ``highest`` come from an attempt at this same batch that was stopped, and are ignored."""
+    unseen = arrivals.join(link_decisions(links.read_near(arrivals)), "patient_key", "left_anti")
+    keyed = materialize(with_tokens(unseen, settings, CANONICAL_FIELDS))
+    return resolve_arrivals(keyed, records.read_near(keyed).where(F.col("master_number") <= highest), highest, settings)
+
+
+def _highest(rows: DataFrame, number: Column) -> int:
+    return rows.agg(F.max(number)).first()[0] or 0

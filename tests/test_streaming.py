@@ -10,7 +10,7 @@ from chartlake.identity.canonical import CANONICAL_SCHEMA, PatientLayout, Patien
 from chartlake.identity.settings import BY_PHONE
 from chartlake.index.tables import LINKS, MASTERS, RECORDS, read_index_table
 from chartlake.plans.index_load import load_index
-from chartlake.sources.lake import QUARANTINE
+from chartlake.sources.lake import INDEX, QUARANTINE
 from chartlake.sources.store import StoredTable
 from chartlake.sources.tables import read_table
 from chartlake.streaming.audit import follow_audit
@@ -41,10 +41,10 @@ def run_with_crash(monkeypatch, job, lake, inbox, table_name):
     """Run until the second batch is about to reach the named table, crash there, and start again."""
     append = StoredTable.append
 
-    def append_or_crash(table, rows, batch=None):
+    def append_or_crash(table, rows, batch=None, notes=None):
         if batch == 1 and table.path.endswith(table_name):
             raise OSError("power cut")
-        return append(table, rows, batch)
+        return append(table, rows, batch, notes)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(StoredTable, "append", append_or_crash)
@@ -104,6 +104,27 @@ def test_arrivals_join_the_masters_of_a_loaded_index_by_its_own_rule(spark, lake
     assert read_index_table(lake, MASTERS).where("master_patient_id = 'PAT-0003'").first().full_name == "Bo Tiska"
 
 
+def test_a_small_batch_of_arrivals_reads_only_its_own_buckets(spark, lake, tmp_path, monkeypatch):
+    def person(number, born):
+        key = {"patient_key": f"lab_{number}", "source_system": "lab", "source_patient_id": str(number)}
+        return key | {"full_name": "Made Up", "birth_date": f"{born}-01-31", "cin": "", "phone": "", "birth_city": ""}
+
+    deliver(tmp_path, [frame(spark, CANONICAL_SCHEMA, [person(year, year) for year in range(1901, 2001)])])
+    match_arrivals(lake, str(tmp_path))
+    stored = {name: set(lake.table(INDEX, name).read().inputFiles()) for name in (LINKS, RECORDS)}
+
+    arrivals = frame(spark, CANONICAL_SCHEMA, [person(1901, 2010), person(3000, 1942), person(3001, 2020)])
+    deliver(tmp_path, [arrivals])
+    read, checkpoint = set(), type(arrivals).checkpoint
+    monkeypatch.setattr(type(arrivals), "checkpoint", lambda rows: read.update(rows.inputFiles()) or checkpoint(rows))
+    links = match_arrivals(lake, str(tmp_path)).where("source_patient_id IN ('1901', '3000', '3001')")
+
+    decided = tuples_of(links.select("source_patient_id", "master_patient_id"))
+    assert decided == [("1901", "PAT-0001"), ("3000", "PAT-0042"), ("3001", "PAT-0101")]
+    assert all(0 < len(files & read) <= 3 < len(files) / 4 for files in stored.values())
+    assert lake.table(INDEX, LINKS).notes() == {"highest_master": 101}
+
+
 def test_a_running_summary_ignores_replays_and_compacts(spark, lake):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))

@@ -21,19 +21,22 @@ from chartlake.identity.comparison import (
 )
 from chartlake.identity.scoring import FULL_POINTS, points
 from chartlake.identity.settings import BY_NATIONAL_ID
-from chartlake.operators.groups import group_sizes, sum_per_label
-from chartlake.operators.joins import TILE_ROWS, tiled_pairs
+from chartlake.operators.groups import sum_per_label
+from chartlake.operators.joins import tiled_pairs
 from chartlake.session import materialize
 
 THRESHOLD_PERCENTS = range(50, 101, 5)
 
+# Every pair of a tile has its names compared, so tiles are smaller than those of a plain join.
+TILE_RECORDS = 200
+
 _FLAGS = {flag: value for flag, value in AGREEMENT_FLAGS.items() if flag != "same_name"}
 _FLAGS["same_person"] = "ground_truth_id"
 _MATCHES_EXACTLY = "same_birth AND same_cin"
 
 
 def calibration_curve(
-    keyed: DataFrame, labels: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS, tile_rows: int = TILE_ROWS
+    keyed: DataFrame, labels: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS, tile_rows: int = TILE_RECORDS
 ) -> DataFrame:
     """Pair metrics at each threshold, given in percent. Equal birth date and national id match at any threshold.
 
@@ -59,12 +62,13 @@ def calibration_curve(
 def _kinds_of_records(blocked: DataFrame, tile_rows: int) -> DataFrame:
     """One record ``a`` per block and combination of compared values, with their ``count``.
 
-    A value that no other record of the block has agrees with nothing, like a missing one. Where some block
-    outgrows a tile, such values are blanked first, so that copies with a number each still form one kind.
+    A value that no other record of the block has agrees with nothing, like a missing one. Where some block outgrows
+    a tile and repeats its names, such values are blanked first, so that copies with a number each still form one kind.
     """
     values = ["lower_name", *_FLAGS.values()]
     records = blocked.select(*BLOCK_KEY, "a.*")
-    if group_sizes(records, BLOCK_KEY).largest > tile_rows:
+    sizes = records.groupBy(*BLOCK_KEY).agg(F.count("*").alias("size"), F.count_distinct("lower_name").alias("names"))
+    if not sizes.where(f"size > {tile_rows} AND size >= 2 * names").isEmpty():
         cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in _FLAGS.values())))
         holders = records.select(*BLOCK_KEY, "order_key", cells).groupBy(*BLOCK_KEY, "pos", "col")
         lone = holders.agg(F.count("*").alias("count"), F.min("order_key").alias("order_key")).where("count = 1")

@@ -17,7 +17,7 @@ from chartlake.llm import arrays
 from chartlake.llm.corpus import texts_of
 from chartlake.llm.counting import Tally, buckets_of, count_buckets
 from chartlake.llm.units import Words
-from chartlake.operators.joins import lookup, shuffled
+from chartlake.operators.joins import lookup, shuffled, tiled_join
 from chartlake.session import materialize
 
 # Alignment scores per word.
@@ -25,14 +25,15 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 WORD_BITS = 20
 
-# An n-gram is rare if chance would put its words together less than once in 2 ** RARE_BITS places, and if it is
-# no formula that more than TEMPLATE_ITEMS items share.
+# An n-gram is rare if chance would put its words together less than once in 2 ** RARE_BITS places.
 RARE_BITS = 22
-TEMPLATE_ITEMS = 10
 
 # An item with no more seeds than this is aligned on a single hit, any other on two.
 FEW_SEEDS = 16
 
+# A document that is to be aligned with more items than this takes several rows.
+ITEMS_PER_ROW = 1000
+
 # The bit filter that spares most n-grams the join takes at most 32 MB; when it fills up, more of them are joined.
 MAX_FILTER_BITS = 28
 
@@ -76,9 +77,11 @@ def find_leaks(
     and the aligned words of the document, from ``start_word`` up to ``end_word``; of equal alignments, the first.
 
     Rarity follows from the frequencies of the single words in all documents, so a leak does not hide itself by
-    being copied often. Null texts, and items of fewer than ``seed_words`` words, match nothing. Documents that
-    share an id count as one, which leaks what any of them does; of items that share an id, the greatest text
-    counts. Rows without an id are left out, and other columns are ignored.
+    being copied often. What is found for an item does not depend on the other items, however much they share.
+
+    Null texts, and items of fewer than ``seed_words`` words, match nothing. Documents that share an id count as
+    one, which leaks what any of them does; of items that share an id, the greatest text counts. Rows without an id
+    are left out, and other columns are ignored.
     """
     if seed_words < 1:
         raise ValueError(f"a seed needs at least one word, not {seed_words}")
@@ -89,16 +92,20 @@ def find_leaks(
 
     uses = count_buckets(texts, _tally_words, WORD_BITS)["words"]
     surprisal = np.log2((uses.sum() + 1) / (uses + 1), dtype=np.float32)
-    seeds = materialize(_rare_seeds(items, seed_words, broadcast(surprisal)))
+    seeds = materialize(_rare_seeds(items, seed_words, min_verbatim_words, broadcast(surprisal)))
 
     scan = partial(_possible_hits, seed_words, broadcast(SeedFilter.of(seeds)))
-    hits = lookup(texts.mapInArrow(scan, "doc_id long, position long, gram long"), seeds, ["gram"], "inner")
+    hits = tiled_join(materialize(texts.mapInArrow(scan, "doc_id long, position long, gram long")), seeds, ["gram"])
     pairs = hits.groupBy("doc_id", "item_id", "needed").agg(F.sort_array(F.collect_set("position")).alias("positions"))
     pairs = lookup(pairs.where("size(positions) >= needed"), items, ["item_id"], "inner")
-    suspects = pairs.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item", "positions")).alias("items"))
+    part = F.ceil(F.row_number().over(Window.partitionBy("doc_id").orderBy("item_id")) / ITEMS_PER_ROW)
+    parts = pairs.withColumn("part", part).groupBy("doc_id", "part")
+    listed = F.collect_list(F.struct("item_id", "item", "positions")).alias("items")
+    suspects = texts.join(shuffled(parts.agg(listed, F.sum(F.octet_length("item")).alias("size"))), "doc_id")
+    suspects = suspects.selectExpr("doc_id", "text", "items", "size + octet_length(text) AS size")
 
     schema = "doc_id long, item_id long, score long, similarity double, start_word long, end_word long"
-    aligned = texts.join(shuffled(suspects), "doc_id").mapInArrow(_align_suspects, schema)
+    aligned = suspects.mapInArrow(_align_suspects, schema)
     leaks = aligned.where((F.col("similarity") >= min_similarity) | (F.col("score") >= MATCH * min_verbatim_words))
     best = F.min_by(F.struct(*aligned.columns[2:]), F.struct(-F.col("score"), "end_word", "start_word"))
     return leaks.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
@@ -108,29 +115,39 @@ def _tally_words(block: pa.RecordBatch) -> Iterator[Tally]:
     yield "words", buckets_of(Words.folded(block["text"]).hashes(), WORD_BITS), 1
 
 
-def _rare_seeds(items: DataFrame, seed_words: int, surprisal: Broadcast) -> DataFrame:
-    """``item_id``, ``gram`` and the hits ``needed``. The rarer half of its own n-grams always seeds an item."""
+def _rare_seeds(items: DataFrame, seed_words: int, run_words: int, surprisal: Broadcast) -> DataFrame:
+    """``item_id``, ``gram`` and the hits ``needed``.
+
+    The rarer half of its n-grams always seeds an item. So do the two rarest of any ``run_words`` words in a row,
+    or a rare passage would leave a question of common words beside it without seeds.
+    """
+    run_grams = max(run_words - seed_words + 1, 1)
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "item"):
             words = Words.folded(block["item"])
             hashes, starts = words.hashes(), np.flatnonzero(arrays.window_starts(words.offsets, seed_words))
-            bits = surprisal.value[buckets_of(hashes, WORD_BITS)]
+            word_bits = surprisal.value[buckets_of(hashes, WORD_BITS)]
+            bits = sum(word_bits[starts + step] for step in range(seed_words))
+            runs = np.flatnonzero(arrays.window_starts(words.offsets, run_grams + seed_words - 1)[starts])[:, None]
+            anchors = np.zeros(len(starts), bool)
+            anchors[runs + np.argsort(-bits[runs + np.arange(run_grams)], kind="stable")[:, :2]] = True
             yield pa.record_batch(
                 {
                     "item_id": block["item_id"].take(arrays.owners_of(words.offsets)[starts]),
                     "gram": arrays.gram_hashes(hashes, seed_words)[starts].view(np.int64),
-                    "bits": sum(bits[starts + step] for step in range(seed_words)),
+                    "bits": bits,
+                    "is_anchor": anchors,
                 }
             )
 
-    grams = items.mapInArrow(grams_of, "item_id long, gram long, bits float").distinct()
-    grams = lookup(grams, grams.groupBy("gram").agg(F.count("*").alias("items")), ["gram"], "inner")
+    grams = items.mapInArrow(grams_of, "item_id long, gram long, bits float, is_anchor boolean")
+    grams = grams.groupBy("item_id", "gram", "bits").agg(F.max("is_anchor").alias("is_anchor"))
     item = Window.partitionBy("item_id")
-    own = grams.withColumn("fewest", F.min("items").over(item)).where(f"items <= greatest(fewest, {TEMPLATE_ITEMS})")
-    ranked = own.withColumn("commonness", F.percent_rank().over(item.orderBy(F.desc("bits"))))
-    rare = ranked.where(f"bits >= {RARE_BITS} OR commonness <= 0.5")
-    return rare.select("item_id", "gram", F.when(F.count("*").over(item) > FEW_SEEDS, 2).otherwise(1).alias("needed"))
+    commonness = F.percent_rank().over(item.orderBy(F.desc("bits")))
+    ranked = grams.withColumn("is_rare", (F.col("bits") >= RARE_BITS) | (commonness <= 0.5))
+    ranked = ranked.withColumn("needed", F.when(F.count_if("is_rare").over(item) > FEW_SEEDS, 2).otherwise(1))
+    return ranked.where("is_rare OR is_anchor").select("item_id", "gram", "needed")
 
 
 def _possible_hits(seed_words: int, seeds: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +167,7 @@ def _possible_hits(seed_words: int, seeds: Broadcast, batches: Iterator[pa.Recor
 
 
 def _align_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in arrays.blocks(batches, "text"):
+    for block in arrays.blocks(batches, "size"):
         rows = pc.list_parent_indices(block["items"]).to_numpy()
         item_ids, item_texts, positions = block["items"].flatten().flatten()
         texts, items = _hashed_words(block["text"]), _hashed_words(item_texts)

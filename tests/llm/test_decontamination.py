@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -53,6 +54,33 @@ def test_edited_copies_are_caught_and_clean_documents_left_alone(spark):
     assert found[0][2:] == found[1][2:] == (92, 1.0, 50, 96)
 
 
+@pytest.mark.parametrize("count", [11, 1100])
+def test_a_passage_leaks_every_item_that_shares_it(spark, count):
+    rng = random.Random(13)
+    passage = prose(rng, 60)
+    items = [f"{passage} {prose(rng, 10, 'bb')}" for _ in range(count)]
+    docs = documents(spark, [f"{prose(rng, 50)} {passage} {prose(rng, 50)}", prose(rng, 5000)])
+    found = tuples_of(find_leaks(docs, table(spark, ITEMS, enumerate(items))).drop("similarity"))
+    assert found == [(0, item, 60 * MATCH, 50, 110) for item in range(count)]
+
+
+def test_a_copy_edited_where_alike_items_differ_leaks_them_all(spark):
+    rng = random.Random(14)
+    before, after = prose(rng, 15), prose(rng, 15)
+    benchmark = table(spark, ITEMS, [(item, f"{before} {item} {after}") for item in range(12)])
+    found = find_leaks(documents(spark, [f"{before} some {after}", prose(rng, 5000)]), benchmark)
+    assert [row[:3] for row in tuples_of(found)] == [(0, item, 30 * MATCH + MISMATCH) for item in range(12)]
+
+
+def test_a_rare_shared_passage_does_not_hide_a_question_of_common_words(spark):
+    rng = random.Random(15)
+    passage, common = prose(rng, 60), list("abcdefghijklm")
+    questions = [" ".join(rng.sample(common, 13)) for _ in range(11)]
+    benchmark = table(spark, ITEMS, enumerate(f"{passage} {question}" for question in questions))
+    found = find_leaks(documents(spark, questions), benchmark)
+    assert [row[:3] for row in tuples_of(found)] == [(item, item, 13 * MATCH) for item in range(11)]
+
+
 def test_items_written_without_spaces_are_found(spark):
     rng = random.Random(12)
     item, before, after = ("".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(40)) for _ in range(3))

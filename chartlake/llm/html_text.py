@@ -3,7 +3,7 @@
 A word scores the probability that a word in such a place is content, which is positive. A tag scores the
 logarithm of the probability that such a tag lies within the content, which is negative. Both are counted on
 labelled pages: those that mark their content with ``<article>`` or ``<main>``. Each is counted twice, the second
-time as if it had no such mark, which gives the weights for the pages that have none.
+time as if it had no such mark, which gives the weights for all that no mark encloses, on any page.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from chartlake.functions.text import quoted
 from chartlake.llm.corpus import texts_of
 from chartlake.llm.html_tokens import BLOCK_TAGS, Token, tokenize
 
-# Zones: within the content that a page marks, outside it, and anywhere on a page that marks none.
+# Zones: within the content that a page marks, outside it (a label only), and wherever no mark tells.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
 # Blocks that running text is made of.
@@ -107,24 +108,61 @@ def extract_main_text(
 
 
 def main_text(page: str, weight: Callable[[Feature], float]) -> str:
-    """The text of one page's best-scoring region."""
+    """The text of one page's best-scoring region.
+
+    A mark holds together the words that it encloses, and counts nothing against the others. If most prose is
+    unmarked but one article has the page's only ``<h1>`` and more text, the region is the best around that headline.
+    """
     tokens = tokenize(page)
-    counts = (1 if token.tag else token.words for token in tokens)
-    return _joined(tokens[best_region(count * weight(feature) for count, feature in zip(counts, features_of(tokens)))])
+    marks = _content_marks(tokens)
+    features = _features(tokens, _scored_zones(tokens, marks or [token.place.article for token in tokens]))
+    scores = [(1 if token.tag else token.words) * weight(feature) for token, feature in zip(tokens, features)]
+    if not marks and (headline := _article_headline(tokens)) is not None:
+        scores[headline] += sum(map(abs, scores))
+    return _joined(tokens[best_region(scores)])
 
 
 def features_of(tokens: Sequence[Token]) -> list[Feature]:
-    """The marked content is the ``<article>`` with the most words, or else such a ``<main>``."""
-    zones = [UNMARKED] * len(tokens)
-    for element in ("article", "main"):
-        numbers, words = [getattr(token.place, element) for token in tokens], Counter()
-        for number, token in zip(numbers, tokens):
-            if number and not token.place.is_furniture:
-                words[number] += token.words
-        if words:
-            marked = max(words, key=words.get)
-            zones = [INSIDE if number == marked else OUTSIDE for number in numbers]
-            break
+    """The features for counting, whose zones are the labels."""
+    marks = _content_marks(tokens)
+    return _features(tokens, [INSIDE if mark else OUTSIDE for mark in marks] or [UNMARKED] * len(tokens))
+
+
+def _content_marks(tokens: Sequence[Token]) -> list[int]:
+    """The number of each token's ``<article>``, or else ``<main>``; empty unless those hold half of the prose."""
+    texts = list(filter(_is_plain_text, tokens))
+    prose = [token for token in texts if token.place.block in PROSE_TAGS]
+    for number_of in map(attrgetter, ("place.article", "place.main")):
+        filled = set(map(number_of, texts)) - {0}
+        if filled and sum(token.words if number_of(token) else -token.words for token in prose) >= 0:
+            return [number if number in filled else 0 for number in map(number_of, tokens)]
+    return []
+
+
+def _scored_zones(tokens: Sequence[Token], marks: Sequence[int]) -> list[str]:
+    """Each marked element is inside from its first word to its last; everything else is unmarked."""
+    zones, ends = [UNMARKED] * len(tokens), {}
+    for at, (token, mark) in enumerate(zip(tokens, marks)):
+        if mark and token.words and not token.place.is_furniture:
+            start, ends[mark] = ends.get(mark, at), at + 1
+            zones[start : at + 1] = [INSIDE] * (at + 1 - start)
+    return zones
+
+
+def _article_headline(tokens: Sequence[Token]) -> int | None:
+    """Where the ``<h1>`` text starts, if all of it lies in one article that has other text too."""
+    places = {at: token.place for at, token in enumerate(tokens) if _is_plain_text(token)}
+    headlines = {at: place.article for at, place in places.items() if place.block == "h1"}
+    titled = set(headlines.values())
+    told = {place.article for place in places.values() if place.article and place.block != "h1"}
+    return min(headlines) if len(titled) == 1 and titled <= told else None
+
+
+def _is_plain_text(token: Token) -> bool:
+    return token.words > 0 and not (token.place.is_furniture or token.place.is_link)
+
+
+def _features(tokens: Sequence[Token], zones: Sequence[str]) -> list[Feature]:
     return [(zone, token.place.is_furniture, bool(token.tag), _name_of(token)) for zone, token in zip(zones, tokens)]
 
 

@@ -77,6 +77,24 @@ def test_weights_from_labelled_pages_decide_on_pages_without_marks(spark):
     assert main_text(layout.format("", ""), weights.weight) == "Title\n\nA few words.\n\nEnd."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><p>Read this next</p></article><main>{}{}</main>",
+        "<div>{}{}</div><article><p>Read this next</p></article>",
+        "<article><h1>Read this</h1><p>next</p></article><div>{}{}</div>",
+        "<article>{}</article><article>{}</article>",
+    ],
+    ids=["main", "div", "titled teaser", "siblings"],
+)
+def test_no_article_hides_the_story_beside_it(spark, layout):
+    parts = [" ".join([word] * size) for word, size in (("first", 60), ("second", 40))]
+    page = layout.format(*(f"<p>{part}</p>" for part in parts))
+    learned = fit_token_weights(table(spark, PAGES, [(number, None, page) for number in range(200)]))
+    for weights in (UNTRAINED, learned):
+        assert "\n\n".join(parts) in main_text(page, weights.weight)
+
+
 def test_sample_pages_give_their_articles_even_without_the_mark(spark, sample_dir):
     pages = read_corpus_table(spark, sample_dir, "pages")
     expected = []

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import Any
 
 import duckdb
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.session import metadata_frame
@@ -105,3 +107,26 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], Any]) -> int:
+    """The size of the shuffle files that ``job`` writes in a local session where nothing is broadcast unasked."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(str(folder)) for folder in disk.localDirs()]
+    sizes: dict[Path, int] = {}
+
+    def measure() -> None:
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = sizes.get(path) or path.stat().st_size
+
+    measure()
+    before = sum(sizes.values())
+    with settings(spark, AS_IF_LARGE), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        # Spark may remove a file before the job ends.
+        while not wait([running], timeout=0.5).done:
+            measure()
+        running.result()
+    measure()
+    return sum(sizes.values()) - before

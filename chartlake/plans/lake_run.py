@@ -145,7 +145,7 @@ class LakeRun:
 
     def _resolve(self, tables: Sequence[MappedTable]) -> DataFrame:
         """Store the decisions and the founding records, which step gold needs too, and return the former."""
-        records = canonical_records(patient_rows(table.as_patients() for table in tables))
+        records = canonical_records(patient_rows(table.as_patients() for table in tables), few_repeats=True)
         resolution = resolve(records, self.settings, carried=["full_name"])
         names = ("master_patient_id", "source_system", "patient_key", "full_name")
         decisions, _ = together(
@@ -191,7 +191,7 @@ def inventory(lake: Lake) -> DataFrame:
     counts = (
         stack(patients)
         .groupBy("line")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("patient_uuid").alias("patients"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct(F.unhex("patient_uuid")).alias("patients"))
     )
     listed = metadata_frame(lake.spark, lines, "line int, zone string, table_name string, zone_status string")
     return listed.join(counts, "line", "left").selectExpr(

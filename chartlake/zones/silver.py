@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from chartlake.functions.dates import leading_date
 from chartlake.functions.identifiers import gender_word, patient_key, patient_uuid, uuid_seed
 from chartlake.functions.text import quoted
-from chartlake.mapping.entities import ENTITY_FIELDS, PATIENT
+from chartlake.mapping.entities import ENCOUNTER, ENTITY_FIELDS, PATIENT
 from chartlake.operators.groups import stack
 from chartlake.operators.joins import lookup
+from chartlake.operators.key_filter import KeyFilter
 from chartlake.session import together
 from chartlake.sources.connectors import SOURCE_SYSTEM, SOURCE_TABLE
 from chartlake.sources.lake import SILVER, Lake
@@ -126,13 +127,19 @@ def with_masters(patients: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def store_entity(lake: Lake, entity: str, feeds: Sequence[Feed], decisions: DataFrame | None = None) -> DataFrame:
-    """Replace an entity's table in one write, quarantine its rejects, and return the table as read back."""
-    rows = fuse(feeds)
+    """Replace an entity's table in one write, quarantine its rejects, and return the table as read back.
+
+    Uuids are made after the shuffles, and a patient's encounters are stored together, where their uuids compress.
+    """
+    rows = stack(map(conform, feeds))
+    rows = KeyFilter.of_repeats(rows, rows.columns).apply_to_passing(rows, lambda repeated: repeated.distinct())
     if entity == PATIENT:
         rows = flag_look_alikes(rows) if decisions is None else with_masters(rows, decisions)
+    elif entity == ENCOUNTER:
+        rows = rows.orderBy(F.xxhash64(UUID_SEED), *ENTITY_FIELDS[entity])
     stored, _ = together(
         lake.spark,
-        lambda: entity_table(lake, entity).replace(rows),
+        lambda: entity_table(lake, entity).replace(pseudonymized(rows)),
         lambda: lake.quarantine(f"silver_{entity.lower()}", stack(map(rejected_rows, feeds))),
     )
     return stored

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.ages import age_band, age_in_years
-from chartlake.functions.identifiers import patient_uuid, uuid_seed
+from chartlake.functions.identifiers import uuid_seed
 from chartlake.functions.text import empty_to_null
 from chartlake.mapping.entities import CONDITION, ENCOUNTER, ENTITY_FIELDS, OBSERVATION, PATIENT
-from chartlake.operators.groups import greatest_per_key
-from chartlake.operators.joins import lookup, salted_lookup
+from chartlake.operators.groups import greatest_per_key, stack
+from chartlake.operators.joins import lookup, salted_lookup, shuffled
+from chartlake.operators.key_filter import KeyFilter
 from chartlake.sources.lake import GOLD, Lake
 from chartlake.sources.store import MissingTableError, empty_frame
 from chartlake.zones.silver import UUID_SEED, entity_schema, pseudonymized
 
+# A patient with more encounters than this is not left to one task.
+BUSY_ENCOUNTERS = 10_000
+
 _YEAR = "admission_year"
 _PATIENT_VALUES = ("source_patient_id", "name", "gender", "birth_date")
 _ENCOUNTER_VALUES = ("admission_date", "discharge_date", "visit_type")
@@ -48,8 +53,8 @@ def build_events(entities: Mapping[str, DataFrame], as_of: date, diagnosed_only:
     """One row per patient, encounter and diagnosis code of that patient, from the SILVER ``entities``.
 
     Where rows disagree, the greatest combination is kept. Since that is the greatest row of each entity,
-    every entity is reduced on its own first, and the joins never produce a row that is thrown away. The
-    three small entities are merged per patient, so the encounters pass through a single join.
+    every entity is reduced on its own first, and the joins never produce a row that is thrown away. All
+    joins are by patient, so the encounters are shuffled once for them.
 
     The entities are either all stored or all freshly conformed. Patients are required; any other missing
     entity counts as empty. ``diagnosed_only`` keeps just the rows with a diagnosis code.
@@ -64,20 +69,32 @@ def build_events(entities: Mapping[str, DataFrame], as_of: date, diagnosed_only:
             return entities[entity]
         return empty_frame(spark, entity_schema(entity)).withColumnRenamed("patient_uuid", patient)
 
-    people = with_age(greatest_per_key(rows_of(PATIENT), [patient], _PATIENT_VALUES), as_of)
-    observations = greatest_per_key(rows_of(OBSERVATION), [patient], _OBSERVATION_VALUES)
-    conditions = greatest_per_key(rows_of(CONDITION), ["diagnosis_code", patient], _CONDITION_VALUES)
-    encounters = greatest_per_key(rows_of(ENCOUNTER), ["encounter_id", patient], _ENCOUNTER_VALUES)
-
-    profiles = people.join(observations, patient, "full")
-    if diagnosed_only:
-        profiles, how = conditions.where("diagnosis_code IS NOT NULL").join(profiles, patient, "left"), "inner"
-    else:
-        profiles, how = conditions.join(profiles, patient, "full"), "left"
-    events = salted_lookup(
-        encounters, profiles, [patient], how, spread_by="encounter_id", counted_in=rows_of(ENCOUNTER)
-    )
-    return (pseudonymized(events) if patient == UUID_SEED else events).select(*EVENT_COLUMNS)
+    def details(of: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        people = with_age(greatest_per_key(of(PATIENT), [patient], _PATIENT_VALUES), as_of)
+        observations = greatest_per_key(of(OBSERVATION), [patient], _OBSERVATION_VALUES)
+        conditions = greatest_per_key(of(CONDITION), ["diagnosis_code", patient], _CONDITION_VALUES)
+        return conditions.where("diagnosis_code IS NOT NULL") if diagnosed_only else conditions, people, observations
+
+    def salted(visits: DataFrame, conditions: DataFrame, people: DataFrame, observations: DataFrame) -> DataFrame:
+        profiles = people.join(observations, patient, "full")
+        profiles = conditions.join(profiles, patient, "left" if diagnosed_only else "full")
+        return salted_lookup(visits, profiles, [patient], how, spread_by="encounter_id", counted_in=rows_of(ENCOUNTER))
+
+    visit, how = ["encounter_id", patient], "inner" if diagnosed_only else "left"
+    encounters = rows_of(ENCOUNTER).select(*visit, *_ENCOUNTER_VALUES)
+    greatest = partial(greatest_per_key, key=visit, values=_ENCOUNTER_VALUES)
+    if patient == UUID_SEED:
+        return pseudonymized(salted(greatest(encounters), *details(rows_of))).select(*EVENT_COLUMNS)
+
+    # Stored rows are cheap to read again and their uuids are costly to shuffle, so only repeated encounters are
+    # shuffled to be reduced, and only the details of busy patients to be salted.
+    encounters = KeyFilter.of_repeats(encounters, visit).apply_to_passing(encounters, greatest)
+    busy = KeyFilter.of_repeats(rows_of(ENCOUNTER), [patient], BUSY_ENCOUNTERS)
+    conditions, people, observations = map(shuffled, details(rows_of))
+    usual = busy.failing(encounters).join(people, patient, "left").join(observations, patient, "left")
+    usual = usual.join(conditions, patient, how)
+    spread = salted(busy.passing(encounters), *details(lambda entity: busy.passing(rows_of(entity))))
+    return usual.unionByName(spread).select(*EVENT_COLUMNS)
 
 
 def store_events(lake: Lake, entities: Mapping[str, DataFrame], as_of: date) -> DataFrame:
@@ -95,7 +112,7 @@ def read_events(lake: Lake, years: Iterable[int] | None = None) -> DataFrame:
 def _named_masters(founding_records: DataFrame) -> DataFrame:
     return founding_records.select(
         "master_patient_id",
-        patient_uuid(uuid_seed("source_system", "patient_key")).alias("patient_uuid"),
+        uuid_seed("source_system", "patient_key").alias(UUID_SEED),
         empty_to_null("full_name").alias("name"),
     )
 
@@ -110,8 +127,8 @@ def build_consent(
     masters = _named_masters(founding_records)
     owners = lookup(decisions.select("patient_key", "master_patient_id"), masters, ["master_patient_id"])
     owned = salted_lookup(consent_log, owners, ["patient_key"], "left", spread_by="consent_id")
-    history = owned.select(*CONSENT_COLUMNS)
+    history = pseudonymized(owned).select(*CONSENT_COLUMNS)
     if not list_silent_masters:
         return history
     silent = masters.join(history.select("master_patient_id").distinct(), "master_patient_id", "left_anti")
-    return history.unionByName(silent, allowMissingColumns=True)
+    return history.unionByName(pseudonymized(silent), allowMissingColumns=True)

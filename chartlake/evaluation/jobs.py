@@ -110,8 +110,7 @@ def match_model_supervised(
     Without ``retrain``, the model that the lake already holds does the scoring.
     """
     lake = lake or Lake.fresh(spark)
-    features = pair_model.pair_features(with_keys(read_records(spark, data_dir)))
-    pairs = materialize(pair_model.with_split(features, _labels(spark, data_dir)))
+    pairs = materialize(pair_model.labelled_pairs(with_keys(read_records(spark, data_dir)), _labels(spark, data_dir)))
     if retrain and (model := pair_model.train(pairs.where("split = 'train'"))):
         pair_model.save_model(lake, model)
     scored = pair_model.score(pairs, pair_model.load_model(lake))

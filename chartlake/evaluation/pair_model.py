@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -64,8 +65,11 @@ FEATURES = {
 }
 
 
-def pair_features(keyed: DataFrame) -> DataFrame:
-    """The plausible pairs of records with the columns of ``FEATURES`` and the fixed rule's verdict, ``by_rule``."""
+def pair_features(keyed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The plausible pairs of records with the columns of ``FEATURES`` and the fixed rule's verdict, ``by_rule``.
+
+    The ``carried`` columns of the two records come along, named with ``left_`` and ``right_`` in front.
+    """
     details = {
         "given": F.nullif(fold("first_name"), F.lit("")),
         "family": F.nullif(fold("last_name"), F.lit("")),
@@ -73,19 +77,24 @@ def pair_features(keyed: DataFrame) -> DataFrame:
         "known_gender": F.expr("nullif(gender, '')"),
         "address_hash": F.expr("if(address = '', NULL, xxhash64(lower(address)))"),
     }
-    return compare_pairs(plausible_pairs(keyed.withColumns(details), list(details))).selectExpr(
+    return compare_pairs(plausible_pairs(keyed.withColumns(details), [*details, *carried])).selectExpr(
         "left_key",
         "right_key",
         f"same_birth AND same_cin OR score >= {BY_NATIONAL_ID.threshold} AS by_rule",
         *(f"double({expression}) AS {name}" for name, expression in FEATURES.items()),
+        *(f"a.{name} AS left_{name}" for name in carried),
+        *(f"b.{name} AS right_{name}" for name in carried),
     )
 
 
-def with_split(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``label`` and ``split``. Whole persons are held out, so the test pairs are people never trained on."""
-    for side in ("left", "right"):
-        pairs = lookup(pairs, labels.toDF(f"{side}_key", f"{side}_person"), [f"{side}_key"])
-    return pairs.selectExpr(
+def labelled_pairs(keyed: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`pair_features` with ``label`` and ``split``.
+
+    Whole persons are held out, so the test pairs are people never trained on. Labels are joined to the records,
+    because their pairs can be far more.
+    """
+    labelled = lookup(keyed, labels.toDF("patient_key", "person"), ["patient_key"])
+    return pair_features(labelled, ["person"]).selectExpr(
         "* EXCEPT (left_person, right_person)",
         "double(left_person = right_person) AS label",
         f"""CASE WHEN left_person IS NULL OR right_person IS NULL THEN 'unlabelled'

@@ -13,6 +13,8 @@ from chartlake.functions.rates import total
 from chartlake.functions.text import quoted
 from chartlake.session import materialize
 
+BROADCAST_BYTES = 4 << 20
+
 
 class GroupSizes(NamedTuple):
     """The number of ``rows`` in all groups together, and in the ``largest`` one."""
@@ -60,10 +62,20 @@ def group_sizes(rows: DataFrame, key: Sequence[str]) -> GroupSizes:
     return GroupSizes(total or 0, largest or 0)
 
 
+def stored_for_lookup(keys: DataFrame) -> DataFrame:
+    """Store a table of hot keys, and have it broadcast if it measures no more than ``BROADCAST_BYTES``.
+
+    Spark would find it small too, but only after it has begun to shuffle the large side of the join.
+    """
+    keys = materialize(keys)
+    size = keys.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+
+
 def crowded_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that hold more than ``limit`` rows, or None if there is none.
 
     Operators use it to keep their plain plan for ordinary data and pay for splitting only when needed.
     """
     crowded = rows.groupBy(*key).count().where(F.col("count") > limit).drop("count")
-    return None if crowded.isEmpty() else materialize(crowded)
+    return None if crowded.isEmpty() else stored_for_lookup(crowded)

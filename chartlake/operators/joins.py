@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import quoted
-from chartlake.operators.groups import stack
-from chartlake.session import materialize, shuffle_partitions, spread
+from chartlake.operators.groups import stack, stored_for_lookup
+from chartlake.session import shuffle_partitions, spread
 
 TILE_ROWS = 1000
 
@@ -92,7 +92,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     if frequent.isEmpty():
         return left.join(shuffled(right), list(on))
 
-    grids = materialize(frequent.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("_lefts", "_rights"))))
+    sides = (F.max(name).alias(name) for name in ("_lefts", "_rights"))
+    grids = stored_for_lookup(frequent.groupBy(*keys).agg(*sides))
 
     def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
         salt = f"pmod(xxhash64({', '.join(map(quoted, side.columns))}), coalesce({own}, 1))"
@@ -108,21 +109,28 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 def tiled_pairs(rows: DataFrame, on: Sequence[str], order: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each pair of rows of one key once: the struct ``a`` of the one that is lower in its field ``order``, and ``b``.
 
-    A frequent key is spread as in :func:`tiled_join`, but only over the tiles on and above the diagonal.
+    A frequent key is spread as in :func:`tiled_join`, but only over the tiles on and above the diagonal. All
+    other keys stay in a plain self-join, whose two sides share one shuffle.
     """
     keys = list(map(quoted, on))
     grids = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_strips")).where("_strips > 1")
+    ascending = f"a.{order} < b.{order}"
+
+    def untiled(rare: DataFrame) -> DataFrame:
+        return rare.join(shuffled(rare.withColumnRenamed("a", "b")), list(on)).where(ascending)
+
     if grids.isEmpty():
-        return rows.join(shuffled(rows.withColumnRenamed("a", "b")), list(on)).where(f"a.{order} < b.{order}")
+        return untiled(rows)
 
-    tile, strip = [*on, "_row", "_column"], f"pmod(xxhash64(a.{order}), coalesce(_strips, 1))"
-    dealt = lookup(rows, materialize(grids), on).withColumn("_strip", F.expr(strip))
-    lefts = dealt.selectExpr(*keys, "a", "_strip AS _row", "explode(sequence(_strip, nvl(_strips, 1) - 1)) AS _column")
+    grids = stored_for_lookup(grids)
+    tile, strip = [*on, "_row", "_column"], f"pmod(xxhash64(a.{order}), _strips)"
+    dealt = lookup(rows, grids, on, "inner").withColumn("_strip", F.expr(strip))
+    lefts = dealt.selectExpr(*keys, "a", "_strip AS _row", "explode(sequence(_strip, _strips - 1)) AS _column")
     rights = dealt.selectExpr(*keys, "a AS b", "explode(sequence(0L, _strip)) AS _row", "_strip AS _column")
     met = spread(lefts, *tile).join(shuffled(spread(rights, *tile)), tile)
-    ascending = f"a.{order} < b.{order}"
     pairs = met.where(f"_row < _column OR {ascending}")
-    return pairs.selectExpr(*keys, f"if({ascending}, a, b) AS a", f"if({ascending}, b, a) AS b")
+    tiled = pairs.selectExpr(*keys, f"if({ascending}, a, b) AS a", f"if({ascending}, b, a) AS b")
+    return tiled.unionByName(untiled(lookup(rows.select(*keys, "a"), grids, on, "left_anti")))
 
 
 def merge_tables(left: DataFrame, right: DataFrame, on: Sequence[str], keep_right: bool = False) -> DataFrame:

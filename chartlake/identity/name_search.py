@@ -15,6 +15,7 @@ from chartlake.functions.similarity import similarity
 from chartlake.functions.text import fold
 from chartlake.operators.groups import greatest_per_key
 from chartlake.operators.joins import lookup, tiled_join
+from chartlake.operators.key_filter import KeyFilter
 from chartlake.session import materialize
 
 MIN_SIMILARITY = 0.85
@@ -40,11 +41,12 @@ def suggest_by_name(records: DataFrame, minimum: float = MIN_SIMILARITY, kept_sh
 
     wanted = _gap_keys(names.where("candidate_key IS NULL").select("name"), kept_share)
     offered = _gap_keys(dated, kept_share).withColumnRenamed("name", "other")
-    offered = materialize(lookup(offered, wanted.select("gap_key").distinct(), ["gap_key"], "left_semi"))
-    candidates = tiled_join(wanted, offered, ["gap_key"]).drop("gap_key").distinct()
-    close = candidates.withColumn("name_similarity", similarity("name", "other"))
+    offered = materialize(KeyFilter.of(wanted, ["gap_key"]).passing(offered))
+    # Candidates outgrow the names, so they are scored where they meet, and only each task's best are shuffled.
+    scored = tiled_join(wanted, offered, ["gap_key"]).withColumn("name_similarity", similarity("name", "other"))
+    close = scored.where(F.col("name_similarity") >= minimum)
     best = greatest_per_key(close, ["name"], ["name_similarity", "candidate_key"])
-    found = best.where(F.col("name_similarity") >= minimum).unionByName(dated.withColumn("name_similarity", F.lit(1.0)))
+    found = best.unionByName(dated.withColumn("name_similarity", F.lit(1.0)))
     return lookup(named.where("searches"), found, ["name"], "inner").select(
         "patient_key", "candidate_key", "name_similarity"
     )

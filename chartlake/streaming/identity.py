@@ -17,6 +17,7 @@ from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
 from chartlake.index.masters import LINK_KEY, LINK_SCHEMA, link_decisions
 from chartlake.index.tables import LINKS, MASTERS, RECORDS, identity_tables, loaded_settings
 from chartlake.operators.groups import first_per_key
+from chartlake.operators.key_filter import KeyFilter
 from chartlake.session import concurrently, materialize
 from chartlake.sources.files import Document
 from chartlake.sources.lake import INDEX, Lake
@@ -26,6 +27,7 @@ from chartlake.streaming.batches import COMPACT_AFTER, consume_files
 INDEX_BUCKETS = 16
 
 _HIGHEST_MASTER = "highest_master"
+_PATIENT = ("patient_key",)
 
 
 def match_arrivals(
@@ -52,7 +54,7 @@ def match_arrivals(
         """The links alone say what the index holds. They are written last, so a replay reaches the same decisions."""
         if links.holds_batch(batch):
             return
-        arrivals, rule = first_per_key(arrivals, ["patient_key"], CANONICAL_FIELDS), loaded_settings(lake) or settings
+        arrivals, rule = _one_per_patient(arrivals), loaded_settings(lake) or settings
         if links.exists():
             concurrently(lake.spark, StoredTable.deal_into_buckets, (links, records))
             highest = links.notes().get(_HIGHEST_MASTER) or _highest(links.read(), master_number("master_patient_id"))
@@ -73,13 +75,21 @@ def match_arrivals(
     return link_decisions(links.read(LINK_SCHEMA))
 
 
+def _one_per_patient(arrivals: DataFrame) -> DataFrame:
+    repeated = KeyFilter.of_repeats(arrivals, _PATIENT)
+    return repeated.apply_to_passing(arrivals, lambda rows: first_per_key(rows, _PATIENT, CANONICAL_FIELDS))
+
+
 def _resolve_unseen(
     arrivals: DataFrame, links: StoredTable, records: StoredTable, highest: int, settings: MatchSettings
 ) -> Resolution:
     """Founders above ``highest`` come from an attempt at this same batch that was stopped, and are ignored."""
-    unseen = arrivals.join(link_decisions(links.read_near(arrivals)), "patient_key", "left_anti")
+    linked = link_decisions(links.read_near(arrivals))
+    seen = KeyFilter.of(arrivals.select(*_PATIENT).join(linked, "patient_key", "left_semi"), _PATIENT)
+    unseen = seen.apply_to_passing(arrivals, lambda rows: rows.join(linked, "patient_key", "left_anti"))
     keyed = materialize(with_tokens(unseen, settings, CANONICAL_FIELDS))
-    return resolve_arrivals(keyed, records.read_near(keyed).where(F.col("master_number") <= highest), highest, settings)
+    founders = records.read_near(keyed).where(F.col("master_number") <= highest)
+    return resolve_arrivals(keyed, with_tokens(founders, settings, ["master_number"]), highest, settings)
 
 
 def _highest(rows: DataFrame, number: Column) -> int:

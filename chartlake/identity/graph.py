@@ -13,7 +13,7 @@ hold the same token or two similar ones, so names are compared once however many
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from chartlake.identity.keys import key_of, with_keys
 from chartlake.identity.scoring import FULL_POINTS, points, sufficient_agreements
 from chartlake.identity.settings import BY_NATIONAL_ID, MatchSettings
 from chartlake.operators.components import with_component
-from chartlake.operators.groups import GroupSizes, group_sizes, stack
+from chartlake.operators.groups import GroupSizes, crowded_keys, group_sizes, stack
 from chartlake.operators.joins import TILE_ROWS, lookup, shuffled, tiled_join
 from chartlake.operators.similarity_join import (
     BLOCK_TEXTS,
@@ -136,9 +136,23 @@ class MatchGraph:
         ).selectExpr("common", "letters", "stack(2, a, b, b, a) AS (token, other)")
 
     def pairs(self) -> DataFrame:
-        """Every matching pair once, the earlier record first, with its method and score."""
+        """Every matching pair once, the earlier record first, with its method and score.
+
+        No pair leaves its island, so only the records of large islands pay for being split into tiles.
+        """
+        limit = min(BLOCK_TEXTS, TILE_ROWS)
+        crowded = crowded_keys(self.records, ["island"], limit) if self.islands.largest > limit else None
+        if crowded is None:
+            return self._pairs()
+        small, large = (lookup(self.records, crowded, ["island"], how) for how in ("left_anti", "left_semi"))
+        uncrowded = replace(self, records=small, islands=self.islands._replace(largest=limit))
+        return uncrowded._pairs().unionByName(replace(self, records=materialize(large))._pairs())
+
+    def _pairs(self) -> DataFrame:
         holders = self.records.selectExpr("order_key AS earlier", "explode(tokens) AS token")
-        linked = lookup(holders, shuffled(self._links()), ["token"], "inner").withColumn("token", F.col("other"))
+        tolerant = _token_parts(self.records, self.settings, "order_key AS earlier")
+        tolerant = tolerant.where(tolerates_edits("text", "minimum")).select(*holders.columns)
+        linked = lookup(tolerant, shuffled(self._links()), ["token"], "inner").withColumn("token", F.col("other"))
         weight = token_points(*map(F.col, ("token", "common", "letters")), self.settings)
         left = stack([holders, linked]).select("earlier", "token", weight.alias("weight"))
         right = holders.withColumnRenamed("earlier", "later")
